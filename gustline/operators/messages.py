@@ -11,17 +11,17 @@ from gustline.functions.times import parse_date, parse_timestamp
 from gustline.signals import MEASURES, TIME_FIELD, WIRE_FIELDS
 
 
-def encode_messages(rows: DataFrame, sender: int | None = None) -> DataFrame:
-    """One message per row of text: a JSON object of all its columns but the null and empty ones.
+def sender_of(rows: DataFrame, sender: int | None = None) -> Column:
+    """The ``turbine_id`` of exported rows: their column of that name or, if there is none, ``sender``."""
+    turbine_id = F.col("turbine_id") if "turbine_id" in rows.columns else F.lit(sender)
+    return turbine_id.try_cast("bigint").alias("turbine_id")
 
-    The message's ``turbine_id`` comes from the column of that name or, if there is none, from ``sender``.
-    """
+
+def encode_messages(rows: DataFrame, sender: int | None = None) -> DataFrame:
+    """One message per row of text: a JSON object of all its columns but the null and empty ones."""
     members = [F.when(exact_column(name) != "", exact_column(name)).alias(name) for name in rows.columns]
-    turbine_id = F.col("turbine_id") if "turbine_id" in rows.columns else F.lit(sender)
-    return rows.select(
-        turbine_id.try_cast("bigint").alias("turbine_id"),
-        F.to_json(F.struct(*members), {"ignoreNullFields": "true"}).alias("payload"),
-    )
+    payload = F.to_json(F.struct(*members), {"ignoreNullFields": "true"})
+    return rows.select(sender_of(rows, sender), payload.alias("payload"))
 
 
 def decode_messages(messages: DataFrame, fields: Sequence[str] = WIRE_FIELDS) -> DataFrame:

@@ -43,8 +43,8 @@ def with_previous(rows: DataFrame, keys: Sequence[str], time: str, step: timedel
     """Add ``previous_<value>``, from the row exactly one ``step`` earlier; null without such a row."""
 
     def previous(window: WindowSpec) -> dict[str, Column]:
-        adjacent = F.lag(time).over(window) + step == F.col(time)
-        return {f"previous_{value}": F.when(adjacent, F.lag(value).over(window))}
+        back = -int(step.total_seconds())
+        return {f"previous_{value}": F.first(value).over(window.rangeBetween(back, back))}
 
     return with_neighbours(rows, keys, time, step, previous)
 

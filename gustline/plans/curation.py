@@ -5,10 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gustline.functions.columns import exact_column
 from gustline.operators import versions
-from gustline.operators.messages import normalize_readings, with_ingest_time
+from gustline.operators.messages import normalize_readings, sender_of, with_ingest_time
 from gustline.operators.readings import POINT_KEYS, for_day, is_identified, typed_readings
-from gustline.signals import STORED_MEASURES
+from gustline.signals import POWER, STORED_MEASURES, WIRE_FIELDS
 from gustline.sources.merging import MergeTarget
 from gustline.sources.tables import Table, clustered
 from gustline.workspace import materialize
@@ -39,7 +40,9 @@ def rewrite_typed_day(spark: SparkSession, source: Table, target: Table, day: da
 
 def read_typed(spark: SparkSession, table: Table, day: date | None = None) -> DataFrame:
     """A typed table or one ``day`` of it, for which only that day's folder is read."""
-    readings = table.read(spark, TYPED_READINGS)
+    readings = table.read(spark, None if table.has_data(spark) else TYPED_READINGS)
+    # Folder names give no type to a table that has only undated readings.
+    readings = readings.withColumn("signal_date", F.col("signal_date").cast("date"))
     return readings if day is None else for_day(readings, day)
 
 
@@ -86,14 +89,24 @@ def _merge_versions(changes: DataFrame, target: Table) -> None:
     table.merge(changes, lambda stored, new: versions.current_versions(stored.unionByName(new)))
 
 
-def backfill(export: DataFrame, target: Table) -> DataFrame:
+def backfill(export: DataFrame, target: Table, sender: int | None = None) -> DataFrame:
     """Append the exported readings that never reached ``target``, and report how the two compared before.
 
-    ``export`` has ``turbine_id`` and the wire fields. Points that are stored already are left alone even
-    if they disagree, so a second backfill appends nothing.
+    ``export`` has the wire fields, and a ``turbine_id`` unless it all comes from ``sender``. Points that
+    are stored already are left alone even if they disagree, so a second backfill appends nothing.
     """
-    readings, exported = target.read(export.sparkSession), normalize_readings(export).where(is_identified())
+    readings = target.read(export.sparkSession)
+    wire_rows = export.select(sender_of(export, sender), *map(exact_column, WIRE_FIELDS))
+    exported = normalize_readings(wire_rows).where(is_identified())
     points = materialize(versions.reconcile_points(exported, readings))
     missing = exported.distinct().join(points.where("is_missing"), list(POINT_KEYS), "semi")
-    target.append(with_ingest_time(missing).select(*(F.col(name).cast(kind) for name, kind in readings.dtypes)))
+    target.append(_shaped_like(readings, with_ingest_time(missing)))
     return versions.reconciliation_report(points)
+
+
+def _shaped_like(stored: DataFrame, readings: DataFrame) -> DataFrame:
+    """New readings with the columns and types of a stored table, be it of text or of numbers."""
+    if dict(stored.dtypes)[POWER.stored] != "string":
+        readings = typed_readings(readings)
+    absent = {name: F.lit(None) for name in stored.columns if name not in readings.columns}
+    return readings.withColumns(absent).select(*(F.col(name).cast(kind) for name, kind in stored.dtypes))

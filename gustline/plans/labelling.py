@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from gustline.operators import naming
 from gustline.plans.hourly import fleet_summaries
@@ -25,12 +25,15 @@ def write_labelled_signals(spark: SparkSession, source: Table, target: Table, re
     report("Hourly means", means)
 
 
-def store_renamed(spark: SparkSession, source: Table, mappings: Table, target: Table) -> naming.Renaming:
-    """Replace ``target`` with a copy of ``source`` under the ``rename`` rules, and report refused ones."""
+def store_renamed(spark: SparkSession, source: Table, mappings: Table, target: Table) -> DataFrame:
+    """Replace ``target`` with a copy of ``source`` under the ``rename`` rules, and describe its columns.
+
+    A rule that would give two columns one name is logged as a warning and not applied.
+    """
     rows = source.read(spark)
     rules = naming.ordered_rules(naming.mapping_set(mappings.read(spark), "rename"))
     renaming = naming.resolve_names(rows.columns, rules)
     for old, new in renaming.refused:
         logger.warning("Refused to rename %r to %r: another column has that name", old, new)
     target.replace(rows.toDF(*renaming.final_names))
-    return renaming
+    return naming.renaming_report(target.read(spark), renaming.source_names)

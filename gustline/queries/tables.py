@@ -130,8 +130,7 @@ GROUP BY ALL
 def rename_by_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a copy of the readings under the mapping's column names, and describe its columns."""
     fleet, target = Fleet(spark, data_dir), Table(new_folder(spark, "renamed"))
-    renaming = labelling.store_renamed(spark, fleet.table("readings"), fleet.table("signal_mappings"), target)
-    return naming.renaming_report(target.read(spark), renaming.source_names)
+    return labelling.store_renamed(spark, fleet.table("readings"), fleet.table("signal_mappings"), target)
 
 
 RENAME_BY_MAPPING_SQL = """

@@ -26,8 +26,11 @@ class Folder:
         return self._files.exists(self._entry(name))
 
     def has_data(self) -> bool:
-        """Whether it holds anything but the bookkeeping entries that Spark's readers skip."""
-        return any(not name.startswith(("_", ".")) for name in self.names())
+        return any(self.data_names())
+
+    def data_names(self) -> Iterator[str]:
+        """Its entries, without the bookkeeping ones that Spark's readers skip."""
+        return (name for name in self.names() if not name.startswith(("_", ".")))
 
     def names(self) -> Iterator[str]:
         if self._files.exists(self._location):

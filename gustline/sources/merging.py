@@ -70,8 +70,8 @@ class MergeTarget:
             self.table.replace_partitions(clustered(changes, self.partition_by), self.partition_by)
             self._advance(done, position)
             return
-        with cached(changes), self._log.staging(f"{_STAGED}{position}") as stage:
-            merged = combine(self.read_partitions_of(changes), changes)
+        with cached(changes) as new, self._log.staging(f"{_STAGED}{position}") as stage:
+            merged = combine(self.read_partitions_of(new), new)
             Table(stage.path).create(clustered(merged, self.partition_by), self.partition_by)
             stage.touch(_COMPLETE)
             self._copy_in(stage, done, position)
@@ -89,12 +89,12 @@ class MergeTarget:
         if not self.table.has_data(self.spark):
             self.table.append(clustered(rows, self.partition_by), self.partition_by)
             return
-        with cached(rows):
-            stored, wanted = self.read_partitions_of(rows), rows.select(*keys)
+        with cached(rows) as offered:
+            stored, wanted = self.read_partitions_of(offered), offered.select(*keys)
             if fits_broadcast(wanted):
                 # A small batch need not shuffle whole days of stored rows.
                 stored = join_on(stored, F.broadcast(wanted), keys, "semi")
-            unseen = join_on(rows, stored, keys, "anti")
+            unseen = join_on(offered, stored, keys, "anti")
             self.table.append(clustered(unseen, self.partition_by), self.partition_by)
 
     @property

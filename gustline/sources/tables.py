@@ -67,8 +67,9 @@ class Table:
         writer.mode("overwrite").save(self.path)
 
     def append(self, rows: DataFrame, partition_by: str | None = None) -> None:
+        """Add rows. Without ``partition_by``, they follow the layout that the table has."""
         self._refuse_stream_sink(rows.sparkSession)
-        self._writer(rows, partition_by).mode("append").save(self.path)
+        self._writer(rows, partition_by or self._partition_column(rows.sparkSession)).mode("append").save(self.path)
 
     def stream_writer(self, rows: DataFrame, partition_by: str | None = None) -> DataStreamWriter:
         """A writer that appends a stream exactly once, however often it is restarted."""
@@ -79,6 +80,10 @@ class Table:
         writer = rows.write.format(self.format)
         return writer.partitionBy(partition_by) if partition_by else writer
 
+    def _partition_column(self, spark: SparkSession) -> str | None:
+        column, is_partition, _ = next(Folder(spark, self.path).data_names(), "").partition("=")
+        return column if is_partition else None
+
     def _refuse_stream_sink(self, spark: SparkSession) -> None:
         if Folder(spark, self.path).has(_STREAM_LOG):
             raise ValueError(f"A stream writes {self.path}; its readers would not see files from a batch job")

@@ -129,7 +129,7 @@ def start_site_output(
 
     def store(batch: DataFrame, batch_id: int) -> None:
         sites = turbines.read(spark).select("turbine_id", "site_id").dropna()
-        slots = (
+        slot_totals = (
             lookup(batch, sites, ["turbine_id"])
             .groupBy("site_id", "is_late", period_start("signal_ts", SLOT).alias("slot"))
             .agg(
@@ -138,7 +138,7 @@ def start_site_output(
                 F.max("power").alias("max_power"),
             )
         )
-        with cached(slots):
+        with cached(slot_totals) as slots:
             late = slots.where("is_late").groupBy("site_id").agg(F.sum("reading_count").alias("late_count"))
             late_counts.replace_partitions(late.withColumn("batch_id", F.lit(batch_id)), "batch_id")
             # Slots, not messages, are copied into their six windows.

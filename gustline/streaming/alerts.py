@@ -123,8 +123,8 @@ def start_silence_alerts(
         if silences.recover() == batch_id:
             return
         periods = batch.groupBy("turbine_id", period_start("published_ts", longer_than).alias("period"))
-        heard = periods.agg(F.min("published_ts").alias("start"), F.max("published_ts").alias("end")).drop("period")
-        with cached(heard):
+        spans = periods.agg(F.min("published_ts").alias("start"), F.max("published_ts").alias("end")).drop("period")
+        with cached(spans) as heard:
             earliest, latest = heard.agg(F.min("start"), F.max("end")).first()
             if earliest is None:
                 return

@@ -41,9 +41,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors for the length of a block. What an executor loses is recomputed."""
-    rows.persist()
+    """Yield ``rows`` kept on the executors for the length of a block. What an executor loses is recomputed."""
+    # This coalesce merges nothing. It hides any sort order, over which Spark 4.1 fails to prune a cached table.
+    kept = rows.coalesce(2**31 - 1).persist()
     try:
-        yield rows
+        yield kept
     finally:
-        rows.unpersist()
+        kept.unpersist()

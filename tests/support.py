@@ -3,16 +3,19 @@
 import json
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from gustline.queries.common_sql import NUMBERS
 from gustline.session import build_session
 from gustline.signals import STORED_MEASURES, WIRE_FIELDS
 
@@ -65,6 +68,12 @@ def arrow_table(rows: Iterable[Sequence], ddl: str) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
 
 
+def write_fleet(folder: Path, tables: Mapping[str, Iterable[Sequence]]) -> str:
+    for name, rows in tables.items():
+        pq.write_table(arrow_table(rows, SCHEMAS[name]), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     return spark.createDataFrame(arrow_table(rows, ddl), ddl)
 
@@ -96,6 +105,11 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def numbers_of(data_dir: str) -> pd.DataFrame:
+    """The folder's readings with their measures as numbers, read without Spark."""
+    return run_sql(f"WITH {NUMBERS} FROM numbers", data_dir).to_pandas()
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     actual, expected = result.toArrow(), run_sql(sql, data_dir)
     assert actual.schema.names == expected.schema.names
@@ -125,5 +139,10 @@ def _order(row: tuple) -> list:
     return exact + [round(value, 5) for value in row if isinstance(value, float)]
 
 
+def data_files(folder: str | Path) -> set[str]:
+    """The Parquet files of a table, relative to it. A rewritten file has a new name."""
+    return {str(path.relative_to(folder)) for path in Path(folder).rglob("*.parquet")}
+
+
 def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
