@@ -4,8 +4,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _DECIMAL = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
-# Nearly every value looks like this. It is quicker to match, and too short to overflow a double.
-_PLAIN = r"\A[0123456789.-]{1,300}+\z"
+# Nearly every value looks like this, which is quicker to match. Up to this length it cannot overflow a double.
+_PLAIN = r"\A[0123456789.-]+\z"
+_PLAIN_LENGTH = 300
 # Doubles this large have no fraction left, and their multiples soon overflow a long.
 _WHOLE_FROM = 2.0**53
 
@@ -18,7 +19,8 @@ def parse_number(text: Column) -> Column:
     """
     number = text.try_cast("double")
     finite_decimal = text.rlike(_DECIMAL) & (F.abs(number) < float("inf"))
-    return F.when(text.rlike(_PLAIN) | finite_decimal, number)
+    plain = (F.octet_length(text) <= _PLAIN_LENGTH) & text.rlike(_PLAIN)
+    return F.when(plain | finite_decimal, number)
 
 
 def round_down(value: Column, step: float) -> Column:

@@ -21,7 +21,7 @@ def payload_text(payload: Column) -> Column:
 def parse_fields(payload: Column, fields: Sequence[str] = WIRE_FIELDS) -> Column:
     """Parse the named members as text, in the form that ``sole_object`` unwraps to a struct."""
     schema = StructType([StructField(field, StringType()) for field in fields])
-    return _parse_enclosed(_quote_bare_numbers(payload_text(payload), fields), schema)
+    return _parse_enclosed(payload_text(_quote_bare_numbers(payload.cast("string"), fields)), schema)
 
 
 def parse_members(payload: Column) -> Column:
@@ -44,7 +44,11 @@ def _quote_bare_numbers(text: Column, fields: Sequence[str]) -> Column:
     names = "|".join("".join(map(_json_spellings, field)) for field in fields)
     number_follows = r'(?=[^"]*+"\s*+:\s*+[-\d])'
     member = rf'([{{,]\s*+"{number_follows}(?:{names})"\s*+:\s*+)({_JSON_NUMBER})'
-    return F.regexp_replace(text, member, '$1"$2"')
+    # The pattern costs more than parsing does, so compact payloads of nothing but strings go around it.
+    may_have_numbers = F.replace(text, F.lit('":"')).contains('":')
+    for space in " \t\r\n":
+        may_have_numbers |= text.contains(f"{space}:")
+    return F.when(may_have_numbers, F.regexp_replace(payload_text(text), member, '$1"$2"')).otherwise(text)
 
 
 def _json_spellings(character: str) -> str:

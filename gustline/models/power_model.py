@@ -27,11 +27,15 @@ class PowerModel:
 
     @classmethod
     def train(
-        cls, hours: DataFrame, features: Sequence[str] = ALL_FEATURES, penalty: float = PENALTY
+        cls,
+        hours: DataFrame,
+        features: Sequence[str] = ALL_FEATURES,
+        penalty: float = PENALTY,
+        training: DataFrame | None = None,
     ) -> "PowerModel":
-        """Index the status over all complete ``hours``, then fit on their training side."""
+        """Index the status over all complete ``hours``, then fit on ``training``, by default their hashed split."""
         indexer = status_indexer().fit(hours)
-        training, _ = split(hours)
+        training = split(hours)[0] if training is None else training
         checks = [varies(F.var_pop(feature), F.avg(feature)) for feature in features]
         rows, *varying = indexer.transform(training).agg(F.count("*"), *checks).first()
         if not rows:
@@ -62,8 +66,13 @@ class PowerModel:
         """Predictions for every hour of one day, whether it was trained on or not."""
         return self.predict(for_day(hours, day))
 
+    def errors(self, held_out: DataFrame) -> DataFrame:
+        """One row with the ``rmse`` and ``mae`` over the given hours, from a single pass."""
+        error = F.col("prediction") - F.col(LABEL)
+        return self.predict(held_out).agg(rmse(error), mae(error))
+
     def evaluate(self, hours: DataFrame) -> DataFrame:
-        """One row: ``train_rows``, ``test_rows``, and ``rmse`` and ``mae`` on the held-out hours."""
+        """One row: ``train_rows``, ``test_rows``, and ``rmse`` and ``mae`` on the hashed split's held-out side."""
         trains = F.col("trains")
         error = F.when(~trains, F.col("prediction") - F.col(LABEL))
         counts = F.count_if(trains).alias("train_rows"), F.count_if(~trains).alias("test_rows")

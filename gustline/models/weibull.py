@@ -2,9 +2,10 @@
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gustline.functions.bands import SPEED_BIN_WIDTH
 from gustline.operators.readings import of_known_turbines, with_numbers
 from gustline.operators.skew import TASK_ROWS, hot_keys, lookup, route
 from gustline.signals import SPEED
@@ -13,6 +14,7 @@ from gustline.workspace import materialize
 # Speeds from here on are error codes.
 MAX_SPEED = 50
 MIN_DIFFERENT_SPEEDS = 10
+HOURS_PER_YEAR = 8760
 
 # See _coarsened: bins per unit of depth, and the depth beyond which a speed no longer matters.
 _BINS_PER_DEPTH = 8192
@@ -48,6 +50,28 @@ def fit_weibull(readings: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
     )
 
 
+def annual_energy(winds: DataFrame, curves: DataFrame) -> DataFrame:
+    """Each turbine's MWh in a year of its Weibull ``winds``, running on its binned power curve throughout.
+
+    ``covered_share`` is the probability of the speeds for which the curve has a bin; the rest yields nothing.
+    """
+
+    def share_above(speed: Column) -> Column:
+        return F.exp(-F.pow(speed / F.col("weibull_scale"), "weibull_shape"))
+
+    low = F.col("speed_bin")
+    share = share_above(low) - share_above(low + SPEED_BIN_WIDTH)
+    return (
+        curves.where((low >= 0) & (low < MAX_SPEED))
+        .join(materialize(winds).dropna(subset=["weibull_shape"]), "turbine_id")
+        .groupBy("turbine_id")
+        .agg(
+            (F.sum(share * F.col("mean_power")) * HOURS_PER_YEAR / 1000).alias("annual_mwh"),
+            F.sum(share).alias("covered_share"),
+        )
+    )
+
+
 def _coarsened(histogram: DataFrame) -> DataFrame:
     """Bound the histogram of a turbine that may have any number of different speeds.
 

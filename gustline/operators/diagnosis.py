@@ -22,14 +22,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gustline.functions.bands import is_bearing, sector
-from gustline.functions.times import HOUR, epoch_seconds
+from gustline.functions.times import HOUR, SLOT, SLOTS_PER_HOUR, day_of, epoch_seconds, period_start
 from gustline.operators.quality import frozen_runs
-from gustline.operators.readings import of_known_turbines, with_numbers
+from gustline.operators.readings import is_identified, of_known_turbines, with_numbers
 from gustline.operators.skew import lookup
 from gustline.operators.timeline import USABLE_CURVE_KW
 from gustline.signals import CURVE, DIRECTION, MEASURE_NAMES, POWER, SPEED
 from gustline.workspace import materialize
 
+CAUSES = ("stop", "curtailment", "icing", "wake", "sensor_fault")
 WAKE_SECTORS = 36
 
 
@@ -77,29 +78,56 @@ def wake_sectors(readings: DataFrame, limits: Thresholds = Thresholds()) -> Data
 
 def label_departures(readings: DataFrame, turbines: DataFrame, limits: Thresholds = Thresholds()) -> DataFrame:
     """The readings that depart from their curve, each with its likely ``cause`` and the ``evidence``."""
-    power, curve, direction = F.col("power"), F.col("curve"), F.col("direction")
-    register = turbines.select("turbine_id", "site_id", "rated_kw")
+    return (
+        _with_labels(readings, turbines, limits)
+        .where(_departs(limits) & F.col("label").isNotNull())
+        .select("turbine_id", "signal_ts", *MEASURE_NAMES, "shortfall_kw", "label.*")
+    )
+
+
+def losses_by_cause(readings: DataFrame, turbines: DataFrame, limits: Thresholds = Thresholds()) -> DataFrame:
+    """Per turbine and day: the kWh short of the curve, and the part that each cause accounts for.
+
+    Each ten-minute slot counts once, however many readings it has. The parts add up to the shortfall.
+    """
+    cause = F.coalesce(F.when(_departs(limits), F.col("label.cause")), F.lit("unexplained"))
+    shortfall = F.col("shortfall_kw")
+    parts = {name: F.when(F.col("cause") == name, shortfall).otherwise(0.0) for name in (*CAUSES, "unexplained")}
+    return (
+        _with_labels(readings, turbines, limits)
+        .where(is_identified() & shortfall.isNotNull())
+        .withColumn("cause", cause)
+        .groupBy("turbine_id", period_start("signal_ts", SLOT).alias("slot"))
+        .agg(F.avg(shortfall).alias("shortfall"), *(F.avg(part).alias(name) for name, part in parts.items()))
+        .groupBy("turbine_id", day_of("slot"))
+        .agg(*((F.sum(name) / SLOTS_PER_HOUR).alias(f"{name}_kwh") for name in ("shortfall", *parts)))
+    )
+
+
+def _with_labels(readings: DataFrame, turbines: DataFrame, limits: Thresholds) -> DataFrame:
+    """Add ``label``, from the first rule that applies. The patterns behind the rules are looked up."""
+    direction, register = F.col("direction"), turbines.select("turbine_id", "site_id", "rated_kw")
     numbers = with_numbers(lookup(readings, register, ["turbine_id"], "left")).withColumns(
         {
+            "shortfall_kw": F.col("curve") - F.col("power"),
             "hour_no": _hour_no("signal_ts"),
             "sector": F.when(is_bearing(direction), sector(direction, WAKE_SECTORS)),
             # A turbine without a site has only its own readings to share the weather with.
             "lone_turbine": F.when(F.col("site_id").isNull(), F.col("turbine_id")),
         }
     )
-    tolerance = F.greatest(limits.departure_share * curve, F.lit(limits.departure_kw))
-    departures = numbers.where(F.abs(power - curve) > tolerance)
-    for flag, cases in (
-        ("is_frozen", _frozen_speed_hours(readings)),
-        ("is_iced", _iced_hours(numbers, limits)),
-        ("is_waked", wake_sectors(readings, limits).select("turbine_id", "sector")),
-    ):
-        departures = lookup(departures, materialize(cases.withColumn(flag, F.lit(True))), cases.columns, "left")
-    return (
-        departures.withColumn("label", _first_rule(limits))
-        .dropna(subset=["label"])
-        .select("turbine_id", "signal_ts", *MEASURE_NAMES, (curve - power).alias("shortfall_kw"), "label.*")
-    )
+    patterns = {
+        "is_frozen": _frozen_speed_hours(readings),
+        "is_iced": _iced_hours(numbers, limits),
+        "is_waked": wake_sectors(readings, limits).select("turbine_id", "sector"),
+    }
+    for flag, cases in patterns.items():
+        numbers = lookup(numbers, materialize(cases.withColumn(flag, F.lit(True))), cases.columns, "left")
+    return numbers.withColumn("label", _first_rule(limits))
+
+
+def _departs(limits: Thresholds) -> Column:
+    return F.abs("shortfall_kw") > F.greatest(limits.departure_share * F.col("curve"), F.lit(limits.departure_kw))
 
 
 def _hour_no(time: str) -> Column:

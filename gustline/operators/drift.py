@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gustline.operators.quantiles import order_statistics
 from gustline.operators.readings import stacked, with_numbers
-from gustline.signals import MEASURE_NAMES
+from gustline.signals import MEASURE_NAMES, MEASURES
 from gustline.sources.tables import literal_table
 from gustline.workspace import materialize
 
@@ -49,7 +49,7 @@ def population_stability(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 
 
 def _values(readings: DataFrame) -> DataFrame:
-    return with_numbers(readings).select(stacked({name: F.col(name) for name in MEASURE_NAMES}))
+    return with_numbers(readings).select(stacked(MEASURES))
 
 
 def _shares(side: str) -> Column:

@@ -45,9 +45,10 @@ def with_members(messages: DataFrame) -> DataFrame:
 def normalize_readings(wire_rows: DataFrame) -> DataFrame:
     """Turn the wire fields into ``signal_date``, ``signal_ts`` and the stored measures, which stay text."""
     time = exact_column(TIME_FIELD)
-    return wire_rows.select(
+    return wire_rows.select("*", evaluated_once(signal_ts=parse_timestamp(time))).select(
         *(exact_column(name) for name in wire_rows.columns if name not in WIRE_FIELDS),
-        evaluated_once(signal_date=parse_date(time), signal_ts=parse_timestamp(time)),
+        F.coalesce(F.col("signal_ts").cast("date"), parse_date(time)).alias("signal_date"),
+        "signal_ts",
         *(exact_column(measure.wire).alias(measure.stored) for measure in MEASURES),
     )
 

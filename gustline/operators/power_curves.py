@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gustline.functions.bands import speed_bin
 from gustline.operators.quantiles import AddMedian, using_medians
 from gustline.operators.readings import having_numbers, of_known_turbines
-from gustline.operators.skew import TASK_ROWS, hot_keys, lookup, route
+from gustline.operators.skew import TASK_ROWS, hot_keys, join_on, lookup, route
 from gustline.signals import CURVE, POWER, SPEED, Measure
 from gustline.workspace import materialize
 
@@ -27,6 +27,14 @@ def _binned(readings: DataFrame, *more: Measure) -> DataFrame:
     return numbers.withColumn("speed_bin", speed_bin(F.col("speed")))
 
 
+def _hot_bins(readings: DataFrame, task_rows: int) -> DataFrame | None:
+    """Only a hot turbine can have hot bins, and turbines are counted without parsing anything."""
+    turbines = hot_keys(of_known_turbines(readings), ["turbine_id"], task_rows)
+    if turbines is None:
+        return None
+    return hot_keys(_binned(join_on(readings, turbines, ["turbine_id"], "semi")), BIN_KEYS, task_rows)
+
+
 def measured_curve(readings: DataFrame) -> DataFrame:
     """Mean measured and theoretical power per turbine and speed bin, stops and error codes included."""
     return (
@@ -55,7 +63,7 @@ def curve_outliers(
 
     points = _binned(readings).select("turbine_id", "signal_ts", "speed_bin", "power")
     return (
-        using_medians(points, hot_keys(of_known_turbines(readings), ["turbine_id"], task_rows), with_spread)
+        using_medians(points, _hot_bins(readings, task_rows), with_spread)
         .where((F.col("group_size") >= min_readings) & (mad > 0) & (distance > max_mads * mad))
         .drop("group_size")
     )
@@ -64,12 +72,12 @@ def curve_outliers(
 def clipped_curve(readings: DataFrame, max_passes: int = 10, task_rows: int = TASK_ROWS) -> DataFrame:
     """The power curve of normal operation: each bin's mean after repeated three-sigma clipping.
 
-    The bins of an ordinary turbine are shuffled once and clipped inside a task. Those of a turbine with
-    more than ``task_rows`` readings stay spread out and take one aggregation per pass.
+    An ordinary bin is shuffled once and clipped inside a task. Bins of more than ``task_rows`` readings
+    stay spread out and take one aggregation per pass.
     """
     return route(
         _binned(readings).select(*BIN_KEYS, "power"),
-        hot_keys(of_known_turbines(readings), ["turbine_id"], task_rows),
+        _hot_bins(readings, task_rows),
         partial(_clip_within_tasks, max_passes=max_passes),
         partial(_clip_across_tasks, max_passes=max_passes),
     )

@@ -43,7 +43,7 @@ def signal_profile(readings: DataFrame) -> DataFrame:
         with_numbers(readings)
         .groupBy("turbine_id")
         .agg(*(profile(measure).alias(measure.name) for measure in MEASURES))
-        .select("turbine_id", stacked({measure.name: F.col(measure.name) for measure in MEASURES}))
+        .select("turbine_id", stacked(MEASURES))
         .select("turbine_id", "measure_name", "value.*")
     )
 
@@ -154,7 +154,7 @@ def frozen_runs(
             "turbine_id",
             F.col("signal_ts").alias("start"),
             F.col("signal_ts").alias("end"),
-            stacked({measure.name: F.col(measure.name) for measure in measures}),
+            stacked(measures),
         )
         .dropna(subset=["value"])
     )

@@ -4,7 +4,7 @@ A readings table has ``turbine_id``, ``signal_date``, ``signal_ts``, ``create_da
 four stored measures, either as the text that was sent or as numbers.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -46,10 +46,10 @@ def having_numbers(readings: DataFrame, *measures: Measure) -> DataFrame:
     return with_numbers(readings, *measures).dropna(subset=[measure.name for measure in measures or MEASURES])
 
 
-def stacked(entries: Mapping[str, Column], name: str = "value") -> Column:
-    """Select one row per entry: its key as ``measure_name`` and its column as ``name``."""
-    pairs = [column for key, value in entries.items() for column in (F.lit(key), value)]
-    return F.stack(F.lit(len(entries)), *pairs).alias("measure_name", name)
+def stacked(measures: Sequence[Measure]) -> Column:
+    """Select one row per measure: ``measure_name``, and as ``value`` the column of that name."""
+    pairs = [column for measure in measures for column in (F.lit(measure.name), F.col(measure.name))]
+    return F.stack(F.lit(len(measures)), *pairs).alias("measure_name", "value")
 
 
 def typed_readings(readings: DataFrame) -> DataFrame:

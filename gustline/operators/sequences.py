@@ -49,33 +49,31 @@ def with_previous(rows: DataFrame, keys: Sequence[str], time: str, step: timedel
     return with_neighbours(rows, keys, time, step, previous)
 
 
-def fuse_spans(
-    spans: DataFrame,
-    keys: Sequence[str],
-    max_gap: timedelta,
-    totals: Sequence[str],
-    same: Sequence[str] = (),
-    may_continue: Column | None = None,
-) -> DataFrame:
+def fuse_spans(spans: DataFrame, keys: Sequence[str], max_gap: timedelta, totals: Sequence[str]) -> DataFrame:
     """Fuse each key's spans (``start``, ``end``) that overlap or lie at most ``max_gap`` apart.
 
-    A span joins the one before only if they agree on the ``same`` columns and ``may_continue`` holds for
-    it. The ``totals`` columns are summed, and ``run_no`` numbers a key's results from 1. This sorts each
-    key in one task; ``find_runs`` is the form for long series.
+    The ``totals`` columns are summed. This sorts each key in one task, so it is meant for spans that
+    ``find_runs`` has already condensed.
     """
-    order = Window.partitionBy(*keys).orderBy("start")
+    marked = spans.withColumn("_continues", _continues(Window.partitionBy(*keys).orderBy("start"), max_gap))
+    return _collapse(marked, keys, totals).drop("_run")
+
+
+def _continues(order: WindowSpec, max_gap: timedelta, same: Sequence[str] = ()) -> Column:
     reached = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
     continues = F.col("start") <= reached + max_gap
     for name in same:
         continues &= F.col(name) == F.lag(name).over(order)
-    if may_continue is not None:
-        continues &= may_continue
-    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return continues
+
+
+def _collapse(marked: DataFrame, keys: Sequence[str], totals: Sequence[str], same: Sequence[str] = ()) -> DataFrame:
+    """One row for each span that continues nothing, with all that continue it. ``_run`` counts from 1."""
+    so_far = Window.partitionBy(*keys).orderBy("start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        spans.withColumn("_opens", F.when(continues, 0).otherwise(1))
-        .withColumn("run_no", F.sum("_opens").over(so_far))
-        .groupBy(*keys, "run_no", *same)
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"), *(F.sum(n).alias(n) for n in totals))
+        marked.withColumn("_run", F.sum(F.when(F.col("_continues"), 0).otherwise(1)).over(so_far))
+        .groupBy(*keys, "_run", *same)
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"), *(F.sum(name).alias(name) for name in totals))
     )
 
 
@@ -93,19 +91,30 @@ def find_runs(
     keys, ``same``, ``start``, ``end``, the summed ``totals`` and ``length``, the number of spans, for runs
     of at least ``min_length``.
     """
-    start, end, block = F.col("start"), F.col("end"), F.col("_block")
-    totals = [*totals, "length"]
-    blocked = spans.withColumns({"_block": _block(start), "length": F.lit(1)})
-    pieces = fuse_spans(blocked, [*keys, "_block"], max_gap, totals, same)
+    place, totals, block = [*keys, "_block"], [*totals, "length"], F.col("_block")
+    order = Window.partitionBy(*place).orderBy("start")
+    continues = _continues(order, max_gap, same)
+    # A span unlike both its neighbours is a run of one. In a lively signal that is nearly every span.
+    alone = F.lit(False)
+    for name in same if min_length > 1 else ():
+        alone |= (F.col(name) != F.lag(name).over(order)) & (F.col(name) != F.lead(name).over(order))
+    marked = (
+        spans.withColumn("_block", _block(F.col("start")))
+        .withColumns({"_continues": continues, "_alone": alone, "length": F.lit(1)})
+        .where(~F.col("_alone").eqNullSafe(True))
+    )
 
     # Only pieces at the edge of a block can be part of a longer run. The others stay in their block.
-    leads = F.col("run_no") == 1
-    at_edge = leads | (_block(end + max_gap) > block)
+    leads = F.col("_run") == 1
+    at_edge = leads | (_block(F.col("end") + max_gap) > block)
     long_enough = F.col("length") >= min_length
-    pieces = pieces.where(at_edge | long_enough)
-    pieces = pieces.withColumns({"_leads": leads, "_block": F.when(~at_edge, block)})
-    runs = fuse_spans(pieces, [*keys, "_block"], max_gap, totals, same, may_continue=F.col("_leads"))
-    return runs.where(long_enough).drop("_block", "run_no")
+    pieces = (
+        _collapse(marked, place, totals, same)
+        .where(at_edge | long_enough)
+        .withColumn("_block", F.when(~at_edge, block))
+        .withColumn("_continues", leads & continues)
+    )
+    return _collapse(pieces, place, totals, same).where(long_enough).drop("_block", "_run")
 
 
 def find_gaps(spans: DataFrame, keys: Sequence[str], longer_than: timedelta) -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from gustline.workspace import materialize
 
 BROADCAST_BYTES = 64 * 2**20
+# What a row costs in a broadcast hash table, on top of its values.
+_ENTRY_BYTES = 32
 # The most rows of one key that a single task is given; as doubles they take some tens of megabytes.
 TASK_ROWS = 1_000_000
 
@@ -16,7 +18,7 @@ Transform = Callable[[DataFrame], DataFrame]
 
 def fits_broadcast(table: DataFrame, limit: int = BROADCAST_BYTES) -> bool:
     """Measure a table of scalar columns and say whether it takes at most ``limit`` bytes."""
-    row_bytes = F.lit(8 * (len(table.columns) + 1)).cast("bigint")
+    row_bytes = F.lit(_ENTRY_BYTES + 8 * len(table.columns)).cast("bigint")
     for name, kind in table.dtypes:
         if kind in ("string", "binary"):
             row_bytes += F.coalesce(F.octet_length(name), F.lit(0))

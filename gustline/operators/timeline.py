@@ -13,11 +13,34 @@ from gustline.signals import CURVE, POWER
 USABLE_CURVE_KW = 200
 
 
+def _is_down(usable_kw: float) -> Column:
+    return (F.col("power") <= 0) & (F.col("curve") >= usable_kw)
+
+
+def daily_availability(readings: DataFrame, usable_kw: float = USABLE_CURVE_KW) -> DataFrame:
+    """Per turbine and day: the share of usable wind in which it ran, by time and by theoretical energy.
+
+    A stop in strong wind lowers the second figure more than the first. Both are null on a calm day.
+    """
+    usable, down, curve = F.col("curve") >= usable_kw, _is_down(usable_kw), F.col("curve")
+    missed = F.try_divide(F.sum(F.when(down, curve).otherwise(0.0)), F.sum(F.when(usable, curve)))
+    return (
+        period_means(readings, SLOT, POWER, CURVE)
+        .groupBy("turbine_id", day_of("start"))
+        .agg(
+            F.count_if(usable).alias("usable_slots"),
+            F.count_if(down).alias("down_slots"),
+            (1 - F.try_divide(F.count_if(down), F.count_if(usable))).alias("time_availability"),
+            (1 - missed).alias("energy_availability"),
+        )
+    )
+
+
 def downtime_episodes(readings: DataFrame, usable_kw: float = USABLE_CURVE_KW) -> DataFrame:
     """Unbroken runs of slots in which a turbine produced nothing in usable wind, with the energy lost."""
     down = (
         period_means(readings, SLOT, POWER, CURVE)
-        .where((F.col("power") <= 0) & (F.col("curve") >= usable_kw))
+        .where(_is_down(usable_kw))
         .withColumns({"end": F.col("start") + SLOT, "lost_kw": F.col("curve") - F.col("power")})
     )
     return find_runs(down, ["turbine_id"], totals=["lost_kw"]).select(

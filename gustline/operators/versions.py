@@ -1,7 +1,5 @@
 """Choosing between the versions of a point, which is one turbine at one timestamp."""
 
-from datetime import datetime, time
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -101,12 +99,10 @@ def reconcile_points(exported: DataFrame, readings: DataFrame) -> DataFrame:
 
 def _on_days_of(readings: DataFrame, exported: DataFrame) -> DataFrame:
     """The readings on the calendar days of the export; the range of times lets the scan skip files."""
-    day = F.col("signal_ts").cast("date")
-    days = exported.agg(F.collect_set(day)).first()[0]
-    if not days:
-        return readings.where(F.lit(False))
-    first, last = datetime.combine(min(days), time.min), datetime.combine(max(days), time.max)
-    return readings.where(F.col("signal_ts").between(clock_time(first), clock_time(last)) & day.isin(days))
+    time = F.col("signal_ts")
+    day = F.unix_date(time.cast("date"))
+    first, last, days = exported.agg(F.min(time), F.max(time), F.collect_set(day)).first()
+    return readings.where(time.between(clock_time(first), clock_time(last)) & day.isin(days) if days else F.lit(False))
 
 
 def reconciliation_report(points: DataFrame) -> DataFrame:

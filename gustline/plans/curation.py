@@ -1,5 +1,6 @@
 """Looking after the readings table: typing, deduplicating, correcting and completing it."""
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,8 @@ from gustline.sources.merging import MergeTarget
 from gustline.sources.tables import Table, clustered
 from gustline.workspace import materialize
 
+logger = logging.getLogger(__name__)
+
 TYPED_READINGS = {
     "turbine_id": "bigint",
     "signal_ts": "timestamp_ntz",
@@ -36,6 +39,7 @@ def rewrite_typed_day(spark: SparkSession, source: Table, target: Table, day: da
     """Rebuild one day of a typed table from the readings; the files of other days are not touched."""
     readings = typed_readings(for_day(source.read(spark), day))
     target.replace_partitions(clustered(readings, "signal_date"), "signal_date")
+    logger.info("%s now has %d readings", day, read_typed(spark, target, day).count())
 
 
 def read_typed(spark: SparkSession, table: Table, day: date | None = None) -> DataFrame:
@@ -68,7 +72,7 @@ def current_table(spark: SparkSession, table: Table) -> MergeTarget:
         "merge_action": "string",
         "signal_date": "date",
     }
-    return MergeTarget(spark, table, schema, "signal_date")
+    return MergeTarget(spark, table, schema, POINT_KEYS, "signal_date")
 
 
 def upsert_readings(readings: DataFrame, target: Table) -> None:
@@ -85,8 +89,7 @@ def upsert_messages(messages: DataFrame, target: Table) -> None:
 
 
 def _merge_versions(changes: DataFrame, target: Table) -> None:
-    table = current_table(changes.sparkSession, target)
-    table.merge(changes, lambda stored, new: versions.current_versions(stored.unionByName(new)))
+    current_table(changes.sparkSession, target).merge(changes, fold=versions.current_versions)
 
 
 def backfill(export: DataFrame, target: Table, sender: int | None = None) -> DataFrame:

@@ -2,11 +2,10 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustline.functions.bands import band
-from gustline.functions.times import clock_time
 from gustline.operators import hourly
 from gustline.operators.hourly import HOUR_KEYS, TOTALS, TURBINE_HOUR_KEYS
 from gustline.operators.naming import rename_columns
@@ -59,19 +58,19 @@ def running_hourly_table(spark: SparkSession, table: Table) -> MergeTarget:
         "last_merge": "bigint",
         "signal_date": "date",
     }
-    return MergeTarget(spark, table, schema, "signal_date")
+    return MergeTarget(spark, table, schema, TURBINE_HOUR_KEYS, "signal_date")
 
 
 def add_readings(target: MergeTarget, readings: DataFrame, position: int) -> None:
     """Add readings to a running hourly table. Each hour notes the first and last merge that fed it."""
 
-    def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
+    def add_up(totals: DataFrame) -> DataFrame:
         merges = F.min("first_merge").alias("first_merge"), F.max("last_merge").alias("last_merge")
-        return hourly.with_averages(hourly.add_totals(stored.unionByName(new), TURBINE_HOUR_KEYS, *merges))
+        return hourly.with_averages(hourly.add_totals(totals, TURBINE_HOUR_KEYS, *merges))
 
     merge = F.lit(position).cast("bigint")
     hours = hourly.hourly_totals(readings, by=["turbine_id"])
-    target.merge(hours.withColumns({"first_merge": merge, "last_merge": merge}), combine, position)
+    target.merge(hours.withColumns({"first_merge": merge, "last_merge": merge}), add_up, position)
 
 
 def refresh_incrementally(spark: SparkSession, source: Table, target: Table, before: datetime | None = None) -> None:
@@ -79,17 +78,28 @@ def refresh_incrementally(spark: SparkSession, source: Table, target: Table, bef
 
     The table records the latest ``create_ts`` it has seen, together with the merge itself, so a repeated
     or interrupted run counts nothing twice. This relies on loads becoming visible in the order of their
-    ``create_ts``; where they may not, pass a ``before`` that every earlier load has finished by.
+    ``create_ts``; where they may not, pass a ``before`` that every earlier load has finished by. Where
+    ``create_ts`` is an instant, as in a table written by ingest, ``before`` is in UTC.
     """
-    table, stored_at = running_hourly_table(spark, target), F.col("create_ts").cast("timestamp_ntz")
-    readings, seen = source.read(spark), table.recover()
+    table, readings = running_hourly_table(spark, target), source.read(spark)
+    stored_at, kind, seen = F.col("create_ts"), dict(readings.dtypes)["create_ts"], table.recover()
+
+    def load_time(moment: datetime) -> Column:
+        return F.lit(f"{moment.isoformat()}Z").cast(kind)
+
     if seen is not None:
-        readings = readings.where(stored_at > clock_time(_EPOCH + seen * _MICROSECOND))
+        readings = readings.where(stored_at > load_time(_EPOCH + seen * _MICROSECOND))
     if before is not None:
-        readings = readings.where(stored_at < clock_time(before))
-    latest = readings.agg(F.max(stored_at)).first()[0]
+        readings = readings.where(stored_at < load_time(before))
+    latest = readings.agg(_epoch_micros(F.max(stored_at), kind)).first()[0]
     if latest is not None:
-        add_readings(table, readings, (latest - _EPOCH) // _MICROSECOND)
+        add_readings(table, readings, latest)
+
+
+def _epoch_micros(time: Column, kind: str) -> Column:
+    """Instants are counted as such, because the session's clock runs backwards when daylight saving ends."""
+    instant = time if kind == "timestamp" else F.concat(time.cast("string"), F.lit("Z")).cast("timestamp")
+    return F.unix_micros(instant)
 
 
 def changes_since(hours: DataFrame, moment: datetime) -> DataFrame:

@@ -12,5 +12,5 @@ Reporter = Callable[[str, DataFrame], None]
 
 def log_report(title: str, report: DataFrame) -> None:
     """Write a report to the log, a line per row."""
-    for row in report.orderBy(*report.columns).collect():
+    for row in sorted(report.collect(), key=lambda row: [(value is not None, value) for value in row]):
         logger.info("%s: %s", title, ", ".join(f"{name}={value}" for name, value in row.asDict().items()))

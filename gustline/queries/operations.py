@@ -34,6 +34,21 @@ FROM down GROUP BY turbine_id, run
 """
 
 
+def daily_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each day's usable wind in which a turbine ran, by time and by energy."""
+    return timeline.daily_availability(Fleet(spark, data_dir).readings())
+
+
+DAILY_AVAILABILITY_SQL = f"""
+WITH {_SLOTS}
+SELECT turbine_id, signal_day, count(*) FILTER (curve >= 200) AS usable_slots,
+    count(*) FILTER (curve >= 200 AND power <= 0) AS down_slots,
+    avg((power > 0)::INT) FILTER (curve >= 200) AS time_availability,
+    sum(if(curve >= 200 AND power > 0, curve, 0)) / sum(curve) FILTER (curve >= 200) AS energy_availability
+FROM slots GROUP BY ALL
+"""
+
+
 def power_ramps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each turbine's steepest ten-minute rise and fall in power for every day."""
     return timeline.power_ramps(Fleet(spark, data_dir).readings())
@@ -184,3 +199,27 @@ def abnormal_operation_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings that depart from the curve, labelled as stop, curtailment, icing, wake or sensor fault."""
     fleet = Fleet(spark, data_dir)
     return diagnosis.label_departures(fleet.readings(), fleet.turbines())
+
+
+def energy_loss_by_cause(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each turbine's daily shortfall against its curve, split over the causes of abnormal operation."""
+    fleet = Fleet(spark, data_dir)
+    return diagnosis.losses_by_cause(fleet.readings(), fleet.turbines())
+
+
+def wake_sectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wind directions from which a turbine is always weak, most likely because of a neighbour's wake."""
+    return diagnosis.wake_sectors(Fleet(spark, data_dir).readings())
+
+
+WAKE_SECTORS_SQL = f"""
+WITH {NUMBERS},
+running AS (
+    SELECT turbine_id, floor((direction + 5) / 10)::INT % 36 AS sector,
+        round_even(least(power / curve, 2) * 1000, 0) / 1000 AS share
+    FROM numbers
+    WHERE turbine_id IS NOT NULL AND direction BETWEEN 0 AND 360 AND curve >= 200 AND power NOT IN (200, 600, 1000))
+SELECT turbine_id, sector, count(*) AS reading_count, median(share) AS sector_share,
+    median(median(share)) OVER (PARTITION BY turbine_id) AS usual_share
+FROM running WHERE share >= 0.55 GROUP BY 1, 2 HAVING count(*) >= 8 QUALIFY sector_share < 0.9 * usual_share
+"""

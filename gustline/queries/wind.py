@@ -143,6 +143,12 @@ def weibull_wind_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return weibull.fit_weibull(Fleet(spark, data_dir).readings())
 
 
+def annual_energy_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each turbine would yield in a year of the wind it has seen, in normal operation throughout."""
+    readings = Fleet(spark, data_dir).readings()
+    return weibull.annual_energy(weibull.fit_weibull(readings), power_curves.clipped_curve(readings))
+
+
 def logistic_power_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """A smooth S-shaped curve from wind speed to power for every turbine."""
     return logistic.fit_logistic_curves(Fleet(spark, data_dir).readings())

@@ -6,13 +6,12 @@ next merge finishes the copy. A marker in the same folder holds the position of
 which lets a repeated micro-batch be recognised. A table has one writer at a time.
 """
 
-from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gustline.operators.skew import fits_broadcast, join_on
+from gustline.operators.skew import BROADCAST_BYTES, Transform, fits_broadcast, join_on
 from gustline.sources.folders import Folder
 from gustline.sources.tables import Schema, Table, clustered
 from gustline.workspace import cached
@@ -23,39 +22,41 @@ _COMPLETE = "_COMPLETE"
 # The position of a table whose first write has begun but not finished.
 _EMPTY = -(2**63)
 
-Combine = Callable[[DataFrame, DataFrame], DataFrame]
-
 
 @dataclass(frozen=True)
 class MergeTarget:
-    """A table that a job keeps current. ``schema`` lists its columns, ending with ``partition_by``."""
+    """A table that a job keeps current, with one row per combination of ``keys``.
+
+    ``schema`` lists its columns, ending with ``partition_by``. The keys of a row decide its partition.
+    """
 
     spark: SparkSession
     table: Table
     schema: Schema
+    keys: tuple[str, ...]
     partition_by: str
+    broadcast_bytes: int = BROADCAST_BYTES
 
     def read(self) -> DataFrame:
         return self.table.read(self.spark, self.schema)
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows in the partitions that ``rows`` fall in; no other partition is opened."""
-        values = [row[0] for row in rows.select(self.partition_by).distinct().collect()]
-        partition = F.col(self.partition_by)
-        wanted = partition.isin([value for value in values if value is not None])
-        return self.read().where(wanted | partition.isNull() if None in values else wanted)
+        name = F.coalesce(F.col(self.partition_by).cast("string"), F.lit(""))
+        touched = rows.select(self.partition_by).distinct().select(name).collect()
+        return self.read().where(name.isin([partition for (partition,) in touched]))
 
     def recover(self) -> int | None:
         """Finish an interrupted merge, if any, and return the position of the last merge."""
         position = self._finish_staged()
         return None if position == _EMPTY else position
 
-    def merge(self, changes: DataFrame, combine: Combine, position: int | None = None) -> None:
-        """Replace the partitions that ``changes`` touch with ``combine(stored, changes)``.
+    def merge(self, changes: DataFrame, fold: Transform | None = None, position: int | None = None) -> None:
+        """Merge in ``changes``, which have the table's columns and one row per key.
 
-        ``changes`` has the table's columns, and is stored as it is if the table is new. A merge that
-        must not happen twice passes a rising ``position``, such as its micro-batch id; repeating the
-        last position does nothing.
+        A change replaces the stored row of its key, unless there is a ``fold``: that gets stored and new
+        rows together and reduces them to one per key. A merge that must not happen twice passes a rising
+        ``position``, such as its micro-batch id; repeating the last position does nothing.
         """
         done = self._finish_staged()
         if done is None:
@@ -71,32 +72,32 @@ class MergeTarget:
             self._advance(done, position)
             return
         with cached(changes) as new, self._log.staging(f"{_STAGED}{position}") as stage:
-            merged = combine(self.read_partitions_of(new), new)
-            Table(stage.path).create(clustered(merged, self.partition_by), self.partition_by)
+            Table(stage.path).create(self._merged(new, fold), self.partition_by)
             stage.touch(_COMPLETE)
             self._copy_in(stage, done, position)
 
-    def upsert(self, changes: DataFrame, keys: Sequence[str], position: int | None = None) -> None:
-        """Insert ``changes``, replacing stored rows of the same keys. A key never changes partition."""
-
-        def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return join_on(stored, new, keys, "anti").unionByName(new)
-
-        self.merge(changes, combine, position)
-
-    def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
+    def append_new(self, rows: DataFrame) -> None:
         """Append those ``rows``, one per key, whose keys are not stored yet. No file is rewritten."""
         if not self.table.has_data(self.spark):
             self.table.append(clustered(rows, self.partition_by), self.partition_by)
             return
         with cached(rows) as offered:
-            stored, wanted = self.read_partitions_of(offered), offered.select(*keys)
-            if fits_broadcast(wanted):
-                # A small batch need not shuffle whole days of stored rows.
-                stored = join_on(stored, F.broadcast(wanted), keys, "semi")
-            unseen = join_on(offered, stored, keys, "anti")
+            stored, keys = self.read_partitions_of(offered), offered.select(*self.keys)
+            if fits_broadcast(keys, self.broadcast_bytes):
+                stored = join_on(stored, F.broadcast(keys), self.keys, "semi")
+            unseen = join_on(offered, stored, self.keys, "anti")
             self.table.append(clustered(unseen, self.partition_by), self.partition_by)
 
+    def _merged(self, new: DataFrame, fold: Transform | None) -> DataFrame:
+        """The new contents of the touched partitions. Few changes leave the other rows unshuffled."""
+        stored, keys = self.read_partitions_of(new), new.select(*self.keys)
+        if not fits_broadcast(keys, self.broadcast_bytes):
+            kept = stored if fold else join_on(stored, keys, self.keys, "anti")
+            stacked = kept.unionByName(new)
+            return clustered(fold(stacked) if fold else stacked, self.partition_by)
+        unchanged, changed = (join_on(stored, F.broadcast(keys), self.keys, how) for how in ("anti", "semi"))
+        return unchanged.unionByName(clustered(fold(changed.unionByName(new)) if fold else new, self.partition_by))
+
     @property
     def _log(self) -> Folder:
         return Folder(self.spark, f"{self.table.path}/_merges")

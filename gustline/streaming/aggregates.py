@@ -1,6 +1,5 @@
 """Streams that keep summary tables current. Every message counts once, however late it comes."""
 
-from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,10 +27,10 @@ def turbine_bucket() -> Column:
     return F.pmod(F.hash("turbine_id"), F.lit(TURBINE_BUCKETS)).alias("turbine_bucket")
 
 
-def start_upserts(changes: DataFrame, target: MergeTarget, keys: Sequence[str], run: StreamRun) -> StreamingQuery:
+def start_upserts(changes: DataFrame, target: MergeTarget, run: StreamRun) -> StreamingQuery:
     """Store the rows that each micro-batch changes in a streaming aggregation."""
     run.claim(target.spark, target.table)
-    return run.start_batches(changes, lambda batch, _: target.upsert(batch, keys))
+    return run.start_batches(changes, lambda batch, _: target.merge(batch))
 
 
 def start_hourly_status(spark: SparkSession, topic: Topic, table: Table, run: StreamRun) -> StreamingQuery:
@@ -47,7 +46,7 @@ def start_hourly_status(spark: SparkSession, topic: Topic, table: Table, run: St
 
 def daily_counts_table(spark: SparkSession, table: Table) -> MergeTarget:
     schema = {"signal_date": "date", "message_count": "bigint", "distinct_signal_ts_count": "bigint", "year": "int"}
-    return MergeTarget(spark, table, schema, "year")
+    return MergeTarget(spark, table, schema, ("signal_date",), "year")
 
 
 def start_daily_counts(spark: SparkSession, topic: Topic, table: Table, run: StreamRun) -> StreamingQuery:
@@ -64,7 +63,7 @@ def start_daily_counts(spark: SparkSession, topic: Topic, table: Table, run: Str
         )
         .withColumn("year", F.year("signal_date"))
     )
-    return start_upserts(counts, daily_counts_table(spark, table), ["signal_date"], run)
+    return start_upserts(counts, daily_counts_table(spark, table), run)
 
 
 def latest_state_table(spark: SparkSession, table: Table) -> MergeTarget:
@@ -76,7 +75,7 @@ def latest_state_table(spark: SparkSession, table: Table) -> MergeTarget:
         "generation_indicator": "string",
         "turbine_bucket": "int",
     }
-    return MergeTarget(spark, table, schema, "turbine_bucket")
+    return MergeTarget(spark, table, schema, ("turbine_id",), "turbine_bucket")
 
 
 def start_latest_state(spark: SparkSession, topic: Topic, table: Table, run: StreamRun) -> StreamingQuery:
@@ -93,7 +92,7 @@ def start_latest_state(spark: SparkSession, topic: Topic, table: Table, run: Str
         .select("turbine_id", "latest.*", turbine_bucket())
         .withColumn("generation_indicator", band(F.col("power")))
     )
-    return start_upserts(latest.select(*target.schema), target, ["turbine_id"], run)
+    return start_upserts(latest.select(*target.schema), target, run)
 
 
 def site_output_table(spark: SparkSession, table: Table) -> MergeTarget:
@@ -106,7 +105,7 @@ def site_output_table(spark: SparkSession, table: Table) -> MergeTarget:
         "mean_power": "double",
         "window_day": "date",
     }
-    return MergeTarget(spark, table, schema, "window_day")
+    return MergeTarget(spark, table, schema, ("site_id", "window_start"), "window_day")
 
 
 def start_site_output(
@@ -144,7 +143,7 @@ def start_site_output(
             # Slots, not messages, are copied into their six windows.
             window_start = F.window("slot", "1 hour", "10 minutes")["start"]
             changes = _window_totals(slots.where(~F.col("is_late")).withColumn("window_start", window_start))
-            target.merge(changes, lambda stored, new: _window_totals(stored.unionByName(new)), batch_id)
+            target.merge(changes, _window_totals, batch_id)
 
     delay = F.col("published_ts") - F.col("signal_ts")
     readings = having_numbers(arriving_readings(spark, topic).where(is_identified() & (delay >= timedelta(0))), POWER)

@@ -4,7 +4,6 @@ An alert table also holds the cases that are still being watched; ``is_alert`` m
 that later messages overtake is not deleted but marked ``retracted``, so whoever acted on it can see that.
 """
 
-from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -35,8 +34,9 @@ def _standing(alerts: MergeTarget) -> DataFrame:
     return alerts.read().where(~F.col("retracted")).drop("retracted")
 
 
-def _revise(alerts: MergeTarget, before: DataFrame, after: DataFrame, keys: Sequence[str], batch_id: int) -> None:
+def _revise(alerts: MergeTarget, before: DataFrame, after: DataFrame, batch_id: int) -> None:
     """Store the rows of ``after`` that are new or changed, and retract those that only ``before`` has."""
+    keys = alerts.keys
     details = F.struct(*(name for name in after.columns if name not in keys))
     old, new = F.col("old"), F.col("new")
     changes = (
@@ -48,12 +48,13 @@ def _revise(alerts: MergeTarget, before: DataFrame, after: DataFrame, keys: Sequ
         .select(*keys, F.coalesce(new, old).alias("details"), new.isNull().alias("retracted"))
         .select(*keys, "details.*", "retracted")
     )
-    alerts.upsert(changes, keys, batch_id)
+    alerts.merge(changes, position=batch_id)
 
 
 def underperformance_table(spark: SparkSession, table: Table) -> MergeTarget:
     episode = {"turbine_id": "bigint", "first_ts": "timestamp_ntz", "last_ts": "timestamp_ntz", "weak_count": "bigint"}
-    return MergeTarget(spark, table, {**episode, **_FLAGS, "last_day": "date"}, "last_day")
+    schema = {**episode, **_FLAGS, "last_day": "date"}
+    return MergeTarget(spark, table, schema, ("turbine_id", "first_ts", "last_day"), "last_day")
 
 
 def start_underperformance_alerts(
@@ -71,7 +72,7 @@ def start_underperformance_alerts(
     only new ones are fused with the stored episodes that they can reach.
     """
     run.claim(spark, table)
-    points = MergeTarget(spark, run.state_table("weak_points"), _WEAK_POINTS, "signal_date")
+    points = MergeTarget(spark, run.state_table("weak_points"), _WEAK_POINTS, POINT_KEYS, "signal_date")
     episodes = underperformance_table(spark, table)
     span_names = {"start": "first_ts", "end": "last_ts", "length": "weak_count"}
 
@@ -82,19 +83,18 @@ def start_underperformance_alerts(
             earliest = weak.agg(F.min("signal_ts")).first()[0]
             if earliest is None:
                 return
-            points.append_new(weak.withColumn("batch_id", F.lit(batch_id).cast("bigint")), POINT_KEYS)
+            points.append_new(weak.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
             fresh = points.read_partitions_of(weak).where(F.col("batch_id") == batch_id)
         instants = fresh.select("turbine_id", F.col("signal_ts").alias("start"), F.col("signal_ts").alias("end"))
-        before = _standing(episodes).where(F.col("last_day") >= (earliest - max_gap).date())
+        before = _standing(episodes).where(F.col("last_day") >= (clock_time(earliest) - max_gap).cast("date"))
         stored_spans = before.select("turbine_id", *(F.col(name).alias(span) for span, name in span_names.items()))
         spans = find_runs(instants, ["turbine_id"], max_gap).unionByName(stored_spans)
         after = (
             fuse_spans(spans, ["turbine_id"], max_gap, ["length"])
-            .drop("run_no")
             .withColumnsRenamed(span_names)
             .withColumns({"is_alert": F.col("weak_count") >= min_points, "last_day": F.col("last_ts").cast("date")})
         )
-        _revise(episodes, before, after, ["turbine_id", "first_ts", "last_day"], batch_id)
+        _revise(episodes, before, after, batch_id)
 
     readings = with_numbers(arriving_readings(spark, topic).where(is_identified()), POWER, CURVE)
     is_weak = (F.col("curve") >= USABLE_CURVE_KW) & (F.col("power") < F.col("curve") / 2)
@@ -103,7 +103,8 @@ def start_underperformance_alerts(
 
 def silence_table(spark: SparkSession, table: Table) -> MergeTarget:
     silence = {"turbine_id": "bigint", "last_heard": "timestamp_ntz", "resumed_ts": "timestamp_ntz"}
-    return MergeTarget(spark, table, {**silence, **_FLAGS, "resumed_day": "date"}, "resumed_day")
+    schema = {**silence, **_FLAGS, "resumed_day": "date"}
+    return MergeTarget(spark, table, schema, ("turbine_id", "resumed_ts"), "resumed_day")
 
 
 def start_silence_alerts(
@@ -128,7 +129,8 @@ def start_silence_alerts(
             earliest, latest = heard.agg(F.min("start"), F.max("end")).first()
             if earliest is None:
                 return
-            before = _standing(silences).where(F.coalesce(F.col("resumed_day") >= earliest.date(), F.lit(True)))
+            day = F.col("resumed_day")
+            before = _standing(silences).where(day.isNull() | (day >= clock_time(earliest).cast("date")))
             clock = clock_time(max(latest, before.agg(F.max(last_heard)).first()[0] or latest))
             is_long = F.coalesce(resumed, clock) > last_heard + longer_than
             after = (
@@ -137,7 +139,7 @@ def start_silence_alerts(
                 .withColumn("is_alert", F.col("turbine_id").isNotNull() & last_heard.isNotNull() & is_long)
                 .withColumn("resumed_day", resumed.cast("date"))
             )
-            _revise(silences, before, after, ["turbine_id", "resumed_ts", "resumed_day"], batch_id)
+            _revise(silences, before, after, batch_id)
 
     return run.start_batches(topic.subscribe(spark).select("turbine_id", "published_ts"), store)
 

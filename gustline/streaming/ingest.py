@@ -99,7 +99,7 @@ def distinct_readings_table(spark: SparkSession, table: Table) -> MergeTarget:
         **dict.fromkeys(MEASURE_NAMES, "double"),
         "signal_date": "date",
     }
-    return MergeTarget(spark, table, schema, "signal_date")
+    return MergeTarget(spark, table, schema, (*POINT_KEYS, *MEASURE_NAMES), "signal_date")
 
 
 def start_deduplicating_ingest(spark: SparkSession, topic: Topic, table: Table, run: StreamRun) -> StreamingQuery:
@@ -107,10 +107,6 @@ def start_deduplicating_ingest(spark: SparkSession, topic: Topic, table: Table,
 
     Readings are compared as numbers, and against the table itself, so no state has to remember them all.
     """
-    content = [*POINT_KEYS, *MEASURE_NAMES]
-
-    def store(batch: DataFrame, _: int) -> None:
-        distinct_readings_table(batch.sparkSession, table).append_new(batch.distinct(), content)
-
+    target = distinct_readings_table(spark, table)
     readings = with_numbers(arriving_readings(spark, topic).where(is_identified()))
-    return run.start_batches(readings.select(*content, "signal_date"), store)
+    return run.start_batches(readings.select(*target.schema), lambda batch, _: target.append_new(batch.distinct()))

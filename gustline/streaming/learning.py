@@ -44,7 +44,8 @@ def start_scoring(
 
 
 def turbine_models_table(spark: SparkSession, table: Table) -> MergeTarget:
-    return MergeTarget(spark, table, {"turbine_id": "bigint", **MODEL, "turbine_bucket": "int"}, "turbine_bucket")
+    schema = {"turbine_id": "bigint", **MODEL, "turbine_bucket": "int"}
+    return MergeTarget(spark, table, schema, ("turbine_id",), "turbine_bucket")
 
 
 def start_model_updates(
@@ -56,4 +57,4 @@ def start_model_updates(
     """
     complete = having_numbers(of_known_turbines(arriving_readings(spark, topic)))
     models = READING_RIDGE.fit(complete, "turbine_id").where(F.col("train_rows") >= min_train_rows)
-    return start_upserts(models.select("*", turbine_bucket()), turbine_models_table(spark, table), ["turbine_id"], run)
+    return start_upserts(models.select("*", turbine_bucket()), turbine_models_table(spark, table), run)

@@ -11,14 +11,14 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's folder under ``spark.checkpoint.dir``.
+    """The folder that the session names in ``spark.checkpoint.dir``, or else its context's checkpoint folder.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may have neither; it then gets a temporary folder.
     """
-    context = spark.sparkContext
+    context, configured = spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, None)
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(spark.conf.get(CHECKPOINT_SETTING, None) or local_folder(context.master))
-    return context.getCheckpointDir()
+        context.setCheckpointDir(configured or local_folder(context.master))
+    return (configured or context.getCheckpointDir()).rstrip("/")
 
 
 def local_folder(master: str) -> str:
@@ -30,7 +30,7 @@ def local_folder(master: str) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/gustline/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -24,6 +24,8 @@ ODD_TIMES = [
     " 01 01 2018 10:20",
     "11 03 2018 02:30",
     "07 02 2036 06:28",
+    "01 01 0001 00:00",
+    "31 12 9999 23:59",
 ]
 
 

@@ -7,8 +7,9 @@ from gustline.models.efficiency import huber_efficiency
 from gustline.models.logistic import fit_logistic_curves
 from gustline.models.weibull import fit_weibull
 from gustline.operators.skew import TASK_ROWS
+from gustline.queries import wind
 from gustline.sources.fleet import Fleet
-from tests.support import READINGS, assert_same_rows, frame, numbers_of, reading, sample_data
+from tests.support import READINGS, assert_same_rows, frame, numbers_of, reading, sample_data, write_fleet
 
 
 @pytest.fixture(params=["sample", "odd"])
@@ -47,6 +48,16 @@ def test_weibull_of_extreme_spreads(spark, task_rows):
     assert_same_rows(fit_weibull(frame(spark, rows, READINGS), task_rows).collect(), expected)
 
 
+def test_annual_energy_matches_a_simulated_year_without_its_stops(spark, tmp_path):
+    speeds = (8 * np.random.default_rng(2).weibull(2.2, 6000)).round(2)
+    powers = 2000 / (1 + np.exp(8 - speeds))
+    stopped = np.where(np.arange(6000) % 50 == 0, 0, powers)
+    rows = [reading(1, 0, *point) for point in zip(stopped, speeds)]
+    rows += [reading(1, 0, 5000, 99.9), reading(1, 0, 5000, -1), reading(2, 0, 100, 5), reading(None, None)]
+    (estimate,) = wind.annual_energy_estimate(spark, write_fleet(tmp_path, {"readings": rows})).collect()
+    assert tuple(estimate) == pytest.approx((1, powers.mean() * 8.76, 1), rel=0.01)
+
+
 def huber_by_bisection(power: np.ndarray, curve: np.ndarray) -> tuple:
     factor = first_true(lambda e: (curve * np.clip(power - e * curve, -50, 50)).sum() <= 0, -1e12, 1e12)
     miss = np.abs(power - factor * curve)

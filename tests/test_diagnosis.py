@@ -6,9 +6,10 @@ import random
 import pandas as pd
 import pytest
 
-from gustline.operators import diagnosis
+from gustline.operators import diagnosis, energy
 from gustline.queries import operations
-from tests.support import READINGS, TURBINES, at, frame, reading
+from gustline.sources.fleet import Fleet
+from tests.support import READINGS, TURBINES, assert_same_rows, at, frame, reading
 
 CAUSES = {"stop", "curtailment", "icing", "wake", "sensor_fault"}
 
@@ -49,6 +50,22 @@ def test_planted_causes_are_found(farm):
         assert (planted & found).sum() >= 0.95 * max(planted.sum(), found.sum()), cause
 
 
+def test_losses_land_on_the_planted_causes(farm):
+    readings, turbines, truth = farm
+    losses = diagnosis.losses_by_cause(readings, turbines).toPandas()
+    planted = truth.merge(readings.toPandas())
+    lost_kwh = (planted.powercurve_kwh.astype(float) - planted.activepower_kw.astype(float)) / 6
+    for cause, kwh in lost_kwh.groupby(planted.planted).sum().items():
+        assert losses[f"{cause}_kwh"].sum() == pytest.approx(kwh, rel=0.02)
+
+
+def test_losses_add_up_to_the_shortfall(spark, odd_data):
+    losses = operations.energy_loss_by_cause(spark, odd_data).collect()
+    shortfalls = energy.daily_energy(Fleet(spark, odd_data).readings())
+    expected = shortfalls.select("turbine_id", "signal_day", "shortfall_kwh", "shortfall_kwh").collect()
+    assert_same_rows([(*row[:3], sum(row[3:])) for row in losses], expected)
+
+
 def test_only_the_waked_turbine_has_wake_sectors(farm):
     sectors = diagnosis.wake_sectors(farm[0]).select("turbine_id", "sector").collect()
     assert sorted(sectors) == [(4, 9), (4, 10), (4, 11), (4, 12)]

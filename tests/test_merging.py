@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from gustline.operators.skew import BROADCAST_BYTES
 from gustline.sources.folders import Folder
 from gustline.sources.merging import MergeTarget
 from gustline.sources.tables import Table, literal_table
@@ -25,16 +26,16 @@ def crash(*_):
     raise Crash
 
 
-@pytest.fixture
-def target(spark, tmp_path) -> MergeTarget:
-    return MergeTarget(spark, Table(str(tmp_path / "table")), SCHEMA, "day")
+@pytest.fixture(params=[BROADCAST_BYTES, 0], ids=["few changes", "many changes"])
+def target(spark, tmp_path, request) -> MergeTarget:
+    return MergeTarget(spark, Table(str(tmp_path / "table")), SCHEMA, ("key",), "day", broadcast_bytes=request.param)
 
 
 def add(target: MergeTarget, rows, position):
-    def combine(stored, new):
-        return stored.unionByName(new).groupBy("key", "day").agg(F.sum("amount").alias("amount"))
+    def add_up(amounts):
+        return amounts.groupBy("key", "day").agg(F.sum("amount").alias("amount"))
 
-    target.merge(literal_table(target.spark, rows, SCHEMA), combine, position)
+    target.merge(literal_table(target.spark, rows, SCHEMA), add_up, position)
 
 
 def test_a_merge_rewrites_only_its_partitions_and_only_once(target):
@@ -80,14 +81,14 @@ def test_rows_of_unknown_origin_can_be_upserted_but_not_added_to(spark, target):
     target.table.create(literal_table(spark, FIRST, SCHEMA), "day")
     with pytest.raises(ValueError, match="no record"):
         add(target, SECOND, 5)
-    target.upsert(literal_table(spark, SECOND, SCHEMA), ["key"])
+    target.merge(literal_table(spark, SECOND, SCHEMA))
     assert rows_of(target.read()) == [(None, 10, None), ("a", 1, 1), ("b", 10, 2), ("c", 10, 2)]
 
 
 def test_appending_new_keys_rewrites_nothing(spark, target):
-    target.append_new(literal_table(spark, FIRST, SCHEMA), ["key"])
+    target.append_new(literal_table(spark, FIRST, SCHEMA))
     before = data_files(target.table.path)
     for _ in range(2):
-        target.append_new(literal_table(spark, SECOND, SCHEMA), ["key"])
+        target.append_new(literal_table(spark, SECOND, SCHEMA))
     assert rows_of(target.read()) == [(None, 1, None), ("a", 1, 1), ("b", 1, 2), ("c", 10, 2)]
     assert before < data_files(target.table.path)

@@ -72,6 +72,12 @@ def test_errors_equal_those_of_the_mllib_evaluator_and_survive_saving(hours, tmp
     assert_same_rows(model.evaluate(hours).select("rmse", "mae").collect(), [expected])
 
 
+def test_a_random_split_can_train_and_score(hours):
+    training, held_out = features.split(hours, keys=None)
+    errors = PowerModel.train(hours, training=training).errors(held_out).first()
+    assert errors.mae <= errors.rmse < held_out.agg(F.stddev_pop(LABEL)).first()[0]
+
+
 def test_predicting_in_a_session_that_has_observed_metrics(hours):
     hours.observe(Observation(), F.count("*")).collect()
     assert PowerModel.train(hours).predict(hours).where("prediction IS NULL").collect() == []
