@@ -11,6 +11,8 @@ from gustline.signals import WIRE_FIELDS
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+# Every colon is followed by a quote or, as in a time of day, follows a digit.
+_ONLY_STRINGS = r'\A(?>[^:]*:(?:"|(?<=\d:)))*+[^:]*\z'
 
 
 def payload_text(payload: Column) -> Column:
@@ -44,11 +46,8 @@ def _quote_bare_numbers(text: Column, fields: Sequence[str]) -> Column:
     names = "|".join("".join(map(_json_spellings, field)) for field in fields)
     number_follows = r'(?=[^"]*+"\s*+:\s*+[-\d])'
     member = rf'([{{,]\s*+"{number_follows}(?:{names})"\s*+:\s*+)({_JSON_NUMBER})'
-    # The pattern costs more than parsing does, so compact payloads of nothing but strings go around it.
-    may_have_numbers = F.replace(text, F.lit('":"')).contains('":')
-    for space in " \t\r\n":
-        may_have_numbers |= text.contains(f"{space}:")
-    return F.when(may_have_numbers, F.regexp_replace(payload_text(text), member, '$1"$2"')).otherwise(text)
+    # Searching for members costs more than parsing does, so the usual payload goes around it.
+    return F.when(text.rlike(_ONLY_STRINGS), text).otherwise(F.regexp_replace(payload_text(text), member, '$1"$2"'))
 
 
 def _json_spellings(character: str) -> str:

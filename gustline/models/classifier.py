@@ -13,7 +13,8 @@ from gustline.workspace import cached
 # The width and number of the cells along each signal. Values beyond the last cell count as that cell.
 _GRID = {CURVE: (20, 128), SPEED: (2, 16), DIRECTION: (30, 12)}
 _CELLS = [f"{measure.name}_cell" for measure in _GRID]
-_MIN_LEAF_HOURS = 20
+# Icing hits a whole site at once. Smaller leaves would learn the wind direction of one such day.
+_MIN_LEAF_SHARE = 0.04
 _TRAINING_TASKS = 4
 
 
@@ -29,15 +30,14 @@ def classify_status(training: DataFrame, hours: DataFrame, max_depth: int = 5) -
     counts = training.groupBy(*_cells(), label.alias("label")).count().withMetadata("label", classes)
     ordered = counts.repartition(_TRAINING_TASKS, *_CELLS).sortWithinPartitions(*_CELLS, "label")
     with cached(assembler(_CELLS).transform(ordered)) as cells:
-        total = cells.agg(F.sum("count")).first()[0]
-        if not total:
+        if cells.isEmpty():
             unknown = F.lit(None)
             return hours.withColumns({"predicted_status": unknown.cast("string"), "confidence": unknown.cast("double")})
         tree = DecisionTreeClassifier(
             weightCol="count",
             maxDepth=max_depth,
             maxBins=max(count for _, count in _GRID.values()),
-            minWeightFractionPerNode=min(_MIN_LEAF_HOURS / total, 0.1),
+            minWeightFractionPerNode=_MIN_LEAF_SHARE,
             seed=42,
         ).fit(cells)
     scored = tree.transform(assembler(_CELLS).transform(hours.select("*", *_cells())))

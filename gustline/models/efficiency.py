@@ -7,7 +7,7 @@ from gustline.functions.bands import band, sector
 from gustline.operators.diagnosis import delivered_share
 from gustline.operators.quantiles import first_reaching
 from gustline.operators.readings import having_numbers, of_known_turbines, with_numbers
-from gustline.operators.skew import TASK_ROWS, lookup
+from gustline.operators.skew import lookup
 from gustline.signals import CURVE, DIRECTION, POWER
 from gustline.workspace import materialize
 
@@ -16,7 +16,7 @@ _SHARE_SECTORS = 24
 _PRIOR_HOURS = 3
 
 
-def huber_efficiency(readings: DataFrame, knee_kw: float = 50.0, task_rows: int = TASK_ROWS) -> DataFrame:
+def huber_efficiency(readings: DataFrame, knee_kw: float = 50.0) -> DataFrame:
     """Per turbine, the factor ``e`` for which ``power - e * curve`` has the least mean Huber loss.
 
     The loss is quadratic within ``knee_kw`` and linear beyond, so stops and error codes weigh little.
@@ -43,7 +43,7 @@ def huber_efficiency(readings: DataFrame, knee_kw: float = 50.0, task_rows: int
     }
     pull = F.col("total_pull")
     levelled_off = at * F.col("a") - F.col("b") >= pull * (1 - 1e-11)
-    found = first_reaching(bends, ["turbine_id"], amounts, levelled_off, task_rows=task_rows)
+    found = first_reaching(bends, ["turbine_id"], amounts, levelled_off)
 
     a, b, c, e = F.col("before_a"), F.col("before_b"), F.col("before_c"), F.col("efficiency")
     loss = F.col("total_offset") - e * pull + (a * e * e - 2 * b * e + c) / 2

@@ -8,38 +8,35 @@ from pyspark.sql import functions as F
 from gustline.functions.times import HOUR, clock_time, period_start
 from gustline.models.ridge import Ridge
 from gustline.operators.diagnosis import Thresholds
-from gustline.operators.readings import is_identified, with_numbers
+from gustline.operators.readings import having_numbers, is_identified
 from gustline.operators.sequences import with_previous
-from gustline.signals import CURVE, POWER
+from gustline.signals import POWER
 from gustline.workspace import materialize
 
-_CHANGE = Ridge(("level", "final_lead", "late_lead", "final_shortfall"), "change")
+_CHANGE = Ridge(("level", "final_lead", "late_lead"), "change")
 
 
 def next_hour_forecast(readings: DataFrame, start: datetime) -> DataFrame:
     """Forecast every turbine-hour from ``start`` on whose preceding hour is known; earlier hours train.
 
     An hourly mean hides where the hour was heading. So one ridge model for the fleet predicts the change
-    from the preceding hour's level, from how far its last ten and last thirty minutes were above that
-    level, and from the final shortfall against the curve, which tends to close. Without training hours
-    the forecast is that nothing changes.
+    from the preceding hour's level and from how far its last ten and last thirty minutes, error codes
+    aside, were above that level. Without training hours the forecast is that nothing changes.
     """
     power, minute = F.col("power"), F.minute("signal_ts")
 
-    def mean_from(first_minute: int, value: Column) -> Column:
-        return F.avg(F.when((minute >= first_minute) & (power >= Thresholds.least_power_kw), value))
+    def mean_from(first_minute: int) -> Column:
+        return F.avg(F.when((minute >= first_minute) & (power >= Thresholds.least_power_kw), power))
 
     level = F.avg(power)
-    late = F.coalesce(mean_from(30, power), mean_from(0, power), level)
+    late = F.coalesce(mean_from(30), mean_from(0), level)
     course = F.struct(
         level.alias("level"),
-        (F.coalesce(mean_from(50, power), late) - level).alias("final_lead"),
+        (F.coalesce(mean_from(50), late) - level).alias("final_lead"),
         (late - level).alias("late_lead"),
-        F.coalesce(mean_from(50, F.col("curve") - power), F.lit(0.0)).alias("final_shortfall"),
     )
     hours = (
-        with_numbers(readings.where(is_identified()), POWER, CURVE)
-        .where(power.isNotNull())
+        having_numbers(readings.where(is_identified()), POWER)
         .groupBy("turbine_id", period_start("signal_ts", HOUR).alias("hour_start"))
         .agg(course.alias("course"))
     )

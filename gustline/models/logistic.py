@@ -52,7 +52,8 @@ def fit_logistic_curves(readings: DataFrame, min_readings: int = 100) -> DataFra
         .select("turbine_id", "reading_count", "fit.*")
     )
     modelled = F.col("plateau_kw") / (1 + F.exp(-F.col("steepness") * (speed - F.col("midpoint_speed"))))
-    errors = lookup(points, curves, ["turbine_id"]).groupBy("turbine_id").agg(rmse(modelled - power))
+    scored = lookup(points, curves, ["turbine_id"], sizes=curves.withColumnRenamed("reading_count", "count"))
+    errors = scored.groupBy("turbine_id").agg(rmse(modelled - power))
     return curves.join(errors, "turbine_id")
 
 

@@ -15,7 +15,7 @@ from gustline.models.features import ALL_FEATURES, LABEL, assembler, is_training
 from gustline.models.metrics import mae, rmse
 from gustline.models.ridge import PENALTY
 from gustline.operators.readings import for_day
-from gustline.sources.tables import literal_table
+from gustline.schemas import literal_table
 
 
 @dataclass(frozen=True)

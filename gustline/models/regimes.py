@@ -51,7 +51,7 @@ def _standardized(hours: DataFrame) -> DataFrame:
 
     def scale(axis: Column) -> Column:
         mean, variance = F.avg(axis), F.var_pop(axis)
-        return F.when(varies(variance, mean), F.array(mean, F.sqrt(variance)))
+        return F.when(varies(variance, mean) & (variance < float("inf")), F.array(mean, F.sqrt(variance)))
 
     scales = hours.agg(*map(scale, axes)).first()
     scaled = [(axis - found[0]) / found[1] if found else F.lit(0.0) for axis, found in zip(axes, scales)]

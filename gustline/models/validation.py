@@ -13,8 +13,8 @@ from gustline.models.features import ALL_FEATURES, LABEL, SENSOR_FEATURES, split
 from gustline.models.metrics import bias, mae, rmse
 from gustline.models.ridge import Ridge
 from gustline.operators.skew import lookup
+from gustline.schemas import literal_table
 from gustline.signals import CURVE, DIRECTION, SPEED
-from gustline.sources.tables import literal_table
 from gustline.workspace import materialize
 
 SENSOR_RIDGE = Ridge(SENSOR_FEATURES, LABEL)

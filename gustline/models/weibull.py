@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gustline.functions.bands import SPEED_BIN_WIDTH
 from gustline.operators.readings import of_known_turbines, with_numbers
-from gustline.operators.skew import TASK_ROWS, hot_keys, lookup, route
+from gustline.operators.skew import hot_keys, lookup, route
 from gustline.signals import SPEED
 from gustline.workspace import materialize
 
@@ -21,7 +21,7 @@ _BINS_PER_DEPTH = 8192
 _MAX_DEPTH = 64
 
 
-def fit_weibull(readings: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
+def fit_weibull(readings: DataFrame) -> DataFrame:
     """Shape and scale (m/s) per turbine; null if it has too few different speeds.
 
     A task sees a turbine's histogram of speeds, never its readings.
@@ -33,7 +33,7 @@ def fit_weibull(readings: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
         .agg(F.count("*").alias("weight"))
         .select("turbine_id", F.ln("speed").alias("log_speed"), "weight", F.lit(1).alias("speeds"))
     )
-    hot = hot_keys(of_known_turbines(readings), ["turbine_id"], task_rows)
+    hot = hot_keys(of_known_turbines(readings), ["turbine_id"])
 
     @F.pandas_udf("weibull_shape double, weibull_scale double")
     def fit(log_speeds: pd.Series, weights: pd.Series) -> pd.DataFrame:

@@ -79,8 +79,8 @@ def wake_sectors(readings: DataFrame, limits: Thresholds = Thresholds()) -> Data
 def label_departures(readings: DataFrame, turbines: DataFrame, limits: Thresholds = Thresholds()) -> DataFrame:
     """The readings that depart from their curve, each with its likely ``cause`` and the ``evidence``."""
     return (
-        _with_labels(readings, turbines, limits)
-        .where(_departs(limits) & F.col("label").isNotNull())
+        _with_labels(readings, turbines, limits, wanted=_departs(limits))
+        .where(F.col("label").isNotNull())
         .select("turbine_id", "signal_ts", *MEASURE_NAMES, "shortfall_kw", "label.*")
     )
 
@@ -94,8 +94,7 @@ def losses_by_cause(readings: DataFrame, turbines: DataFrame, limits: Thresholds
     shortfall = F.col("shortfall_kw")
     parts = {name: F.when(F.col("cause") == name, shortfall).otherwise(0.0) for name in (*CAUSES, "unexplained")}
     return (
-        _with_labels(readings, turbines, limits)
-        .where(is_identified() & shortfall.isNotNull())
+        _with_labels(readings, turbines, limits, wanted=is_identified() & shortfall.isNotNull())
         .withColumn("cause", cause)
         .groupBy("turbine_id", period_start("signal_ts", SLOT).alias("slot"))
         .agg(F.avg(shortfall).alias("shortfall"), *(F.avg(part).alias(name) for name, part in parts.items()))
@@ -104,8 +103,8 @@ def losses_by_cause(readings: DataFrame, turbines: DataFrame, limits: Thresholds
     )
 
 
-def _with_labels(readings: DataFrame, turbines: DataFrame, limits: Thresholds) -> DataFrame:
-    """Add ``label``, from the first rule that applies. The patterns behind the rules are looked up."""
+def _with_labels(readings: DataFrame, turbines: DataFrame, limits: Thresholds, wanted: Column) -> DataFrame:
+    """The ``wanted`` readings with the ``label`` of their first rule. Patterns are found in all readings."""
     direction, register = F.col("direction"), turbines.select("turbine_id", "site_id", "rated_kw")
     numbers = with_numbers(lookup(readings, register, ["turbine_id"], "left")).withColumns(
         {
@@ -121,9 +120,11 @@ def _with_labels(readings: DataFrame, turbines: DataFrame, limits: Thresholds) -
         "is_iced": _iced_hours(numbers, limits),
         "is_waked": wake_sectors(readings, limits).select("turbine_id", "sector"),
     }
+    labelled = selected = numbers.where(wanted)
     for flag, cases in patterns.items():
-        numbers = lookup(numbers, materialize(cases.withColumn(flag, F.lit(True))), cases.columns, "left")
-    return numbers.withColumn("label", _first_rule(limits))
+        flagged, keys = materialize(cases.withColumn(flag, F.lit(True))), cases.columns
+        labelled = lookup(labelled, flagged, keys, "left", sizes=selected.groupBy(*keys).count())
+    return labelled.withColumn("label", _first_rule(limits))
 
 
 def _departs(limits: Thresholds) -> Column:

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from gustline.operators.quantiles import order_statistics
 from gustline.operators.readings import stacked, with_numbers
+from gustline.schemas import literal_table
 from gustline.signals import MEASURE_NAMES, MEASURES
-from gustline.sources.tables import literal_table
 from gustline.workspace import materialize
 
 _DECILES = range(10, 100, 10)

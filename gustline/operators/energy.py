@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gustline.functions.times import HOUR, SLOT, SLOTS_PER_HOUR, day_of
 from gustline.operators.quantiles import nearest_rank, order_statistics, using_medians
 from gustline.operators.readings import period_means, with_numbers
-from gustline.operators.skew import TASK_ROWS, hot_keys, lookup
+from gustline.operators.skew import hot_keys, lookup
 from gustline.signals import CURVE, POWER
 
 
@@ -59,9 +59,7 @@ def worst_turbines(readings: DataFrame, count: int = 5) -> DataFrame:
     )
 
 
-def site_peer_comparison(
-    readings: DataFrame, turbines: DataFrame, min_peers: int = 3, task_rows: int = TASK_ROWS
-) -> DataFrame:
+def site_peer_comparison(readings: DataFrame, turbines: DataFrame, min_peers: int = 3) -> DataFrame:
     """Each turbine's daily capacity factor beside its site's median over the very same hours.
 
     An hour counts if at least ``min_peers`` turbines of the site, itself included, have a power in it.
@@ -74,7 +72,7 @@ def site_peer_comparison(
     )
     compared = using_medians(
         factors,
-        hot_keys(rated, ["site_id"], task_rows),
+        hot_keys(rated, ["site_id"]),
         lambda rows, add_median: add_median(rows, ["site_id", "start"], F.col("factor"), "site_median"),
     )
     return (
@@ -94,7 +92,6 @@ def power_duration_curve(readings: DataFrame, turbines: DataFrame) -> DataFrame:
     def from_the_top(size: Column, percent: Column) -> Column:
         return size + 1 - nearest_rank(size, percent)
 
-    modelled = lookup(readings, turbines.select("turbine_id", "model_name"), ["turbine_id"], "left")
-    powers = with_numbers(modelled, POWER)
+    powers = lookup(with_numbers(readings, POWER), turbines.select("turbine_id", "model_name"), ["turbine_id"], "left")
     curve = order_statistics(powers, ["model_name"], F.col("power"), range(1, 101), from_the_top)
     return curve.select("model_name", F.col("target").alias("exceedance_percent"), F.col("value").alias("power"))

@@ -28,12 +28,14 @@ def daily_counts(readings: DataFrame) -> DataFrame:
     return readings.groupBy("signal_date").agg(F.count_distinct("signal_ts").alias("distinct_signal_ts_count"))
 
 
+def sum_and_count(measure: Measure) -> tuple[Column, Column]:
+    return F.sum(measure.name).alias(f"{measure.name}_sum"), F.count(measure.name).alias(f"{measure.name}_count")
+
+
 def measure_totals(readings: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
     """The ``TOTALS`` of each group of readings. Texts that are not numbers enter neither sum nor count."""
-    totals = [F.count("*").alias("reading_count")]
-    for name in MEASURE_NAMES:
-        totals += [F.sum(name).alias(f"{name}_sum"), F.count(name).alias(f"{name}_count")]
-    return with_numbers(readings).groupBy(*keys).agg(*totals)
+    totals = [total for measure in MEASURES for total in sum_and_count(measure)]
+    return with_numbers(readings).groupBy(*keys).agg(F.count("*").alias("reading_count"), *totals)
 
 
 def add_totals(totals: DataFrame, keys: Sequence[str | Column], *more: Column) -> DataFrame:

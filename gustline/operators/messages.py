@@ -29,17 +29,18 @@ def decode_messages(messages: DataFrame, fields: Sequence[str] = WIRE_FIELDS) ->
 
     Absent members are null, and so are all fields of a payload that is not one JSON object.
     """
-    parsed = messages.select("*", evaluated_once(_parsed=parse_fields(F.col("payload"), fields)))
-    content = sole_object(F.col("_parsed"))
-    return parsed.select(
-        *messages.columns, content.isNotNull().alias("is_object"), *(content[name].alias(name) for name in fields)
-    )
+    decoded = _with_object(messages, parse_fields(F.col("payload"), fields), "fields")
+    return decoded.select(*messages.columns, F.col("fields").isNotNull().alias("is_object"), "fields.*")
 
 
 def with_members(messages: DataFrame) -> DataFrame:
     """Add ``members``, a map of all top-level members; null if the payload is not one JSON object."""
-    parsed = messages.select("*", evaluated_once(members=parse_members(F.col("payload"))))
-    return parsed.withColumn("members", sole_object(F.col("members")))
+    return _with_object(messages, parse_members(F.col("payload")), "members")
+
+
+def _with_object(messages: DataFrame, parsed: Column, name: str) -> DataFrame:
+    unwrapped = evaluated_once(**{name: sole_object(F.col("_parsed"))})
+    return messages.withColumn("_parsed", parsed).select(*messages.columns, unwrapped)
 
 
 def normalize_readings(wire_rows: DataFrame) -> DataFrame:

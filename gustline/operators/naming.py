@@ -11,8 +11,8 @@ from gustline.functions.columns import exact_column
 from gustline.operators.hourly import measure_totals
 from gustline.operators.readings import with_numbers
 from gustline.operators.skew import lookup
+from gustline.schemas import literal_table
 from gustline.signals import MEASURES, POWER, STORED_MEASURES
-from gustline.sources.tables import literal_table
 
 Rule = tuple[str | None, str | None]
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from gustline.functions.bands import speed_bin
 from gustline.operators.quantiles import AddMedian, using_medians
 from gustline.operators.readings import having_numbers, of_known_turbines
-from gustline.operators.skew import TASK_ROWS, hot_keys, join_on, lookup, route
+from gustline.operators.skew import hot_keys, join_on, lookup, route
+from gustline.schemas import ddl
 from gustline.signals import CURVE, POWER, SPEED, Measure
 from gustline.workspace import materialize
 
@@ -27,12 +28,12 @@ def _binned(readings: DataFrame, *more: Measure) -> DataFrame:
     return numbers.withColumn("speed_bin", speed_bin(F.col("speed")))
 
 
-def _hot_bins(readings: DataFrame, task_rows: int) -> DataFrame | None:
+def _hot_bins(readings: DataFrame) -> DataFrame | None:
     """Only a hot turbine can have hot bins, and turbines are counted without parsing anything."""
-    turbines = hot_keys(of_known_turbines(readings), ["turbine_id"], task_rows)
+    turbines = hot_keys(of_known_turbines(readings), ["turbine_id"])
     if turbines is None:
         return None
-    return hot_keys(_binned(join_on(readings, turbines, ["turbine_id"], "semi")), BIN_KEYS, task_rows)
+    return hot_keys(_binned(join_on(readings, turbines, ["turbine_id"], "semi")), BIN_KEYS)
 
 
 def measured_curve(readings: DataFrame) -> DataFrame:
@@ -48,9 +49,7 @@ def measured_curve(readings: DataFrame) -> DataFrame:
     )
 
 
-def curve_outliers(
-    readings: DataFrame, max_mads: float = 6, min_readings: int = 20, task_rows: int = TASK_ROWS
-) -> DataFrame:
+def curve_outliers(readings: DataFrame, max_mads: float = 6, min_readings: int = 20) -> DataFrame:
     """Readings further than ``max_mads`` median absolute deviations from the median power of their bin.
 
     Bins with too few readings, or with no spread at all, report nothing.
@@ -63,28 +62,28 @@ def curve_outliers(
 
     points = _binned(readings).select("turbine_id", "signal_ts", "speed_bin", "power")
     return (
-        using_medians(points, _hot_bins(readings, task_rows), with_spread)
+        using_medians(points, _hot_bins(readings), with_spread)
         .where((F.col("group_size") >= min_readings) & (mad > 0) & (distance > max_mads * mad))
         .drop("group_size")
     )
 
 
-def clipped_curve(readings: DataFrame, max_passes: int = 10, task_rows: int = TASK_ROWS) -> DataFrame:
+def clipped_curve(readings: DataFrame, max_passes: int = 10) -> DataFrame:
     """The power curve of normal operation: each bin's mean after repeated three-sigma clipping.
 
-    An ordinary bin is shuffled once and clipped inside a task. Bins of more than ``task_rows`` readings
-    stay spread out and take one aggregation per pass.
+    An ordinary bin is shuffled once and clipped inside a task. Hot bins stay spread out and take one
+    aggregation per pass.
     """
     return route(
         _binned(readings).select(*BIN_KEYS, "power"),
-        _hot_bins(readings, task_rows),
+        _hot_bins(readings),
         partial(_clip_within_tasks, max_passes=max_passes),
         partial(_clip_across_tasks, max_passes=max_passes),
     )
 
 
 def _clip_within_tasks(points: DataFrame, max_passes: int) -> DataFrame:
-    @F.pandas_udf(", ".join(f"{name} {kind}" for name, kind in _CLIPPED.items()))
+    @F.pandas_udf(ddl(_CLIPPED))
     def clip(bins: pd.Series) -> pd.DataFrame:
         sizes = bins.map(len).to_numpy()
         power, owner = np.concatenate(bins.to_list()), np.repeat(np.arange(len(bins)), sizes)

@@ -158,7 +158,9 @@ def frozen_runs(
         )
         .dropna(subset=["value"])
     )
-    return find_runs(points, ["turbine_id", "measure_name"], SLOT, same=["value"], min_length=min_points).select(
+    # Timestamps can be far denser than slots, so these blocks are short.
+    runs = find_runs(points, ["turbine_id", "measure_name"], SLOT, ["value"], min_length=min_points, block_hours=8)
+    return runs.select(
         "turbine_id",
         "measure_name",
         F.col("start").alias("run_start"),

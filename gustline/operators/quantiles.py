@@ -10,11 +10,11 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gustline.functions.numbers import ceil_div
-from gustline.operators.skew import TASK_ROWS, join_on, lookup, route
+from gustline.operators.skew import lookup, route, task_rows
 from gustline.workspace import materialize
 
-# Buckets are about 0.4 percent wide. The range of a double bounds their number per group.
-_BUCKETS_PER_LOG_UNIT = 256
+# Buckets are about 1.6 percent wide. The range of a double bounds their number per group.
+_BUCKETS_PER_LOG_UNIT = 64
 _PARTS_PER_DIVISION = 4096
 
 
@@ -24,7 +24,6 @@ def first_reaching(
     amounts: Mapping[str, Column],
     reached: Column,
     targets: Sequence[int] = (0,),
-    task_rows: int = TASK_ROWS,
 ) -> DataFrame:
     """For each group and target, the least non-null ``value`` at which a condition on running sums holds.
 
@@ -41,8 +40,9 @@ def first_reaching(
     ranges = materialize(search.first_buckets(rows, targets))
 
     place = [*keys, "_bucket"]
-    candidates = lookup(rows, ranges.select(*place), place, "semi").groupBy(*place, value).agg(*search.sums)
-    too_large = (F.col("_size") > task_rows) & (F.col("_low") < F.col("_high"))
+    in_buckets = lookup(rows, ranges.select(*place), place, "semi", sizes=ranges)
+    candidates = in_buckets.groupBy(*place, value).agg(*search.sums)
+    too_large = (F.col("_size") > task_rows(rows.sparkSession)) & (F.col("_low") < F.col("_high"))
     part = F.floor(F.try_divide(value - F.col("_low"), F.col("_high") - F.col("_low")) * _PARTS_PER_DIVISION)
     unfinished = not ranges.where(too_large).isEmpty()
     if unfinished:
@@ -50,11 +50,14 @@ def first_reaching(
     while unfinished:
         ranges = materialize(search.narrow(candidates, ranges, part))
         unfinished = not ranges.where(too_large).isEmpty()
-    return search.narrow(candidates, ranges, value).drop("_bucket", "_part", "_low", "_high", "_size")
+    return search.narrow(candidates, ranges, value).drop("_bucket", "_part", "_low", "_high", "_size", "count")
 
 
 class _Search:
-    """The steps of ``first_reaching``. Each returns one range of values per group and target."""
+    """The steps of ``first_reaching``. Each returns one range of values per group and target.
+
+    A range runs from ``_low`` to ``_high`` and has ``_size`` rows. It lies in a ``_bucket`` of ``count`` rows.
+    """
 
     def __init__(self, keys: list[str], names: list[str], reached: Column):
         self.keys, self.names, self.reached = keys, names, reached
@@ -66,6 +69,7 @@ class _Search:
         buckets = (
             rows.groupBy(*self.keys, "_bucket")
             .agg(*self.sums, *self.extent)
+            .withColumn("count", F.col("_size"))
             .withColumns({f"total_{name}": F.sum(name).over(group) for name in self.names})
             .withColumns({f"before_{name}": F.lit(0) for name in self.names})
         )
@@ -73,9 +77,9 @@ class _Search:
 
     def narrow(self, candidates: DataFrame, ranges: DataFrame, part: Column) -> DataFrame:
         place = [*self.keys, "_bucket"]
-        carried = ["target", *(f"{kind}_{name}" for kind in ("total", "before") for name in self.names)]
+        carried = ["target", "count", *(f"{kind}_{name}" for kind in ("total", "before") for name in self.names)]
         parts = (
-            join_on(candidates, ranges.select(*place, *carried, "_low", "_high"), place)
+            lookup(candidates, ranges.select(*place, *carried, "_low", "_high"), place, sizes=ranges)
             .where(F.col("value").between(F.col("_low"), F.col("_high")))
             .groupBy(*place, *carried, part.alias("_part"))
             .agg(*self.sums, *self.extent)
@@ -111,7 +115,6 @@ def order_statistics(
     value: Column,
     targets: Sequence[int],
     position: Callable[[Column, Column], Column] = nearest_rank,
-    task_rows: int = TASK_ROWS,
 ) -> DataFrame:
     """For each group and target, the value at ``position(group size, target)`` in rising order.
 
@@ -120,7 +123,7 @@ def order_statistics(
     """
     reached = F.col("rows") >= position(F.col("total_rows"), F.col("target"))
     values = rows.select(*keys, value.alias("value"))
-    return first_reaching(values, keys, {"rows": F.lit(1)}, reached, targets, task_rows).drop("before_rows")
+    return first_reaching(values, keys, {"rows": F.lit(1)}, reached, targets).drop("before_rows")
 
 
 def with_median(rows: DataFrame, keys: Sequence[str], value: Column, name: str) -> DataFrame:

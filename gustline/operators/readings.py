@@ -36,9 +36,10 @@ def number_of(readings: DataFrame, measure: Measure) -> Column:
 
 
 def with_numbers(readings: DataFrame, *measures: Measure) -> DataFrame:
-    """Add the given measures (all four by default) as numbers under their short names."""
-    numbers = {measure.name: number_of(readings, measure) for measure in measures or MEASURES}
-    return readings.select("*", evaluated_once(**numbers))
+    """Add the given measures (all four by default) as numbers under their short names, unless they are there."""
+    lacking = [measure for measure in measures or MEASURES if measure.name not in readings.columns]
+    numbers = {measure.name: number_of(readings, measure) for measure in lacking}
+    return readings.select("*", evaluated_once(**numbers)) if numbers else readings
 
 
 def having_numbers(readings: DataFrame, *measures: Measure) -> DataFrame:

@@ -1,6 +1,6 @@
 """Time-ordered work per key, without sorting a key's whole history in one task.
 
-Every series is cut into blocks of a week. The work is done inside the blocks, and only what touches a
+Every series is cut into blocks, usually weeks. The work is done inside the blocks, and only what touches a
 block's edge is carried across it. Callers aggregate to slots, hours or distinct timestamps first, so the
 size of a block follows from the calendar and not from how much a turbine sends.
 """
@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from gustline.functions.times import epoch_seconds
 
-BLOCK_DAYS = 7
+BLOCK_HOURS = 7 * 24
 
 
-def _block(time: Column) -> Column:
-    return F.floor(F.unix_date(time.cast("date")) / BLOCK_DAYS)
+def _block(time: Column, hours: int = BLOCK_HOURS) -> Column:
+    return F.floor((F.unix_date(time.cast("date")) * 24 + F.hour(time)) / hours)
 
 
 def with_neighbours(
@@ -84,6 +84,7 @@ def find_runs(
     same: Sequence[str] = (),
     totals: Sequence[str] = (),
     min_length: int = 1,
+    block_hours: int = BLOCK_HOURS,
 ) -> DataFrame:
     """The maximal runs of each key's disjoint spans (``start``, ``end``).
 
@@ -93,23 +94,23 @@ def find_runs(
     """
     place, totals, block = [*keys, "_block"], [*totals, "length"], F.col("_block")
     order = Window.partitionBy(*place).orderBy("start")
-    continues = _continues(order, max_gap, same)
+    continues, trails = _continues(order, max_gap, same), F.lead("start").over(order).isNull().cast("int")
     # A span unlike both its neighbours is a run of one. In a lively signal that is nearly every span.
     alone = F.lit(False)
     for name in same if min_length > 1 else ():
         alone |= (F.col(name) != F.lag(name).over(order)) & (F.col(name) != F.lead(name).over(order))
     marked = (
-        spans.withColumn("_block", _block(F.col("start")))
-        .withColumns({"_continues": continues, "_alone": alone, "length": F.lit(1)})
+        spans.withColumn("_block", _block(F.col("start"), block_hours))
+        .withColumns({"_continues": continues, "_alone": alone, "_trails": trails, "length": F.lit(1)})
         .where(~F.col("_alone").eqNullSafe(True))
     )
 
-    # Only pieces at the edge of a block can be part of a longer run. The others stay in their block.
+    # Only the first and last piece of a block can be part of a longer run. The others stay in their block.
     leads = F.col("_run") == 1
-    at_edge = leads | (_block(F.col("end") + max_gap) > block)
+    at_edge = leads | (F.col("_trails") > 0)
     long_enough = F.col("length") >= min_length
     pieces = (
-        _collapse(marked, place, totals, same)
+        _collapse(marked, place, [*totals, "_trails"], same)
         .where(at_edge | long_enough)
         .withColumn("_block", F.when(~at_edge, block))
         .withColumn("_continues", leads & continues)

@@ -1,33 +1,48 @@
-"""Joins and splits that hold up when one key owns a large share of all rows."""
+"""Joins and splits that hold up when one key owns a large share of all rows.
+
+Two session settings decide which route is taken. They never change a result.
+"""
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustline.workspace import materialize
 
-BROADCAST_BYTES = 64 * 2**20
+BROADCAST_BYTES = "spark.gustline.broadcastBytes"
+TASK_ROWS = "spark.gustline.taskRows"
+
 # What a row costs in a broadcast hash table, on top of its values.
 _ENTRY_BYTES = 32
-# The most rows of one key that a single task is given; as doubles they take some tens of megabytes.
-TASK_ROWS = 1_000_000
+# A key that is not among this many largest ones is too small a share of the rows to need salt.
+_SALTED_KEYS = 100_000
 
 Transform = Callable[[DataFrame], DataFrame]
 
 
-def fits_broadcast(table: DataFrame, limit: int = BROADCAST_BYTES) -> bool:
-    """Measure a table of scalar columns and say whether it takes at most ``limit`` bytes."""
+def broadcast_bytes(spark: SparkSession) -> int:
+    """The size of the largest table that is broadcast."""
+    return int(spark.conf.get(BROADCAST_BYTES, str(64 * 2**20)))
+
+
+def task_rows(spark: SparkSession) -> int:
+    """The most rows of one key that a single task is given. A key with more is hot."""
+    return int(spark.conf.get(TASK_ROWS, "1000000"))
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure a table of scalar columns and say whether it is small enough to broadcast."""
     row_bytes = F.lit(_ENTRY_BYTES + 8 * len(table.columns)).cast("bigint")
     for name, kind in table.dtypes:
         if kind in ("string", "binary"):
             row_bytes += F.coalesce(F.octet_length(name), F.lit(0))
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= broadcast_bytes(table.sparkSession)
 
 
-def broadcast_if_small(table: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
+def broadcast_if_small(table: DataFrame) -> DataFrame:
     """``table`` with a broadcast hint if it is measured to be small; otherwise it will be shuffled."""
-    return F.broadcast(table) if fits_broadcast(table, limit) else table
+    return F.broadcast(table) if fits_broadcast(table) else table
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -37,9 +52,10 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right.withColumnsRenamed(aliases), same_keys, how).drop(*aliases.values())
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], task_rows: int = TASK_ROWS) -> DataFrame | None:
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys that have more than ``task_rows`` rows, ready to be joined; None if there are none."""
-    hot = materialize(rows.groupBy(*keys).count().where(F.col("count") > task_rows).select(*keys))
+    is_hot = F.col("count") > task_rows(rows.sparkSession)
+    hot = materialize(rows.groupBy(*keys).count().where(is_hot).select(*keys))
     return None if hot.isEmpty() else broadcast_if_small(hot)
 
 
@@ -52,23 +68,25 @@ def route(rows: DataFrame, hot: DataFrame | None, for_ordinary: Transform, for_h
 
 
 def lookup(
-    rows: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    limit: int = BROADCAST_BYTES,
-    task_rows: int = TASK_ROWS,
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", sizes: DataFrame | None = None
 ) -> DataFrame:
     """Join ``rows``, which may be skewed, to a stored or materialized ``table`` with few rows per key.
 
-    A table of at most ``limit`` bytes is broadcast. Of a larger one only the entries of the hot keys are,
-    so that their rows stay where they are while all the others are shuffled.
+    A small table is broadcast. With a large one the join is salted: the rows of a hot key are dealt out
+    over as many tasks as they need, and its entries are copied to each. A caller that already knows how
+    many rows the keys have passes ``sizes`` (the keys and ``count``), which saves counting them.
     """
-    if fits_broadcast(table, limit):
+    if fits_broadcast(table):
         return join_on(rows, F.broadcast(table), keys, how)
-    hot = hot_keys(rows, keys, task_rows)
-
-    def join_in_place(hot_rows: DataFrame) -> DataFrame:
-        return join_on(hot_rows, broadcast_if_small(join_on(table, hot, keys, "semi")), keys, how)
-
-    return route(rows, hot, lambda ordinary_rows: join_on(ordinary_rows, table, keys, how), join_in_place)
+    sizes = rows.groupBy(*keys).count() if sizes is None else sizes
+    # Hot keys are known by their hash, so the list of them is a few megabytes at most, whatever the keys are.
+    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    tasks = F.ceil(F.max("count") / task_rows(rows.sparkSession))
+    needed = sizes.groupBy(key_hash.alias("_hash")).agg(tasks.alias("_salts")).where("_salts > 1")
+    hot = F.broadcast(materialize(needed.orderBy(F.desc("_salts")).limit(_SALTED_KEYS)))
+    salts = F.coalesce("_salts", F.lit(1))
+    salted_rows, salted_table = (
+        side.join(hot, key_hash == F.col("_hash"), "left").withColumn("_salt", salt).drop("_hash", "_salts")
+        for side, salt in ((rows, F.spark_partition_id() % salts), (table, F.explode(F.sequence(F.lit(0), salts - 1))))
+    )
+    return join_on(salted_rows, salted_table, [*keys, "_salt"], how).drop("_salt")

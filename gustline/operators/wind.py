@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from gustline.functions.bands import is_bearing, sector
 from gustline.functions.numbers import varies
 from gustline.functions.times import HOUR, period_start
+from gustline.operators.hourly import sum_and_count
 from gustline.operators.readings import is_identified, of_known_turbines, with_numbers
-from gustline.operators.skew import lookup
 from gustline.signals import DIRECTION, MEASURE_NAMES, POWER, SPEED
 
 _NEGLIGIBLE = 1e-6
@@ -41,17 +41,21 @@ def circular_direction(readings: DataFrame) -> DataFrame:
 
 def wind_rose(readings: DataFrame, turbines: DataFrame) -> DataFrame:
     """Per site and compass sector: how often the wind blows from there, how fast, and the power it gives."""
-    sites = turbines.select("turbine_id", "site_id").dropna()
-    site_readings = F.sum(F.count("*")).over(Window.partitionBy("site_id"))
-    return (
-        with_numbers(lookup(readings, sites, ["turbine_id"]), POWER, SPEED, DIRECTION)
+    per_turbine = (
+        with_numbers(of_known_turbines(readings), POWER, SPEED, DIRECTION)
         .where(is_bearing(F.col("direction")))
-        .groupBy("site_id", sector(F.col("direction")).alias("sector"))
+        .groupBy("turbine_id", sector(F.col("direction")).alias("sector"))
+        .agg(F.count("*").alias("readings"), *sum_and_count(SPEED), *sum_and_count(POWER))
+    )
+    count = F.sum("readings")
+    return (
+        per_turbine.join(turbines.select("turbine_id", "site_id").dropna(), "turbine_id")
+        .groupBy("site_id", "sector")
         .agg(
-            F.count("*").alias("reading_count"),
-            (F.count("*") / site_readings).alias("site_share"),
-            F.avg("speed").alias("mean_speed"),
-            F.avg("power").alias("mean_power"),
+            count.alias("reading_count"),
+            (count / F.sum(count).over(Window.partitionBy("site_id"))).alias("site_share"),
+            F.try_divide(F.sum("speed_sum"), F.sum("speed_count")).alias("mean_speed"),
+            F.try_divide(F.sum("power_sum"), F.sum("power_count")).alias("mean_power"),
         )
     )
 

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from gustline.functions.bands import band
 from gustline.operators import hourly
-from gustline.operators.hourly import HOUR_KEYS, TOTALS, TURBINE_HOUR_KEYS
+from gustline.operators.hourly import HOUR_KEYS
 from gustline.operators.naming import rename_columns
 from gustline.plans.reports import Reporter, log_report
-from gustline.signals import AVERAGES, MEASURES
-from gustline.sources.merging import MergeTarget
+from gustline.signals import MEASURES
+from gustline.sources.running_hours import add_readings, running_hourly_table
 from gustline.sources.tables import Table
 from gustline.workspace import materialize
 
@@ -46,33 +46,6 @@ def refresh_turbine_hourly(spark: SparkSession, source: Table, target: Table) ->
     target.replace(hourly.turbine_hourly_means(source.read(spark)))
 
 
-def running_hourly_table(spark: SparkSession, table: Table) -> MergeTarget:
-    """A per-turbine hourly table that keeps its totals, so that later readings can be added to it."""
-    schema = {
-        "turbine_id": "bigint",
-        "hour": "int",
-        **{name: "double" if name.endswith("_sum") else "bigint" for name in TOTALS},
-        **dict.fromkeys(AVERAGES, "double"),
-        "generation_status": "string",
-        "first_merge": "bigint",
-        "last_merge": "bigint",
-        "signal_date": "date",
-    }
-    return MergeTarget(spark, table, schema, TURBINE_HOUR_KEYS, "signal_date")
-
-
-def add_readings(target: MergeTarget, readings: DataFrame, position: int) -> None:
-    """Add readings to a running hourly table. Each hour notes the first and last merge that fed it."""
-
-    def add_up(totals: DataFrame) -> DataFrame:
-        merges = F.min("first_merge").alias("first_merge"), F.max("last_merge").alias("last_merge")
-        return hourly.with_averages(hourly.add_totals(totals, TURBINE_HOUR_KEYS, *merges))
-
-    merge = F.lit(position).cast("bigint")
-    hours = hourly.hourly_totals(readings, by=["turbine_id"])
-    target.merge(hours.withColumns({"first_merge": merge, "last_merge": merge}), add_up, position)
-
-
 def refresh_incrementally(spark: SparkSession, source: Table, target: Table, before: datetime | None = None) -> None:
     """Add the readings stored since the last run, however old their own time, to a running hourly table.
 

@@ -26,7 +26,7 @@ def write_labelled_signals(spark: SparkSession, source: Table, target: Table, re
 
 
 def store_renamed(spark: SparkSession, source: Table, mappings: Table, target: Table) -> DataFrame:
-    """Replace ``target`` with a copy of ``source`` under the ``rename`` rules, and describe its columns.
+    """Create ``target`` as a copy of ``source`` under the ``rename`` rules, and describe its columns.
 
     A rule that would give two columns one name is logged as a warning and not applied.
     """
@@ -35,5 +35,5 @@ def store_renamed(spark: SparkSession, source: Table, mappings: Table, target: T
     renaming = naming.resolve_names(rows.columns, rules)
     for old, new in renaming.refused:
         logger.warning("Refused to rename %r to %r: another column has that name", old, new)
-    target.replace(rows.toDF(*renaming.final_names))
+    target.create(rows.toDF(*renaming.final_names))
     return naming.renaming_report(target.read(spark), renaming.source_names)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustline.operators.hourly import TURBINE_HOUR_COLUMNS
-from gustline.plans.hourly import running_hourly_table
 from gustline.queries.common_sql import (
     HOURLY_MEANS,
     IDENTIFIED,
@@ -19,6 +18,7 @@ from gustline.queries.common_sql import (
     with_model,
 )
 from gustline.sources.fleet import Fleet
+from gustline.sources.running_hours import running_hourly_table
 from gustline.sources.tables import Table
 from gustline.streaming import aggregates, alerts, ingest, learning
 from gustline.streaming.runs import StreamRun

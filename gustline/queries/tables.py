@@ -22,6 +22,7 @@ from gustline.queries.common_sql import (
 )
 from gustline.signals import MEASURE_NAMES, STORED_MEASURES
 from gustline.sources.fleet import Fleet
+from gustline.sources.running_hours import running_hourly_table
 from gustline.sources.tables import Table
 from gustline.workspace import new_folder
 
@@ -81,7 +82,7 @@ def incremental_hourly_refresh(spark: SparkSession, data_dir: str, cut: datetime
     source, target = Fleet(spark, data_dir).table("readings"), Table(new_folder(spark, "running-hourly"))
     hourly_jobs.refresh_incrementally(spark, source, target, before=cut)
     hourly_jobs.refresh_incrementally(spark, source, target)
-    hours = hourly_jobs.running_hourly_table(spark, target).read()
+    hours = running_hourly_table(spark, target).read()
     return hourly_jobs.changes_since(hours, cut).select(*TURBINE_HOUR_COLUMNS, "merge_action")
 
 

@@ -34,11 +34,9 @@ class Folder:
 
     def names(self) -> Iterator[str]:
         if self._files.exists(self._location):
-            for status in self._files.listStatus(self._location):
-                yield status.getPath().getName()
-
-    def create(self) -> None:
-        self._files.mkdirs(self._location)
+            entries = self._files.listStatusIterator(self._location)
+            while entries.hasNext():
+                yield entries.next().getPath().getName()
 
     def touch(self, name: str) -> None:
         self._files.create(self._entry(name), False).close()

@@ -11,9 +11,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gustline.operators.skew import BROADCAST_BYTES, Transform, fits_broadcast, join_on
+from gustline.operators.skew import Transform, fits_broadcast, join_on
+from gustline.schemas import Schema
 from gustline.sources.folders import Folder
-from gustline.sources.tables import Schema, Table, clustered
+from gustline.sources.tables import Table, clustered
 from gustline.workspace import cached
 
 _MARKER = "through_"
@@ -35,7 +36,6 @@ class MergeTarget:
     schema: Schema
     keys: tuple[str, ...]
     partition_by: str
-    broadcast_bytes: int = BROADCAST_BYTES
 
     def read(self) -> DataFrame:
         return self.table.read(self.spark, self.schema)
@@ -83,7 +83,7 @@ class MergeTarget:
             return
         with cached(rows) as offered:
             stored, keys = self.read_partitions_of(offered), offered.select(*self.keys)
-            if fits_broadcast(keys, self.broadcast_bytes):
+            if fits_broadcast(keys):
                 stored = join_on(stored, F.broadcast(keys), self.keys, "semi")
             unseen = join_on(offered, stored, self.keys, "anti")
             self.table.append(clustered(unseen, self.partition_by), self.partition_by)
@@ -91,7 +91,7 @@ class MergeTarget:
     def _merged(self, new: DataFrame, fold: Transform | None) -> DataFrame:
         """The new contents of the touched partitions. Few changes leave the other rows unshuffled."""
         stored, keys = self.read_partitions_of(new), new.select(*self.keys)
-        if not fits_broadcast(keys, self.broadcast_bytes):
+        if not fits_broadcast(keys):
             kept = stored if fold else join_on(stored, keys, self.keys, "anti")
             stacked = kept.unionByName(new)
             return clustered(fold(stacked) if fold else stacked, self.partition_by)

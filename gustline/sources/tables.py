@@ -1,21 +1,18 @@
 """Tables addressed by path."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from gustline.schemas import Schema, ddl, literal_table
 from gustline.sources.folders import Folder
 
 # Formats without a transaction log: a folder of them has no schema until it has a file.
 _PLAIN_FORMATS = ("parquet", "orc", "json")
 _STREAM_LOG = "_spark_metadata"
 
-# Column names with their SQL types, in order.
-Schema = Mapping[str, str]
-
 
 @dataclass(frozen=True)
 class Table:
@@ -56,7 +53,11 @@ class Table:
         self._writer(rows, partition_by).mode("errorifexists").save(self.path)
 
     def replace(self, rows: DataFrame, partition_by: str | None = None) -> None:
-        """Replace the whole contents."""
+        """Replace the whole contents. A table of other columns is refused, so a wrong path destroys nothing."""
+        if self.has_data(rows.sparkSession):
+            stored, new = (dict(table.dtypes) for table in (self.read(rows.sparkSession), rows))
+            if stored.keys() != new.keys() or any(stored[name] != new[name] for name in new if name != partition_by):
+                raise ValueError(f"{self.path} holds a table with other columns: {stored}")
         writer = self._writer(rows, partition_by).option("partitionOverwriteMode", "static")
         writer.mode("overwrite").save(self.path)
 
@@ -71,10 +72,17 @@ class Table:
         self._refuse_stream_sink(rows.sparkSession)
         self._writer(rows, partition_by or self._partition_column(rows.sparkSession)).mode("append").save(self.path)
 
-    def stream_writer(self, rows: DataFrame, partition_by: str | None = None) -> DataStreamWriter:
-        """A writer that appends a stream exactly once, however often it is restarted."""
-        writer = rows.writeStream.format(self.format).outputMode("append").option("path", self.path)
-        return writer.partitionBy(partition_by) if partition_by else writer
+    def stream_writer(self, rows: DataFrame, checkpoint: str) -> DataStreamWriter:
+        """A writer that appends a stream exactly once, however often it is restarted from ``checkpoint``."""
+        if self.format in _PLAIN_FORMATS:
+            # Spark's file sink would hide the rows that are there, or skip the batch numbers that it has seen.
+            self.claim(rows.sparkSession, checkpoint)
+        return rows.writeStream.format(self.format).options(path=self.path, checkpointLocation=checkpoint)
+
+    def claim(self, spark: SparkSession, checkpoint: str) -> None:
+        """Refuse a stream that would start from scratch on a table that has rows already."""
+        if self.has_data(spark) and not Folder(spark, checkpoint).has_data():
+            raise ValueError(f"{self.path} has rows, but there is no progress in {checkpoint}")
 
     def _writer(self, rows: DataFrame, partition_by: str | None) -> DataFrameWriter:
         writer = rows.write.format(self.format)
@@ -91,17 +99,6 @@ class Table:
 
 def clustered(rows: DataFrame, partition_by: str) -> DataFrame:
     """Arrange rows to be written as few files per partition; large partitions still get many tasks."""
-    return rows.hint("rebalance", partition_by)
-
-
-def ddl(schema: Schema) -> str:
-    return ", ".join(f"{name} {kind}" for name, kind in schema.items())
-
-
-def literal_table(spark: SparkSession, rows: Sequence[Sequence], schema: Schema) -> DataFrame:
-    """A few rows given in code. Unlike ``createDataFrame``, it starts no Python worker."""
-    structs = [
-        F.struct(*(F.lit(value).cast(schema[name]).alias(name) for name, value in zip(schema, row)))
-        for row in rows or [[None] * len(schema)]
-    ]
-    return spark.range(1, numPartitions=1).where(F.lit(bool(rows))).select(F.inline(F.array(*structs)))
+    # Stateful streams run without adaptive execution, where the hint would give each partition a single task.
+    adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
+    return rows.hint("rebalance", partition_by) if adaptive else rows

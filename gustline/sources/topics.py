@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from gustline.sources.folders import Folder
+from gustline.schemas import ddl
 from gustline.sources.tables import Table
 
 ORIGIN = {"turbine_id": "bigint", "file_id": "bigint", "line_no": "int"}
@@ -24,7 +24,7 @@ class Topic(Protocol):
     def publish(self, messages: DataFrame) -> None:
         """Append every row as one message without a key."""
 
-    def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
+    def stream_writer(self, messages: DataFrame, checkpoint: str) -> DataStreamWriter:
         """A writer that publishes a stream of messages with ``file_id`` and ``line_no``."""
 
     def replay(self, spark: SparkSession) -> DataFrame:
@@ -42,21 +42,19 @@ class FolderTopic:
     max_files_per_batch: int | None = None
 
     def publish(self, messages: DataFrame) -> None:
-        last_id = self.replay(messages.sparkSession).agg(F.max("message_id")).first()[0]
-        first_id = 0 if last_id is None else last_id + 1
-        Table(self.path).append(self._stamped(messages, F.monotonically_increasing_id() + first_id))
+        log, first_id = Table(self.path), 0
+        if log.has_data(messages.sparkSession):
+            first_id = self.replay(messages.sparkSession).agg(F.max("message_id") + 1).first()[0] or 0
+        log.append(self._stamped(messages, F.monotonically_increasing_id() + first_id))
 
-    def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
+    def stream_writer(self, messages: DataFrame, checkpoint: str) -> DataStreamWriter:
         message_id = F.shiftleft("file_id", 31).bitwiseOR(F.col("line_no"))
-        return Table(self.path).stream_writer(self._stamped(messages, message_id))
+        return Table(self.path).stream_writer(self._stamped(messages, message_id), checkpoint)
 
     def replay(self, spark: SparkSession) -> DataFrame:
-        return Table(self.path).read(spark, MESSAGE_SCHEMA)
+        return spark.read.schema(ddl(MESSAGE_SCHEMA)).parquet(self.path)
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
-        folder = Folder(spark, self.path)
-        if not folder.has_data():
-            folder.create()
         options = {"maxFilesPerTrigger": self.max_files_per_batch} if self.max_files_per_batch else {}
         return Table(self.path).read_stream(spark, MESSAGE_SCHEMA, options)
 
@@ -81,8 +79,9 @@ class KafkaTopic:
     def publish(self, messages: DataFrame) -> None:
         to_kafka_records(messages).write.format("kafka").options(**self.write_options()).save()
 
-    def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
-        return to_kafka_records(messages).writeStream.format("kafka").options(**self.write_options())
+    def stream_writer(self, messages: DataFrame, checkpoint: str) -> DataStreamWriter:
+        writer = to_kafka_records(messages).writeStream.format("kafka")
+        return writer.options(**self.write_options(), checkpointLocation=checkpoint)
 
     def replay(self, spark: SparkSession) -> DataFrame:
         return from_kafka_records(spark.read.format("kafka").options(**self.read_options()).load())

@@ -10,9 +10,9 @@ from gustline.functions.bands import band
 from gustline.functions.times import SLOT, period_start
 from gustline.operators.readings import having_numbers, is_identified, with_numbers
 from gustline.operators.skew import lookup
-from gustline.plans.hourly import add_readings, running_hourly_table
 from gustline.signals import MEASURE_NAMES, POWER, STORED_MEASURES
 from gustline.sources.merging import MergeTarget
+from gustline.sources.running_hours import add_readings, running_hourly_table
 from gustline.sources.tables import Table
 from gustline.sources.topics import Topic
 from gustline.streaming.runs import StreamRun, arriving_readings
@@ -29,18 +29,17 @@ def turbine_bucket() -> Column:
 
 def start_upserts(changes: DataFrame, target: MergeTarget, run: StreamRun) -> StreamingQuery:
     """Store the rows that each micro-batch changes in a streaming aggregation."""
-    run.claim(target.spark, target.table)
-    return run.start_batches(changes, lambda batch, _: target.merge(batch))
+    return run.store_batches(changes, lambda batch, _: target.merge(batch), owns=[target.table])
 
 
 def start_hourly_status(spark: SparkSession, topic: Topic, table: Table, run: StreamRun) -> StreamingQuery:
     """Keep a ``running_hourly_table`` current by adding each micro-batch's totals to the hours it touches."""
-    run.claim(spark, table)
     target = running_hourly_table(spark, table)
     readings = arriving_readings(spark, topic).where(is_identified())
-    return run.start_batches(
+    return run.store_batches(
         readings.select("turbine_id", "signal_date", "signal_ts", *STORED_MEASURES),
         lambda batch, batch_id: add_readings(target, batch, batch_id),
+        owns=[table],
     )
 
 
@@ -123,7 +122,6 @@ def start_site_output(
     ``max_delay`` stay out of the windows and are counted per site and micro-batch in ``late_counts``.
     The register is read anew for every micro-batch, so new turbines need no restart.
     """
-    run.claim(spark, windows, late_counts)
     target = site_output_table(spark, windows)
 
     def store(batch: DataFrame, batch_id: int) -> None:
@@ -147,8 +145,8 @@ def start_site_output(
 
     delay = F.col("published_ts") - F.col("signal_ts")
     readings = having_numbers(arriving_readings(spark, topic).where(is_identified() & (delay >= timedelta(0))), POWER)
-    is_late = (delay > max_delay).alias("is_late")
-    return run.start_batches(readings.select("turbine_id", "signal_ts", "power", is_late), store)
+    stream = readings.select("turbine_id", "signal_ts", "power", (delay > max_delay).alias("is_late"))
+    return run.store_batches(stream, store, owns=[windows, late_counts])
 
 
 def _window_totals(parts: DataFrame) -> DataFrame:

@@ -71,7 +71,6 @@ def start_underperformance_alerts(
     weak timestamp is remembered with the micro-batch that first brought it, so repeats never count, and
     only new ones are fused with the stored episodes that they can reach.
     """
-    run.claim(spark, table)
     points = MergeTarget(spark, run.state_table("weak_points"), _WEAK_POINTS, POINT_KEYS, "signal_date")
     episodes = underperformance_table(spark, table)
     span_names = {"start": "first_ts", "end": "last_ts", "length": "weak_count"}
@@ -98,7 +97,7 @@ def start_underperformance_alerts(
 
     readings = with_numbers(arriving_readings(spark, topic).where(is_identified()), POWER, CURVE)
     is_weak = (F.col("curve") >= USABLE_CURVE_KW) & (F.col("power") < F.col("curve") / 2)
-    return run.start_batches(readings.where(is_weak).select(*POINT_KEYS, "signal_date"), store)
+    return run.store_batches(readings.where(is_weak).select(*POINT_KEYS, "signal_date"), store, owns=[table])
 
 
 def silence_table(spark: SparkSession, table: Table) -> MergeTarget:
@@ -116,7 +115,6 @@ def start_silence_alerts(
     open-ended silences per turbine, before its first message and after its last. A message splits the
     silence that it falls in, so the order of arrival does not matter.
     """
-    run.claim(spark, table)
     silences = silence_table(spark, table)
     last_heard, resumed = F.col("last_heard"), F.col("resumed_ts")
 
@@ -141,7 +139,7 @@ def start_silence_alerts(
             )
             _revise(silences, before, after, batch_id)
 
-    return run.start_batches(topic.subscribe(spark).select("turbine_id", "published_ts"), store)
+    return run.store_batches(topic.subscribe(spark).select("turbine_id", "published_ts"), store, owns=[table])
 
 
 def _split_silences(silences: DataFrame, heard: DataFrame) -> DataFrame:

@@ -37,7 +37,7 @@ ACCEPTED = "accepted"
 
 def start_file_publisher(files: DataFrame, topic: Topic, run: StreamRun) -> StreamingQuery:
     """Publish the data lines of each arriving file, with its ``file_id`` and ``line_no`` beside them."""
-    return run.start(topic.stream_writer(logger_messages(files)))
+    return run.append_to(topic, logger_messages(files))
 
 
 def start_ingest(
@@ -49,7 +49,7 @@ def start_ingest(
     """
     readings = with_ingest_time(arriving_readings(spark, topic))
     constants = [F.lit(value).alias(name) for name, value in (tags or {}).items()]
-    return run.start(table.stream_writer(readings.select(*INGESTED, *constants)))
+    return run.append_to(table, readings.select(*INGESTED, *constants))
 
 
 def with_verdict(readings: DataFrame) -> DataFrame:
@@ -78,7 +78,6 @@ def start_validated_ingest(
     The topic is read once. In both tables a micro-batch has a partition of its own, ``batch_id``, which it
     replaces if it has to be repeated; so a restart duplicates nothing.
     """
-    run.claim(spark, readings, quarantine)
     is_accepted = F.col("verdict") == ACCEPTED
 
     def store(batch: DataFrame, batch_id: int) -> None:
@@ -89,7 +88,8 @@ def start_validated_ingest(
 
     checked = with_ingest_time(with_verdict(arriving_readings(spark, topic)))
     faulty_payload = F.when(~is_accepted, F.col("payload")).alias("payload")
-    return run.start_batches(checked.select(*INGESTED, "published_ts", "verdict", faulty_payload), store)
+    stream = checked.select(*INGESTED, "published_ts", "verdict", faulty_payload)
+    return run.store_batches(stream, store, owns=[readings, quarantine])
 
 
 def distinct_readings_table(spark: SparkSession, table: Table) -> MergeTarget:
@@ -109,4 +109,4 @@ def start_deduplicating_ingest(spark: SparkSession, topic: Topic, table: Table,
     """
     target = distinct_readings_table(spark, table)
     readings = with_numbers(arriving_readings(spark, topic).where(is_identified()))
-    return run.start_batches(readings.select(*target.schema), lambda batch, _: target.append_new(batch.distinct()))
+    return run.store_batches(readings.select(*target.schema), lambda batch, _: target.append_new(batch.distinct()))

@@ -40,7 +40,7 @@ def start_scoring(
         train_reading_model(spark, readings, model)
     prediction = READING_RIDGE.prediction(model.read(spark, MODEL).first())
     messages = with_numbers(arriving_readings(spark, topic)).withColumn("prediction", prediction)
-    return run.start(scored.stream_writer(messages.select(*SCORED)))
+    return run.append_to(scored, messages.select(*SCORED))
 
 
 def turbine_models_table(spark: SparkSession, table: Table) -> MergeTarget:

@@ -1,13 +1,12 @@
 """How a stream is run, and the messages that most streams start from."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gustline.operators.messages import message_readings
-from gustline.sources.folders import Folder
 from gustline.sources.tables import Table
 from gustline.sources.topics import Topic
 
@@ -24,26 +23,29 @@ class StreamRun:
     until_stopped: bool = False
     interval: str = "0 seconds"
 
-    def start(self, writer: DataStreamWriter) -> StreamingQuery:
-        trigger = {"processingTime": self.interval} if self.until_stopped else {"availableNow": True}
-        return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
+    def append_to(self, sink: Table | Topic, stream: DataFrame) -> StreamingQuery:
+        return self._start(sink.stream_writer(stream, self.checkpoint))
 
-    def start_batches(self, stream: DataFrame, store: Callable[[DataFrame, int], None]) -> StreamingQuery:
-        """Hand the new or changed rows of each micro-batch to ``store``; after a failure, again."""
-        return self.start(stream.writeStream.outputMode("update").foreachBatch(store))
+    def store_batches(
+        self, stream: DataFrame, store: Callable[[DataFrame, int], None], owns: Sequence[Table] = ()
+    ) -> StreamingQuery:
+        """Hand the new or changed rows of each micro-batch to ``store``; after a failure, again.
 
-    def claim(self, spark: SparkSession, *tables: Table) -> None:
-        """Refuse to start from scratch on tables whose contents belong to another checkpoint."""
-        if Folder(spark, self.checkpoint).has_data():
-            return
-        for table in tables:
-            if table.has_data(spark):
-                raise ValueError(f"{table.path} has rows, but there is no progress in {self.checkpoint}")
+        The tables that the stream ``owns`` only make sense with this checkpoint, so they must start empty.
+        """
+        for table in owns:
+            table.claim(stream.sparkSession, self.checkpoint)
+        writer = stream.writeStream.outputMode("update").foreachBatch(store)
+        return self._start(writer.option("checkpointLocation", self.checkpoint))
 
     def state_table(self, name: str) -> Table:
         """A table that is private to the stream, and lives and ends with its checkpoint."""
         return Table(f"{self.checkpoint}/tables/{name}")
 
+    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
+        trigger = {"processingTime": self.interval} if self.until_stopped else {"availableNow": True}
+        return writer.trigger(**trigger).start()
+
 
 def arriving_readings(spark: SparkSession, topic: Topic) -> DataFrame:
     """The stream of all messages from the earliest on, each with the reading that it carries."""

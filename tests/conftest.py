@@ -19,8 +19,21 @@ def empty_data(spark, tmp_path_factory) -> str:
     return write_fleet(tmp_path_factory.mktemp("empty"), dict.fromkeys(SCHEMAS, ()))
 
 
-@pytest.fixture(params=["true", "false"], ids=["ansi", "lenient"])
-def any_ansi_mode(spark, request):
-    spark.conf.set("spark.sql.ansi.enabled", request.param)
-    yield
-    spark.conf.unset("spark.sql.ansi.enabled")
+@pytest.fixture
+def configure(spark):
+    """Change session settings for the length of a test."""
+    changed = set()
+
+    def set_all(settings: dict[str, object]) -> None:
+        changed.update(settings)
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+
+    yield set_all
+    for name in changed:
+        spark.conf.unset(name)
+
+
+@pytest.fixture(params=[True, False], ids=["ansi", "lenient"])
+def any_ansi_mode(configure, request):
+    configure({"spark.sql.ansi.enabled": request.param})

@@ -29,8 +29,8 @@ ODD_TIMES = [
 ]
 
 
-def build() -> dict[str, list[tuple]]:
-    rng = random.Random(7)
+def build(seed: int = 7) -> dict[str, list[tuple]]:
+    rng = random.Random(seed)
     readings = _readings(rng)
     return {
         "readings": readings,

@@ -10,9 +10,10 @@ from gustline.operators import hourly, naming
 from gustline.operators.hourly import TURBINE_HOUR_COLUMNS
 from gustline.operators.readings import preview
 from gustline.plans import curation, labelling
-from gustline.plans.hourly import refresh_hourly, refresh_incrementally, running_hourly_table
+from gustline.plans.hourly import refresh_hourly, refresh_incrementally
 from gustline.queries.tables import REFRESH_TURBINE_HOURLY_SQL, preview_readings
 from gustline.sources.fleet import EXPORT_COLUMNS, Fleet
+from gustline.sources.running_hours import running_hourly_table
 from gustline.sources.tables import Table
 from tests.support import (
     EXPORT,

@@ -17,6 +17,11 @@ def data_dir(request, odd_data) -> str:
     return odd_data if request.param == "odd" else sample_data("sf0.001")
 
 
+@pytest.fixture(params=[10**6, 3], ids=["ordinary", "hot"])
+def any_route(configure, request):
+    configure({TASK_ROWS: request.param})
+
+
 def first_true(condition, low: float, high: float) -> float:
     for _ in range(200):
         middle = (low + high) / 2
@@ -33,19 +38,17 @@ def weibull_by_bisection(speeds: np.ndarray) -> tuple:
     return shape, speeds.max() * np.mean(scaled**shape) ** (1 / shape)
 
 
-@pytest.mark.parametrize("task_rows", [TASK_ROWS, 0], ids=["ordinary", "hot"])
-def test_weibull(spark, data_dir, task_rows):
+def test_weibull(spark, data_dir, any_route):
     turbines = numbers_of(data_dir).query("0 < speed < 50").groupby("turbine_id").speed
     expected = [(int(turbine), len(speeds), *weibull_by_bisection(speeds.to_numpy())) for turbine, speeds in turbines]
-    assert_same_rows(fit_weibull(Fleet(spark, data_dir).readings(), task_rows).collect(), expected)
+    assert_same_rows(fit_weibull(Fleet(spark, data_dir).readings()).collect(), expected)
 
 
-@pytest.mark.parametrize("task_rows", [TASK_ROWS, 0], ids=["ordinary", "hot"])
-def test_weibull_of_extreme_spreads(spark, task_rows):
+def test_weibull_of_extreme_spreads(spark, any_route):
     turbines = [10 + np.arange(12) * 1e-5, 10.0 ** -np.arange(0, 240, 20), np.array([5.0] * 900 + [*range(6, 49, 4)])]
     rows = [reading(turbine, None, speed=speed) for turbine, speeds in enumerate(turbines) for speed in speeds]
     expected = [(turbine, len(speeds), *weibull_by_bisection(speeds)) for turbine, speeds in enumerate(turbines)]
-    assert_same_rows(fit_weibull(frame(spark, rows, READINGS), task_rows).collect(), expected)
+    assert_same_rows(fit_weibull(frame(spark, rows, READINGS)).collect(), expected)
 
 
 def test_annual_energy_matches_a_simulated_year_without_its_stops(spark, tmp_path):
@@ -64,14 +67,13 @@ def huber_by_bisection(power: np.ndarray, curve: np.ndarray) -> tuple:
     return factor, np.where(miss <= 50, miss**2 / 2, 50 * (miss - 25)).mean()
 
 
-@pytest.mark.parametrize("task_rows", [TASK_ROWS, 3], ids=["ordinary", "hot"])
-def test_huber(spark, data_dir, task_rows):
+def test_huber(spark, data_dir, any_route):
     turbines = numbers_of(data_dir).query("curve > 0 and power == power").groupby("turbine_id")
     expected = [
         (int(turbine), len(rows), *huber_by_bisection(rows.power.to_numpy(), rows.curve.to_numpy()))
         for turbine, rows in turbines
     ]
-    assert_same_rows(huber_efficiency(Fleet(spark, data_dir).readings(), task_rows=task_rows).collect(), expected)
+    assert_same_rows(huber_efficiency(Fleet(spark, data_dir).readings()).collect(), expected)
 
 
 def test_huber_takes_the_smallest_of_equally_good_factors(spark):

@@ -6,32 +6,38 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from gustline.operators import energy, power_curves, substitutes
+from gustline.operators import power_curves, substitutes
 from gustline.operators.quantiles import order_statistics
-from gustline.operators.skew import fits_broadcast, hot_keys, lookup
-from gustline.queries import operations, wind
+from gustline.operators.skew import BROADCAST_BYTES, TASK_ROWS, fits_broadcast, hot_keys, lookup
+from gustline.queries import wind
+from gustline.queries.catalog import all_queries
 from gustline.sources.fleet import Fleet
 from tests.odd_fleet import HOT
-from tests.support import assert_matches_sql, assert_same_rows, frame, physical_plan, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, frame, rows_of
 
+NO_BROADCASTS = {BROADCAST_BYTES: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
 
-def test_the_broadcast_check_counts_the_bytes_of_texts(spark):
-    assert fits_broadcast(frame(spark, [("x",), (None,)], "text string"), limit=100)
-    assert not fits_broadcast(frame(spark, [("x" * 200,)], "text string"), limit=100)
+
+def test_the_broadcast_check_counts_the_bytes_of_texts(spark, configure):
+    configure({BROADCAST_BYTES: 100})
+    assert fits_broadcast(frame(spark, [("x",), (None,)], "text string"))
+    assert not fits_broadcast(frame(spark, [("x" * 200,)], "text string"))
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi"])
-def test_a_lookup_too_large_to_broadcast(spark, how):
-    rows = frame(spark, enumerate([1] * 20 + [None] * 20 + [2, 3, 4]), "place int, key int")
+def test_a_lookup_too_large_to_broadcast_spreads_its_hot_keys(spark, configure, how):
+    rows = frame(spark, enumerate([1] * 20 + [None] * 20 + [2, 3, 4]), "place int, key int").repartition(8, "place")
     table = frame(spark, [(1, "hot"), (2, "cold"), (2, "twice"), (5, "unused")], "key int, name string")
     expected = rows_of(lookup(rows, table, ["key"], how))
     assert len(expected) == {"inner": 22, "left": 44, "semi": 21}[how]
-    routed = lookup(rows, table, ["key"], how, limit=0, task_rows=10)
-    assert "Union" in physical_plan(routed)
-    assert rows_of(routed) == rows_of(lookup(rows, table, ["key"], how, limit=0)) == expected
+    configure({**NO_BROADCASTS, TASK_ROWS: 3, "spark.sql.adaptive.coalescePartitions.enabled": False})
+    salted = lookup(rows, table, ["key"], how).withColumn("task", F.spark_partition_id()).collect()
+    assert_same_rows([row[:-1] for row in salted], expected)
+    assert len({row.task for row in salted if row.key == 1}) > 2
 
 
-def test_order_statistics_of_crowded_and_far_flung_values(spark):
+def test_order_statistics_of_crowded_and_far_flung_values(spark, configure):
+    configure({TASK_ROWS: 5})
     rng = random.Random(3)
     groups = {
         "crowded": [1000 + rng.random() * 1e-9 for _ in range(300)] + [1000.5],
@@ -46,34 +52,44 @@ def test_order_statistics_of_crowded_and_far_flung_values(spark):
         for percent in percents:
             value = sorted(values)[math.ceil(len(values) * percent / 100) - 1]
             expected.append((name, percent, value, sum(other <= value for other in values), len(values)))
-    found = order_statistics(frame(spark, rows, "name string, x double"), ["name"], F.col("x"), percents, task_rows=5)
+    found = order_statistics(frame(spark, rows, "name string, x double"), ["name"], F.col("x"), percents)
     assert_same_rows(found.select("name", "target", "value", "rows", "total_rows").collect(), expected, tolerance=0)
 
 
-def test_outliers_and_clipping_with_a_hot_turbine(spark, odd_data):
+def test_hot_keys_are_found(spark, odd_data, configure):
     readings = Fleet(spark, odd_data).readings()
-    assert rows_of(hot_keys(readings, ["turbine_id"], task_rows=1300)) == [(HOT,)]
-    assert_matches_sql(power_curves.curve_outliers(readings, task_rows=1300), wind.POWER_CURVE_OUTLIERS_SQL, odd_data)
-    assert_matches_sql(power_curves.clipped_curve(readings, task_rows=1300), wind.CLIPPED_POWER_CURVE_SQL, odd_data)
-
-
-def test_outliers_and_clipping_with_hot_bins(spark, odd_data):
-    readings = Fleet(spark, odd_data).readings()
-    assert_matches_sql(power_curves.curve_outliers(readings, task_rows=60), wind.POWER_CURVE_OUTLIERS_SQL, odd_data)
-    assert_matches_sql(power_curves.clipped_curve(readings, task_rows=60), wind.CLIPPED_POWER_CURVE_SQL, odd_data)
-
-
-def test_clipping_stops_after_its_last_pass_on_both_routes(spark, odd_data):
+    assert hot_keys(readings, ["turbine_id"]) is None
+    configure({TASK_ROWS: 1300})
+    assert rows_of(hot_keys(readings, ["turbine_id"])) == [(HOT,)]
+
+
+@pytest.mark.parametrize(
+    ("name", "task_rows"),
+    [
+        ("power_curve_outliers", 60),
+        ("clipped_power_curve", 60),
+        ("site_peer_comparison", 3),
+        ("power_duration_curve", 10),
+        ("audit_logger_files", 1),
+        ("abnormal_operation_labels", 60),
+        ("logistic_power_curve", 60),
+        ("impute_missing_power", 3),
+    ],
+)
+def test_a_query_with_hot_keys_and_nothing_broadcast(spark, odd_data, configure, name, task_rows):
+    query = all_queries()[name]
+    plain = query(spark, odd_data).collect()
+    configure({**NO_BROADCASTS, TASK_ROWS: task_rows})
+    assert plain
+    assert_same_rows(query(spark, odd_data).collect(), plain)
+
+
+def test_clipping_stops_after_its_last_pass_on_both_routes(spark, odd_data, configure):
     readings = Fleet(spark, odd_data).readings()
     plain = power_curves.clipped_curve(readings, max_passes=1).collect()
     assert max(row.clip_rounds for row in plain) == 1
-    assert_same_rows(power_curves.clipped_curve(readings, max_passes=1, task_rows=0).collect(), plain)
-
-
-def test_peers_of_a_hot_site(spark, odd_data):
-    fleet = Fleet(spark, odd_data)
-    compared = energy.site_peer_comparison(fleet.readings(), fleet.turbines(), task_rows=3)
-    assert_matches_sql(compared, operations.SITE_PEER_COMPARISON_SQL, odd_data)
+    configure({TASK_ROWS: 1})
+    assert_same_rows(power_curves.clipped_curve(readings, max_passes=1).collect(), plain)
 
 
 def test_substitutes_across_many_panels(spark, odd_data):

@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from gustline.operators.skew import BROADCAST_BYTES
+from gustline.schemas import literal_table
 from gustline.sources.folders import Folder
 from gustline.sources.merging import MergeTarget
-from gustline.sources.tables import Table, literal_table
+from gustline.sources.tables import Table
 from tests.support import data_files, rows_of
 
 SCHEMA = {"key": "string", "amount": "bigint", "day": "int"}
@@ -26,9 +27,10 @@ def crash(*_):
     raise Crash
 
 
-@pytest.fixture(params=[BROADCAST_BYTES, 0], ids=["few changes", "many changes"])
-def target(spark, tmp_path, request) -> MergeTarget:
-    return MergeTarget(spark, Table(str(tmp_path / "table")), SCHEMA, ("key",), "day", broadcast_bytes=request.param)
+@pytest.fixture(params=[2**20, 0], ids=["few changes", "many changes"])
+def target(spark, tmp_path, configure, request) -> MergeTarget:
+    configure({BROADCAST_BYTES: request.param})
+    return MergeTarget(spark, Table(str(tmp_path / "table")), SCHEMA, ("key",), "day")
 
 
 def add(target: MergeTarget, rows, position):

@@ -12,12 +12,9 @@ from tests.support import physical_plan
 
 
 @pytest.fixture
-def fleet(spark, odd_data):
-    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield Fleet(spark, odd_data)
-    spark.conf.unset("spark.sql.maxMetadataStringLength")
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+def fleet(spark, odd_data, configure):
+    configure({"spark.sql.maxMetadataStringLength": 1000, "spark.sql.autoBroadcastJoinThreshold": -1})
+    return Fleet(spark, odd_data)
 
 
 def shuffles(plan: str) -> int:

@@ -6,7 +6,7 @@ from itertools import pairwise
 
 import pytest
 
-from gustline.operators.sequences import BLOCK_DAYS, find_gaps, find_runs, with_previous
+from gustline.operators.sequences import BLOCK_HOURS, find_gaps, find_runs, with_previous
 from tests.support import assert_same_rows, frame
 
 STEP = timedelta(hours=12)
@@ -17,7 +17,7 @@ BLOCK_START = datetime(1970, 1, 1)
 def series() -> dict[int, list[tuple[datetime, int]]]:
     """Series of times and values that cross many blocks, with irregular steps around the gap limit."""
     rng = random.Random(5)
-    hours = range(-24 * BLOCK_DAYS * 3, 24 * BLOCK_DAYS * 3)
+    hours = range(-3 * BLOCK_HOURS, 3 * BLOCK_HOURS)
     found = {
         key: [(BLOCK_START + timedelta(hours=hour), rng.choice([0, 0, 1])) for hour in hours if rng.random() < density]
         for key, density in enumerate([0.003, 0.05, 0.1, 0.1, 0.2, 0.2, 0.5, 0.9])
@@ -33,8 +33,8 @@ def points(spark, series):
     return frame(spark, rows, "key int, start timestamp_ntz, end timestamp_ntz, value int")
 
 
-@pytest.mark.parametrize("min_length", [1, 4])
-def test_runs(series, points, min_length):
+@pytest.mark.parametrize(("min_length", "block_hours"), [(1, BLOCK_HOURS), (4, BLOCK_HOURS), (4, 5)])
+def test_runs(series, points, min_length, block_hours):
     runs = []
     for key, entries in series.items():
         for time, value in entries:
@@ -42,7 +42,7 @@ def test_runs(series, points, min_length):
                 runs[-1][3:] = time, runs[-1][4] + 1
             else:
                 runs.append([key, value, time, time, 1])
-    found = find_runs(points, ["key"], STEP, same=["value"], min_length=min_length)
+    found = find_runs(points, ["key"], STEP, same=["value"], min_length=min_length, block_hours=block_hours)
     expected = [run for run in runs if run[4] >= min_length]
     assert_same_rows(found.select("key", "value", "start", "end", "length").collect(), expected)
 

@@ -9,8 +9,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from gustline.plans.publishing import publish_csv, replay_text
+from gustline.schemas import literal_table
 from gustline.sources.csv_files import read_csv
-from gustline.sources.tables import Table, literal_table
+from gustline.sources.tables import Table
 from gustline.sources.topics import (
     MESSAGE_SCHEMA,
     FolderTopic,
@@ -81,6 +82,8 @@ def test_create_append_and_replace(spark, tmp_path, table_format):
     table.append(rows)
     assert table.read(spark).count() == 4
     table.replace(rows)
+    with pytest.raises(ValueError, match="other columns"):
+        table.replace(rows.drop("value"))
     assert rows_of(table.read(spark)) == [(1, 1), (2, 2)]
 
 
@@ -93,11 +96,12 @@ def test_replacing_a_partition_leaves_the_others_alone(spark, tmp_path):
     assert rows_of(table.read(spark).select(*PAIRS)) == [(None, 3), (1, 1), (2, 9)]
 
 
-def test_a_batch_may_not_append_where_readers_would_not_see_it(spark, tmp_path):
+def test_streams_and_batches_may_not_hide_each_others_rows(spark, tmp_path):
     source, sink = Table(str(tmp_path / "source")), Table(str(tmp_path / "sink"))
     source.create(literal_table(spark, [(1, 1)], PAIRS))
-    writer = sink.stream_writer(source.read_stream(spark, PAIRS))
-    StreamRun(str(tmp_path / "checkpoint")).start(writer).awaitTermination()
+    StreamRun(str(tmp_path / "checkpoint")).append_to(sink, source.read_stream(spark, PAIRS)).awaitTermination()
+    with pytest.raises(ValueError, match="no progress"):
+        StreamRun(str(tmp_path / "another")).append_to(source, sink.read_stream(spark, PAIRS))
     with pytest.raises(ValueError, match="A stream writes"):
         sink.append(source.read(spark))
 

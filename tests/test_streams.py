@@ -8,10 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from gustline.operators.hourly import TURBINE_HOUR_COLUMNS
-from gustline.plans.hourly import running_hourly_table
 from gustline.queries import ingestion, streams
 from gustline.queries.common_sql import MESSAGES as MESSAGES_SQL
 from gustline.sources.fleet import LOGGER_FILE_SCHEMA, Fleet
+from gustline.sources.running_hours import running_hourly_table
 from gustline.sources.tables import Table
 from gustline.sources.topics import FolderTopic
 from gustline.streaming import aggregates, alerts, ingest, learning
