@@ -18,6 +18,7 @@ def sample_per_group(rows: DataFrame, keys: Sequence[str], size: int, seed: int
     the layout of the input nor a retried task changes the sample. Equal rows are separate candidates.
     They are counted instead of numbered: the wait for the next of ``k`` equal rows is one exponential wait
     divided by ``k`` (Rényi's representation), so at most ``size`` of them are ever spelled out.
+    Up to a ``size`` of 1,000, Spark keeps only each task's winners before it gathers a group.
     """
     copies = F.col("_copies")
     distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))

@@ -32,16 +32,24 @@ def store_typed(spark: SparkSession, source: Table, target: Table) -> None:
 
     Every operator takes this table in place of the text one, and then has nothing to parse.
     """
-    target.replace(clustered(typed_readings(source.read(spark)), "signal_date"), "signal_date")
+    target.replace(_typed_by_day(source.read(spark)), "signal_date")
 
 
 def rewrite_typed_day(spark: SparkSession, source: Table, target: Table, day: date) -> None:
     """Rebuild one day of a typed table from the readings; the files of other days are not touched."""
-    readings = typed_readings(for_day(source.read(spark), day))
-    target.replace_partitions(clustered(readings, "signal_date"), "signal_date")
+    target.replace_partitions(_typed_by_day(for_day(source.read(spark), day)), "signal_date")
     logger.info("%s now has %d readings", day, read_typed(spark, target, day).count())
 
 
+def _typed_by_day(readings: DataFrame) -> DataFrame:
+    """An append-only table lies in order of loading, so readings stored on their own day are together already.
+
+    Only the stragglers are shuffled; left in place, they would make a tiny file per task and day.
+    """
+    typed, punctual = typed_readings(readings), F.col("signal_date").eqNullSafe(F.col("create_date"))
+    return typed.where(punctual).unionByName(clustered(typed.where(~punctual), "signal_date"))
+
+
 def read_typed(spark: SparkSession, table: Table, day: date | None = None) -> DataFrame:
     """A typed table or one ``day`` of it, for which only that day's folder is read."""
     readings = table.read(spark, None if table.has_data(spark) else TYPED_READINGS)

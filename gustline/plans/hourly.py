@@ -15,9 +15,12 @@ from gustline.sources.running_hours import add_readings, running_hourly_table
 from gustline.sources.tables import Table
 from gustline.workspace import materialize
 
-# The working name of each column of the hourly table, and the name that it is stored under.
+# The columns of the hourly report, and the names that the hourly table stores them under.
 HOURLY_NAMES = (
-    *((f"mean_{measure.name}", measure.average) for measure in MEASURES),
+    ("avg_active_power", "active_power_average"),
+    ("avg_wind_speed", "wind_speed_average"),
+    ("avg_power_curve", "theo_power_curve_average"),
+    ("avg_wind_direction", "wind_direction_average"),
     ("generation_indicator", "generation_status"),
 )
 
@@ -29,7 +32,7 @@ def fleet_summaries(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The daily counts and the hourly means of all turbines together, from a single scan."""
     per_timestamp = materialize(hourly.measure_totals(readings, ["signal_date", "signal_ts"]))
     hours = hourly.add_totals(per_timestamp, ["signal_date", hourly.hour_of_day()])
-    means = [hourly.mean_of(measure).alias(f"mean_{measure.name}") for measure in MEASURES]
+    means = [hourly.mean_of(measure).alias(name) for measure, (name, _) in zip(MEASURES, HOURLY_NAMES)]
     return hourly.daily_counts(per_timestamp), hours.select(*HOUR_KEYS, *means)
 
 
@@ -37,7 +40,7 @@ def refresh_hourly(spark: SparkSession, source: Table, target: Table, report: Re
     """Report the daily counts, and replace ``target`` with the fleet's banded hourly means."""
     counts, means = fleet_summaries(source.read(spark))
     report("Distinct timestamps per day", counts)
-    banded = means.withColumn("generation_indicator", band(F.col("mean_power")))
+    banded = means.withColumn("generation_indicator", band(F.col("avg_active_power")))
     target.replace(rename_columns(banded, HOURLY_NAMES))
 
 

@@ -39,7 +39,7 @@ class Folder:
                 yield entries.next().getPath().getName()
 
     def touch(self, name: str) -> None:
-        self._files.create(self._entry(name), False).close()
+        self._files.create(self._entry(name)).close()
 
     def rename(self, name: str, new_name: str) -> None:
         if not self._files.rename(self._entry(name), self._entry(new_name)):

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustline.operators.skew import Transform, fits_broadcast, join_on
-from gustline.schemas import Schema
+from gustline.schemas import Schema, literal_table
 from gustline.sources.folders import Folder
 from gustline.sources.tables import Table, clustered
 from gustline.workspace import cached
@@ -38,6 +38,9 @@ class MergeTarget:
     partition_by: str
 
     def read(self) -> DataFrame:
+        """The stored rows. Those of a first write that never finished do not count."""
+        if self._log.has(f"{_MARKER}{_EMPTY}"):
+            return literal_table(self.spark, [], self.schema)
         return self.table.read(self.spark, self.schema)
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
@@ -68,8 +71,7 @@ class MergeTarget:
         if position == done:
             return
         if done == _EMPTY:
-            self.table.replace_partitions(clustered(changes, self.partition_by), self.partition_by)
-            self._advance(done, position)
+            self._write_first(clustered(changes, self.partition_by), position)
             return
         with cached(changes) as new, self._log.staging(f"{_STAGED}{position}") as stage:
             Table(stage.path).create(self._merged(new, fold), self.partition_by)
@@ -88,6 +90,15 @@ class MergeTarget:
             unseen = join_on(offered, stored, self.keys, "anti")
             self.table.append(clustered(unseen, self.partition_by), self.partition_by)
 
+    def _write_first(self, rows: DataFrame, position: int) -> None:
+        """A new table has nothing to lose, so its rows are not staged. An unfinished attempt is replaced."""
+        if self.table.has_data(self.spark):
+            self.table.replace(rows, self.partition_by)
+            self._log.touch(f"{_MARKER}{_EMPTY}")
+        else:
+            self.table.replace_partitions(rows, self.partition_by)
+        self._advance(_EMPTY, position)
+
     def _merged(self, new: DataFrame, fold: Transform | None) -> DataFrame:
         """The new contents of the touched partitions. Few changes leave the other rows unshuffled."""
         stored, keys = self.read_partitions_of(new), new.select(*self.keys)

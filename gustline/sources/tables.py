@@ -10,7 +10,7 @@ from gustline.schemas import Schema, ddl, literal_table
 from gustline.sources.folders import Folder
 
 # Formats without a transaction log: a folder of them has no schema until it has a file.
-_PLAIN_FORMATS = ("parquet", "orc", "json")
+_PLAIN_FORMATS = ("parquet", "orc")
 _STREAM_LOG = "_spark_metadata"
 
 

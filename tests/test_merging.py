@@ -79,6 +79,15 @@ def test_dying_at_a_marker_counts_nothing_twice(target, monkeypatch, step):
     assert rows_of(target.read()) == BOTH
 
 
+def test_an_unfinished_first_write_never_counts(target, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(Crash):
+        patch.setattr(Folder, "rename", crash)
+        add(target, FIRST, 5)
+    assert (target.recover(), rows_of(target.read())) == (None, [])
+    add(target, [("c", 10, 2)], 3)
+    assert (target.recover(), rows_of(target.read())) == (3, [("c", 10, 2)])
+
+
 def test_rows_of_unknown_origin_can_be_upserted_but_not_added_to(spark, target):
     target.table.create(literal_table(spark, FIRST, SCHEMA), "day")
     with pytest.raises(ValueError, match="no record"):

@@ -1,4 +1,6 @@
-"""Every ready-made query that has SQL gives the same rows as that SQL."""
+"""Every ready-made query that has SQL gives the same rows as that SQL, and every query copes with no rows."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -6,25 +8,34 @@ from gustline.queries.catalog import all_queries, specification
 from tests.support import assert_matches_sql, sample_data
 
 QUERIES = all_queries()
-SPECIFIED = [name for name, query in QUERIES.items() if specification(query)]
+CASES = [
+    (name, tables)
+    for name, query in QUERIES.items()
+    for tables in (("sample", "odd", "empty") if specification(query) else ("empty",))
+]
 
 
-@pytest.mark.parametrize("name", SPECIFIED)
-def test_on_the_sample_fleet(spark, name):
-    query, data_dir = QUERIES[name], sample_data("sf0.001")
-    assert_matches_sql(query(spark, data_dir), specification(query), data_dir)
+def check(spark, name: str, data_dir: str) -> None:
+    result, sql = QUERIES[name](spark, data_dir), specification(QUERIES[name])
+    if sql:
+        assert_matches_sql(result, sql, data_dir)
+    else:
+        assert result.collect() == []
 
 
-@pytest.mark.parametrize("name", SPECIFIED)
-def test_on_odd_rows(spark, odd_data, name):
-    query = QUERIES[name]
-    assert_matches_sql(query(spark, odd_data), specification(query), odd_data)
+@pytest.fixture(scope="module")
+def checks(request, spark, odd_data, empty_data):
+    """Start the selected cases side by side; on tables this small, one query leaves most cores idle."""
+    folders = {"sample": sample_data("sf0.001"), "odd": odd_data, "empty": empty_data}
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (case["name"], case["tables"]): pool.submit(check, spark, case["name"], folders[case["tables"]])
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_data, name):
-    query = QUERIES[name]
-    if name in SPECIFIED:
-        assert_matches_sql(query(spark, empty_data), specification(query), empty_data)
-    else:
-        assert query(spark, empty_data).collect() == []
+@pytest.mark.parametrize(("name", "tables"), CASES)
+def test_query(checks, name, tables):
+    checks[name, tables].result()

@@ -5,12 +5,14 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from gustline.operators.hourly import TURBINE_HOUR_COLUMNS
 from gustline.queries import ingestion, streams
 from gustline.queries.common_sql import MESSAGES as MESSAGES_SQL
 from gustline.sources.fleet import LOGGER_FILE_SCHEMA, Fleet
+from gustline.sources.folders import Folder
 from gustline.sources.running_hours import running_hourly_table
 from gustline.sources.tables import Table
 from gustline.sources.topics import FolderTopic
@@ -94,6 +96,17 @@ def test_ingest(spark, rig):
     rig.assert_matches(rig.table.read(spark).drop("create_date", "create_ts"), INGESTED_SQL)
 
 
+def test_an_ingest_that_dies_while_writing_stores_nothing_twice(spark, rig):
+    messages = pq.read_table(rig.fleet.topic().path)
+    rig.deliver(messages.slice(0, 10))
+    rig.deliver(messages.slice(10))
+    fails_on_the_last = F.when(F.col("message_id") == len(messages) - 1, F.raise_error("lost")).otherwise(1)
+    with pytest.raises(StreamingQueryException):
+        ingest.start_ingest(spark, rig.topic, rig.table, rig.run, {"run_no": fails_on_the_last}).awaitTermination()
+    rig.drain(ingest.start_ingest)
+    rig.assert_matches(rig.table.read(spark).drop("create_date", "create_ts"), INGESTED_SQL)
+
+
 def test_ingest_can_start_before_the_first_message_and_run_until_stopped(spark, rig):
     query = ingest.start_ingest(spark, rig.topic, rig.table, StreamRun(rig.run.checkpoint, until_stopped=True))
     try:
@@ -170,6 +183,27 @@ def test_silence_alerts(spark, rig, in_order):
     rig.assert_matches(alerts.current_alerts(alerts.silence_table(spark, rig.table)), streams.STREAM_SILENCE_ALERTS_SQL)
 
 
+@pytest.mark.parametrize(
+    ("start", "table_of", "sql"),
+    [
+        (alerts.start_silence_alerts, alerts.silence_table, streams.STREAM_SILENCE_ALERTS_SQL),
+        (
+            alerts.start_underperformance_alerts,
+            alerts.underperformance_table,
+            streams.STREAM_UNDERPERFORMANCE_ALERTS_SQL,
+        ),
+    ],
+    ids=["silence", "underperformance"],
+)
+def test_alerts_survive_dying_before_the_first_write_is_recorded(spark, rig, monkeypatch, start, table_of, sql):
+    rig.deliver(pq.read_table(rig.fleet.topic().path))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.delattr(Folder, "rename")
+        rig.drain(start)
+    rig.drain(start)
+    rig.assert_matches(alerts.current_alerts(table_of(spark, rig.table)), sql)
+
+
 def test_a_silence_alert_opens_closes_and_is_withdrawn(spark, rig):
     steps = [
         ([(1, -30), (None, 30)], []),
