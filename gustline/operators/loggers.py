@@ -4,8 +4,6 @@ The first line that is not empty is a file's header. Every other line that is ne
 of the header is a data line. Lines are numbered from 1, counting all of them.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,61 +15,61 @@ from gustline.operators.skew import lookup
 from gustline.signals import MEASURE_NAMES, WIRE_FIELDS
 from gustline.workspace import materialize
 
-MAX_HEADER_ALIASES = 10_000
+# This many header rules are written into the plan, so that files are read in one pass without a join.
+MAX_INLINED_RULES = 200
 
-Aliases = Mapping[str, str | None]
+# The column of each wire field in a file, counted from 1; 0 or null if the file lacks it.
+_POSITIONS = tuple(f"{name}_position" for name in ("time", *MEASURE_NAMES))
 
 
-def header_aliases(mapping: DataFrame) -> Aliases:
-    """The header rules that lead to or away from a wire name; of rules for one name, the first counts.
+def _with_header(files: DataFrame) -> DataFrame:
+    """Add ``header`` and ``names``, its fields."""
+    headed = files.select("*", evaluated_once(header=first_filled_line(F.col("file_text"))))
+    return headed.withColumn("names", split_fields(F.col("header")))
 
-    They become part of the plan, so that files are read in one pass without a shuffle.
-    """
+
+def _with_positions(files: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Add the header and the ``_POSITIONS``. A name is mapped once, by the rule with the lowest id."""
+    headed = _with_header(files)
     rules = (
-        mapping.where(F.col("sig_name").isNotNull())
-        .groupBy("sig_name")
-        .agg(F.min_by("sig_mapping_name", "mapping_id").alias("target"))
-        .where(F.col("sig_name").isin(*WIRE_FIELDS) | F.col("target").isin(*WIRE_FIELDS))
-        .take(MAX_HEADER_ALIASES + 1)
+        mapping.dropna(subset=["sig_name"])
+        .groupBy(F.col("sig_name").alias("name"))
+        .agg(F.coalesce(F.min_by("sig_mapping_name", "mapping_id"), F.lit("")).alias("target"))
+        .where(F.col("name").isin(*WIRE_FIELDS) | F.col("target").isin(*WIRE_FIELDS))
     )
-    if len(rules) > MAX_HEADER_ALIASES:
-        raise ValueError(f"More than {MAX_HEADER_ALIASES} spellings are mapped to the five wire fields")
-    return dict(rules)
-
+    few = rules.take(MAX_INLINED_RULES + 1)
+    if len(few) <= MAX_INLINED_RULES:
+        targets = F.create_map(*(F.lit(name) for rule in few for name in rule)).cast("map<string,string>")
+        mapped = headed.withColumn("names", F.transform("names", lambda name: F.coalesce(targets[name], name)))
+        return mapped.withColumns({at: F.array_position("names", field) for at, field in zip(_POSITIONS, WIRE_FIELDS)})
 
-def _with_header(files: DataFrame, aliases: Aliases) -> DataFrame:
-    """Add ``header`` and ``names``, its column names after the aliases."""
-    headed = files.select("*", evaluated_once(header=first_filled_line(F.col("file_text"))))
-    names = split_fields(F.col("header"))
-    if aliases:
-        renamed = F.create_map(*(F.lit(name).cast("string") for rule in aliases.items() for name in rule))
-        names = F.transform(names, lambda name: F.when(name.isin(*aliases), renamed[name]).otherwise(name))
-    return headed.withColumn("names", names)
+    columns = headed.select("header", "names").distinct().select("header", F.posexplode("names").alias("index", "name"))
+    first_columns = [
+        F.min(F.when(F.coalesce("target", "name") == field, F.col("index") + 1)).alias(at)
+        for at, field in zip(_POSITIONS, WIRE_FIELDS)
+    ]
+    layouts = lookup(columns, rules, ["name"], "left").groupBy("header").agg(*first_columns)
+    return lookup(headed, materialize(layouts), ["header"], "left")
 
 
 def _is_data(line: Column) -> Column:
     return (line != "") & (line != F.col("header"))
 
 
-def _data_lines(headed: DataFrame, **per_file: Column) -> DataFrame:
-    """One row per data line, with its ``fields`` and the ``per_file`` columns, computed once per file."""
+def _data_lines(headed: DataFrame, *per_file: str) -> DataFrame:
+    """One row per data line, with its ``fields`` and the ``per_file`` columns."""
     carried = ["file_id", "turbine_id", *per_file]
     return (
-        headed.withColumns(per_file)
-        .select(*carried, "header", F.posexplode(split_lines(F.col("file_text"))).alias("index", "line"))
+        headed.select(*carried, "header", F.posexplode(split_lines(F.col("file_text"))).alias("index", "line"))
         .where(_is_data(F.col("line")))
         .select(*carried, (F.col("index") + 1).alias("line_no"), split_fields(F.col("line")).alias("fields"))
     )
 
 
-def logger_readings(files: DataFrame, aliases: Aliases) -> DataFrame:
-    """One typed reading per data line. Each wire field comes from the first column of its name."""
-    positions = F.array(*(F.array_position("names", field) for field in WIRE_FIELDS))
-    lines = _data_lines(_with_header(files, aliases), positions=positions)
-    texts = {
-        name: field_at(F.col("fields"), F.col("positions")[index])
-        for index, name in enumerate(("time", *MEASURE_NAMES))
-    }
+def logger_readings(files: DataFrame, mapping: DataFrame) -> DataFrame:
+    """One typed reading per data line. A wire field comes from the first column that ``mapping`` gives its name."""
+    lines = _data_lines(_with_positions(files, mapping), *_POSITIONS)
+    texts = {name: field_at(F.col("fields"), F.col(at)) for name, at in zip(("time", *MEASURE_NAMES), _POSITIONS)}
     return lines.select("file_id", "line_no", "turbine_id", evaluated_once(**texts)).select(
         "file_id",
         "line_no",
@@ -85,13 +83,14 @@ def logger_messages(files: DataFrame) -> DataFrame:
     """One JSON message per data line, under the file's own header names. It also works on a stream."""
     members = F.array_distinct("names")
     positions = F.transform(members, lambda name: F.array_position("names", name))
-    lines = _data_lines(_with_header(files, {}), members=members, positions=positions)
+    headed = _with_header(files).withColumns({"members": members, "positions": positions})
+    lines = _data_lines(headed, "members", "positions")
     texts = F.transform("positions", lambda position: field_at(F.col("fields"), position))
     filled = F.map_filter(F.map_from_arrays("members", texts), lambda _, text: text.isNotNull())
     return lines.select("file_id", "line_no", "turbine_id", F.to_json(filled).alias("payload"))
 
 
-def audit_files(files: DataFrame, aliases: Aliases) -> DataFrame:
+def audit_files(files: DataFrame, mapping: DataFrame) -> DataFrame:
     """Per file: its data lines, those of the wrong width, missing wire fields, and the file it repeats.
 
     A file repeats the earliest file of the same turbine with the same text. Texts are compared by their
@@ -99,9 +98,9 @@ def audit_files(files: DataFrame, aliases: Aliases) -> DataFrame:
     """
     lines = F.filter(split_lines(F.col("file_text")), _is_data)
     ragged = F.filter("lines", lambda line: F.size(split_fields(line)) != F.size("names"))
-    missing = F.array_except(F.lit(list(WIRE_FIELDS)), F.coalesce("names", F.array()))
+    missing = sum(F.when(F.col(at) > 0, 0).otherwise(1) for at in _POSITIONS)
     audited = materialize(
-        _with_header(files, aliases)
+        _with_positions(files, mapping)
         .withColumn("lines", F.coalesce(lines, F.array()))
         .select(
             "file_id",
@@ -110,7 +109,7 @@ def audit_files(files: DataFrame, aliases: Aliases) -> DataFrame:
             F.sha2("file_text", 256).alias("digest"),
             F.size("lines").cast("bigint").alias("data_lines"),
             F.size(ragged).cast("bigint").alias("ragged_lines"),
-            F.size(missing).alias("missing_fields"),
+            missing.alias("missing_fields"),
         )
     )
     content = ["turbine_id", "digest"]

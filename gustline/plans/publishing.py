@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustline.functions.payloads import payload_text
-from gustline.operators.loggers import header_aliases, logger_readings
+from gustline.operators.loggers import logger_readings
 from gustline.operators.messages import encode_messages
 from gustline.operators.naming import mapping_set
 from gustline.sources.csv_files import read_csv
@@ -30,5 +30,4 @@ def replay_text(spark: SparkSession, topic: Topic) -> DataFrame:
 
 def load_logger_files(spark: SparkSession, files: Table, mappings: Table, target: Table) -> None:
     """Replace ``target`` with the typed readings of all logger files, each read by its own header."""
-    aliases = header_aliases(mapping_set(mappings.read(spark), "header"))
-    target.replace(logger_readings(files.read(spark), aliases))
+    target.replace(logger_readings(files.read(spark), mapping_set(mappings.read(spark), "header")))

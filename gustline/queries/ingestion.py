@@ -93,8 +93,7 @@ FROM data_lines JOIN mapped USING (file_id)
 def audit_logger_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check delivered files before publishing them: missing wire fields, ragged lines and resent files."""
     fleet = Fleet(spark, data_dir)
-    aliases = loggers.header_aliases(naming.mapping_set(fleet.mappings(), "header"))
-    return loggers.audit_files(fleet.logger_files(), aliases)
+    return loggers.audit_files(fleet.logger_files(), naming.mapping_set(fleet.mappings(), "header"))
 
 
 AUDIT_LOGGER_FILES_SQL = f"""

@@ -9,6 +9,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Beyond 2,000 shuffle partitions, Spark otherwise averages block sizes and overlooks skew.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Lets adaptive execution shrink a small micro-batch to few partitions before it is cached.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column costs about a millisecond each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -6,11 +6,11 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from gustline.operators import power_curves, substitutes
+from gustline.operators import loggers, power_curves, substitutes
 from gustline.operators.quantiles import order_statistics
 from gustline.operators.skew import BROADCAST_BYTES, TASK_ROWS, fits_broadcast, hot_keys, lookup
-from gustline.queries import wind
-from gustline.queries.catalog import all_queries
+from gustline.queries import ingestion, wind
+from gustline.queries.catalog import all_queries, specification
 from gustline.sources.fleet import Fleet
 from tests.odd_fleet import HOT
 from tests.support import assert_matches_sql, assert_same_rows, frame, rows_of
@@ -92,6 +92,12 @@ def test_clipping_stops_after_its_last_pass_on_both_routes(spark, odd_data, conf
     assert_same_rows(power_curves.clipped_curve(readings, max_passes=1).collect(), plain)
 
 
+@pytest.mark.parametrize("query", [ingestion.load_logger_files, ingestion.audit_logger_files])
+def test_more_header_rules_than_fit_in_a_plan(spark, odd_data, monkeypatch, query):
+    monkeypatch.setattr(loggers, "MAX_INLINED_RULES", 1)
+    assert_matches_sql(query(spark, odd_data), specification(query), odd_data)
+
+
 def test_substitutes_across_many_panels(spark, odd_data):
     fleet = Fleet(spark, odd_data)
     best = substitutes.best_substitutes(fleet.readings(), fleet.turbines(), panel_turbines=1)

@@ -58,7 +58,7 @@ def test_labelling_broadcasts_the_mapping_and_shuffles_nothing(spark, fleet):
 
 
 def test_logger_files_are_loaded_in_one_pass(fleet):
-    plan = physical_plan(loggers.logger_readings(fleet.logger_files(), {"TS": "Date/Time"}))
+    plan = physical_plan(loggers.logger_readings(fleet.logger_files(), naming.mapping_set(fleet.mappings(), "header")))
     assert shuffles(plan) == 0 and plan.count("FileScan") == 1 and "Python" not in plan
 
 
