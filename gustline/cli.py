@@ -46,6 +46,7 @@ _ARGUMENTS = {
     "data_dir": {"help": "the folder that holds the fleet's tables"},
     "--sender": {"type": int, "help": "the turbine of an export without a turbine_id column"},
     "--multiline": {"action": "store_true", "help": "allow line breaks inside quoted fields"},
+    "--by-load-day": {"action": "store_true", "help": "lay a new table out in a folder per create_date"},
     "--rows": {"type": int, "default": 20},
     "--before": {"type": datetime.fromisoformat, "help": "take only the loads stored before this time"},
     "--model": {"help": "the folder of the saved model"},
@@ -66,12 +67,13 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _predict(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return training.predict_day(spark, args.hourly, args.day, PowerModel.load(args.model) if args.model else None)
+    model = PowerModel.load(args.model) if args.model else None
+    return training.predict_day(spark, args.hourly, args.day, model).orderBy("hour")
 
 
 def _chain(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     stores = training.ChainStores.under(args.folder, args.topic, args.table_format)
-    return training.csv_to_predictions(spark, args.csv, stores, args.day, args.multiline)
+    return training.csv_to_predictions(spark, args.csv, stores, args.day, args.multiline).orderBy("hour")
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
@@ -95,8 +97,10 @@ COMMANDS = (
     Command(
         "ingest",
         "stream a topic into a readings table",
-        "topic table checkpoint",
-        lambda spark, args: ingest.start_ingest(spark, args.topic, args.table, args.stream),
+        "topic table checkpoint --by-load-day",
+        lambda spark, args: ingest.start_ingest(
+            spark, args.topic, args.table, args.stream, by_load_day=args.by_load_day
+        ),
     ),
     Command(
         "preview",

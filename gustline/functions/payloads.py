@@ -1,5 +1,6 @@
 """Message payloads: one JSON object in UTF-8 per reading."""
 
+import json
 import re
 from collections.abc import Sequence
 
@@ -11,6 +12,7 @@ from gustline.signals import WIRE_FIELDS
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+_PLAIN_VALUE = "[0123456789 .:-]*"
 # Every colon is followed by a quote or, as in a time of day, follows a digit.
 _ONLY_STRINGS = r'\A(?>[^:]*:(?:"|(?<=\d:)))*+[^:]*\z'
 
@@ -20,6 +22,29 @@ def payload_text(payload: Column) -> Column:
     return F.make_valid_utf8(payload.cast("string"))
 
 
+def split_plain(payload: Column, fields: Sequence[str] = WIRE_FIELDS) -> Column:
+    """The payload cut at its quotes if it is plain, else null; ``plain_fields`` picks the values from it.
+
+    A plain payload is what the publisher sends for a sound reading: ``fields`` in order, perhaps after a
+    ``turbine_id``, without spaces or escapes. Nearly all are, and cutting one costs a third of parsing it.
+    """
+    sender, *members = (
+        f'{re.escape(json.dumps(name, ensure_ascii=False))}:"{_PLAIN_VALUE}"' for name in ("turbine_id", *fields)
+    )
+    text = payload.cast("string")
+    return F.when(text.rlike(rf"\A\{{(?:{sender},)?{','.join(members)}\}}\z"), F.split(text, '"'))
+
+
+def plain_fields(parts: Column, fields: Sequence[str] = WIRE_FIELDS) -> Column:
+    """The fields of a plain payload as a struct. They are found by counting quotes from its end."""
+
+    def value(place: int) -> Column:
+        quotes_behind = sum(4 + later.count('"') for later in fields[place + 1 :])
+        return F.element_at(parts, -2 - quotes_behind)
+
+    return F.struct(*(value(place).alias(field) for place, field in enumerate(fields)))
+
+
 def parse_fields(payload: Column, fields: Sequence[str] = WIRE_FIELDS) -> Column:
     """Parse the named members as text, in the form that ``sole_object`` unwraps to a struct."""
     schema = StructType([StructField(field, StringType()) for field in fields])
@@ -46,7 +71,7 @@ def _quote_bare_numbers(text: Column, fields: Sequence[str]) -> Column:
     names = "|".join("".join(map(_json_spellings, field)) for field in fields)
     number_follows = r'(?=[^"]*+"\s*+:\s*+[-\d])'
     member = rf'([{{,]\s*+"{number_follows}(?:{names})"\s*+:\s*+)({_JSON_NUMBER})'
-    # Searching for members costs more than parsing does, so the usual payload goes around it.
+    # Searching for members costs more than parsing does, so payloads without bare values go around it.
     return F.when(text.rlike(_ONLY_STRINGS), text).otherwise(F.regexp_replace(payload_text(text), member, '$1"$2"'))
 
 

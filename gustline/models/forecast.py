@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from gustline.functions.times import HOUR, clock_time, period_start
 from gustline.models.ridge import Ridge
-from gustline.operators.diagnosis import Thresholds
 from gustline.operators.readings import having_numbers, is_identified
 from gustline.operators.sequences import with_previous
-from gustline.signals import POWER
+from gustline.signals import LEAST_POWER_KW, POWER
 from gustline.workspace import materialize
 
 _CHANGE = Ridge(("level", "final_lead", "late_lead"), "change")
@@ -26,7 +25,7 @@ def next_hour_forecast(readings: DataFrame, start: datetime) -> DataFrame:
     power, minute = F.col("power"), F.minute("signal_ts")
 
     def mean_from(first_minute: int) -> Column:
-        return F.avg(F.when((minute >= first_minute) & (power >= Thresholds.least_power_kw), power))
+        return F.avg(F.when((minute >= first_minute) & (power >= LEAST_POWER_KW), power))
 
     level = F.avg(power)
     late = F.coalesce(mean_from(30), mean_from(0), level)

@@ -8,11 +8,9 @@ from pyspark.sql import functions as F
 from gustline.functions.bands import SPEED_BIN_WIDTH
 from gustline.operators.readings import of_known_turbines, with_numbers
 from gustline.operators.skew import hot_keys, lookup, route
-from gustline.signals import SPEED
+from gustline.signals import MAX_SPEED, SPEED
 from gustline.workspace import materialize
 
-# Speeds from here on are error codes.
-MAX_SPEED = 50
 MIN_DIFFERENT_SPEEDS = 10
 HOURS_PER_YEAR = 8760
 

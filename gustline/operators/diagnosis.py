@@ -26,8 +26,7 @@ from gustline.functions.times import HOUR, SLOT, SLOTS_PER_HOUR, day_of, epoch_s
 from gustline.operators.quality import frozen_runs
 from gustline.operators.readings import is_identified, of_known_turbines, with_numbers
 from gustline.operators.skew import lookup
-from gustline.operators.timeline import USABLE_CURVE_KW
-from gustline.signals import CURVE, DIRECTION, MEASURE_NAMES, POWER, SPEED
+from gustline.signals import CURVE, DIRECTION, LEAST_POWER_KW, MAX_SPEED, MEASURE_NAMES, POWER, SPEED, USABLE_CURVE_KW
 from gustline.workspace import materialize
 
 CAUSES = ("stop", "curtailment", "icing", "wake", "sensor_fault")
@@ -44,9 +43,9 @@ class Thresholds:
     deep_share: float = 0.55
     excess_share: float = 1.5
     caps_kw: tuple[float, ...] = (200, 600, 1000)
-    least_power_kw: float = -100
+    least_power_kw: float = LEAST_POWER_KW
     greatest_share_of_rating: float = 1.15
-    greatest_speed: float = 50
+    greatest_speed: float = MAX_SPEED
     iced_share_of_readings: float = 0.15
     wake_share_of_usual: float = 0.9
     wake_min_readings: int = 8

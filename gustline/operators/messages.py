@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gustline.functions.columns import evaluated_once, exact_column
-from gustline.functions.payloads import parse_fields, parse_members, sole_object
+from gustline.functions.payloads import parse_fields, parse_members, plain_fields, sole_object, split_plain
 from gustline.functions.times import parse_date, parse_timestamp
 from gustline.signals import MEASURES, TIME_FIELD, WIRE_FIELDS
 
@@ -29,18 +29,20 @@ def decode_messages(messages: DataFrame, fields: Sequence[str] = WIRE_FIELDS) ->
 
     Absent members are null, and so are all fields of a payload that is not one JSON object.
     """
-    decoded = _with_object(messages, parse_fields(F.col("payload"), fields), "fields")
-    return decoded.select(*messages.columns, F.col("fields").isNotNull().alias("is_object"), "fields.*")
+    payload, parts = F.col("payload"), F.col("_parts")
+    content = F.when(parts.isNull(), sole_object(F.col("_parsed"))).otherwise(plain_fields(parts, fields))
+    return (
+        messages.withColumn("_parts", split_plain(payload, fields))
+        .withColumn("_parsed", F.when(parts.isNull(), parse_fields(payload, fields)))
+        .select(*messages.columns, evaluated_once(fields=content))
+        .select(*messages.columns, F.col("fields").isNotNull().alias("is_object"), "fields.*")
+    )
 
 
 def with_members(messages: DataFrame) -> DataFrame:
     """Add ``members``, a map of all top-level members; null if the payload is not one JSON object."""
-    return _with_object(messages, parse_members(F.col("payload")), "members")
-
-
-def _with_object(messages: DataFrame, parsed: Column, name: str) -> DataFrame:
-    unwrapped = evaluated_once(**{name: sole_object(F.col("_parsed"))})
-    return messages.withColumn("_parsed", parsed).select(*messages.columns, unwrapped)
+    parsed = messages.withColumn("_parsed", parse_members(F.col("payload")))
+    return parsed.select(*messages.columns, evaluated_once(members=sole_object(F.col("_parsed"))))
 
 
 def normalize_readings(wire_rows: DataFrame) -> DataFrame:

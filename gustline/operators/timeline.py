@@ -7,10 +7,7 @@ from gustline.functions.bands import BAND_LABELS, band
 from gustline.functions.times import HOUR, SLOT, SLOTS_PER_HOUR, day_of, period_start
 from gustline.operators.readings import is_identified, period_means, with_numbers
 from gustline.operators.sequences import find_runs, with_neighbours, with_previous
-from gustline.signals import CURVE, POWER
-
-# The theoretical power from which the wind counts as usable.
-USABLE_CURVE_KW = 200
+from gustline.signals import CURVE, POWER, USABLE_CURVE_KW
 
 
 def _is_down(usable_kw: float) -> Column:

@@ -64,7 +64,11 @@ def refresh_incrementally(spark: SparkSession, source: Table, target: Table, bef
         return F.lit(f"{moment.isoformat()}Z").cast(kind)
 
     if seen is not None:
-        readings = readings.where(stored_at > load_time(_EPOCH + seen * _MICROSECOND))
+        last_load = load_time(_EPOCH + seen * _MICROSECOND)
+        readings = readings.where(stored_at > last_load)
+        if source.partition_column(spark) == "create_date":
+            # Two days of slack cover a writer in any other time zone.
+            readings = readings.where(F.col("create_date") >= F.date_sub(last_load.cast("date"), 2))
     if before is not None:
         readings = readings.where(stored_at < load_time(before))
     latest = readings.agg(_epoch_micros(F.max(stored_at), kind)).first()[0]

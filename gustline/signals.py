@@ -32,3 +32,9 @@ MEASURE_NAMES = tuple(measure.name for measure in MEASURES)
 STORED_MEASURES = tuple(measure.stored for measure in MEASURES)
 AVERAGES = tuple(measure.average for measure in MEASURES)
 WIRE_FIELDS = (TIME_FIELD, *(measure.wire for measure in MEASURES))
+
+# The theoretical power from which the wind counts as usable.
+USABLE_CURVE_KW = 200
+# Powers below and speeds from these values on are error codes. An idle turbine draws only a few kW.
+LEAST_POWER_KW = -100
+MAX_SPEED = 50

@@ -24,6 +24,11 @@ class Table:
     def has_data(self, spark: SparkSession) -> bool:
         return Folder(spark, self.path).has_data()
 
+    def partition_column(self, spark: SparkSession) -> str | None:
+        """The column that the table's folders are named after, if it has any."""
+        column, is_partition, _ = next(Folder(spark, self.path).data_names(), "").partition("=")
+        return column if is_partition else None
+
     def read(self, spark: SparkSession, schema: Schema | None = None) -> DataFrame:
         """The current rows. Given a ``schema``, a table that nothing was written to yet reads as empty."""
         reader = spark.read.format(self.format)
@@ -70,14 +75,16 @@ class Table:
     def append(self, rows: DataFrame, partition_by: str | None = None) -> None:
         """Add rows. Without ``partition_by``, they follow the layout that the table has."""
         self._refuse_stream_sink(rows.sparkSession)
-        self._writer(rows, partition_by or self._partition_column(rows.sparkSession)).mode("append").save(self.path)
+        self._writer(rows, self._layout_for_append(rows.sparkSession, partition_by)).mode("append").save(self.path)
 
-    def stream_writer(self, rows: DataFrame, checkpoint: str) -> DataStreamWriter:
+    def stream_writer(self, rows: DataFrame, checkpoint: str, partition_by: str | None = None) -> DataStreamWriter:
         """A writer that appends a stream exactly once, however often it is restarted from ``checkpoint``."""
         if self.format in _PLAIN_FORMATS:
             # Spark's file sink would hide the rows that are there, or skip the batch numbers that it has seen.
             self.claim(rows.sparkSession, checkpoint)
-        return rows.writeStream.format(self.format).options(path=self.path, checkpointLocation=checkpoint)
+        writer = rows.writeStream.format(self.format).options(path=self.path, checkpointLocation=checkpoint)
+        partition_by = self._layout_for_append(rows.sparkSession, partition_by)
+        return writer.partitionBy(partition_by) if partition_by else writer
 
     def claim(self, spark: SparkSession, checkpoint: str) -> None:
         """Refuse a stream that would start from scratch on a table that has rows already."""
@@ -88,9 +95,11 @@ class Table:
         writer = rows.write.format(self.format)
         return writer.partitionBy(partition_by) if partition_by else writer
 
-    def _partition_column(self, spark: SparkSession) -> str | None:
-        column, is_partition, _ = next(Folder(spark, self.path).data_names(), "").partition("=")
-        return column if is_partition else None
+    def _layout_for_append(self, spark: SparkSession, wanted: str | None) -> str | None:
+        stored = self.partition_column(spark)
+        if wanted and wanted != stored and self.has_data(spark):
+            raise ValueError(f"{self.path} is not laid out by {wanted}")
+        return wanted or stored
 
     def _refuse_stream_sink(self, spark: SparkSession) -> None:
         if Folder(spark, self.path).has(_STREAM_LOG):

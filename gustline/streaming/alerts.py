@@ -13,8 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gustline.functions.times import HOUR, clock_time, period_start
 from gustline.operators.readings import POINT_KEYS, is_identified, with_numbers
 from gustline.operators.sequences import find_runs, fuse_spans
-from gustline.operators.timeline import USABLE_CURVE_KW
-from gustline.signals import CURVE, POWER
+from gustline.signals import CURVE, POWER, USABLE_CURVE_KW
 from gustline.sources.merging import MergeTarget
 from gustline.sources.tables import Table
 from gustline.sources.topics import Topic

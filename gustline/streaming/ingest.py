@@ -37,19 +37,25 @@ ACCEPTED = "accepted"
 
 def start_file_publisher(files: DataFrame, topic: Topic, run: StreamRun) -> StreamingQuery:
     """Publish the data lines of each arriving file, with its ``file_id`` and ``line_no`` beside them."""
-    return run.append_to(topic, logger_messages(files))
+    return run.publish_to(topic, logger_messages(files))
 
 
 def start_ingest(
-    spark: SparkSession, topic: Topic, table: Table, run: StreamRun, tags: Mapping[str, object] | None = None
+    spark: SparkSession,
+    topic: Topic,
+    table: Table,
+    run: StreamRun,
+    tags: Mapping[str, object] | None = None,
+    by_load_day: bool = False,
 ) -> StreamingQuery:
     """Append every message to a readings table exactly once, late, repeated and malformed ones included.
 
-    ``tags`` are constant columns to store with each row, such as the number of this run.
+    ``tags`` are constant columns to store with each row, such as the number of this run. ``by_load_day``
+    gives each ``create_date`` a folder, so that an incremental refresh need not open the older ones.
     """
     readings = with_ingest_time(arriving_readings(spark, topic))
     constants = [F.lit(value).alias(name) for name, value in (tags or {}).items()]
-    return run.append_to(table, readings.select(*INGESTED, *constants))
+    return run.append_to(table, readings.select(*INGESTED, *constants), "create_date" if by_load_day else None)
 
 
 def with_verdict(readings: DataFrame) -> DataFrame:

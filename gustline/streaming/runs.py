@@ -23,8 +23,11 @@ class StreamRun:
     until_stopped: bool = False
     interval: str = "0 seconds"
 
-    def append_to(self, sink: Table | Topic, stream: DataFrame) -> StreamingQuery:
-        return self._start(sink.stream_writer(stream, self.checkpoint))
+    def append_to(self, table: Table, stream: DataFrame, partition_by: str | None = None) -> StreamingQuery:
+        return self._start(table.stream_writer(stream, self.checkpoint, partition_by))
+
+    def publish_to(self, topic: Topic, messages: DataFrame) -> StreamingQuery:
+        return self._start(topic.stream_writer(messages, self.checkpoint))
 
     def store_batches(
         self, stream: DataFrame, store: Callable[[DataFrame, int], None], owns: Sequence[Table] = ()

@@ -59,6 +59,14 @@ def test_maintenance_jobs_take_a_table_that_ingest_wrote(spark, run, tmp_path):
     assert {name: len(Table(str(tmp_path / name)).read(spark).collect()) for name in sizes} == sizes
 
 
+def test_loads_laid_out_by_day_are_refreshed_one_after_another(run):
+    for layout in ("--by-load-day", ""):
+        run("publish @/export.csv @/topic --sender 7")
+        run(f"ingest @/topic @/readings @/checkpoint --drain {layout}")
+        run("refresh-incrementally @/readings @/running")
+    assert [hour["reading_count"] for hour in run("preview @/running --rows 100")] == [4] * 48
+
+
 @pytest.mark.parametrize(
     "command",
     [

@@ -7,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from gustline.functions.payloads import split_plain
 from gustline.operators.messages import decode_messages, encode_messages, with_ingest_time
 from gustline.signals import WIRE_FIELDS
 from tests.support import assert_same_rows, frame
@@ -42,6 +43,16 @@ def test_names_match_exactly_after_unescaping_and_the_last_one_counts(spark):
     assert decode(spark, payloads) == [{TIME: "a", DIRECTION: "b"}, {POWER: "2"}, {CURVE: "\ufffd"}]
 
 
+def test_plain_payloads_and_near_misses_decode_like_any_other(spark):
+    sound = dict(zip(WIRE_FIELDS, ("01 01 2018 00:10", "-1.5", "", " 3 ", "4")))
+    objects = [sound, {"turbine_id": "7", **sound}, {**sound, "turbine_id": "7"}, dict(reversed(sound.items()))]
+    objects += [{**sound, SPEED: odd} for odd in ('1","x":"2', "1\\", "1\n", "1e2")]
+    compact = [json.dumps(members, separators=(",", ":"), ensure_ascii=False) for members in objects]
+    assert decode(spark, compact) == [{name: members[name] for name in WIRE_FIELDS} for members in objects]
+    plain = frame(spark, zip(compact), "payload string").where(split_plain(F.col("payload")).isNotNull())
+    assert_same_rows(plain.collect(), zip(compact[:2]))
+
+
 def test_values_that_are_no_strings_keep_their_text(spark):
     values = ["1.50", "1e2", "-0", "12345678.5", "0.0001", "1E+999", "true", '{"v":1.5}', "[1,2]"]
     assert decode(spark, [f'{{"{POWER}": {value}}}' for value in values]) == [{POWER: value} for value in values]

@@ -80,6 +80,8 @@ def test_create_append_and_replace(spark, tmp_path, table_format):
     with pytest.raises(AnalysisException, match="already exists"):
         table.create(rows)
     table.append(rows)
+    with pytest.raises(ValueError, match="not laid out by day"):
+        table.append(rows, "day")
     assert table.read(spark).count() == 4
     table.replace(rows)
     with pytest.raises(ValueError, match="other columns"):
