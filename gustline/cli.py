@@ -293,6 +293,7 @@ def print_rows(rows: DataFrame) -> None:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command: wait for a stream, or print the rows that a job returns."""
     args = build_parser().parse_args(argv)
     if args.command is None:
         for name, query in sorted(all_queries().items()):

@@ -39,10 +39,12 @@ def status_indexer() -> StringIndexer:
 
 
 def assembler(features: Sequence[str], output: str = "features") -> VectorAssembler:
+    """Packs the features, unscaled and in the given order, into one vector."""
     return VectorAssembler(inputCols=list(features), outputCol=output)
 
 
 def with_status_index(hours: DataFrame) -> DataFrame:
+    """Add the status index, numbered by the frequencies in these same hours."""
     return status_indexer().fit(hours).transform(hours)
 
 

@@ -29,6 +29,7 @@ def daily_counts(readings: DataFrame) -> DataFrame:
 
 
 def sum_and_count(measure: Measure) -> tuple[Column, Column]:
+    """The two aggregates from which ``mean_of`` gives the mean."""
     return F.sum(measure.name).alias(f"{measure.name}_sum"), F.count(measure.name).alias(f"{measure.name}_count")
 
 
@@ -65,4 +66,5 @@ def hourly_means(readings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def turbine_hourly_means(readings: DataFrame) -> DataFrame:
+    """``hourly_means`` for each turbine; readings without one form the null turbine."""
     return hourly_means(readings, by=["turbine_id"])

@@ -21,10 +21,12 @@ SIGNAL_LABELS = tuple((measure.wire, measure.average) for measure in MEASURES)
 
 
 def mapping_table(spark: SparkSession, pairs: Sequence[Rule]) -> DataFrame:
+    """A mapping that is given in code."""
     return literal_table(spark, pairs, {"sig_name": "string", "sig_mapping_name": "string"})
 
 
 def mapping_set(mappings: DataFrame, name: str) -> DataFrame:
+    """One set of rules from the maintained mappings: ``header``, ``label`` or ``rename``."""
     return mappings.where(F.col("mapping_set") == name)
 
 

@@ -11,6 +11,7 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 
 def all_queries() -> dict[str, Query]:
+    """Every public function of the query modules."""
     return {
         name: function
         for module in (ingestion, tables, streams, learning, quality, operations, wind)

@@ -129,4 +129,5 @@ def with_model(source: str, model: str) -> str:
 
 
 def prediction(features: Sequence[str]) -> str:
+    """The estimate from the columns of a ``ridge`` model."""
     return "(" + " + ".join(["intercept", *(f"w{i} * {feature}" for i, feature in enumerate(features))]) + ")"

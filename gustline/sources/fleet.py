@@ -15,6 +15,8 @@ LOGGER_FILE_SCHEMA = {"file_id": "bigint", "turbine_id": "bigint", "file_text":
 
 @dataclass(frozen=True)
 class Fleet:
+    """Read access to the tables in ``data_dir``."""
+
     spark: SparkSession
     data_dir: str
 

@@ -21,6 +21,7 @@ _SCHEMA = {
 
 
 def running_hourly_table(spark: SparkSession, table: Table) -> MergeTarget:
+    """The table at this location, laid out by day."""
     return MergeTarget(spark, table, _SCHEMA, TURBINE_HOUR_KEYS, "signal_date")
 
 

@@ -44,6 +44,7 @@ def start_hourly_status(spark: SparkSession, topic: Topic, table: Table, run: St
 
 
 def daily_counts_table(spark: SparkSession, table: Table) -> MergeTarget:
+    """The table of ``start_daily_counts``. With one row per day, it is laid out by year."""
     schema = {"signal_date": "date", "message_count": "bigint", "distinct_signal_ts_count": "bigint", "year": "int"}
     return MergeTarget(spark, table, schema, ("signal_date",), "year")
 
@@ -66,6 +67,7 @@ def start_daily_counts(spark: SparkSession, topic: Topic, table: Table, run: Str
 
 
 def latest_state_table(spark: SparkSession, table: Table) -> MergeTarget:
+    """The table of ``start_latest_state``: one row per turbine."""
     schema = {
         "turbine_id": "bigint",
         "message_id": "bigint",
@@ -95,6 +97,7 @@ def start_latest_state(spark: SparkSession, topic: Topic, table: Table, run: Str
 
 
 def site_output_table(spark: SparkSession, table: Table) -> MergeTarget:
+    """The windows of ``start_site_output``, with the sums that later messages are added to."""
     schema = {
         "site_id": "bigint",
         "window_start": "timestamp_ntz",

@@ -51,6 +51,7 @@ def _revise(alerts: MergeTarget, before: DataFrame, after: DataFrame, batch_id:
 
 
 def underperformance_table(spark: SparkSession, table: Table) -> MergeTarget:
+    """All weak episodes, laid out by the day they end on, so that recent messages open only recent days."""
     episode = {"turbine_id": "bigint", "first_ts": "timestamp_ntz", "last_ts": "timestamp_ntz", "weak_count": "bigint"}
     schema = {**episode, **_FLAGS, "last_day": "date"}
     return MergeTarget(spark, table, schema, ("turbine_id", "first_ts", "last_day"), "last_day")
@@ -100,6 +101,7 @@ def start_underperformance_alerts(
 
 
 def silence_table(spark: SparkSession, table: Table) -> MergeTarget:
+    """All silences, laid out by the day they end on. Those that still last are in the null partition."""
     silence = {"turbine_id": "bigint", "last_heard": "timestamp_ntz", "resumed_ts": "timestamp_ntz"}
     schema = {**silence, **_FLAGS, "resumed_day": "date"}
     return MergeTarget(spark, table, schema, ("turbine_id", "resumed_ts"), "resumed_day")

@@ -99,6 +99,7 @@ def start_validated_ingest(
 
 
 def distinct_readings_table(spark: SparkSession, table: Table) -> MergeTarget:
+    """The table of ``start_deduplicating_ingest``, in which the whole reading is the key."""
     schema = {
         "turbine_id": "bigint",
         "signal_ts": "timestamp_ntz",

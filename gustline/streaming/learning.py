@@ -44,6 +44,7 @@ def start_scoring(
 
 
 def turbine_models_table(spark: SparkSession, table: Table) -> MergeTarget:
+    """The table of ``start_model_updates``: one model per turbine."""
     schema = {"turbine_id": "bigint", **MODEL, "turbine_bucket": "int"}
     return MergeTarget(spark, table, schema, ("turbine_id",), "turbine_bucket")
 
