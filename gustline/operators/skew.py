@@ -32,11 +32,13 @@ def task_rows(spark: SparkSession) -> int:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a table of scalar columns and say whether it is small enough to broadcast."""
+    """Measure a table of scalars and arrays of numbers, and say whether it is small enough to broadcast."""
     row_bytes = F.lit(_ENTRY_BYTES + 8 * len(table.columns)).cast("bigint")
     for name, kind in table.dtypes:
         if kind in ("string", "binary"):
             row_bytes += F.coalesce(F.octet_length(name), F.lit(0))
+        elif kind.startswith("array"):
+            row_bytes += 8 * F.coalesce(F.array_size(name), F.lit(0)).cast("bigint")
     return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= broadcast_bytes(table.sparkSession)
 
 
@@ -72,12 +74,20 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows``, which may be skewed, to a stored or materialized ``table`` with few rows per key.
 
-    A small table is broadcast. With a large one the join is salted: the rows of a hot key are dealt out
-    over as many tasks as they need, and its entries are copied to each. A caller that already knows how
-    many rows the keys have passes ``sizes`` (the keys and ``count``), which saves counting them.
+    A table that is measured to be small is broadcast, and any other goes through ``salted_join``.
     """
     if fits_broadcast(table):
         return join_on(rows, F.broadcast(table), keys, how)
+    return salted_join(rows, table, keys, how, sizes)
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", sizes: DataFrame | None = None
+) -> DataFrame:
+    """A shuffle join that deals a hot key's ``rows`` over as many tasks as they need, and copies its entries to each.
+
+    A caller that already knows how many rows the keys have passes ``sizes`` (the keys and ``count``).
+    """
     sizes = rows.groupBy(*keys).count() if sizes is None else sizes
     # Hot keys are known by their hash, so the list of them is a few megabytes at most, whatever the keys are.
     key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))

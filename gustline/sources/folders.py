@@ -19,6 +19,10 @@ class Folder:
     def child(self, name: str) -> "Folder":
         return Folder(self._spark, f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The path with its scheme and authority spelled out, for readers that lack the Hadoop settings."""
+        return self._files.makeQualified(self._location).toUri().toASCIIString()
+
     def is_file(self) -> bool:
         return self._files.isFile(self._location)
 
