@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterator
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
@@ -12,8 +13,8 @@ from pyspark.sql import functions as F
 
 from gustline.llm.automaton import FuzzyTrie
 from gustline.llm.batches import bounded, run_starts
-from gustline.llm.columns import id_and_text
-from gustline.llm.toxicity import BATCH_BYTES, SPELLING_PRIOR, Lexicon, is_quoted, matches_in, tokenize
+from gustline.llm.columns import id_and_text, words_of
+from gustline.llm.toxicity import BATCH_BYTES, SPELLING_PRIOR, Lexicon, is_quoted, matches_in, tokenize, toxicity
 from gustline.workspace import materialize
 
 # Before any label is seen: the odds that a word is abusive, and the share of its documents that are then toxic.
@@ -22,6 +23,8 @@ _LEAST_SEVERITY = 0.1
 # A document says nothing against a word if it holds a suspect that is this many times as common in toxic ones.
 _OUTWEIGHED = 3
 _WORDS_PER_TERM = 10
+_STEPS_PER_BIT, _STEPS = 4, 128
+_NEAR_SCHEMA = "word string, toxic bigint, clean bigint, edits bigint, term bigint"
 
 
 def learn_lexicon(docs: DataFrame, labels: DataFrame, max_labelled: int = 500_000, max_terms: int = 10_000) -> Lexicon:
@@ -29,6 +32,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, max_labelled: int = 500_00
 
     Words that occur, unquoted, almost only in toxic documents are suspects. Each toxic document then blames its
     commonest suspects, which clears the rare words that only stand beside an insult or in copies of one text.
+    Last, the bar is set to the least evidence that separates the labels best.
 
     It learns from at most ``max_labelled`` labels, chosen by a hash of the id. The lexicon holds at most
     ``max_terms`` terms and ten times as many innocent words. Labels with a null are ignored, and an id that is
@@ -52,7 +56,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, max_labelled: int = 500_00
     blame = labelled.where("toxic").mapInArrow(partial(_blame, suspects), counts.schema)
     blamed = blame.groupBy("word", "clean").agg(F.sum("toxic").alias("toxic"))
     severities = {row.word: row.severity for row in most_severe(blamed, max_terms).collect()}
-    return _with_spellings(severities, counts, _WORDS_PER_TERM * max_terms)
+    return _calibrated(_with_spellings(severities, counts, _WORDS_PER_TERM * max_terms), labelled)
 
 
 def _severity(base_rate: float) -> Column:
@@ -60,7 +64,7 @@ def _severity(base_rate: float) -> Column:
     toxic, clean = F.col("toxic"), F.col("clean")
     for_it, against_it = math.log(_TOXIC_SHARE / base_rate), math.log((1 - _TOXIC_SHARE) / (1 - base_rate))
     log_odds = math.log(_PRIOR_ODDS) + toxic * for_it + clean * against_it
-    return F.try_divide(toxic, toxic + clean) / (1 + F.exp(-log_odds))
+    return toxic / (toxic + clean + 1) / (1 + F.exp(-log_odds))
 
 
 def _with_spellings(severities: dict[str, float], counts: DataFrame, max_innocent: int) -> Lexicon:
@@ -79,7 +83,15 @@ def _with_spellings(severities: dict[str, float], counts: DataFrame, max_innocen
     return Lexicon(weights, frozenset(row.word for row in innocent.collect()))
 
 
-_NEAR_SCHEMA = "word string, toxic bigint, clean bigint, edits bigint, term bigint"
+def _calibrated(lexicon: Lexicon, labelled: DataFrame) -> Lexicon:
+    """Find the bar from a histogram of the evidence under each label. It is never below one bit, an even chance."""
+    lexicon = replace(lexicon, typical_words=labelled.where("toxic").agg(F.avg(F.size(words_of("text")))).first()[0])
+    step = F.least(F.floor(toxicity("text", lexicon)["evidence"] * _STEPS_PER_BIT), F.lit(_STEPS))
+    margins = np.zeros(_STEPS + 1)
+    for at, margin in labelled.groupBy(step.alias("step")).agg(F.sum(F.when(F.col("toxic"), 1).otherwise(-1))).collect():
+        margins[at] = margin
+    errors = np.cumsum(margins)[_STEPS_PER_BIT - 1 : -1]
+    return replace(lexicon, bar=1 + int(np.argmin(errors)) / _STEPS_PER_BIT)
 
 
 def _near_terms(terms: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

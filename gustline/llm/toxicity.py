@@ -34,6 +34,8 @@ ADDRESSING_WORDS = """
 
 # The score of a text without any term.
 _BACKGROUND = 0.01
+# No text counts as shorter than this share of the typical length, and no single match as surer than this.
+_SHORTEST, _SUREST = 0.25, 1 - 1e-9
 # How many words away a cue and a quotation mark still count.
 _CUE_WINDOW, _QUOTE_WINDOW = 5, 20
 # The share of its weight that a term keeps inside quotation marks, and near a reporting word.
@@ -54,11 +56,15 @@ _REWRITES = (
 class Lexicon:
     """Abusive terms in lower case, and the ``innocent`` words that merely resemble one.
 
-    ``weights[term][k]`` is the chance that a word k edits away from the term makes a text abusive.
+    ``weights[term][k]`` is the chance, below 1, that a word k edits away from the term is meant as abuse. If
+    ``typical_words`` is known, that holds for a text of this length; the longer a text, the likelier a stray
+    match. ``bar`` is the evidence, in bits, at which a text scores one half.
     """
 
     weights: Mapping[str, tuple[float, ...]]
     innocent: frozenset[str] = frozenset()
+    typical_words: float | None = None
+    bar: float = 1.0
 
     @classmethod
     def of_terms(cls, terms: Collection[str], innocent: Collection[str] = (), severity: float = 0.95) -> "Lexicon":
@@ -68,14 +74,14 @@ class Lexicon:
 
 
 def toxicity(text: Column | str, lexicon: Lexicon) -> Column:
-    """A struct of ``score``, from 0 to 1, and the ``terms`` found in the whole text, in the lexicon's order.
+    """A struct of ``score``, from 0 to 1, the ``evidence`` behind it, and the ``terms`` found in the whole text.
 
-    Each different term counts once, where its context makes it weigh most, as an independent chance that the
-    text is abusive. Quoting or reporting a term lowers its weight, and aiming it at the reader raises it.
+    Each different term counts once, where its context makes it weigh most: a weight w adds ``-log2(1 - w)`` bits
+    of evidence. Quoting or reporting a term lowers its weight, and aiming it at the reader raises it.
     Null and empty texts score like any text without a term: 0.01.
     """
 
-    @F.arrow_udf("score double, terms array<string>")
+    @F.arrow_udf("score double, evidence double, terms array<string>")
     def toxicity_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         trie = FuzzyTrie(list(lexicon.weights))
         for texts in batches:
@@ -146,12 +152,17 @@ def _score(texts: pa.Array, lexicon: Lexicon, trie: FuzzyTrie) -> pa.StructArray
 
     hits = np.flatnonzero((term_of >= 0)[words.codes])
     rows, found = words.rows[hits], term_of[words.codes[hits]]
-    weights = _in_context(words, hits, weight_of[words.codes[hits]])
+    weights = weight_of[words.codes[hits]]
+    if lexicon.typical_words:
+        stretch = np.maximum(np.bincount(words.rows)[rows] / lexicon.typical_words, _SHORTEST)
+        weights = weights / (weights + (1 - weights) * stretch)
+    weights = _in_context(words, hits, weights)
     order = np.lexsort((-weights, found, rows))
     heaviest = order[run_starts(rows[order], found[order])]
 
-    harmless = np.full(len(texts), 1 - _BACKGROUND)
-    np.multiply.at(harmless, rows[heaviest], 1 - weights[heaviest])
+    evidence = np.zeros(len(texts))
+    np.subtract.at(evidence, rows[heaviest], np.log2(1 - np.minimum(weights[heaviest], _SUREST)))
+    scores = 1 / (1 + (1 / _BACKGROUND - 1) ** (1 - evidence / lexicon.bar))
     names = pa.array(terms, pa.string()).take(found[heaviest])
     listed = lists_of(names, np.bincount(rows[heaviest], minlength=len(texts)))
-    return pa.StructArray.from_arrays([pa.array(1 - harmless), listed], ["score", "terms"])
+    return pa.StructArray.from_arrays([pa.array(scores), pa.array(evidence), listed], ["score", "evidence", "terms"])
