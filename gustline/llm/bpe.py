@@ -8,6 +8,7 @@ so a frequent word cannot skew anything.
 
 import base64
 import heapq
+import math
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
@@ -17,8 +18,8 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,21 +29,24 @@ from gustline.llm.columns import bind, constant, id_and_text
 # The published pattern that cuts text into words for the 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# A cell is one integer: the rank of joining a part to the next one, above the part's position in its word.
-_POSITION_BITS = 9
-_POSITION_MASK = 2**_POSITION_BITS - 1
-_NO_RANK = 2 ** (31 - _POSITION_BITS) - 1
-_LONGEST_FOLD = _POSITION_MASK - 2
-_BATCH_BYTES = 2**20
-# The seed of Spark's xxhash64 function.
-_HASH_SEED = 42
-
-RankLookup = Callable[[Column], Column]
+# A cell of the fold is one integer: the rank of joining a part to the next, the part's id, and room for its index.
+_RANK_SHIFT, _ID_SHIFT = 36, 9
+_NO_RANK = 2**62
+_LONGEST_FOLD = 2**_ID_SHIFT - 1
+_BATCH_BYTES = 4 * 2**20
+# The more text a task has, the fewer of its words are new.
+_TASK_BYTES = 192 * 2**20
+_NUMBERED_SCHEMA = """
+    known int, new_words array<array<bigint>>, doc_ids array<bigint>, first_words array<int>, numbers binary
+"""
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The rank of every piece of bytes, which is also its token id, and the pattern that cuts text into words."""
+    """The rank of every piece of bytes, which is also its token id, and the pattern that cuts text into words.
+
+    As with all published patterns, a space after a visible character must start a new word.
+    """
 
     ranks: Mapping[bytes, int]
     pattern: str = SPLIT_PATTERN
@@ -50,8 +54,6 @@ class Vocabulary:
     def __post_init__(self):
         if any(bytes([byte]) not in self.ranks for byte in range(256)):
             raise ValueError("A byte-level vocabulary must rank all 256 bytes")
-        if max(self.ranks.values()) >= _NO_RANK:
-            raise ValueError(f"Ranks must be below {_NO_RANK}")
 
     @classmethod
     def read(cls, path: str, pattern: str = SPLIT_PATTERN) -> "Vocabulary":
@@ -67,11 +69,11 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, words_per_task: int = 1_000_
     There are no special tokens. A task that has numbered ``words_per_task`` words forgets them and starts again,
     which bounds its memory and changes no result.
     """
-    numbered = id_and_text(docs).mapInArrow(
-        partial(_number_words, vocabulary, words_per_task),
-        "known int, new_words array<binary>, doc_ids array<bigint>, lengths array<int>, numbers binary",
-    )
-    merged = numbered.withColumn("new_words", encode_words(F.col("new_words"), vocabulary))
+    texts = id_and_text(docs)
+    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    tasks = max(docs.sparkSession.sparkContext.defaultParallelism, math.ceil(text_bytes / _TASK_BYTES))
+    numbered = texts.coalesce(tasks).mapInArrow(partial(_number_words, vocabulary, words_per_task), _NUMBERED_SCHEMA)
+    merged = numbered.withColumn("new_words", merge_words(F.col("new_words"), vocabulary).cast("array<array<int>>"))
     return merged.mapInArrow(_spell_out, "doc_id bigint, ids array<int>")
 
 
@@ -85,100 +87,128 @@ def decode(ids: Column, vocabulary: Vocabulary) -> Column:
     return F.array_join(F.transform(ids, lambda token: F.get(table, token)), "").cast("binary")
 
 
-def encode_words(words: Column, vocabulary: Vocabulary) -> Column:
-    """The token ids of each word in an array of binary words, each a piece or at most ``_LONGEST_FOLD`` bytes."""
-    # Spark searches a map from its first key on, so the literal is an array of tiny maps, addressed by hash.
-    # JSON keys are text: Latin-1 spells each byte as one character.
-    mask = 2 ** len(vocabulary.ranks).bit_length() // 4 - 1
-    buckets = [{} for _ in range(mask + 1)]
-    for piece, rank in vocabulary.ranks.items():
-        key = piece.decode("latin-1")
-        buckets[xxhash.xxh64_intdigest(key.encode(), _HASH_SEED) & mask][key] = rank
-
-    def encode_all(rank_map: Column) -> Column:
-        def rank_of(piece: Column) -> Column:
-            return rank_map[F.xxhash64(piece).bitwiseAND(mask)][piece]
+def merge_words(words: Column, vocabulary: Vocabulary) -> Column:
+    """The token ids of each word in an array of words, which are given as the ids of their bytes."""
+    # Spark searches a map from its first key on, so the literal is an array of tiny maps. Their number is odd and
+    # exceeds every id, so a bucket and a right id determine the left one.
+    ranks = vocabulary.ranks
+    buckets = [{} for _ in range(max(ranks.values()) + 1 | 1)]
+    for piece, rank in ranks.items():
+        for cut in range(1, len(piece)):
+            if piece[:cut] in ranks and piece[cut:] in ranks:
+                left, right = ranks[piece[:cut]] << _ID_SHIFT, ranks[piece[cut:]] << _ID_SHIFT
+                buckets[((left << 8) + right) % len(buckets)][right] = rank << _RANK_SHIFT
 
-        def encode_one(word: Column) -> Column:
-            return F.when(rank_of(word).isNull(), _fold_merges(word, rank_of)).otherwise(F.array(rank_of(word)))
+    def merge_all(rank_map: Column) -> Column:
+        def cell(part: Column, following: Column) -> Column:
+            bucket = rank_map[(F.shiftleft(part, 8) + following) % len(buckets)]
+            return F.coalesce(bucket[following], F.lit(_NO_RANK)).bitwiseOR(part)
 
-        return F.transform(F.transform(words, lambda word: F.decode(word, "ISO-8859-1")), encode_one)
+        return F.transform(words, lambda word: F.when(F.size(word) > 1, _fold_merges(word, cell)).otherwise(word))
 
-    return bind(constant(buckets, "array<map<string,int>>"), encode_all)
+    literal = constant([bucket or None for bucket in buckets], "array<map<string,bigint>>")
+    return bind(literal.cast("array<map<bigint,bigint>>"), merge_all)
 
 
-def _fold_merges(word: Column, rank_of: RankLookup) -> Column:
+def _fold_merges(word: Column, cell: Callable[[Column, Column], Column]) -> Column:
     """Join the adjacent parts of lowest rank, leftmost first, until no two can be joined.
 
-    The state is a null, a cell for each part and a cell for the end of the word. The smallest cell is the next
-    merge, and a merge changes only that cell and the one before it.
+    The state is a null and then a cell for each part. With its index added, the smallest cell names the next merge,
+    which changes only that cell and the one before it.
     """
-    length, unmergeable = F.length(word), _NO_RANK << _POSITION_BITS
-
-    def piece(first: Column, end: Column) -> Column:
-        return F.substring(word, first.bitwiseAND(_POSITION_MASK), (end - first).bitwiseAND(_POSITION_MASK))
 
-    def cell(position: Column, joined: Column) -> Column:
-        return F.shiftleft(F.coalesce(rank_of(joined), F.lit(_NO_RANK)), _POSITION_BITS).bitwiseOR(position)
+    def part_of(of_cell: Column) -> Column:
+        return of_cell.bitwiseAND(2**_RANK_SHIFT - 1)
 
-    def merge_at(cells: Column, at: Column) -> Column:
-        pairs = [(cells[at - 1], cells[at + 2]), (cells[at], F.get(cells, at + 3))]
-        changed = F.array(*(cell(first.bitwiseAND(_POSITION_MASK), piece(first, end)) for first, end in pairs))
-        return F.concat(F.slice(cells, 1, at - 1), changed, F.slice(cells, at + 3, _POSITION_MASK))
+    def merge(cells: Column, best: Column) -> Column:
+        at = best.bitwiseAND(_LONGEST_FOLD).cast("int")
+        merged = F.shiftleft(F.shiftright(best, _RANK_SHIFT), _ID_SHIFT)
+        changed = F.array(cell(part_of(cells[at - 1]), merged), cell(merged, part_of(F.get(cells, at + 2))))
+        shorter = F.concat(F.slice(cells, 1, at - 1), changed, F.slice(cells, at + 3, _LONGEST_FOLD))
+        return F.when(best < _NO_RANK, shorter).otherwise(cells)
 
     def merge_best(cells: Column, _: Column) -> Column:
-        best = F.array_min(cells)
-        at = F.array_position(cells, best).cast("int") - 1
-        return F.when(best < unmergeable, bind(at, partial(merge_at, cells))).otherwise(cells)
+        return bind(F.array_min(F.transform(cells, lambda each, at: each.bitwiseOR(at))), partial(merge, cells))
+
+    def first_cell(byte: Column, at: Column) -> Column:
+        return cell(F.shiftleft(byte, _ID_SHIFT), F.shiftleft(F.get(word, at + 1), _ID_SHIFT))
 
     def token_ids(cells: Column) -> Column:
-        return F.transform(F.slice(cells, 2, F.size(cells) - 2), lambda first, i: rank_of(piece(first, cells[i + 2])))
+        return F.transform(F.slice(cells, 2, _LONGEST_FOLD), lambda each: F.shiftright(part_of(each), _ID_SHIFT))
 
-    joints = F.sequence(F.lit(1), length - 1)
-    single_bytes = F.concat(
-        F.array(F.lit(None).cast("int")),
-        F.transform(joints, lambda position: cell(position, F.substring(word, position, 2))),
-        F.array(length + unmergeable, length + (unmergeable + 1)),
-    )
-    return F.aggregate(joints, single_bytes, merge_best, token_ids)
+    unmerged = F.concat(F.lit([None]).cast("array<bigint>"), F.transform(word, first_cell))
+    return F.aggregate(F.slice(word, 2, _LONGEST_FOLD), unmerged, merge_best, token_ids)
 
 
 def _number_words(vocabulary: Vocabulary, limit: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per megabyte of text: its words as numbers, and the words that the task had not yet ``known``."""
-    split = regex.compile(vocabulary.pattern).findall
+    """One row per few megabytes of text: its words as numbers, and the words that the task had not yet ``known``."""
+    split, ranks = regex.compile(vocabulary.pattern).findall, vocabulary.ranks
     number_of = defaultdict()
     number_of.default_factory = number_of.__len__
+
+    def words_in(chunk: str) -> list[str | bytes]:
+        if 4 * len(chunk) <= _LONGEST_FOLD:
+            return split(chunk)
+        return [part for word in split(chunk) for part in _foldable(word, ranks)]
+
     for batch in bounded(batches, _BATCH_BYTES):
         if len(number_of) >= limit:
             number_of.clear()
-        known, numbers, lengths = len(number_of), [], []
-        for text in batch["text"].to_pylist():
-            words = split(text)
-            if 4 * max(map(len, words), default=0) > _LONGEST_FOLD:
-                words = [part for word in words for part in _foldable(word, vocabulary.ranks)]
-            numbers += map(number_of.__getitem__, words)
-            lengths.append(len(words))
-        new_words = list(islice(reversed(number_of), len(number_of) - known))[::-1]
+        known, (chunks, first_chunks) = len(number_of), _chunks(batch["text"])
+        numbers, ends = [], [0]
+        for chunk in chunks.dictionary.to_numpy(zero_copy_only=False):
+            numbers += map(number_of.__getitem__, words_in(chunk))
+            ends.append(len(numbers))
+        numbered = pa.ListArray.from_arrays(np.array(ends, np.int32), np.array(numbers, np.int32)).take(chunks.indices)
+        new_words = _unmerged(list(islice(reversed(number_of), len(number_of) - known))[::-1], ranks)
         yield pa.record_batch(
             {
                 "known": pa.array([known], pa.int32()),
-                "new_words": pa.array([new_words], pa.list_(pa.binary())),
+                "new_words": lists_of(new_words, [len(new_words)]),
                 "doc_ids": lists_of(batch["doc_id"], [len(batch)]),
-                "lengths": pa.array([lengths], pa.list_(pa.int32())),
-                "numbers": pa.array([np.array(numbers, np.int32).tobytes()]),
+                "first_words": lists_of(numbered.offsets.take(first_chunks), [len(first_chunks)]),
+                "numbers": pa.array([numbered.values.to_numpy().tobytes()]),
             }
         )
 
 
+def _chunks(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """Cut texts before the spaces that surely start a word, so that the pattern runs once per distinct chunk.
+
+    Also returns the index of each text's first chunk, and then the number of chunks.
+    """
+    data = np.frombuffer(b"".join(texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)), np.uint8)
+    text_starts = np.cumsum([0, *pc.binary_length(texts).to_pylist()])
+    spaces = np.flatnonzero(data[2:] == ord(" ")) + 2
+    # Visible ASCII, or a character of two bytes from U+00C0 on: none of those is white space.
+    last, lead = data[spaces - 1], data[spaces - 2]
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[spaces] = (last > 0x20) & (last < 0x7F) | (lead >= 0xC3) & (lead <= 0xDF)
+    is_cut[text_starts] = True
+    cuts = np.flatnonzero(is_cut)
+    chunks = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    return chunks.dictionary_encode(), np.searchsorted(cuts, text_starts)
+
+
+def _unmerged(words: list[str | bytes], ranks: Mapping[bytes, int]) -> pa.ListArray:
+    """Each word as the ids of its bytes. A word that is a piece as a whole is just that piece."""
+    spellings = [word if isinstance(word, bytes) else word.encode() for word in words]
+    whole = np.array([ranks.get(spelling, -1) for spelling in spellings], np.int64)
+    spellings = [spelling if rank < 0 else b" " for spelling, rank in zip(spellings, whole.tolist())]
+    starts = np.cumsum([0, *map(len, spellings)], dtype=np.int32)
+    ids = np.array([ranks[bytes([byte])] for byte in range(256)])[np.frombuffer(b"".join(spellings), np.uint8)]
+    ids[starts[:-1][whole >= 0]] = whole[whole >= 0]
+    return pa.ListArray.from_arrays(starts, ids)
+
+
 def _spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace the word numbers by token ids, reading the rows of ``_number_words`` in the order they were made."""
     encoded_words = None
     for batch in batches:
-        for known, new_words, doc_ids, lengths, numbers in zip(*batch.columns):
+        for known, new_words, doc_ids, first_words, numbers in zip(*batch.columns):
             encoded_words = pa.concat_arrays([encoded_words, new_words.values] if known.as_py() else [new_words.values])
             spelled = encoded_words.take(np.frombuffer(numbers.as_py(), np.int32))
-            ends = spelled.offsets.take(np.cumsum([0, *lengths.as_py()]))
-            ids = pa.ListArray.from_arrays(ends, spelled.values)
+            ids = pa.ListArray.from_arrays(spelled.offsets.take(first_words.values), spelled.values)
             yield pa.record_batch({"doc_id": doc_ids.values, "ids": ids})
 
 
@@ -186,7 +216,7 @@ def _foldable(word: str, ranks: Mapping[bytes, int]) -> list[str | bytes]:
     """The word itself, or its final pieces if it has hundreds of bytes.
 
     A fold takes time quadratic in a word's length, so a megabyte without a space would never finish. The same
-    merges in the same order are taken from a heap here, and the rank map then knows each piece whole.
+    merges in the same order are taken from a heap here, and each piece then counts as a word.
     """
     data = word.encode()
     if len(data) <= _LONGEST_FOLD or data in ranks:
