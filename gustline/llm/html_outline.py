@@ -19,6 +19,8 @@ UNSHOWN = "script|style|title|noscript|template|textarea|select|iframe|svg|objec
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDS["tr"] = {"tr", "td", "th"}
 
+# Python refuses numbers of thousands of digits. Eight are enough to show that a reference is out of range.
+_LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _ATTRIBUTES = r"""(?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+"""
 _MARKUP = re.compile(
     rf"""<(?:
@@ -71,7 +73,7 @@ class Outline:
 
     def _text(self, text: str) -> None:
         if text:
-            self._pieces.append(html.unescape(text))
+            self._pieces.append(html.unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text)
             if self._in_link:
                 self._link_characters += len(self._pieces[-1].strip())
 
