@@ -9,11 +9,9 @@ so a frequent word cannot skew anything.
 import base64
 import heapq
 import math
-from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
-from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -22,6 +20,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from gustline.llm.batches import bounded, lists_of
 from gustline.llm.columns import bind, constant, id_and_text
@@ -36,9 +35,15 @@ _LONGEST_FOLD = 2**_ID_SHIFT - 1
 _BATCH_BYTES = 4 * 2**20
 # The more text a task has, the fewer of its words are new.
 _TASK_BYTES = 192 * 2**20
-_NUMBERED_SCHEMA = """
-    known int, new_words array<array<bigint>>, doc_ids array<bigint>, first_words array<int>, numbers binary
-"""
+_NUMBERED_SCHEMA = pa.schema(
+    {
+        "word": pa.list_(pa.int64()),
+        "known": pa.int64(),
+        "doc_ids": pa.list_(pa.int64()),
+        "first_words": pa.list_(pa.int32()),
+        "numbers": pa.binary(),
+    }
+)
 
 
 @dataclass(frozen=True)
@@ -62,18 +67,19 @@ class Vocabulary:
         return cls({base64.b64decode(piece): int(rank) for piece, rank in entries}, pattern)
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, words_per_task: int = 1_000_000) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: Vocabulary, memo_bytes: int = 48 * 2**20) -> DataFrame:
     """``doc_id`` and the token ``ids`` of its whole text, for every row of ``docs``.
 
     A null or empty text has no ids. Null and repeated ``doc_id`` pass through, and other columns are ignored.
-    There are no special tokens. A task that has numbered ``words_per_task`` words forgets them and starts again,
+    There are no special tokens. A task whose numbered words fill ``memo_bytes`` forgets them and starts again,
     which bounds its memory and changes no result.
     """
     texts = id_and_text(docs)
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     tasks = max(docs.sparkSession.sparkContext.defaultParallelism, math.ceil(text_bytes / _TASK_BYTES))
-    numbered = texts.coalesce(tasks).mapInArrow(partial(_number_words, vocabulary, words_per_task), _NUMBERED_SCHEMA)
-    merged = numbered.withColumn("new_words", merge_words(F.col("new_words"), vocabulary).cast("array<array<int>>"))
+    number = partial(_number_words, vocabulary, memo_bytes)
+    numbered = texts.coalesce(tasks).mapInArrow(number, from_arrow_schema(_NUMBERED_SCHEMA))
+    merged = numbered.withColumn("word", merge_word(F.col("word"), vocabulary).cast("array<int>"))
     return merged.mapInArrow(_spell_out, "doc_id bigint, ids array<int>")
 
 
@@ -87,8 +93,8 @@ def decode(ids: Column, vocabulary: Vocabulary) -> Column:
     return F.array_join(F.transform(ids, lambda token: F.get(table, token)), "").cast("binary")
 
 
-def merge_words(words: Column, vocabulary: Vocabulary) -> Column:
-    """The token ids of each word in an array of words, which are given as the ids of their bytes."""
+def merge_word(word: Column, vocabulary: Vocabulary) -> Column:
+    """The token ids of a word that is given as the ids of its bytes."""
     # Spark searches a map from its first key on, so the literal is an array of tiny maps. Their number is odd and
     # exceeds every id, so a bucket and a right id determine the left one.
     ranks = vocabulary.ranks
@@ -99,15 +105,15 @@ def merge_words(words: Column, vocabulary: Vocabulary) -> Column:
                 left, right = ranks[piece[:cut]] << _ID_SHIFT, ranks[piece[cut:]] << _ID_SHIFT
                 buckets[((left << 8) + right) % len(buckets)][right] = rank << _RANK_SHIFT
 
-    def merge_all(rank_map: Column) -> Column:
+    def merge_by(rank_map: Column) -> Column:
         def cell(part: Column, following: Column) -> Column:
             bucket = rank_map[(F.shiftleft(part, 8) + following) % len(buckets)]
             return F.coalesce(bucket[following], F.lit(_NO_RANK)).bitwiseOR(part)
 
-        return F.transform(words, lambda word: F.when(F.size(word) > 1, _fold_merges(word, cell)).otherwise(word))
+        return F.when(F.size(word) > 1, _fold_merges(word, cell)).otherwise(word)
 
     literal = constant([bucket or None for bucket in buckets], "array<map<string,bigint>>")
-    return bind(literal.cast("array<map<bigint,bigint>>"), merge_all)
+    return bind(literal.cast("array<map<bigint,bigint>>"), merge_by)
 
 
 def _fold_merges(word: Column, cell: Callable[[Column, Column], Column]) -> Column:
@@ -140,39 +146,58 @@ def _fold_merges(word: Column, cell: Callable[[Column, Column], Column]) -> Colu
     return F.aggregate(F.slice(word, 2, _LONGEST_FOLD), unmerged, merge_best, token_ids)
 
 
-def _number_words(vocabulary: Vocabulary, limit: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per few megabytes of text: its words as numbers, and the words that the task had not yet ``known``."""
-    split, ranks = regex.compile(vocabulary.pattern).findall, vocabulary.ranks
-    number_of = defaultdict()
-    number_of.default_factory = number_of.__len__
+class _Numbering:
+    """Numbers byte strings in the order in which they first appear."""
+
+    def __init__(self):
+        self.known = pa.array([], pa.large_binary())
+
+    def add(self, values: pa.Array) -> tuple[np.ndarray, list[bytes]]:
+        """The number of each value, and the values that are new."""
+        encoded = values.dictionary_encode()
+        places = pc.index_in(self.known, encoded.dictionary).fill_null(-1).to_numpy()
+        numbers = np.full(len(encoded.dictionary), -1, np.int32)
+        numbers[places[places >= 0]] = np.flatnonzero(places >= 0)
+        new = encoded.dictionary.filter(numbers < 0)
+        numbers[numbers < 0] = len(self.known) + np.arange(len(new))
+        self.known = pa.concat_arrays([self.known, new])
+        return numbers[encoded.indices.to_numpy()], new.to_numpy(zero_copy_only=False).tolist()
 
-    def words_in(chunk: str) -> list[str | bytes]:
-        if 4 * len(chunk) <= _LONGEST_FOLD:
-            return split(chunk)
-        return [part for word in split(chunk) for part in _foldable(word, ranks)]
 
+def _number_words(vocabulary: Vocabulary, limit: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For every few megabytes of text, a row per ``word`` beyond those ``known``, then one with all their numbers."""
+    split, ranks, words_of_chunks = regex.compile(vocabulary.pattern).findall, vocabulary.ranks, None
     for batch in bounded(batches, _BATCH_BYTES):
-        if len(number_of) >= limit:
-            number_of.clear()
-        known, (chunks, first_chunks) = len(number_of), _chunks(batch["text"])
-        numbers, ends = [], [0]
-        for chunk in chunks.dictionary.to_numpy(zero_copy_only=False):
-            numbers += map(number_of.__getitem__, words_in(chunk))
-            ends.append(len(numbers))
-        numbered = pa.ListArray.from_arrays(np.array(ends, np.int32), np.array(numbers, np.int32)).take(chunks.indices)
-        new_words = _unmerged(list(islice(reversed(number_of), len(number_of) - known))[::-1], ranks)
-        yield pa.record_batch(
-            {
-                "known": pa.array([known], pa.int32()),
-                "new_words": lists_of(new_words, [len(new_words)]),
-                "doc_ids": lists_of(batch["doc_id"], [len(batch)]),
-                "first_words": lists_of(numbered.offsets.take(first_chunks), [len(first_chunks)]),
-                "numbers": pa.array([numbered.values.to_numpy().tobytes()]),
-            }
+        if words_of_chunks is None:
+            chunks, words, words_of_chunks = _Numbering(), _Numbering(), pa.array([], pa.list_(pa.int32()))
+        cut, first_chunks = _chunks(batch["text"])
+        chunk_numbers, new_chunks = chunks.add(cut)
+        found, ends, known = [], [0], len(words.known)
+        for chunk in new_chunks:
+            parts = map(str.encode, split(chunk.decode()))
+            found += parts if len(chunk) <= _LONGEST_FOLD else (piece for part in parts for piece in _foldable(part, ranks))
+            ends.append(len(found))
+        word_numbers, new_words = words.add(pa.array(found, pa.large_binary()))
+        words_of_chunks = pa.concat_arrays([words_of_chunks, pa.ListArray.from_arrays(ends, word_numbers)])
+        numbered = words_of_chunks.take(chunk_numbers)
+        yield _numbered_rows(word=_unmerged(new_words, ranks))
+        yield _numbered_rows(
+            known=[known],
+            doc_ids=lists_of(batch["doc_id"], [len(batch)]),
+            first_words=lists_of(numbered.offsets.take(first_chunks), [len(first_chunks)]),
+            numbers=[numbered.values.to_numpy().tobytes()],
         )
+        if chunks.known.nbytes + words.known.nbytes > limit:
+            words_of_chunks = None
+        pa.default_memory_pool().release_unused()
+
+
+def _numbered_rows(**columns) -> pa.RecordBatch:
+    size = len(next(iter(columns.values())))
+    return pa.record_batch([columns.get(each.name, pa.nulls(size, each.type)) for each in _NUMBERED_SCHEMA], _NUMBERED_SCHEMA)
 
 
-def _chunks(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Cut texts before the spaces that surely start a word, so that the pattern runs once per distinct chunk.
 
     Also returns the index of each text's first chunk, and then the number of chunks.
@@ -186,15 +211,14 @@ def _chunks(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     is_cut[spaces] = (last > 0x20) & (last < 0x7F) | (lead >= 0xC3) & (lead <= 0xDF)
     is_cut[text_starts] = True
     cuts = np.flatnonzero(is_cut)
-    chunks = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-    return chunks.dictionary_encode(), np.searchsorted(cuts, text_starts)
+    chunks = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
+    return chunks, np.searchsorted(cuts, text_starts)
 
 
-def _unmerged(words: list[str | bytes], ranks: Mapping[bytes, int]) -> pa.ListArray:
+def _unmerged(words: list[bytes], ranks: Mapping[bytes, int]) -> pa.ListArray:
     """Each word as the ids of its bytes. A word that is a piece as a whole is just that piece."""
-    spellings = [word if isinstance(word, bytes) else word.encode() for word in words]
-    whole = np.array([ranks.get(spelling, -1) for spelling in spellings], np.int64)
-    spellings = [spelling if rank < 0 else b" " for spelling, rank in zip(spellings, whole.tolist())]
+    whole = np.array([ranks.get(word, -1) for word in words], np.int64)
+    spellings = [word if rank < 0 else b" " for word, rank in zip(words, whole.tolist())]
     starts = np.cumsum([0, *map(len, spellings)], dtype=np.int32)
     ids = np.array([ranks[bytes([byte])] for byte in range(256)])[np.frombuffer(b"".join(spellings), np.uint8)]
     ids[starts[:-1][whole >= 0]] = whole[whole >= 0]
@@ -203,24 +227,28 @@ def _unmerged(words: list[str | bytes], ranks: Mapping[bytes, int]) -> pa.ListAr
 
 def _spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace the word numbers by token ids, reading the rows of ``_number_words`` in the order they were made."""
-    encoded_words = None
+    words = []
     for batch in batches:
-        for known, new_words, doc_ids, first_words, numbers in zip(*batch.columns):
-            encoded_words = pa.concat_arrays([encoded_words, new_words.values] if known.as_py() else [new_words.values])
-            spelled = encoded_words.take(np.frombuffer(numbers.as_py(), np.int32))
+        words, start = words or [batch["word"][:0]], 0
+        for end in np.flatnonzero(batch["known"].is_valid()):
+            _, known, doc_ids, first_words, numbers = (column[end] for column in batch.columns)
+            words.append(batch["word"][start:end])
+            words, start = [pa.concat_arrays([words[0][: known.as_py()], *words[1:]])], end + 1
+            spelled = words[0].take(np.frombuffer(numbers.as_buffer(), np.int32))
             ids = pa.ListArray.from_arrays(spelled.offsets.take(first_words.values), spelled.values)
             yield pa.record_batch({"doc_id": doc_ids.values, "ids": ids})
+            pa.default_memory_pool().release_unused()
+        words.append(batch["word"][start:])
 
 
-def _foldable(word: str, ranks: Mapping[bytes, int]) -> list[str | bytes]:
+def _foldable(data: bytes, ranks: Mapping[bytes, int]) -> list[bytes]:
     """The word itself, or its final pieces if it has hundreds of bytes.
 
     A fold takes time quadratic in a word's length, so a megabyte without a space would never finish. The same
     merges in the same order are taken from a heap here, and each piece then counts as a word.
     """
-    data = word.encode()
     if len(data) <= _LONGEST_FOLD or data in ranks:
-        return [word]
+        return [data]
     end_of = {start: start + 1 for start in range(len(data))}
     start_of = {end: start for start, end in end_of.items()}
     merges = []

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustline.llm import bpe, mixing, neighbours
+from gustline.llm.columns import bind
 from gustline.llm.language_model import LanguageModel
 from gustline.llm.lexicon import learn_lexicon
 from gustline.llm.near_duplicates import find_near_duplicates
@@ -57,10 +58,11 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document, decode it again, and return digests of its token ids and of the decoded bytes."""
     vocabulary = default_vocabulary()
+    listed = bind(F.to_json("ids").cast("binary"), lambda array: F.substring(array, 2, F.length(array) - 2))
     return bpe.encode(read_table(spark, data_dir, "documents"), vocabulary).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(listed, 256).alias("ids_sha256"),
         F.sha2(bpe.decode(F.col("ids"), vocabulary), 256).alias("decoded_sha256"),
     )
 

@@ -55,7 +55,7 @@ def test_ranks_in_any_order_and_a_task_that_forgets_its_words(spark, monkeypatch
     vocabulary = bpe.Vocabulary({piece: rank for rank, piece in enumerate(pieces + [bytes([b]) for b in range(256)])})
     texts = ["".join(rng.choices("aaabbb ", k=60)) for _ in range(200)] + ["".join(rng.choices("ab", k=2000))]
     monkeypatch.setattr(bpe, "_BATCH_BYTES", 1000)
-    encoded = bpe.encode(cluttered(spark, list(enumerate(texts))), vocabulary, words_per_task=100)
+    encoded = bpe.encode(cluttered(spark, list(enumerate(texts))), vocabulary, memo_bytes=4000)
     assert [ids for _, ids in sorted(encoded.collect())] == library_of(vocabulary).encode_ordinary_batch(texts)
 
     ids = frame(spark, [(None,), ([],), ([0, None, -1, 9999, 1],)], "ids array<int>")
