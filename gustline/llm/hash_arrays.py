@@ -12,7 +12,7 @@ import pyarrow.fs
 import xxhash
 from pyspark import SparkFiles
 
-from gustline.llm.batches import hash_tuples, run_starts
+from gustline.llm.batches import hash_tuples, narrowed, run_starts
 
 # A shard's directory has an entry for every 16 to 32 keys.
 _RUN_BITS = 5
@@ -51,8 +51,8 @@ class HashArrays:
         arrays = {
             "starts": np.searchsorted(buckets, np.arange(2**bits + 1)).astype(np.uint32),
             "tails": tails,
-            "codes": codes.astype(np.min_scalar_type(len(examples))),
-            "values": np.concatenate([column[examples] for column in values], dtype=np.int64),
+            "codes": narrowed(codes),
+            "values": narrowed(np.concatenate([column[examples] for column in values], dtype=np.int64)),
         }
         batch = pa.record_batch({name: pa.LargeListArray.from_arrays([0, len(a)], a) for name, a in arrays.items()})
         files, path = self._locate(shard)
@@ -77,7 +77,7 @@ class HashArrays:
     def tally(self, shard: int) -> tuple[np.ndarray, np.ndarray]:
         """The first value of each different entry in a shard, and how many keys have that entry."""
         _, _, codes, values = self._arrays(shard)
-        return values.reshape(self.width, -1)[0], np.bincount(codes)
+        return values.reshape(self.width, -1)[0].astype(np.int64), np.bincount(codes)
 
     def _split(self, keys: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
         tails = keys << np.uint64(bits) >> np.uint64(64 - self.tail_bits)

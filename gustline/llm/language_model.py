@@ -18,10 +18,10 @@ import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gustline.llm.batches import bounded, hash_tuples, split_words
+from gustline.llm.batches import bounded, hash_tuples, narrowed, split_words
 from gustline.llm.columns import id_and_text, text_of
 from gustline.llm.hash_arrays import HashArrays
-from gustline.llm.tallies import PARCEL_ARROW_SCHEMA, PARCEL_SCHEMA, Tallies, narrowed, pack, unpack
+from gustline.llm.tallies import PARCEL_ARROW_SCHEMA, PARCEL_SCHEMA, Tallies, pack, unpack
 from gustline.sources.folders import Folder
 from gustline.workspace import new_folder
 

@@ -12,13 +12,12 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 
-from gustline.llm.batches import hash_tuples, run_starts
+from gustline.llm.batches import hash_tuples, narrowed, run_starts
 from gustline.llm.hash_arrays import HashArrays
 
 PARCEL_SCHEMA = "shard int, planes array<array<binary>>"
 PARCEL_ARROW_SCHEMA = pa.schema({"shard": pa.int32(), "planes": pa.list_(pa.list_(pa.binary()))})
 _GATHERED_KEYS = 900_000
-_SORTED_BITS = 20
 
 
 class Tallies(NamedTuple):
@@ -35,11 +34,6 @@ class Tallies(NamedTuple):
         return Tallies([column[starts] for column in keys], [narrowed(column) for column in counts]), order[starts]
 
 
-def narrowed(column: np.ndarray) -> np.ndarray:
-    """The column in the smallest unsigned type that holds it."""
-    return column.astype(np.min_scalar_type(column.max(initial=0)), copy=False)
-
-
 def pack(parts: Iterable[Tallies], table: HashArrays) -> Iterator[pa.RecordBatch]:
     """Parcels for the shards of ``table``. A shard follows from the whole key, so a frequent word heats none."""
     gathered = []
@@ -55,7 +49,9 @@ def pack(parts: Iterable[Tallies], table: HashArrays) -> Iterator[pa.RecordBatch
 def unpack(parcels: pa.Table, key_width: int, count_width: int) -> tuple[np.ndarray, Tallies]:
     """The totals of one shard's parcels, in the order of their keys' hashes, and those hashes."""
     parts = [[np.zeros(0, np.uint8)] * (key_width + count_width)]
-    parts += ([_from_planes(planes) for planes in parcel.as_py()] for parcel in parcels["planes"].drop_null())
+    for parcel in parcels["planes"].drop_null():
+        gaps, *others = map(_from_planes, parcel.as_py())
+        parts.append([np.cumsum(gaps, dtype=gaps.dtype), *others])
     tallies = _joined([Tallies(columns[:key_width], columns[key_width:]) for columns in parts])
     hashes = hash_tuples(tallies.keys)
     totals, firsts = tallies.summed(np.argsort(hashes))
@@ -67,16 +63,16 @@ def _joined(parts: list[Tallies]) -> Tallies:
 
 
 def _parcels(tallies: Tallies, table: HashArrays) -> pa.RecordBatch:
+    """A parcel is ordered by its first column, which travels as gaps, and then by hash, so that equal keys meet."""
     hashes = hash_tuples(tallies.keys)
     shards = table.shard_of(hashes)
-    # Within a shard, order by the first column, which then compresses to little, and next by hash, to meet equals.
-    first = np.minimum(tallies.keys[0].astype(np.uint64), np.uint64(2**_SORTED_BITS - 1))
-    ranks = (shards.astype(np.uint64) << _SORTED_BITS | first) << _SORTED_BITS | hashes >> (64 - _SORTED_BITS)
-    totals, firsts = tallies.summed(np.argsort(ranks))
-    shards = shards[firsts]
-    starts = run_starts(shards)
+    totals, firsts = tallies.summed(np.argsort(_leading(shards, _leading(tallies.keys[0], hashes))))
+    shards, (first, *others) = shards[firsts], totals.keys + totals.counts
+    starts, gaps = run_starts(shards), first - np.roll(first, 1)
+    gaps[starts] = first[starts]
+
     compress = zstandard.ZstdCompressor(level=1).compress
-    columns = [column.view(np.uint8).reshape(-1, column.itemsize).T for column in totals.keys + totals.counts]
+    columns = [column.view(np.uint8).reshape(-1, column.itemsize).T for column in (gaps, *others)]
     planes = [
         [[compress(plane[start:stop].tobytes()) for plane in column] for column in columns]
         for start, stop in pairwise([*starts, len(shards)])
@@ -84,6 +80,12 @@ def _parcels(tallies: Tallies, table: HashArrays) -> pa.RecordBatch:
     return pa.record_batch({"shard": shards[starts], "planes": planes}, schema=PARCEL_ARROW_SCHEMA)
 
 
+def _leading(column: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """64-bit ranks that order by ``column``, and then by as many of the first bits of ``ranks`` as still fit."""
+    bits = int(column.max(initial=1)).bit_length()
+    return column.astype(np.uint64) << (64 - bits) | ranks >> (bits - 1) >> 1
+
+
 def _from_planes(planes: list[bytes]) -> np.ndarray:
     decompress = zstandard.ZstdDecompressor().decompress
     stacked = np.column_stack([np.frombuffer(decompress(plane), np.uint8) for plane in planes])
