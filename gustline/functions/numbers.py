@@ -34,5 +34,5 @@ def ceil_div(dividend: Column, divisor: int) -> Column:
 
 
 def varies(variance: Column, mean: Column) -> Column:
-    """Whether a variance is more than the rounding noise that a constant series leaves behind."""
+    """Whether computed means vary by more than their rounding noise. Raw values vary if ``max > min``."""
     return variance > mean * mean * 1e-14

@@ -1,55 +1,56 @@
 """The generation status of a turbine-hour, told from its wind signals alone."""
 
-from pyspark.ml.classification import DecisionTreeClassifier
+import math
+
+from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gustline.functions.bands import BAND_LABELS
-from gustline.models.features import assembler
-from gustline.signals import CURVE, DIRECTION, SPEED
+from gustline.models.features import SENSOR_FEATURES, assembler
+from gustline.operators.hourly import TURBINE_HOUR_KEYS
+from gustline.operators.skew import task_rows
 from gustline.workspace import cached
 
-# The width and number of the cells along each signal. Values beyond the last cell count as that cell.
-_GRID = {CURVE: (20, 128), SPEED: (2, 16), DIRECTION: (30, 12)}
-_CELLS = [f"{measure.name}_cell" for measure in _GRID]
-# Icing hits a whole site at once. Smaller leaves would learn the wind direction of one such day.
-_MIN_LEAF_SHARE = 0.04
-_TRAINING_TASKS = 4
+# The least share of the training hours in a leaf. Small leaves can hold a rare status. Large ones cannot learn the
+# wind direction of the one day on which a whole site iced up.
+LEAF_SHARES = (0.002, 0.04)
+_HELD_BACK_SHARE = 0.25
+_LEAST_TASKS = 4
 
 
-def classify_status(training: DataFrame, hours: DataFrame, max_depth: int = 5) -> DataFrame:
-    """Add ``predicted_status`` and its ``confidence`` to turbine-hours, by a decision tree.
+def classify_status(training: DataFrame, hours: DataFrame, max_depth: int = 5, max_bins: int = 256) -> DataFrame:
+    """Add ``predicted_status`` and its ``confidence`` to turbine-hours, by a decision tree on all training hours.
 
-    The training hours are counted once into a fixed grid, and the tree grows on the weighted cells. So
-    its passes cost the same for any size of fleet, and the layout of the input cannot change it.
+    The size of its leaves is the one of ``LEAF_SHARES`` that best predicts the last training days from those before.
     """
-    labels = F.lit(list(BAND_LABELS))
+    day, labels = F.unix_date("signal_date"), F.lit(list(BAND_LABELS))
+    count, cut = training.agg(F.count("*"), F.percentile(day, 1 - _HELD_BACK_SHARE)).first()
+    if not count:
+        unknown = F.lit(None)
+        return hours.withColumns({"predicted_status": unknown.cast("string"), "confidence": unknown.cast("double")})
+
+    # The tree samples its candidate thresholds by position, so the hours are laid out by their keys alone.
+    tasks = max(_LEAST_TASKS, math.ceil(count / task_rows(training.sparkSession)))
+    ordered = training.repartition(tasks, *TURBINE_HOUR_KEYS).sortWithinPartitions(*TURBINE_HOUR_KEYS)
     label = (F.array_position(labels, F.col("generation_status")) - 1).cast("double")
     classes = {"ml_attr": {"type": "nominal", "vals": list(BAND_LABELS)}}
-    counts = training.groupBy(*_cells(), label.alias("label")).count().withMetadata("label", classes)
-    ordered = counts.repartition(_TRAINING_TASKS, *_CELLS).sortWithinPartitions(*_CELLS, "label")
-    with cached(assembler(_CELLS).transform(ordered)) as cells:
-        if cells.isEmpty():
-            unknown = F.lit(None)
-            return hours.withColumns({"predicted_status": unknown.cast("string"), "confidence": unknown.cast("double")})
-        tree = DecisionTreeClassifier(
-            weightCol="count",
-            maxDepth=max_depth,
-            maxBins=max(count for _, count in _GRID.values()),
-            minWeightFractionPerNode=_MIN_LEAF_SHARE,
-            seed=42,
-        ).fit(cells)
-    scored = tree.transform(assembler(_CELLS).transform(hours.select("*", *_cells())))
-    return scored.select(
+    columns = "features", label.alias("label", metadata=classes), (day > cut).alias("held_back")
+
+    def grown(rows: DataFrame, leaf_share: float) -> DecisionTreeClassificationModel:
+        settings = {"maxDepth": max_depth, "maxBins": max_bins, "minWeightFractionPerNode": leaf_share, "seed": 42}
+        return DecisionTreeClassifier(**settings).fit(rows)
+
+    with cached(assembler(SENSOR_FEATURES).transform(ordered).select(*columns)) as examples:
+        earlier, last_days = examples.where("NOT held_back"), examples.where("held_back")
+
+        def hits(leaf_share: float) -> int:
+            return grown(earlier, leaf_share).transform(last_days).where("prediction = label").count()
+
+        tree = grown(examples, LEAF_SHARES[0] if last_days.isEmpty() else max(LEAF_SHARES, key=hits))
+    return tree.transform(assembler(SENSOR_FEATURES).transform(hours)).select(
         *hours.columns,
         labels[F.col("prediction").cast("int")].alias("predicted_status"),
         F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
     )
-
-
-def _cells() -> list[Column]:
-    return [
-        F.least(F.greatest(F.floor(F.col(measure.average) / width), F.lit(0)), F.lit(count - 1)).alias(name)
-        for name, (measure, (width, count)) in zip(_CELLS, _GRID.items())
-    ]

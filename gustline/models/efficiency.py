@@ -5,15 +5,17 @@ from pyspark.sql import functions as F
 
 from gustline.functions.bands import band, sector
 from gustline.operators.diagnosis import delivered_share
-from gustline.operators.quantiles import first_reaching
+from gustline.operators.quantiles import first_reaching, group_medians
 from gustline.operators.readings import having_numbers, of_known_turbines, with_numbers
-from gustline.operators.skew import lookup
+from gustline.operators.skew import hot_keys, lookup
 from gustline.signals import CURVE, DIRECTION, POWER
 from gustline.workspace import materialize
 
 _SHARE_SECTORS = 24
 # How many hours of evidence count as much as the estimate of the level above.
 _PRIOR_HOURS = 3
+# A power this many knees from zero crosses the quadratic zone within a billionth of its own factor.
+_FAR_KNEES = 1e9
 
 
 def huber_efficiency(readings: DataFrame, knee_kw: float = 50.0) -> DataFrame:
@@ -23,35 +25,28 @@ def huber_efficiency(readings: DataFrame, knee_kw: float = 50.0) -> DataFrame:
     Its slope in ``e`` is piecewise linear: each reading bends it up by ``curve ** 2`` where its residual
     enters the quadratic zone and back where it leaves. The exact minimum is therefore found without
     iterating, from running sums over the bends. Of several equally good factors the smallest is taken.
+
+    The two bends of a huge error code count as one step, so that its size never enters a running sum.
     """
+    points = having_numbers(of_known_turbines(readings), POWER, CURVE).where("curve > 0")
+    points = materialize(points.select("turbine_id", "power", "curve"))
     power, curve, side, at = F.col("power"), F.col("curve"), F.col("side"), F.col("value")
-    edge = power - side * knee_kw
-    bends = (
-        having_numbers(of_known_turbines(readings), POWER, CURVE)
-        .where(curve > 0)
-        .withColumn("side", F.explode(F.lit([1.0, -1.0])))
-        .withColumn("value", edge / curve)
-    )
-    # Below all bends the loss is offset - e * pull. Each bend passed adds (a e^2 - 2 b e + c) / 2.
-    amounts = {
-        "a": side * curve * curve,
-        "b": side * curve * edge,
-        "c": side * edge * edge,
-        "pull": knee_kw * curve / 2,
-        "offset": knee_kw * (power - knee_kw / 2) / 2,
-        "readings": (side > 0).cast("int"),
-    }
-    pull = F.col("total_pull")
-    levelled_off = at * F.col("a") - F.col("b") >= pull * (1 - 1e-11)
+    bends = points.withColumn("side", F.explode(F.lit([1.0, -1.0]))).withColumn("value", (power - side * knee_kw) / curve)
+    # Below all bends the slope is -total_pull / 2. The bends that are passed add a * e - b + pull to it.
+    bending = F.when(F.abs(power) < _FAR_KNEES * knee_kw, side * curve).otherwise(0.0)
+    amounts = {"a": bending * curve, "b": bending * power, "pull": knee_kw * curve}
+    half = F.col("total_pull") / 2
+    levelled_off = at * F.col("a") - F.col("b") + F.col("pull") >= half * (1 - 1e-11)
+    root = F.when(F.col("before_a") > 0, (F.col("before_b") + half - F.col("before_pull")) / F.col("before_a"))
     found = first_reaching(bends, ["turbine_id"], amounts, levelled_off)
+    factors = materialize(found.select("turbine_id", F.least(root, at).alias("efficiency")))
 
-    a, b, c, e = F.col("before_a"), F.col("before_b"), F.col("before_c"), F.col("efficiency")
-    loss = F.col("total_offset") - e * pull + (a * e * e - 2 * b * e + c) / 2
-    return found.withColumn("efficiency", F.least(F.when(a > 0, (b + pull) / a), at)).select(
-        "turbine_id",
-        F.col("total_readings").alias("reading_count"),
-        "efficiency",
-        F.greatest(loss / F.col("total_readings"), F.lit(0.0)).alias("mean_loss"),
+    miss = F.abs(power - F.col("efficiency") * curve)
+    loss = F.when(miss <= knee_kw, miss * miss / 2).otherwise(knee_kw * (miss - knee_kw / 2))
+    return (
+        lookup(points, factors, ["turbine_id"])
+        .groupBy("turbine_id")
+        .agg(F.count("*").alias("reading_count"), F.max("efficiency").alias("efficiency"), F.avg(loss).alias("mean_loss"))
     )
 
 
@@ -98,17 +93,19 @@ def predict_by_shares(training: DataFrame, hours: DataFrame) -> DataFrame:
         return hours.withColumn("prediction", F.lit(None).cast("double"))
     curve, wind_sector = F.col(CURVE.average), sector(F.col(DIRECTION.average), _SHARE_SECTORS)
     share = delivered_share(F.col(POWER.average), curve)
-    shares = materialize(
-        training.select("turbine_id", wind_sector.alias("sector"), share.alias("share"))
-        .dropna()
-        .rollup("turbine_id", "sector")
-        .agg(F.median("share").alias("share"), F.count("*").alias("evidence"))
+    observed = training.select("turbine_id", wind_sector.alias("sector"), share.alias("share")).dropna()
+    level = F.col("level")
+    at_each_level = observed.withColumn("level", F.explode(F.lit([0, 1, 2]))).select(
+        F.when(level > 0, F.col("turbine_id")).alias("turbine_id"), F.when(level > 1, F.col("sector")).alias("sector"), "share"
     )
+    groups = ["turbine_id", "sector"]
+    usual = group_medians(at_each_level, groups, F.col("share"), "share", hot_keys(at_each_level, groups))
+    shares = materialize(usual.withColumnRenamed("group_size", "evidence"))
     fleet_share = shares.where(F.col("turbine_id").isNull()).select("share").scalar()
     turbine_shares = shares.where(F.col("sector").isNull()).drop("sector").dropna()
     scored = hours.withColumns({"sector": wind_sector, "estimate": F.coalesce(fleet_share, F.lit(1.0))})
-    for level, keys in ((turbine_shares, ["turbine_id"]), (shares.dropna(), ["turbine_id", "sector"])):
-        scored = lookup(scored, level, keys, "left").withColumn("estimate", _shrunk()).drop("share", "evidence")
+    for table, keys in ((turbine_shares, ["turbine_id"]), (shares.dropna(), ["turbine_id", "sector"])):
+        scored = lookup(scored, table, keys, "left").withColumn("estimate", _shrunk()).drop("share", "evidence")
     return scored.select(*hours.columns, (F.col("estimate") * curve).alias("prediction"))
 
 

@@ -1,108 +1,134 @@
 """A smooth power curve per turbine: ``plateau_kw / (1 + exp(-steepness * (speed - midpoint_speed)))``."""
 
+from typing import NamedTuple
+
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gustline.models.metrics import rmse
+from gustline.functions.columns import evaluated_once
+from gustline.models.iteration import converge, fit_turbines
 from gustline.operators.readings import of_known_turbines, with_numbers
-from gustline.operators.skew import lookup
+from gustline.operators.skew import hot_keys
 from gustline.signals import POWER, SPEED
-from gustline.workspace import materialize
 
 CUT_OUT_SPEED = 25
 MAX_STEEPNESS = 10
 PARAMETERS = ("plateau_kw", "steepness", "midpoint_speed")
 
-# Anemometers resolve a hundredth of a metre per second, so bins of that width lose next to nothing.
-_BINS_PER_UNIT = 100
 # A fit starts from the best midpoint for each of these groups of steepness.
 _TRIAL_STEEPNESS = ((0.05, 0.2), (0.5, 0.9, 1.6), (4.0, 10.0))
 _TRIAL_MIDPOINTS = np.linspace(0, CUT_OUT_SPEED, 51)
+# Trial curves are ranked on this many bins of a turbine's own range of speeds.
+_TRIAL_BINS = 125
+# A fit has converged once a full step promises, or this many steps have gained, less than this share of the loss.
+_PATIENCE, _TOLERANCE = 12, 1e-6
+# The dampings of the steps that lead back into a valley: down its steepest side, then down the next, in turn.
+_CORRECTIONS = (1e-4, 1e-11, 1e-4, 1e-11, 1e-4, 1e-11)
 
 
 def fit_logistic_curves(readings: DataFrame, min_readings: int = 100) -> DataFrame:
     """The least-squares curve of each turbine, over the readings in which it produced, and its ``rmse``.
 
-    The curve is fitted to at most 2,501 speed bins, however many readings a turbine has. A second pass
-    measures its error on the readings themselves.
+    Readings of exactly the same speed are summed first, which loses nothing: their squared error about any curve
+    is that of their mean, plus their own scatter.
     """
-    speed, power = F.col("speed"), F.col("power")
-    points = with_numbers(of_known_turbines(readings), POWER, SPEED).where(
-        (power > 0) & speed.between(0, CUT_OUT_SPEED)
-    )
-
-    @F.pandas_udf(", ".join(f"{name} double" for name in PARAMETERS))
-    def fit(speeds: pd.Series, powers: pd.Series, weights: pd.Series, peaks: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(_best_curve, speeds, powers, weights, peaks), columns=PARAMETERS)
-
-    mean_point = F.struct(F.avg(speed).alias("speed"), F.avg(power).alias("power"), F.count("*").alias("weight"))
-    curves = materialize(
-        points.groupBy("turbine_id", F.rint(speed * _BINS_PER_UNIT))
-        .agg(mean_point.alias("bin"), F.max(power).alias("peak"))
-        .groupBy("turbine_id")
+    known, speed, power = of_known_turbines(readings), F.col("speed"), F.col("power")
+    points = (
+        with_numbers(known, POWER, SPEED)
+        .where((power > 0) & speed.between(0, CUT_OUT_SPEED))
+        .groupBy("turbine_id", speed)
         .agg(
-            F.sum("bin.weight").alias("reading_count"),
-            F.collect_list("bin").alias("bins"),
-            F.max("peak").alias("peak"),
+            F.avg(power).alias("mean"),
+            F.count("*").alias("weight"),
+            F.var_pop(power).alias("scatter"),
+            F.max(power).alias("peak"),
         )
-        .where(F.col("reading_count") >= min_readings)
-        .withColumn("fit", fit("bins.speed", "bins.power", "bins.weight", "peak"))
-        .select("turbine_id", "reading_count", "fit.*")
     )
-    modelled = F.col("plateau_kw") / (1 + F.exp(-F.col("steepness") * (speed - F.col("midpoint_speed"))))
-    scored = lookup(points, curves, ["turbine_id"], sizes=curves.withColumnRenamed("reading_count", "count"))
-    errors = scored.groupBy("turbine_id").agg(rmse(modelled - power))
-    return curves.join(errors, "turbine_id")
+    fits = fit_turbines(points, points.columns[1:], hot_keys(known, ["turbine_id"]), _best_start)
+    figures = {name: F.col("result")[place] for place, name in enumerate(("reading_count", *PARAMETERS, "rmse"))}
+    curves = fits.select("turbine_id", evaluated_once(**figures))
+    return curves.withColumn("reading_count", F.col("reading_count").cast("bigint")).where(
+        F.col("reading_count") >= min_readings
+    )
 
 
 def _rise(speed: np.ndarray, steepness: float | np.ndarray, midpoint: float | np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-steepness * (speed - midpoint)))
 
 
-def _best_curve(speed: np.ndarray, power: np.ndarray, weight: np.ndarray, peak: float) -> np.ndarray:
-    """Refine the best trial curve of each steepness group, as the error can have several valleys."""
-    upper = np.array([2 * peak, MAX_STEEPNESS, CUT_OUT_SPEED])
-    _, coarse = np.unique(np.rint(speed * 5), return_inverse=True)
+def _best_start(points: np.ndarray) -> "_LeastSquares":
+    """Follow the best trial curve of each steepness group to its end, as the error can have several valleys."""
+    speed, power, weight, _, peak = points
+    _, coarse = np.unique(np.rint((speed - speed[0]) / (np.ptp(speed) or 1) * _TRIAL_BINS), return_inverse=True)
     n = np.bincount(coarse, weight)
     x, y = np.bincount(coarse, weight * speed) / n, np.bincount(coarse, weight * power) / n
     fits = []
     for group in _TRIAL_STEEPNESS:
         steepness, midpoint = (grid.ravel() for grid in np.meshgrid(group, _TRIAL_MIDPOINTS))
         rise = _rise(x, steepness[:, None], midpoint[:, None])
-        plateau = np.minimum((rise * y * n).sum(axis=1) / (rise**2 * n).sum(axis=1), upper[0])
+        plateau = np.minimum((rise * y * n).sum(axis=1) / (rise**2 * n).sum(axis=1), 2 * peak.max())
         best = (n * (plateau[:, None] * rise - y) ** 2).sum(axis=1).argmin()
-        fits.append(_refined(np.array([plateau[best], steepness[best], midpoint[best]]), upper, speed, power, weight))
-    return min(fits, key=lambda fit: fit[0])[1]
+        fits.append(converge(_LeastSquares(np.array([plateau[best], steepness[best], midpoint[best]])), points))
+    return _LeastSquares(min(fits, key=lambda fit: fit.losses[-1]).best.curve)
+
 
+class _Slopes(NamedTuple):
+    """The squared error around one ``curve``, as a quadratic."""
 
-def _refined(
-    curve: np.ndarray, upper: np.ndarray, speed: np.ndarray, power: np.ndarray, weight: np.ndarray
-) -> tuple[float, np.ndarray]:
-    """Levenberg-Marquardt steps between 0 and ``upper``. Returns the squared error and the parameters."""
+    curve: np.ndarray
+    descent: np.ndarray
+    curvature: np.ndarray
 
-    def loss_of(trial: np.ndarray) -> float:
-        return (weight * (trial[0] * _rise(speed, *trial[1:]) - power) ** 2).sum()
+    def step(self, upper: np.ndarray, damping: float) -> np.ndarray:
+        """A parameter that the slope or the step presses against its bound stays there."""
+        free, step = np.diag(self.curvature) > 0, self.descent
+        for _ in range(2):
+            free = free & np.where(step > 0, self.curve < upper, self.curve > 0)
+            scale, step = np.sqrt(np.diag(self.curvature)[free]), np.zeros(3)
+            system = self.curvature[np.ix_(free, free)] / scale / scale[:, None] + damping * np.eye(len(scale))
+            step[free] = np.linalg.solve(system, self.descent[free] / scale) / scale
+            if ((0 < self.curve) & (self.curve < upper)).all():
+                break
+        return step
 
-    loss, damping = loss_of(curve), 1e-3
-    for _ in range(200):
-        plateau, steepness, midpoint = curve
+
+class _LeastSquares:
+    """Levenberg-Marquardt steps within the parameters' bounds. The result is the count, the curve and its error.
+
+    A narrow range of speeds makes a thin, bent valley, which any long step leaves. So a step that ends higher is
+    first led back down the valley's side, and only then judged.
+    """
+
+    def __init__(self, curve: np.ndarray):
+        self.trial, self.best, self.result = curve, _Slopes(curve, np.zeros(3), np.zeros((3, 3))), None
+        self.losses, self.damping, self.corrections = [np.inf] * _PATIENCE, 1e-2, 0
+
+    def measure(self, points: np.ndarray) -> np.ndarray:
+        (speed, power, weight, scatter, peak), (plateau, steepness, midpoint) = points, self.trial
         rise = _rise(speed, steepness, midpoint)
-        slope = plateau * rise * (1 - rise)
+        slope, miss = plateau * rise * (1 - rise), power - plateau * rise
         jacobian = np.stack([rise, slope * (speed - midpoint), -slope * steepness])
-        descent = jacobian @ (weight * (power - plateau * rise))
-        curvature = (jacobian * weight) @ jacobian.T
-        # A parameter that presses against its bound stays there for this step.
-        free = (np.diag(curvature) > 0) & np.where(descent > 0, curve < upper, curve > 0)
-        system, step = curvature[np.ix_(free, free)], np.zeros(3)
-        step[free] = np.linalg.solve(system + damping * np.diag(np.diag(system)), descent[free])
-        trial = np.clip(curve + step, 0, upper)
-        gain = loss - loss_of(trial)
-        if gain > 0:
-            curve, loss, damping = trial, loss - gain, max(damping / 5, 1e-12)
+        weighted = jacobian * weight
+        totals = peak.max(), weight.sum(), weight @ scatter, weight @ miss**2
+        return np.concatenate([totals, weighted @ miss, (weighted @ jacobian.T).ravel()])
+
+    def advance(self, measures: np.ndarray) -> None:
+        sums, upper = measures.sum(axis=0), np.array([2 * measures[:, 0].max(), MAX_STEEPNESS, CUT_OUT_SPEED])
+        count, loss = sums[1], sums[2] + sums[3]
+        here = _Slopes(self.trial, sums[4:7], sums[7:].reshape(3, 3))
+        if loss < self.losses[-1]:
+            self.best, self.damping = here, max(self.damping / 10, 1e-15)
+        elif self.corrections < len(_CORRECTIONS) and self.damping < _CORRECTIONS[0]:
+            damping = max(_CORRECTIONS[self.corrections], 100 * self.damping)
+            self.trial = np.clip(here.curve + here.step(upper, damping), 0, upper)
+            self.corrections += 1
+            return
         else:
-            damping *= 10
-        if 0 <= gain <= 1e-7 * loss or damping > 1e8:
-            break
-    return loss, curve
+            loss, self.damping = self.losses[-1], self.damping * 8
+        earlier, *self.losses = *self.losses, loss
+
+        promised = self.best.descent @ self.best.step(upper, 1e-15)
+        if not min(promised, earlier - loss) > _TOLERANCE * loss or loss <= count * (1e-13 * upper[0]) ** 2:
+            self.result = [count, *self.best.curve, np.sqrt(loss / count)]
+        self.trial, self.corrections = np.clip(self.best.curve + self.best.step(upper, self.damping), 0, upper), 0

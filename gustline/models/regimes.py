@@ -40,9 +40,9 @@ def with_regimes(hours: DataFrame, unsettled_share: float = 0.005) -> DataFrame:
     for _ in range(_MAX_STEPS):
         following = _lloyd_step(points, step.centres, centres)
         if not step.regrouped and following.moved_share <= unsettled_share:
-            break
+            return points.select(*hours.columns, _nearest(centres)["regime"].alias("regime"))
         centres, step = step.centres, following
-    return points.select(*hours.columns, _nearest(centres)["regime"].alias("regime"))
+    raise ArithmeticError(f"The regimes have not settled in {_MAX_STEPS} steps")
 
 
 def _standardized(hours: DataFrame) -> DataFrame:

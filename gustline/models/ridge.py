@@ -23,10 +23,12 @@ class Ridge:
 
     It minimises ``mean squared error + penalty / sd(label) * sum((weight * sd(feature)) ** 2)``, with
     population deviations. A constant feature weighs 0, and so do all features if the label is constant.
+    ``raw`` values are constant only if they are all equal; computed ones, such as means, also within rounding.
     """
 
     features: tuple[str, ...]
     label: str
+    raw: bool = False
 
     @property
     def weights(self) -> list[str]:
@@ -38,6 +40,7 @@ class Ridge:
             F.count("*").alias("train_rows"),
             *(F.avg(name).alias(_mean(name)) for name in self._variables),
             *(F.covar_pop(a, b).alias(_covariance(a, b)) for a, b in self._pairs()),
+            *((F.max(name) > F.min(name)).alias(_varies(name)) for name in self._variables if self.raw),
         ]
 
     def pooled_moments(self, over: WindowSpec | None = None) -> list[Column]:
@@ -105,7 +108,10 @@ class Ridge:
 
     def _normal_equations(self, penalty: Column) -> dict[str, Column]:
         """The upper triangle and, as last column, the right-hand side. An unused feature reads ``1 w = 0``."""
-        moves = {name: varies(F.col(_covariance(name, name)), F.col(_mean(name))) for name in self._variables}
+        moves = {
+            name: F.col(_varies(name)) if self.raw else varies(F.col(_covariance(name, name)), F.col(_mean(name)))
+            for name in self._variables
+        }
         inflation = 1 + penalty / F.sqrt(_covariance(self.label, self.label))
         cells = {}
         for row, a in enumerate(self.features):
@@ -120,6 +126,10 @@ def _mean(name: str) -> str:
     return f"mean_{name}"
 
 
+def _varies(name: str) -> str:
+    return f"varies_{name}"
+
+
 def _covariance(a: str, b: str) -> str:
     return f"covariance_{a}_{b}"
 

@@ -1,50 +1,33 @@
 """The Weibull distribution of each turbine's wind speeds, by maximum likelihood."""
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gustline.functions.bands import SPEED_BIN_WIDTH
+from gustline.models.iteration import fit_turbines
 from gustline.operators.readings import of_known_turbines, with_numbers
-from gustline.operators.skew import hot_keys, lookup, route
+from gustline.operators.skew import hot_keys
 from gustline.signals import MAX_SPEED, SPEED
 from gustline.workspace import materialize
 
 MIN_DIFFERENT_SPEEDS = 10
 HOURS_PER_YEAR = 8760
 
-# See _coarsened: bins per unit of depth, and the depth beyond which a speed no longer matters.
-_BINS_PER_DEPTH = 8192
-_MAX_DEPTH = 64
-
 
 def fit_weibull(readings: DataFrame) -> DataFrame:
-    """Shape and scale (m/s) per turbine; null if it has too few different speeds.
-
-    A task sees a turbine's histogram of speeds, never its readings.
-    """
+    """Shape and scale (m/s) per turbine, from its exact histogram of speeds; null if too few of them differ."""
+    known = of_known_turbines(readings)
     histogram = (
-        with_numbers(of_known_turbines(readings), SPEED)
+        with_numbers(known, SPEED)
         .where((F.col("speed") > 0) & (F.col("speed") < MAX_SPEED))
         .groupBy("turbine_id", "speed")
         .agg(F.count("*").alias("weight"))
-        .select("turbine_id", F.ln("speed").alias("log_speed"), "weight", F.lit(1).alias("speeds"))
     )
-    hot = hot_keys(of_known_turbines(readings), ["turbine_id"])
-
-    @F.pandas_udf("weibull_shape double, weibull_scale double")
-    def fit(log_speeds: pd.Series, weights: pd.Series) -> pd.DataFrame:
-        fits = [(None, None) if logs is None else _likeliest(logs, n) for logs, n in zip(log_speeds, weights)]
-        return pd.DataFrame(fits, columns=["weibull_shape", "weibull_scale"], dtype="float64")
-
-    bins = F.when(F.sum("speeds") >= MIN_DIFFERENT_SPEEDS, F.collect_list(F.struct("log_speed", "weight")))
-    return (
-        route(histogram, hot, lambda exact: exact, _coarsened)
-        .groupBy("turbine_id")
-        .agg(F.sum("weight").alias("speed_count"), bins.alias("bins"))
-        .withColumn("fit", fit("bins.log_speed", "bins.weight"))
-        .select("turbine_id", "speed_count", "fit.*")
+    fits = fit_turbines(histogram, ["speed", "weight"], hot_keys(known, ["turbine_id"]), _Likeliest)
+    count, shape, scale = (F.get("result", place) for place in range(3))
+    return fits.select(
+        "turbine_id", count.cast("bigint").alias("speed_count"), shape.alias("weibull_shape"), scale.alias("weibull_scale")
     )
 
 
@@ -70,43 +53,40 @@ def annual_energy(winds: DataFrame, curves: DataFrame) -> DataFrame:
     )
 
 
-def _coarsened(histogram: DataFrame) -> DataFrame:
-    """Bound the histogram of a turbine that may have any number of different speeds.
+class _Likeliest:
+    """Newton's method on the likelihood equation, kept inside a bracket. The result is count, shape and scale.
 
-    Speeds are binned by their depth, as ``_likeliest`` defines it. The rate that multiplies a depth is at
-    most ``1 + ln n``, so these bins move the fit by less than one part in a million for any real ``n``.
+    A speed's depth is how far its logarithm lies below the greatest. The shape times the mean depth lies between
+    1 and ``1 + ln n``, and no power of a speed over the greatest can overflow.
     """
-    histogram = materialize(histogram)
-    log_speed, weight = F.col("log_speed"), F.col("weight")
-    mean_log = F.sum(log_speed * weight) / F.sum(weight)
-    extent = histogram.groupBy("turbine_id").agg(F.max(log_speed).alias("top"), mean_log.alias("mean"))
-    depth = F.try_divide(F.col("top") - log_speed, F.col("top") - F.col("mean"))
-    return (
-        lookup(histogram, materialize(extent), ["turbine_id"])
-        .groupBy("turbine_id", F.floor(F.least(depth, F.lit(_MAX_DEPTH)) * _BINS_PER_DEPTH).alias("bin"))
-        .agg(mean_log.alias("log_speed"), F.sum(weight).alias("weight"), F.sum("speeds").alias("speeds"))
-        .drop("bin")
-    )
 
-
-def _likeliest(log_speed: np.ndarray, weight: np.ndarray) -> tuple[float, float]:
-    """Solve the likelihood equation by Newton's method, kept inside a bracket.
-
-    A speed's depth is how far its logarithm lies below the greatest, in units of the mean such distance.
-    In these units the shape becomes a rate between 1 and ``1 + ln n``, and no power can overflow.
-    """
-    below_top = log_speed.max() - log_speed
-    unit = np.average(below_top, weights=weight)
-    depth = below_top / unit
-    low, high, rate = 1.0, 1.0 + np.log(weight.sum()), 2.0
-    for _ in range(100):
-        tilted = weight * np.exp(-rate * depth)
-        mean = (tilted * depth).sum() / tilted.sum()
-        variance = (tilted * (depth - mean) ** 2).sum() / tilted.sum()
-        step = (mean + 1 / rate - 1) / (variance + 1 / rate**2)
-        if abs(step) < 1e-13 * rate:
-            break
-        low, high = (rate, high) if step > 0 else (low, rate)
-        rate = rate + step if low < rate + step < high else (low + high) / 2
-    shape = rate / unit
-    return shape, np.exp(log_speed.max() + np.log(tilted.sum() / weight.sum()) / shape)
+    def __init__(self, points: np.ndarray):
+        log_speed, weight = np.log(points[0]), points[1]
+        spread = np.sqrt(np.average((log_speed - np.average(log_speed, weights=weight)) ** 2, weights=weight))
+        # The logarithm of a Weibull variable has the deviation pi / (shape * sqrt(6)).
+        self.shape, self.low, self.high, self.result = np.pi / np.sqrt(6) / (spread or 1), 0.0, np.inf, None
+
+    def measure(self, points: np.ndarray) -> np.ndarray:
+        log_speed, weight = np.log(points[0]), points[1]
+        depth = log_speed.max() - log_speed
+        tilted = weight * np.exp(-self.shape * depth)
+        plain = log_speed.max(), len(depth), weight.sum(), weight @ depth
+        return np.array([*plain, tilted.sum(), tilted @ depth, tilted @ depth**2])
+
+    def advance(self, measures: np.ndarray) -> None:
+        top, speeds, weight, depth, mass, first, second = measures.T
+        # Each piece has measured depths from its own greatest speed.
+        lead, count = top.max() - top, weight.sum()
+        unit, fade = (depth + weight * lead).sum() / count, np.exp(-self.shape * lead)
+        if speeds.sum() < MIN_DIFFERENT_SPEEDS or not unit:
+            self.result = [count]
+            return
+        total = fade @ mass
+        mean = fade @ (first + lead * mass) / total
+        variance = fade @ (second + 2 * lead * first + lead**2 * mass) / total - mean**2
+        step = (mean + 1 / self.shape - unit) / (variance + 1 / self.shape**2)
+        self.low = max(self.low, 1 / unit, self.shape if step > 0 else 0)
+        self.high = min(self.high, (1 + np.log(count)) / unit, self.shape if step < 0 else np.inf)
+        if abs(step) < 1e-13 * self.shape:
+            self.result = [count, self.shape, np.exp(top.max() + np.log(total / count) / self.shape)]
+        self.shape = self.shape + step if self.low <= self.shape + step <= self.high else (self.low + self.high) / 2

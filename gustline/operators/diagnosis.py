@@ -11,9 +11,11 @@ icing          site_wide_loss      A deep shortfall that other readings of the s
 wake           weak_direction      A shortfall in a direction from which this turbine is always weak.
 curtailment    lone_derating       A deep shortfall that the rest of the site does not share.
 sensor_fault   far_above_curve     Far more power than the reported wind could give.
+unexplained    large_departure     None of the above, though it is too far off to be ordinary scatter.
+unexplained    small_departure     None of the above.
 =============  ==================  =========================================================================
 
-The first rule that applies wins. A departure that meets none is ordinary scatter and gets no label.
+The first rule that applies wins, so every departure gets exactly one label.
 """
 
 from dataclasses import dataclass
@@ -24,12 +26,13 @@ from pyspark.sql import functions as F
 from gustline.functions.bands import is_bearing, sector
 from gustline.functions.times import HOUR, SLOT, SLOTS_PER_HOUR, day_of, epoch_seconds, period_start
 from gustline.operators.quality import frozen_runs
+from gustline.operators.quantiles import group_medians
 from gustline.operators.readings import is_identified, of_known_turbines, with_numbers
-from gustline.operators.skew import lookup
+from gustline.operators.skew import hot_keys, lookup
 from gustline.signals import CURVE, DIRECTION, LEAST_POWER_KW, MAX_SPEED, MEASURE_NAMES, POWER, SPEED, USABLE_CURVE_KW
 from gustline.workspace import materialize
 
-CAUSES = ("stop", "curtailment", "icing", "wake", "sensor_fault")
+CAUSES = ("stop", "curtailment", "icing", "wake", "sensor_fault", "unexplained")
 WAKE_SECTORS = 36
 
 
@@ -52,9 +55,8 @@ class Thresholds:
 
 
 def delivered_share(power: Column, curve: Column) -> Column:
-    """Power over curve in usable wind. It takes at most 2,001 values, which bounds the memory of a median."""
-    share = F.least(F.greatest(power / curve, F.lit(0.0)), F.lit(2.0))
-    return F.when(curve >= USABLE_CURVE_KW, F.rint(share * 1000) / 1000)
+    """Power over curve in usable wind."""
+    return F.when(curve >= USABLE_CURVE_KW, power / curve)
 
 
 def wake_sectors(readings: DataFrame, limits: Thresholds = Thresholds()) -> DataFrame:
@@ -63,12 +65,16 @@ def wake_sectors(readings: DataFrame, limits: Thresholds = Thresholds()) -> Data
     Stops, caps and deep shortfalls are left out, since they would follow the weather and not the layout.
     """
     power, direction, share = F.col("power"), F.col("direction"), F.col("share")
-    return (
-        with_numbers(of_known_turbines(readings), POWER, CURVE, DIRECTION)
+    known = of_known_turbines(readings)
+    running = (
+        with_numbers(known, POWER, CURVE, DIRECTION)
         .withColumn("share", delivered_share(power, F.col("curve")))
         .where(is_bearing(direction) & (share >= limits.deep_share) & ~power.isin(*limits.caps_kw))
-        .groupBy("turbine_id", sector(direction, WAKE_SECTORS).alias("sector"))
-        .agg(F.count("*").alias("reading_count"), F.median(share).alias("sector_share"))
+        .select("turbine_id", sector(direction, WAKE_SECTORS).alias("sector"), share)
+    )
+    return (
+        group_medians(running, ["turbine_id", "sector"], share, "sector_share", hot_keys(known, ["turbine_id"]))
+        .select("turbine_id", "sector", F.col("group_size").alias("reading_count"), "sector_share")
         .where(F.col("reading_count") >= limits.wake_min_readings)
         .withColumn("usual_share", F.median("sector_share").over(Window.partitionBy("turbine_id")))
         .where(F.col("sector_share") < limits.wake_share_of_usual * F.col("usual_share"))
@@ -76,12 +82,9 @@ def wake_sectors(readings: DataFrame, limits: Thresholds = Thresholds()) -> Data
 
 
 def label_departures(readings: DataFrame, turbines: DataFrame, limits: Thresholds = Thresholds()) -> DataFrame:
-    """The readings that depart from their curve, each with its likely ``cause`` and the ``evidence``."""
-    return (
-        _with_labels(readings, turbines, limits, wanted=_departs(limits))
-        .where(F.col("label").isNotNull())
-        .select("turbine_id", "signal_ts", *MEASURE_NAMES, "shortfall_kw", "label.*")
-    )
+    """Every reading that departs from its curve, with its likely ``cause`` and the ``evidence``."""
+    labelled = _with_labels(readings, turbines, limits, wanted=_departs(limits))
+    return labelled.select("turbine_id", "signal_ts", *MEASURE_NAMES, "shortfall_kw", "label.*")
 
 
 def losses_by_cause(readings: DataFrame, turbines: DataFrame, limits: Thresholds = Thresholds()) -> DataFrame:
@@ -91,7 +94,7 @@ def losses_by_cause(readings: DataFrame, turbines: DataFrame, limits: Thresholds
     """
     cause = F.coalesce(F.when(_departs(limits), F.col("label.cause")), F.lit("unexplained"))
     shortfall = F.col("shortfall_kw")
-    parts = {name: F.when(F.col("cause") == name, shortfall).otherwise(0.0) for name in (*CAUSES, "unexplained")}
+    parts = {name: F.when(F.col("cause") == name, shortfall).otherwise(0.0) for name in CAUSES}
     return (
         _with_labels(readings, turbines, limits, wanted=is_identified() & shortfall.isNotNull())
         .withColumn("cause", cause)
@@ -103,9 +106,13 @@ def losses_by_cause(readings: DataFrame, turbines: DataFrame, limits: Thresholds
 
 
 def _with_labels(readings: DataFrame, turbines: DataFrame, limits: Thresholds, wanted: Column) -> DataFrame:
-    """The ``wanted`` readings with the ``label`` of their first rule. Patterns are found in all readings."""
+    """The ``wanted`` readings with the ``label`` of their first rule. Patterns are found in all readings.
+
+    The readings are scanned and parsed once, into six numeric columns from which all else derives.
+    """
+    readings = materialize(with_numbers(readings).select("turbine_id", "signal_ts", *MEASURE_NAMES))
     direction, register = F.col("direction"), turbines.select("turbine_id", "site_id", "rated_kw")
-    numbers = with_numbers(lookup(readings, register, ["turbine_id"], "left")).withColumns(
+    numbers = lookup(readings, register, ["turbine_id"], "left").withColumns(
         {
             "shortfall_kw": F.col("curve") - F.col("power"),
             "hour_no": _hour_no("signal_ts"),
@@ -178,6 +185,8 @@ def _first_rule(limits: Thresholds) -> Column:
         ("wake", "weak_direction", short & F.col("is_waked")),
         ("curtailment", "lone_derating", large & _is_deep(limits)),
         ("sensor_fault", "far_above_curve", large & (power > limits.excess_share * curve)),
+        ("unexplained", "large_departure", large),
+        ("unexplained", "small_departure", F.lit(True)),
     ]
     return F.coalesce(
         *(

@@ -132,11 +132,26 @@ def with_median(rows: DataFrame, keys: Sequence[str], value: Column, name: str)
     return rows.withColumns({name: F.median(value).over(group), "group_size": F.count(value).over(group)})
 
 
-def with_distributed_median(rows: DataFrame, keys: Sequence[str], value: Column, name: str) -> DataFrame:
-    """``with_median`` for groups of any size. It reads ``rows`` three times and never gathers a group."""
+def medians(rows: DataFrame, keys: Sequence[str], value: Column, name: str) -> DataFrame:
+    """Each group's exact median and ``group_size``. It reads ``rows`` twice and never gathers a group."""
     middles = order_statistics(rows, keys, value, (0, 1), lambda size, upper: ceil_div(size + upper, 2))
-    medians = middles.groupBy(*keys).agg(F.avg("value").alias(name), F.max("total_rows").alias("group_size"))
-    return lookup(rows.drop("group_size"), materialize(medians), keys)
+    return middles.groupBy(*keys).agg(F.avg("value").alias(name), F.max("total_rows").alias("group_size"))
+
+
+def with_distributed_median(rows: DataFrame, keys: Sequence[str], value: Column, name: str) -> DataFrame:
+    """``with_median`` for groups of any size."""
+    return lookup(rows.drop("group_size"), materialize(medians(rows, keys, value, name)), keys)
+
+
+def group_medians(rows: DataFrame, keys: Sequence[str], value: Column, name: str, hot: DataFrame | None) -> DataFrame:
+    """``medians`` for the ``hot`` keys, and the same by a plain aggregation for the rest."""
+    figures = F.median(value).alias(name), F.count(value).alias("group_size")
+    return route(
+        rows,
+        hot,
+        lambda ordinary_rows: ordinary_rows.groupBy(*keys).agg(*figures),
+        lambda hot_rows: medians(materialize(hot_rows), keys, value, name),
+    )
 
 
 AddMedian = Callable[[DataFrame, Sequence[str], Column, str], DataFrame]

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gustline.functions.bands import is_bearing, sector
-from gustline.functions.numbers import varies
 from gustline.functions.times import HOUR, period_start
 from gustline.operators.hourly import sum_and_count
 from gustline.operators.readings import is_identified, of_known_turbines, with_numbers
@@ -67,8 +66,8 @@ def signal_correlations(readings: DataFrame) -> DataFrame:
         both = F.col(first).isNotNull() & F.col(second).isNotNull()
         a, b = F.when(both, F.col(first)), F.when(both, F.col(second))
         # The built-in corr divides by zero where a sensor is frozen.
-        defined = varies(F.var_pop(a), F.max(a)) & varies(F.var_pop(b), F.max(b))
-        correlation = F.covar_pop(first, second) / F.sqrt(F.var_pop(a)) / F.sqrt(F.var_pop(b))
+        defined = (F.max(a) > F.min(a)) & (F.max(b) > F.min(b))
+        correlation = F.try_divide(F.covar_pop(first, second), F.sqrt(F.var_pop(a)) * F.sqrt(F.var_pop(b)))
         return F.struct(
             F.lit(first).alias("measure_a"),
             F.lit(second).alias("measure_b"),

@@ -196,7 +196,7 @@ FROM wanted JOIN ranked ON model IS NOT DISTINCT FROM model_name AND place = (n
 
 
 def abnormal_operation_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings that depart from the curve, labelled as stop, curtailment, icing, wake or sensor fault."""
+    """Every departure from the curve, labelled as stop, curtailment, icing, wake, sensor fault or unexplained."""
     fleet = Fleet(spark, data_dir)
     return diagnosis.label_departures(fleet.readings(), fleet.turbines())
 
@@ -215,8 +215,7 @@ def wake_sectors(spark: SparkSession, data_dir: str) -> DataFrame:
 WAKE_SECTORS_SQL = f"""
 WITH {NUMBERS},
 running AS (
-    SELECT turbine_id, floor((direction + 5) / 10)::INT % 36 AS sector,
-        round_even(least(power / curve, 2) * 1000, 0) / 1000 AS share
+    SELECT turbine_id, floor((direction + 5) / 10)::INT % 36 AS sector, power / curve AS share
     FROM numbers
     WHERE turbine_id IS NOT NULL AND direction BETWEEN 0 AND 360 AND curve >= 200 AND power NOT IN (200, 600, 1000))
 SELECT turbine_id, sector, count(*) AS reading_count, median(share) AS sector_share,

@@ -13,7 +13,7 @@ from gustline.sources.topics import Topic
 from gustline.streaming.aggregates import start_upserts, turbine_bucket
 from gustline.streaming.runs import StreamRun, arriving_readings
 
-READING_RIDGE = Ridge((SPEED.name, CURVE.name, DIRECTION.name), POWER.name)
+READING_RIDGE = Ridge((SPEED.name, CURVE.name, DIRECTION.name), POWER.name, raw=True)
 MODEL = {"train_rows": "bigint", "intercept": "double", **dict.fromkeys(READING_RIDGE.weights, "double")}
 SCORED = {
     "message_id": "bigint",

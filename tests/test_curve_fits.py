@@ -51,6 +51,17 @@ def test_weibull_of_extreme_spreads(spark, any_route):
     assert_same_rows(fit_weibull(frame(spark, rows, READINGS)).collect(), expected)
 
 
+def test_fits_cut_into_pieces_equal_those_of_one_task(spark, configure):
+    rng = np.random.default_rng(3)
+    speeds = 8 * rng.weibull(2, 3500)
+    powers = 2000 / (1 + np.exp(8 - speeds)) + rng.uniform(1, 200, 3500)
+    readings = frame(spark, [reading(1, 0, *point) for point in zip(powers, speeds)], READINGS)
+    winds, curve = fit_weibull(readings).collect(), fit_logistic_curves(readings).first()
+    configure({TASK_ROWS: 1000})
+    assert_same_rows(fit_weibull(readings).collect(), winds, tolerance=1e-12)
+    assert fit_logistic_curves(readings).first().rmse == pytest.approx(curve.rmse, rel=1e-6)
+
+
 def test_annual_energy_matches_a_simulated_year_without_its_stops(spark, tmp_path):
     speeds = (8 * np.random.default_rng(2).weibull(2.2, 6000)).round(2)
     powers = 2000 / (1 + np.exp(8 - speeds))
@@ -82,6 +93,16 @@ def test_huber_takes_the_smallest_of_equally_good_factors(spark):
     assert_same_rows(found.collect(), [(1, 50 / 1000.1, (2 * 1250 + 50 * (825.3 + 875.7)) / 4), (2, 0.7, 0.0)])
 
 
+def test_huber_beside_huge_error_codes(spark):
+    rng = np.random.default_rng(4)
+    curve = rng.uniform(100, 2000, 300)
+    sound = 0.9 * curve + rng.normal(0, 30, 300)
+    turbines = [np.r_[codes, sound[len(codes) :]] for codes in ([-3.4e38], [-3.4e38, -3.39e38, 1e17, -7e13, -4e10])]
+    rows = [reading(turbine, 0, p, curve=c) for turbine, power in enumerate(turbines) for p, c in zip(power, curve)]
+    expected = [(turbine, 300, *huber_by_bisection(power, curve)) for turbine, power in enumerate(turbines)]
+    assert_same_rows(huber_efficiency(frame(spark, rows, READINGS)).collect(), expected, tolerance=1e-9)
+
+
 def least_logistic_rmse(speed: np.ndarray, power: np.ndarray) -> float:
     best = np.inf
     for steepness in np.geomspace(0.02, 10, 60):
@@ -118,3 +139,16 @@ def test_logistic_of_awkward_shapes(spark):
         assert_good_logistic_fit(fit, speed, power)
     assert fits[0][2:] == pytest.approx((2000, 1.1, 8.3, 0), abs=1e-6)
     assert fits[-1].rmse == pytest.approx(0, abs=1e-6)
+
+
+def test_logistic_of_finely_resolved_speeds(spark):
+    rng = np.random.default_rng(5)
+    fine, narrow = rng.uniform(7, 12, 5000).round(4), np.linspace(7.996, 8.004, 300)
+    rows, reachable = [], []
+    for turbine, (speed, steepness, noise) in enumerate([(fine, 8, 0.001), (narrow, 1, 0.29), (narrow + 3, 1, 0)]):
+        errors = rng.normal(0, noise, len(speed))
+        power = 2000 / (1 + np.exp(-steepness * (speed - 8))) + errors
+        rows += [reading(turbine, 0, *point) for point in zip(power, speed)]
+        reachable.append(np.sqrt(np.mean(errors**2)))
+    for fit, rmse in zip(sorted(fit_logistic_curves(frame(spark, rows, READINGS)).collect()), reachable, strict=True):
+        assert fit.rmse <= rmse + 1e-9

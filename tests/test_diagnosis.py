@@ -9,7 +9,7 @@ import pytest
 from gustline.operators import diagnosis, energy
 from gustline.queries import operations
 from gustline.sources.fleet import Fleet
-from tests.support import READINGS, TURBINES, assert_same_rows, at, frame, reading
+from tests.support import READINGS, TURBINES, assert_same_rows, at, frame, numbers_of, physical_plan, reading
 
 CAUSES = {"stop", "curtailment", "icing", "wake", "sensor_fault"}
 
@@ -78,6 +78,8 @@ def test_single_readings_without_turbine_time_or_register(spark):
         "at_set_point": reading(None, 0, 600, 8, 900, 999),
         "lone_derating": reading(7, 0, 310, 8, 900, 10),
         "far_above_curve": reading(8, 0, 1500, 5, 100, 10),
+        "large_departure": reading(8, 10, 700, 8, 900, 10),
+        "small_departure": reading(8, 20, 1020, 8, 900, 10),
     }
     ordinary = [reading(9, 0, 600, 7, 610, 10), reading(9, 10, -2, 1, 0, 10), reading(9, 20, "x", 8, 900, 10)]
     readings = frame(spark, [*cases.values(), *ordinary], READINGS)
@@ -86,7 +88,10 @@ def test_single_readings_without_turbine_time_or_register(spark):
     assert labelled.count() == len(cases)
 
 
-def test_odd_rows_get_one_known_cause_each(spark, odd_data):
-    labelled = operations.abnormal_operation_labels(spark, odd_data).toPandas()
-    assert {"stop", "curtailment", "sensor_fault"} <= set(labelled.cause) <= CAUSES
-    assert (labelled.shortfall_kw.abs() > 25).all()
+def test_every_departure_gets_one_row_from_one_parse_of_the_readings(spark, odd_data):
+    result = operations.abnormal_operation_labels(spark, odd_data)
+    assert "RLIKE" not in physical_plan(result)
+    labelled, points = result.toPandas(), numbers_of(odd_data)
+    assert {"stop", "curtailment", "sensor_fault"} <= set(labelled.cause) <= {*CAUSES, "unexplained"}
+    shortfall = points.curve - points.power
+    assert sorted(labelled.shortfall_kw) == sorted(shortfall[shortfall.abs() > (0.1 * points.curve).clip(lower=25)])
