@@ -2,6 +2,7 @@
 
 import json
 import re
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -15,6 +16,11 @@ _JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 _PLAIN_VALUE = "[0123456789 .:-]*"
 # Every colon is followed by a quote or, as in a time of day, follows a digit.
 _ONLY_STRINGS = r'\A(?>[^:]*:(?:"|(?<=\d:)))*+[^:]*\z'
+_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+# The nesting up to which an array or object keeps its spelling. Beyond it, the value is stored as compact JSON.
+_SPELLED_DEPTH = 24
+# Drawn anew in every process, so that no sender can know it.
+_END_MARK = uuid.uuid4().hex
 
 
 def payload_text(payload: Column) -> Column:
@@ -46,24 +52,46 @@ def plain_fields(parts: Column, fields: Sequence[str] = WIRE_FIELDS) -> Column:
 
 
 def parse_fields(payload: Column, fields: Sequence[str] = WIRE_FIELDS) -> Column:
-    """Parse the named members as text, in the form that ``sole_object`` unwraps to a struct."""
+    """Parse the named members as text, in the form that ``sole_fields`` unwraps."""
     schema = StructType([StructField(field, StringType()) for field in fields])
-    return _parse_enclosed(payload_text(_quote_bare_numbers(payload.cast("string"), fields)), schema)
+    return _parse_enclosed(payload_text(_quote_bare_numbers(payload.cast("string"), fields)), schema, fields[0])
+
+
+def sole_fields(parsed: Column, payload: Column, fields: Sequence[str] = WIRE_FIELDS) -> Column:
+    """The fields as a struct, or null if the payload was anything but exactly one JSON object."""
+    values = (_as_sent(F.get(parsed, 0)[field], payload, field).alias(field) for field in fields)
+    return F.when(_is_sole(parsed, fields[0]), F.struct(*values))
 
 
 def parse_members(payload: Column) -> Column:
-    """Parse all top-level members as text, in the form that ``sole_object`` unwraps to a map."""
-    return _parse_enclosed(payload_text(payload), MapType(StringType(), StringType()))
+    """Parse all top-level members as text, in the form that ``sole_members`` unwraps."""
+    return _parse_enclosed(payload_text(payload), MapType(StringType(), StringType()), "end")
+
+
+def sole_members(parsed: Column) -> Column:
+    """The members as a map, or null if the payload was anything but exactly one JSON object."""
+    return F.when(_is_sole(parsed, "end"), F.get(parsed, 0))
+
+
+def _parse_enclosed(text: Column, schema: DataType, mark_name: str) -> Column:
+    """Parse ``[<text>,<end mark>]``: on its own, ``from_json`` overlooks whatever follows the first value."""
+    ending = F.lit(f",{json.dumps({mark_name: _END_MARK})}]")
+    return F.from_json(F.concat(F.lit("["), text, ending), ArrayType(schema), _STRICT_JSON)
 
 
-def sole_object(parsed: Column) -> Column:
-    """The parsed object, or null if the payload was anything but exactly one JSON object."""
-    return F.when((F.size(parsed) == 2) & F.get(parsed, 1).isNull(), F.get(parsed, 0))
+def _is_sole(parsed: Column, mark_name: str) -> Column:
+    return (F.size(parsed) == 2) & F.get(parsed, 0).isNotNull() & (F.get(parsed, 1)[mark_name] == _END_MARK)
 
 
-def _parse_enclosed(text: Column, schema: DataType) -> Column:
-    """Parse ``[<text>,null]``: on its own, ``from_json`` overlooks whatever follows the first object."""
-    return F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), ArrayType(schema), _STRICT_JSON)
+def _as_sent(value: Column, payload: Column, field: str) -> Column:
+    """``from_json`` respells arrays and objects, so those rare values are cut out of the sound payload instead."""
+    inside = r"(?:" + _JSON_STRING + r'|[^"\[\]{}]++'
+    nested = rf"[\[{{]{inside}|" * _SPELLED_DEPTH + r"(?!)" + r")*+[\]}]" * _SPELLED_DEPTH
+    name = "".join(map(_json_spellings, field))
+    members = rf'\A\s*+\{{(?:"{name}"\s*+:\s*+({nested}|)|{inside})|{nested})*+\}}'
+    spelled = F.nullif(F.regexp_extract(payload_text(payload), members, 1), F.lit(""))
+    is_nested = value.startswith("[") | value.startswith("{")
+    return F.coalesce(F.when(is_nested, spelled), value)
 
 
 def _quote_bare_numbers(text: Column, fields: Sequence[str]) -> Column:

@@ -6,7 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gustline.functions.columns import evaluated_once, exact_column
-from gustline.functions.payloads import parse_fields, parse_members, plain_fields, sole_object, split_plain
+from gustline.functions.payloads import (
+    parse_fields,
+    parse_members,
+    plain_fields,
+    sole_fields,
+    sole_members,
+    split_plain,
+)
 from gustline.functions.times import parse_date, parse_timestamp
 from gustline.signals import MEASURES, TIME_FIELD, WIRE_FIELDS
 
@@ -30,7 +37,8 @@ def decode_messages(messages: DataFrame, fields: Sequence[str] = WIRE_FIELDS) ->
     Absent members are null, and so are all fields of a payload that is not one JSON object.
     """
     payload, parts = F.col("payload"), F.col("_parts")
-    content = F.when(parts.isNull(), sole_object(F.col("_parsed"))).otherwise(plain_fields(parts, fields))
+    parsed = sole_fields(F.col("_parsed"), payload, fields)
+    content = F.when(parts.isNull(), parsed).otherwise(plain_fields(parts, fields))
     return (
         messages.withColumn("_parts", split_plain(payload, fields))
         .withColumn("_parsed", F.when(parts.isNull(), parse_fields(payload, fields)))
@@ -42,7 +50,7 @@ def decode_messages(messages: DataFrame, fields: Sequence[str] = WIRE_FIELDS) ->
 def with_members(messages: DataFrame) -> DataFrame:
     """Add ``members``, a map of all top-level members; null if the payload is not one JSON object."""
     parsed = messages.withColumn("_parsed", parse_members(F.col("payload")))
-    return parsed.select(*messages.columns, evaluated_once(members=sole_object(F.col("_parsed"))))
+    return parsed.select(*messages.columns, evaluated_once(members=sole_members(F.col("_parsed"))))
 
 
 def normalize_readings(wire_rows: DataFrame) -> DataFrame:

@@ -1,14 +1,15 @@
 """Encoding and decoding messages. The corrupted payloads here are made up for the tests."""
 
 import json
+import operator
 from datetime import date, datetime
 
-from hypothesis import given, settings
+from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from gustline.functions.payloads import split_plain
-from gustline.operators.messages import decode_messages, encode_messages, with_ingest_time
+from gustline.operators.messages import decode_messages, encode_messages, with_ingest_time, with_members
 from gustline.signals import WIRE_FIELDS
 from tests.support import assert_same_rows, frame
 
@@ -30,6 +31,7 @@ def test_only_one_json_object_is_a_payload(spark, any_ansi_mode):
     broken += [sound * 2, f"{sound},{sound}"]
     broken += [sound + "]", sound + ",null", sound.replace('"', "'"), sound.replace('"1"', "NaN"), "\ufeff" + sound]
     broken += [sound.replace('"1"', "01"), sound.replace('"1"', "1."), sound[:-1] + ",}", sound.replace("1", "\t")]
+    broken += [sound + ",null]", sound + ",null] junk", f'{sound},{{"{TIME}":""}}] junk', "null,{}"]
     assert decode(spark, broken) == [None] * len(broken)
     assert decode(spark, ["{}", f" \n{sound}\r\n"]) == [{}, dict.fromkeys(WIRE_FIELDS, "1")]
 
@@ -55,12 +57,37 @@ def test_plain_payloads_and_near_misses_decode_like_any_other(spark):
 
 def test_values_that_are_no_strings_keep_their_text(spark):
     values = ["1.50", "1e2", "-0", "12345678.5", "0.0001", "1E+999", "true", '{"v":1.5}', "[1,2]"]
+    values += ["[1e2, 2]", '[ [ ], "]\\"" ,{ } ]', f'{{"{POWER}" : [1.0e0]}}']
     assert decode(spark, [f'{{"{POWER}": {value}}}' for value in values]) == [{POWER: value} for value in values]
     escaped = r'{"Wind Speed (m\/s)":1.10,"Wind Direction (\u00b0)" : 2.20}'
     quoting = json.dumps({TIME: f',"{POWER}":1.50,'})
     assert decode(spark, [escaped, quoting]) == [{SPEED: "1.10", DIRECTION: "2.20"}, {TIME: f',"{POWER}":1.50,'}]
 
 
+def test_of_repeated_and_nested_names_only_the_last_outer_one_keeps_its_text(spark):
+    payloads = [f'{{"{POWER}": [1, 1], "{POWER}": [2, 2], "x": {{"{POWER}": [3, 3]}}}}', f'{{"{POWER}": [ ], "{POWER}": "[x"}}']
+    assert decode(spark, payloads) == [{POWER: "[2, 2]"}, {POWER: "[x"}]
+
+
+def is_json_object(text: str) -> bool:
+    try:
+        return isinstance(json.loads(text), dict)
+    except ValueError:
+        return False
+
+
+FRAGMENTS = st.sampled_from([*'[]{},:" \n\\x1', "null", "{}", ",null]", ",{}]", f'"{TIME}":', f'{{"{TIME}":"1"}}'])
+STARTS = st.sampled_from(["", "{}", '{"a":[1,{}]}', f'{{"{TIME}":"1"}}', '{"a":'])
+
+
+@settings(max_examples=4, deadline=None, database=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.builds(operator.add, STARTS, st.lists(FRAGMENTS, max_size=4).map("".join)), min_size=200))
+def test_is_object_agrees_with_a_strict_parser_whatever_follows(spark, texts):
+    assert [found is not None for found in decode(spark, texts)] == list(map(is_json_object, texts))
+    members = with_members(frame(spark, enumerate(texts), "place int, payload string"))
+    assert [row.members is not None for row in sorted(members.collect())] == list(map(is_json_object, texts))
+
+
 @settings(max_examples=8, deadline=None, database=None)
 @given(st.lists(st.tuples(*[st.none() | st.text(min_size=1) | st.just("1.5")] * 5), min_size=20))
 def test_decoding_undoes_encoding(spark, records):
