@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,38 +12,42 @@ from gustline.operators.skew import join_on
 from gustline.signals import POWER, SPEED
 
 
-def sample_per_group(rows: DataFrame, keys: Sequence[str], size: int, seed: int = 42) -> DataFrame:
+def sample_per_group(
+    rows: DataFrame, keys: Sequence[str], size: int, seed: int = 42, identity: Column | None = None
+) -> DataFrame:
     """Draw ``size`` rows from each group, uniformly without replacement, and add ``group_size``.
 
-    Each row gets a random waiting time, hashed from its content, and the earliest ones win; so neither
-    the layout of the input nor a retried task changes the sample. Equal rows are separate candidates.
-    They are counted instead of numbered: the wait for the next of ``k`` equal rows is one exponential wait
-    divided by ``k`` (Rényi's representation), so at most ``size`` of them are ever spelled out.
-    Up to a ``size`` of 1,000, Spark keeps only each task's winners before it gathers a group.
+    Each row gets a lot, hashed from its content and from an ``identity`` that tells equal rows apart; by default
+    that is its place in its task. The lowest lots win. Up to a ``size`` of 1,000, Spark keeps only each task's
+    winners before it gathers a group, and groups are counted by partial sums, so no shuffle carries all rows.
     """
-    copies = F.col("_copies")
-    distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-
-    def add_wait(total: Column, copy: Column) -> Column:
-        bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *rows.columns, copy), 12)
-        return total - F.ln((bits + 0.5) / 2.0**52) / (copies - copy)
-
-    start, first = F.lit(0.0), F.lit(0)
-    wait = F.aggregate(F.sequence(first, "_copy"), start, add_wait)
-    earliest = Window.partitionBy(*keys).orderBy("_wait")
+    identity = F.monotonically_increasing_id() if identity is None else identity
     drawn = (
-        distinct.withColumn("_copy", F.explode(F.sequence(first, F.least(copies, F.lit(size)).cast("int") - 1)))
-        .select(*rows.columns, wait.alias("_wait"))
-        .withColumn("_rank", F.row_number().over(earliest))
+        rows.withColumn("_lot", F.xxhash64(F.lit(seed), identity, *rows.columns))
+        .withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy("_lot")))
         .where(F.col("_rank") <= size)
         .select(*rows.columns)
     )
-    return join_on(drawn, distinct.groupBy(*keys).agg(F.sum(copies).alias("group_size")), keys)
+    return join_on(drawn, rows.groupBy(*keys).agg(F.count("*").alias("group_size")), keys)
 
 
 def scatter_sample(readings: DataFrame, size: int = 200, seed: int = 42) -> DataFrame:
-    """Readings from every turbine and power band, few enough to plot power against wind speed."""
+    """Readings from every turbine and power band, few enough to plot power against wind speed.
+
+    The same stored table always gives the same sample.
+    """
     keys, shown = ["turbine_id", "generation_indicator"], ["signal_ts", "speed", "power"]
-    points = having_numbers(of_known_turbines(readings), POWER, SPEED)
-    banded = points.withColumn("generation_indicator", band(F.col("power"))).select(*keys, *shown)
-    return sample_per_group(banded, keys, size, seed).select(*keys, "group_size", *shown)
+    placed = readings.withColumn("place", _place(readings))
+    points = having_numbers(of_known_turbines(placed), POWER, SPEED)
+    banded = points.withColumn("generation_indicator", band(F.col("power"))).select(*keys, *shown, "place")
+    return sample_per_group(banded, keys, size, seed, F.col("place")).select(*keys, "group_size", *shown)
+
+
+def _place(rows: DataFrame) -> Column:
+    """Where a row is stored, which no split or retried task changes. Rows that no Parquet file holds are numbered."""
+    try:
+        stored = rows.metadataColumn("_metadata")
+        rows.select(stored["row_index"])
+    except AnalysisException:
+        return F.monotonically_increasing_id()
+    return F.xxhash64(stored["file_name"], stored["row_index"])

@@ -1,69 +1,118 @@
 """The neighbour whose wind speed can stand in for a turbine's own sensor.
 
-Every other turbine of the site is a candidate, yet no pair ever becomes a row. A site is cut into panels
-of turbines, a task correlates two panels with matrix products, and only each turbine's best match leaves
-the task. An ordinary site is a single panel; a huge one spreads over as many tasks as it needs.
+Every other turbine of the site is a candidate, yet no pair ever becomes a row. A site is cut into panels of
+turbines and its history into blocks of hours. A task sums two panels over one block with matrix products, the
+blocks' sums are added up one at a time, and only each turbine's best match is kept. An ordinary site is a single
+panel; a huge one spreads over as many tasks as it needs.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gustline.functions.times import HOUR, epoch_seconds
 from gustline.operators.readings import period_means
+from gustline.operators.skew import lookup
 from gustline.signals import SPEED
+from gustline.workspace import materialize
 
 PANEL_TURBINES = 128
-_HOURS_PER_PRODUCT = 4096
+BLOCK_HOURS = 2048
+_TILE = ("site_id", "first_panel", "second_panel")
+_SUMS_SCHEMA = """
+    site_id bigint, first_panel bigint, second_panel bigint, ids array<bigint>, levels array<double>, sums array<double>
+"""
 _MATCH_SCHEMA = "turbine_id bigint, reference_id bigint, shared_hours bigint, correlation double, score double"
 
 
 def best_substitutes(
-    readings: DataFrame, turbines: DataFrame, min_shared_hours: int = 24, panel_turbines: int = PANEL_TURBINES
+    readings: DataFrame,
+    turbines: DataFrame,
+    min_shared_hours: int = 24,
+    panel_turbines: int = PANEL_TURBINES,
+    block_hours: int = BLOCK_HOURS,
 ) -> DataFrame:
     """For each turbine, the one at its site whose hourly mean speed correlates best with its own.
 
     A candidate shares at least ``min_shared_hours`` with it, over which neither speed is constant.
     Correlations are ranked at nine decimals, and ties go to the lowest id.
     """
-    sited = turbines.select("turbine_id", "site_id").dropna()
-    sites = sited.groupBy("site_id").agg(F.ceil(F.count("*") / panel_turbines).alias("panels"))
+
+    def best_in_tile(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _best_matches(*_added_up(blocks), min_shared_hours)
+
+    match = F.struct("reference_id", "shared_hours", "correlation")
+    return (
+        speed_tiles(readings, turbines, panel_turbines, block_hours)
+        .groupBy(*_TILE, "block")
+        .applyInArrow(_pair_sums, _SUMS_SCHEMA)
+        .groupBy(*_TILE)
+        .applyInArrow(best_in_tile, _MATCH_SCHEMA)
+        .groupBy("turbine_id")
+        .agg(F.min_by(match, F.struct(-F.col("score"), "reference_id")).alias("best"))
+        .select("turbine_id", "best.*")
+    )
+
+
+def speed_tiles(readings: DataFrame, turbines: DataFrame, panel_turbines: int, block_hours: int) -> DataFrame:
+    """Hourly mean speeds under each pair of panels that needs them, with their ``block`` and their turbine's level."""
+    hour = F.floor(epoch_seconds(F.col("start")) / HOUR.seconds)
+    speeds = materialize(period_means(readings, HOUR, SPEED).select("turbine_id", hour.alias("hour"), "speed"))
+    levels = speeds.groupBy("turbine_id").agg(F.percentile_approx("speed", 0.5, 100).alias("level"))
+    reporting = levels.join(turbines.select("turbine_id", "site_id").dropna(), "turbine_id")
+    sites = reporting.groupBy("site_id").agg(F.ceil(F.count("*") / panel_turbines).alias("panels"))
     panel, other = F.col("panel"), F.col("other")
-    tiles = (
-        period_means(readings, HOUR, SPEED)
-        .join(sited.join(sites, "site_id"), "turbine_id")
+    return (
+        lookup(speeds, materialize(reporting.join(sites, "site_id")), ["turbine_id"])
         .withColumn("panel", F.pmod(F.xxhash64("turbine_id"), "panels"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("panels") - 1)))
         .select(
             "site_id",
             F.least(panel, other).alias("first_panel"),
             F.greatest(panel, other).alias("second_panel"),
-            "turbine_id",
-            epoch_seconds(F.col("start")).alias("hour"),
-            "speed",
+            F.floor(F.col("hour") / block_hours).alias("block"),
+            *speeds.columns,
+            "level",
         )
     )
 
-    def best_in_tile(speeds: pd.DataFrame) -> pd.DataFrame:
-        return _best_matches(speeds, min_shared_hours)
 
-    match = F.struct("reference_id", "shared_hours", "correlation")
-    return (
-        tiles.groupBy("site_id", "first_panel", "second_panel")
-        .applyInPandas(best_in_tile, _MATCH_SCHEMA)
-        .groupBy("turbine_id")
-        .agg(F.min_by(match, F.struct(-F.col("score"), "reference_id")).alias("best"))
-        .select("turbine_id", "best.*")
-    )
+def _pair_sums(block: pa.Table) -> pa.Table:
+    """Over the hours that turbines i and j share: their number and the sums of x_i, x_i^2 and x_i x_j.
+
+    Speeds are taken from their turbine's level, so that the squares lose no precision.
+    """
+    ids, first, turbine = np.unique(block["turbine_id"].to_numpy(), return_index=True, return_inverse=True)
+    hours, hour = np.unique(block["hour"].to_numpy(), return_inverse=True)
+    level = block["level"].to_numpy()
+    present, values = np.zeros((2, len(ids), len(hours)))
+    present[turbine, hour], values[turbine, hour] = 1, block["speed"].to_numpy() - level
+    sums = np.stack([present @ present.T, values @ present.T, values**2 @ present.T, values @ values.T])
+    tile = {name: block[name][:1] for name in _TILE}
+    return pa.table({**tile, "ids": [ids], "levels": [level[first]], "sums": [sums.ravel()]})
 
 
-def _best_matches(speeds: pd.DataFrame, min_shared_hours: int) -> pd.DataFrame:
-    ids, turbine = np.unique(speeds["turbine_id"].to_numpy(), return_inverse=True)
-    _, hour = np.unique(speeds["hour"].to_numpy(), return_inverse=True)
-    level = speeds.groupby("turbine_id")["speed"].median().to_numpy()
-    shared, sums, squares, products = _pair_sums(turbine, hour, speeds["speed"].to_numpy() - level[turbine])
+def _added_up(blocks: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ids of all turbines in the blocks of a tile, in rising order, with their levels and their total sums."""
+    place_of, level_of, totals = {}, {}, np.zeros((4, 0, 0))
+    for batch in blocks:
+        for row in zip(batch["ids"], batch["levels"], batch["sums"]):
+            ids, levels, sums = (cell.values.to_numpy() for cell in row)
+            places = np.array([place_of.setdefault(turbine, len(place_of)) for turbine in ids])
+            level_of.update(zip(ids, levels))
+            added = len(place_of) - totals.shape[1]
+            totals = np.pad(totals, [(0, 0), (0, added), (0, added)])
+            totals[:, places[:, None], places] += sums.reshape(4, len(ids), len(ids))
+    ids = np.array(list(place_of))
+    order = np.argsort(ids)
+    return ids[order], np.array(list(level_of.values()))[order], totals[:, order[:, None], order]
 
+
+def _best_matches(ids: np.ndarray, level: np.ndarray, totals: np.ndarray, min_shared_hours: int) -> pa.RecordBatch:
+    shared, sums, squares, products = totals
     with np.errstate(divide="ignore", invalid="ignore"):
         spread = squares - sums**2 / shared
         correlation = np.clip((products - sums * sums.T / shared) / np.sqrt(spread * spread.T), -1, 1)
@@ -72,7 +121,7 @@ def _best_matches(speeds: pd.DataFrame, min_shared_hours: int) -> pd.DataFrame:
     score = np.where(eligible, correlation.round(9), -np.inf)
     matched = np.flatnonzero(eligible.any(axis=1))
     best = score[matched].argmax(axis=1)
-    return pd.DataFrame(
+    return pa.record_batch(
         {
             "turbine_id": ids[matched],
             "reference_id": ids[best],
@@ -81,16 +130,3 @@ def _best_matches(speeds: pd.DataFrame, min_shared_hours: int) -> pd.DataFrame:
             "score": score[matched, best],
         }
     )
-
-
-def _pair_sums(turbine: np.ndarray, hour: np.ndarray, speed: np.ndarray) -> np.ndarray:
-    """Over the hours that turbines i and j share: their number and the sums of x_i, x_i^2 and x_i x_j."""
-    size, hours = turbine.max() + 1, hour.max() + 1
-    totals = np.zeros((4, size, size))
-    for first in range(0, hours, _HOURS_PER_PRODUCT):
-        inside = (hour >= first) & (hour < first + _HOURS_PER_PRODUCT)
-        present, values = np.zeros((2, size, min(_HOURS_PER_PRODUCT, hours - first)))
-        present[turbine[inside], hour[inside] - first] = 1
-        values[turbine[inside], hour[inside] - first] = speed[inside]
-        totals += [present @ present.T, values @ present.T, values**2 @ present.T, values @ values.T]
-    return totals

@@ -22,6 +22,7 @@ def test_the_broadcast_check_counts_the_bytes_of_texts(spark, configure):
     configure({BROADCAST_BYTES: 100})
     assert fits_broadcast(frame(spark, [("x",), (None,)], "text string"))
     assert not fits_broadcast(frame(spark, [("x" * 200,)], "text string"))
+    assert not fits_broadcast(frame(spark, [([0] * 20,)], "numbers array<bigint>"))
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi"])
@@ -98,8 +99,10 @@ def test_more_header_rules_than_fit_in_a_plan(spark, odd_data, monkeypatch, quer
     assert_matches_sql(query(spark, odd_data), specification(query), odd_data)
 
 
-def test_substitutes_across_many_panels(spark, odd_data):
+def test_substitutes_across_many_panels_and_blocks_of_time(spark, odd_data):
     fleet = Fleet(spark, odd_data)
-    best = substitutes.best_substitutes(fleet.readings(), fleet.turbines(), panel_turbines=1)
+    best = substitutes.best_substitutes(fleet.readings(), fleet.turbines(), panel_turbines=1, block_hours=7)
+    tiles = substitutes.speed_tiles(fleet.readings(), fleet.turbines(), panel_turbines=1, block_hours=7)
+    assert max(row[1] for row in tiles.groupBy("block").agg(F.count_distinct("hour")).collect()) == 7
     assert best.count() == 3
     assert_matches_sql(best, wind.BEST_REFERENCE_TURBINE_SQL, odd_data)

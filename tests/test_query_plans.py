@@ -5,7 +5,7 @@ from datetime import date
 
 import pytest
 
-from gustline.operators import energy, hourly, loggers, messages, naming, readings, timeline, versions
+from gustline.operators import energy, hourly, loggers, messages, naming, readings, sampling, timeline, versions
 from gustline.operators.readings import is_identified
 from gustline.sources.fleet import Fleet
 from tests.support import physical_plan
@@ -64,3 +64,13 @@ def test_logger_files_are_loaded_in_one_pass(fleet):
 
 def test_a_ranking_is_cut_before_its_shuffle(fleet):
     assert re.search(r"WindowGroupLimit .* Partial", physical_plan(energy.worst_turbines(fleet.readings())))
+
+
+def test_a_sample_shuffles_only_winners_and_counts(fleet):
+    lines = [line for line in physical_plan(sampling.scatter_sample(fleet.readings())).splitlines() if "- " in line]
+    scans = [number for number, line in enumerate(lines) if "FileScan" in line]
+    for scan in scans:
+        first_shuffle = max(number for number in range(scan) if "Exchange" in lines[number])
+        assert re.search(r"WindowGroupLimit .* Partial|functions=\[partial_count", lines[first_shuffle + 1])
+        assert "signal_ts" not in lines[first_shuffle]
+    assert len(scans) == 2
