@@ -1,5 +1,7 @@
 """Helpers for naming and evaluating columns."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,3 +19,10 @@ def evaluated_once(**columns: Column) -> Column:
     whole-stage code generation. Filters on other columns still reach the scan.
     """
     return F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items()))))
+
+
+def any_of(conditions: Sequence[Column]) -> Column:
+    """Whether any condition holds. The tree is balanced, so thousands of them do not exhaust the planner's stack."""
+    if len(conditions) <= 1:
+        return conditions[0] if conditions else F.lit(False)
+    return any_of(conditions[::2]) | any_of(conditions[1::2])

@@ -80,7 +80,7 @@ def current_table(spark: SparkSession, table: Table) -> MergeTarget:
         "merge_action": "string",
         "signal_date": "date",
     }
-    return MergeTarget(spark, table, schema, POINT_KEYS, "signal_date")
+    return MergeTarget(spark, table, schema, POINT_KEYS, "signal_date", versions.current_versions)
 
 
 def upsert_readings(readings: DataFrame, target: Table) -> None:
@@ -97,7 +97,7 @@ def upsert_messages(messages: DataFrame, target: Table) -> None:
 
 
 def _merge_versions(changes: DataFrame, target: Table) -> None:
-    current_table(changes.sparkSession, target).merge(changes, fold=versions.current_versions)
+    current_table(changes.sparkSession, target).defer(changes)
 
 
 def backfill(export: DataFrame, target: Table, sender: int | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from gustline.operators.hourly import HOUR_KEYS
 from gustline.operators.naming import rename_columns
 from gustline.plans.reports import Reporter, log_report
 from gustline.signals import MEASURES
-from gustline.sources.running_hours import add_readings, running_hourly_table
+from gustline.sources.running_hours import add_readings, recount_hours, running_hourly_table
 from gustline.sources.tables import Table
 from gustline.workspace import materialize
 
@@ -24,6 +24,7 @@ HOURLY_NAMES = (
     ("generation_indicator", "generation_status"),
 )
 
+_LOADS = {"load": "bigint", "count": "bigint"}
 _EPOCH = datetime(1970, 1, 1)
 _MICROSECOND = timedelta(microseconds=1)
 
@@ -49,31 +50,46 @@ def refresh_turbine_hourly(spark: SparkSession, source: Table, target: Table) ->
     target.replace(hourly.turbine_hourly_means(source.read(spark)))
 
 
-def refresh_incrementally(spark: SparkSession, source: Table, target: Table, before: datetime | None = None) -> None:
+def refresh_incrementally(
+    spark: SparkSession, source: Table, target: Table, before: datetime | None = None, lookback: timedelta | None = None
+) -> None:
     """Add the readings stored since the last run, however old their own time, to a running hourly table.
 
-    The table records the latest ``create_ts`` it has seen, together with the merge itself, so a repeated
-    or interrupted run counts nothing twice. This relies on loads becoming visible in the order of their
-    ``create_ts``; where they may not, pass a ``before`` that every earlier load has finished by. Where
-    ``create_ts`` is an instant, as in a table written by ingest, ``before`` is in UTC.
+    A load is the rows that share a ``create_ts``. The table records the latest load together with the merge itself,
+    so a repeated or interrupted run counts nothing twice. It also keeps the size of every load. If an earlier one
+    has grown or has only now become visible, the hours that it touches are counted again.
+
+    Checking those sizes reads one column of the whole source. Where no load takes longer than ``lookback`` to
+    appear, pass that to check only so far back. ``before`` leaves out the loads from that time on; where
+    ``create_ts`` is an instant, as in a table written by ingest, it is in UTC.
     """
     table, readings = running_hourly_table(spark, target), source.read(spark)
     stored_at, kind, seen = F.col("create_ts"), dict(readings.dtypes)["create_ts"], table.recover()
+    ledger = Table(f"{target.path}/_loads/sizes")
 
-    def load_time(moment: datetime) -> Column:
-        return F.lit(f"{moment.isoformat()}Z").cast(kind)
+    def load_time(load: int) -> Column:
+        return F.lit(f"{(_EPOCH + load * _MICROSECOND).isoformat()}Z").cast(kind)
 
-    if seen is not None:
-        last_load = load_time(_EPOCH + seen * _MICROSECOND)
-        readings = readings.where(stored_at > last_load)
-        if source.partition_column(spark) == "create_date":
+    def loads_between(first: int | None, last: int | None) -> DataFrame:
+        rows = readings if last is None else readings.where(stored_at <= load_time(last))
+        if first is not None and source.partition_column(spark) == "create_date":
             # Two days of slack cover a writer in any other time zone.
-            readings = readings.where(F.col("create_date") >= F.date_sub(last_load.cast("date"), 2))
-    if before is not None:
-        readings = readings.where(stored_at < load_time(before))
-    latest = readings.agg(_epoch_micros(F.max(stored_at), kind)).first()[0]
-    if latest is not None:
-        add_readings(table, readings, latest)
+            rows = rows.where(F.col("create_date") >= F.date_sub(load_time(first).cast("date"), 2))
+        return rows if first is None else rows.where(stored_at >= load_time(first))
+
+    horizon = None if seen is None or lookback is None else seen - lookback // _MICROSECOND
+    checked = loads_between(horizon, before and (before - _EPOCH) // _MICROSECOND - 1)
+    sizes = checked.groupBy(stored_at).count().select(_epoch_micros(stored_at, kind).alias("load"), "count", stored_at)
+    unrecorded = materialize(sizes.join(ledger.read(spark, _LOADS), list(_LOADS), "anti"))
+    earliest, latest = unrecorded.agg(F.min("load"), F.max("load")).first()
+    if latest is None:
+        return
+    if seen is not None and earliest <= seen:
+        doubtful = loads_between(earliest, seen).join(unrecorded, "create_ts", "semi")
+        recount_hours(table, loads_between(None, seen), doubtful, seen)
+    if seen is None or latest > seen:
+        add_readings(table, loads_between(None if seen is None else seen + 1, latest), latest)
+    ledger.append(unrecorded.select(*_LOADS))
 
 
 def _epoch_micros(time: Column, kind: str) -> Column:

@@ -17,6 +17,14 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# What a session needs for each table format, beside the format's package.
+FORMAT_SETTINGS = {
+    "delta": {
+        "spark.sql.extensions": "io.delta.sql.DeltaSparkSessionExtension",
+        "spark.sql.catalog.spark_catalog": "org.apache.spark.sql.delta.catalog.DeltaCatalog",
+    },
+}
+
 
 def build_session(
     app_name: str = "gustline", master: str | None = None, settings: Mapping[str, str] | None = None

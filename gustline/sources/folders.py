@@ -36,8 +36,11 @@ class Folder:
         """Its entries, without the bookkeeping ones that Spark's readers skip."""
         return (name for name in self.names() if not name.startswith(("_", ".")))
 
-    def names(self) -> Iterator[str]:
-        if self._files.exists(self._location):
+    def names(self, pattern: str | None = None) -> Iterator[str]:
+        """All its entries, or those that match a glob ``pattern``."""
+        if pattern:
+            yield from (entry.getPath().getName() for entry in self._files.globStatus(self._entry(pattern)) or ())
+        elif self._files.exists(self._location):
             entries = self._files.listStatusIterator(self._location)
             while entries.hasNext():
                 yield entries.next().getPath().getName()

@@ -1,18 +1,23 @@
-"""Merging changes into a partitioned table by rewriting only the partitions that they touch.
+"""Keeping one row per key in a partitioned table.
 
-Overwriting Parquet partitions is not atomic, and a merge reads the very partitions it replaces. So the
-merged rows are first staged in the table's ``_merges`` folder; if the job dies while copying them in, the
-next merge finishes the copy. A marker in the same folder holds the position of the last finished merge,
-which lets a repeated micro-batch be recognised. A table has one writer at a time.
+There are two ways to apply changes. ``merge`` rewrites the partitions that they touch, which suits small tables.
+``defer`` only appends them to a journal in the table's ``_merges`` folder, so it costs what the changes cost;
+``read`` folds the journal in, and the next merge or ``compact`` moves it into the partitions.
+
+Overwriting Parquet partitions is not atomic, and a merge reads the very partitions it replaces. So the merged rows
+are first staged; if the job dies while copying them in, the next write finishes the copy. The name of one marker
+file holds the table's progress, and renaming it commits a write. A table has one writer at a time.
 """
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gustline.functions.columns import any_of
 from gustline.operators.skew import Transform, fits_broadcast, join_on
-from gustline.schemas import Schema, literal_table
+from gustline.schemas import Schema, ddl, literal_table
 from gustline.sources.folders import Folder
 from gustline.sources.tables import Table, clustered
 from gustline.workspace import cached
@@ -24,11 +29,28 @@ _COMPLETE = "_COMPLETE"
 _EMPTY = -(2**63)
 
 
+class _Progress(NamedTuple):
+    """The caller's ``position`` of the last write, the number of ``writes``, and how many are in the ``journal``."""
+
+    position: int
+    writes: int = 0
+    journal: int = 0
+
+    def __str__(self) -> str:
+        return "_".join(map(str, self))
+
+    @classmethod
+    def parse(cls, text: str) -> "_Progress":
+        return cls(*map(int, text.split("_")))
+
+
 @dataclass(frozen=True)
 class MergeTarget:
     """A table that a job keeps current, with one row per combination of ``keys``.
 
-    ``schema`` lists its columns, ending with ``partition_by``. The keys of a row decide its partition.
+    ``schema`` lists its columns, ending with ``partition_by``. The keys of a row decide its partition. A change
+    replaces the stored row of its key, unless there is a ``fold``: that gets stored and new rows together and
+    reduces them to one per key. The journal is merged in once it has ``max_journal`` entries.
     """
 
     spark: SparkSession
@@ -36,107 +58,185 @@ class MergeTarget:
     schema: Schema
     keys: tuple[str, ...]
     partition_by: str
+    fold: Transform | None = None
+    max_journal: int = 100
 
     def read(self) -> DataFrame:
-        """The stored rows. Those of a first write that never finished do not count."""
-        if self._log.has(f"{_MARKER}{_EMPTY}"):
+        """The current rows, deferred changes included. Those of a first write that never finished do not count."""
+        done = self._progress()
+        if done and done.position == _EMPTY:
             return literal_table(self.spark, [], self.schema)
-        return self.table.read(self.spark, self.schema)
+        stored = self._stored()
+        if unfinished := self._unfinished(done):
+            merged = Table(unfinished[0].path).read(self.spark, self.schema)
+            return stored.where(~self._in_partitions_of(merged)).unionByName(merged)
+        return self._merged(stored, self._journal(done), self.fold) if done and done.journal else stored
 
-    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows in the partitions that ``rows`` fall in; no other partition is opened."""
-        name = F.coalesce(F.col(self.partition_by).cast("string"), F.lit(""))
-        touched = rows.select(self.partition_by).distinct().select(name).collect()
-        return self.read().where(name.isin([partition for (partition,) in touched]))
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The stored rows whose first two keys lie in the ranges that ``rows`` span in their partition.
+
+        No other partition is opened, and file statistics rule out most of the rest.
+        """
+        leading = self.keys[:2]
+        bounds = [bound(key).cast("string") for key in leading for bound in (F.min, F.max)]
+
+        def within(partition: str | None, *limits: str | None) -> Column:
+            near = F.col(self.partition_by).cast("string").eqNullSafe(partition)
+            for key, *ends in zip(leading, limits[::2], limits[1::2]):
+                near &= F.col(key).isNull() | F.col(key).between(*(F.lit(end).cast(self.schema[key]) for end in ends))
+            return near
+
+        ranges = rows.groupBy(F.col(self.partition_by).cast("string")).agg(*bounds).collect()
+        return self.read().where(any_of([within(*limits) for limits in ranges]))
 
     def recover(self) -> int | None:
-        """Finish an interrupted merge, if any, and return the position of the last merge."""
-        position = self._finish_staged()
-        return None if position == _EMPTY else position
+        """Finish an interrupted merge, if any, and return the position of the last write."""
+        done = self._finish_staged()
+        return None if done is None or done.position == _EMPTY else done.position
 
     def merge(self, changes: DataFrame, fold: Transform | None = None, position: int | None = None) -> None:
-        """Merge in ``changes``, which have the table's columns and one row per key.
+        """Rewrite the partitions that ``changes``, one row per key, and the journal touch.
 
-        A change replaces the stored row of its key, unless there is a ``fold``: that gets stored and new
-        rows together and reduces them to one per key. A merge that must not happen twice passes a rising
-        ``position``, such as its micro-batch id; repeating the last position does nothing.
+        A write that must not happen twice passes a rising ``position``, such as its micro-batch id; repeating
+        the last position does nothing.
         """
+        self._write(changes, fold or self.fold, position, deferred=False)
+
+    def defer(self, changes: DataFrame, position: int | None = None) -> None:
+        """Like ``merge``, but only append to the journal. A plain reader of the table sees it after ``compact``."""
+        self._write(changes, self.fold, position, deferred=True)
+
+    def compact(self) -> None:
+        """Move the journal into the partitions."""
         done = self._finish_staged()
-        if done is None:
-            done = self._adopt(positioned=position is not None)
-        if position is None:
-            position = max(done + 1, 0)
-        if position < done:
-            raise ValueError(f"{self.table.path} is merged through {done}, which is past {position}")
-        if position == done:
-            return
-        if done == _EMPTY:
-            self._write_first(clustered(changes, self.partition_by), position)
-            return
-        with cached(changes) as new, self._log.staging(f"{_STAGED}{position}") as stage:
-            Table(stage.path).create(self._merged(new, fold), self.partition_by)
-            stage.touch(_COMPLETE)
-            self._copy_in(stage, done, position)
+        if done and done.journal:
+            self.merge(literal_table(self.spark, [], self.schema))
 
     def append_new(self, rows: DataFrame) -> None:
         """Append those ``rows``, one per key, whose keys are not stored yet. No file is rewritten."""
+
+        def append(unseen: DataFrame) -> None:
+            ordered = clustered(unseen, self.partition_by).sortWithinPartitions(self.partition_by, *self.keys[:2])
+            self.table.append(ordered, self.partition_by)
+
+        self._finish_staged()
         if not self.table.has_data(self.spark):
-            self.table.append(clustered(rows, self.partition_by), self.partition_by)
+            append(rows)
             return
         with cached(rows) as offered:
-            stored, keys = self.read_partitions_of(offered), offered.select(*self.keys)
+            stored, keys = self.read_near(offered), offered.select(*self.keys)
             if fits_broadcast(keys):
                 stored = join_on(stored, F.broadcast(keys), self.keys, "semi")
-            unseen = join_on(offered, stored, self.keys, "anti")
-            self.table.append(clustered(unseen, self.partition_by), self.partition_by)
+            append(join_on(offered, stored, self.keys, "anti"))
+
+    def _write(self, changes: DataFrame, fold: Transform | None, position: int | None, deferred: bool) -> None:
+        done = self._finish_staged() or self._adopt(positioned=position is not None)
+        if position is not None and position < done.position:
+            raise ValueError(f"{self.table.path} is merged through {done.position}, which is past {position}")
+        if position == done.position:
+            return
+        if position is None:
+            position = 0 if done.position == _EMPTY else done.position
+        following = _Progress(position, done.writes + 1)
+        changes = changes.select(*(F.col(name).cast(kind) for name, kind in self.schema.items()))
+        if done.position == _EMPTY:
+            self._write_first(clustered(changes, self.partition_by), done)
+            self._advance(following)
+        elif deferred and done.journal < self.max_journal:
+            # An entry that was merged in, or never committed, is overwritten.
+            changes.write.mode("overwrite").parquet(self._entry_path(done.journal + 1))
+            self._advance(following._replace(journal=done.journal + 1))
+        else:
+            self._rewrite(changes.withColumn("_entry", F.lit(done.journal + 1)), fold, done, following)
 
-    def _write_first(self, rows: DataFrame, position: int) -> None:
+    def _write_first(self, rows: DataFrame, done: _Progress) -> None:
         """A new table has nothing to lose, so its rows are not staged. An unfinished attempt is replaced."""
         if self.table.has_data(self.spark):
             self.table.replace(rows, self.partition_by)
-            self._log.touch(f"{_MARKER}{_EMPTY}")
+            self._log.touch(f"{_MARKER}{done}")
         else:
             self.table.replace_partitions(rows, self.partition_by)
-        self._advance(_EMPTY, position)
 
-    def _merged(self, new: DataFrame, fold: Transform | None) -> DataFrame:
-        """The new contents of the touched partitions. Few changes leave the other rows unshuffled."""
-        stored, keys = self.read_partitions_of(new), new.select(*self.keys)
+    def _rewrite(self, changes: DataFrame, fold: Transform | None, done: _Progress, following: _Progress) -> None:
+        changes = changes.unionByName(self._journal(done)) if done.journal else changes
+        with cached(changes) as new, self._log.staging(f"{_STAGED}{following}") as stage:
+            merged = self._merged(self._stored().where(self._in_partitions_of(new)), new, fold, to_write=True)
+            Table(stage.path).create(merged, self.partition_by)
+            stage.touch(_COMPLETE)
+            self._copy_in(stage, following)
+
+    def _merged(self, stored: DataFrame, new: DataFrame, fold: Transform | None, to_write: bool = False) -> DataFrame:
+        """``stored`` with the ``new`` rows folded in. Few changes leave the other rows unshuffled."""
+
+        def folded(old: DataFrame) -> DataFrame:
+            rows = (fold or self._latest)(old.withColumn("_entry", F.lit(0)).unionByName(new)).select(*self.schema)
+            return clustered(rows, self.partition_by) if to_write else rows
+
+        keys = new.select(*self.keys)
         if not fits_broadcast(keys):
-            kept = stored if fold else join_on(stored, keys, self.keys, "anti")
-            stacked = kept.unionByName(new)
-            return clustered(fold(stacked) if fold else stacked, self.partition_by)
+            return folded(stored)
         unchanged, changed = (join_on(stored, F.broadcast(keys), self.keys, how) for how in ("anti", "semi"))
-        return unchanged.unionByName(clustered(fold(changed.unionByName(new)) if fold else new, self.partition_by))
+        return unchanged.unionByName(folded(changed))
+
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        place = list(dict.fromkeys([*self.keys, self.partition_by]))
+        values = F.struct(*(name for name in self.schema if name not in place))
+        return versions.groupBy(*place).agg(F.max_by(values, "_entry").alias("_values")).select(*place, "_values.*")
+
+    def _stored(self) -> DataFrame:
+        return self.table.read(self.spark, self.schema)
+
+    def _in_partitions_of(self, rows: DataFrame) -> Column:
+        name = F.coalesce(F.col(self.partition_by).cast("string"), F.lit(""))
+        touched = rows.select(self.partition_by).distinct().select(name).collect()
+        return name.isin([partition for (partition,) in touched])
 
     @property
     def _log(self) -> Folder:
         return Folder(self.spark, f"{self.table.path}/_merges")
 
-    def _adopt(self, positioned: bool) -> int:
+    def _entry_path(self, entry: int) -> str:
+        return f"{self.table.path}/_merges/journal/entry={entry}"
+
+    def _journal(self, done: _Progress) -> DataFrame:
+        reader = self.spark.read.schema(ddl({**self.schema, "entry": "int"}))
+        paths = map(self._entry_path, range(1, done.journal + 1))
+        entries = reader.option("basePath", f"{self._log.path}/journal").parquet(*paths)
+        return entries.withColumnRenamed("entry", "_entry")
+
+    def _marker(self) -> str | None:
+        return next((name for name in self._log.names() if name.startswith(_MARKER)), None)
+
+    def _progress(self) -> _Progress | None:
+        marker = self._marker()
+        return _Progress.parse(marker.removeprefix(_MARKER)) if marker else None
+
+    def _adopt(self, positioned: bool) -> _Progress:
         filled = self.table.has_data(self.spark)
         if filled and positioned:
             raise ValueError(f"{self.table.path} holds rows but no record of the input that they cover")
-        position = 0 if filled else _EMPTY
-        self._log.touch(f"{_MARKER}{position}")
-        return position
+        start = _Progress(0 if filled else _EMPTY)
+        self._log.touch(f"{_MARKER}{start}")
+        return start
 
-    def _finish_staged(self) -> int | None:
+    def _unfinished(self, done: _Progress | None) -> tuple[Folder, _Progress] | None:
+        """The complete stage of a merge that died before its commit, and the progress that it stands for."""
         log = self._log
-        names = list(log.names())
-        markers = [int(name.removeprefix(_MARKER)) for name in names if name.startswith(_MARKER)]
-        done = max(markers, default=None)
-        for name in names:
+        for name in log.names():
             if name.startswith(_STAGED):
-                position = int(name.removeprefix(_STAGED).rpartition("-")[0])
-                if position > done and log.has(f"{name}/{_COMPLETE}"):
-                    self._copy_in(log.child(name), done, position)
-                    done = position
-        return done
+                staged = _Progress.parse(name.removeprefix(_STAGED).rpartition("-")[0])
+                if staged > done and log.has(f"{name}/{_COMPLETE}"):
+                    return log.child(name), staged
+        return None
+
+    def _finish_staged(self) -> _Progress | None:
+        if unfinished := self._unfinished(self._progress()):
+            self._copy_in(*unfinished)
+        return self._progress()
 
-    def _copy_in(self, stage: Folder, done: int, position: int) -> None:
+    def _copy_in(self, stage: Folder, following: _Progress) -> None:
         self.table.replace_partitions(Table(stage.path).read(self.spark, self.schema), self.partition_by)
-        self._advance(done, position)
+        self._advance(following)
 
-    def _advance(self, done: int, position: int) -> None:
-        self._log.rename(f"{_MARKER}{done}", f"{_MARKER}{position}")
+    def _advance(self, following: _Progress) -> None:
+        self._log.rename(self._marker(), f"{_MARKER}{following}")

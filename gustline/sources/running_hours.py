@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gustline.operators.hourly import TOTALS, TURBINE_HOUR_KEYS, add_totals, hourly_totals, with_averages
+from gustline.operators.hourly import TOTALS, TURBINE_HOUR_KEYS, add_totals, hour_of_day, hourly_totals, with_averages
+from gustline.operators.skew import broadcast_if_small, join_on
 from gustline.signals import AVERAGES
 from gustline.sources.merging import MergeTarget
 from gustline.sources.tables import Table
+from gustline.workspace import materialize
 
 _SCHEMA = {
     "turbine_id": "bigint",
@@ -21,15 +23,27 @@ _SCHEMA = {
 
 
 def running_hourly_table(spark: SparkSession, table: Table) -> MergeTarget:
-    """The table at this location, laid out by day."""
-    return MergeTarget(spark, table, _SCHEMA, TURBINE_HOUR_KEYS, "signal_date")
+    """The table at this location, laid out by day. Late readings touch most days, so changes are deferred."""
+    return MergeTarget(spark, table, _SCHEMA, TURBINE_HOUR_KEYS, "signal_date", _added_up)
 
 
 def add_readings(target: MergeTarget, readings: DataFrame, position: int) -> None:
     """Add readings to the hours that they touch. Each hour notes the first and last merge that fed it."""
-    merge = F.lit(position).cast("bigint")
-    hours = hourly_totals(readings, by=["turbine_id"])
-    target.merge(hours.withColumns({"first_merge": merge, "last_merge": merge}), _added_up, position)
+    target.defer(_noting(hourly_totals(readings, by=["turbine_id"]), position), position)
+
+
+def recount_hours(target: MergeTarget, readings: DataFrame, doubtful: DataFrame, position: int) -> None:
+    """Make the hours that ``doubtful`` rows fall in equal to all their ``readings``. Doing it twice changes nothing."""
+    hours = broadcast_if_small(materialize(doubtful.select("turbine_id", "signal_date", hour_of_day()).distinct()))
+    in_hours = join_on(readings.select("*", hour_of_day()), hours, TURBINE_HOUR_KEYS, "semi")
+    due = hourly_totals(in_hours, by=["turbine_id"]).select(*TURBINE_HOUR_KEYS, *TOTALS)
+    counted = join_on(target.read(), hours, TURBINE_HOUR_KEYS, "semi")
+    undone = counted.select(*TURBINE_HOUR_KEYS, *((-F.col(name)).alias(name) for name in TOTALS))
+    target.defer(_noting(with_averages(add_totals(due.unionByName(undone), TURBINE_HOUR_KEYS)), position))
+
+
+def _noting(hours: DataFrame, position: int) -> DataFrame:
+    return hours.withColumns(dict.fromkeys(("first_merge", "last_merge"), F.lit(position).cast("bigint")))
 
 
 def _added_up(totals: DataFrame) -> DataFrame:

@@ -8,10 +8,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from gustline.schemas import Schema, ddl, literal_table
 from gustline.sources.folders import Folder
+from gustline.workspace import shared_folder
 
 # Formats without a transaction log: a folder of them has no schema until it has a file.
 _PLAIN_FORMATS = ("parquet", "orc")
 _STREAM_LOG = "_spark_metadata"
+# A compaction keeps a copy of the rows in a folder with this prefix, and marks it while partitions are swapped.
+COMPACTION, UNFINISHED = "_compaction", "_UNFINISHED"
 
 
 @dataclass(frozen=True)
@@ -21,6 +24,10 @@ class Table:
     path: str
     format: str = "parquet"
 
+    @property
+    def is_transactional(self) -> bool:
+        return self.format not in _PLAIN_FORMATS
+
     def has_data(self, spark: SparkSession) -> bool:
         return Folder(spark, self.path).has_data()
 
@@ -43,7 +50,7 @@ class Table:
     ) -> DataFrame:
         """The rows stored so far and all that are appended later, as a stream."""
         reader = spark.readStream.format(self.format).options(**(options or {}))
-        if self.format not in _PLAIN_FORMATS:
+        if self.is_transactional:
             return reader.load(self.path)
         # By default Spark skips for good any file that is dated a week before the newest one.
         reader = reader.schema(ddl(schema)).option("maxFileAge", "36500d")
@@ -58,13 +65,27 @@ class Table:
         self._writer(rows, partition_by).mode("errorifexists").save(self.path)
 
     def replace(self, rows: DataFrame, partition_by: str | None = None) -> None:
-        """Replace the whole contents. A table of other columns is refused, so a wrong path destroys nothing."""
-        if self.has_data(rows.sparkSession):
-            stored, new = (dict(table.dtypes) for table in (self.read(rows.sparkSession), rows))
+        """Replace the whole contents. A table of other columns is refused, so a wrong path destroys nothing.
+
+        Spark empties a plain folder before it computes anything, so the new rows are first staged in the shared
+        folder: if that fails, the old rows stay. If copying them in fails, they are left there to be copied again.
+        """
+        spark, filled = rows.sparkSession, self.has_data(rows.sparkSession)
+        if filled:
+            stored, new = (dict(table.dtypes) for table in (self.read(spark), rows))
             if stored.keys() != new.keys() or any(stored[name] != new[name] for name in new if name != partition_by):
                 raise ValueError(f"{self.path} holds a table with other columns: {stored}")
-        writer = self._writer(rows, partition_by).option("partitionOverwriteMode", "static")
-        writer.mode("overwrite").save(self.path)
+
+        def overwrite(source: DataFrame) -> None:
+            writer = self._writer(source, partition_by).option("partitionOverwriteMode", "static")
+            writer.mode("overwrite").save(self.path)
+
+        if not filled or self.is_transactional:
+            overwrite(rows)
+            return
+        with Folder(spark, shared_folder(spark)).staging("replacement") as stage:
+            rows.write.parquet(stage.path)
+            overwrite(spark.read.schema(rows.schema).parquet(stage.path))
 
     def replace_partitions(self, rows: DataFrame, partition_by: str) -> None:
         """Replace the partitions that occur in ``rows`` and touch no other."""
@@ -75,6 +96,8 @@ class Table:
     def append(self, rows: DataFrame, partition_by: str | None = None) -> None:
         """Add rows. Without ``partition_by``, they follow the layout that the table has."""
         self._refuse_stream_sink(rows.sparkSession)
+        if any(Folder(rows.sparkSession, self.path).names(f"{COMPACTION}-*/{UNFINISHED}")):
+            raise ValueError(f"A compaction of {self.path} was interrupted; run it again before appending")
         self._writer(rows, self._layout_for_append(rows.sparkSession, partition_by)).mode("append").save(self.path)
 
     def stream_writer(self, rows: DataFrame, checkpoint: str, partition_by: str | None = None) -> DataStreamWriter:

@@ -4,18 +4,24 @@ Both hand out messages in the shape of ``MESSAGE_SCHEMA``. Publishers supply ``p
 know them, the ``ORIGIN`` columns, which travel beside the payload.
 """
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+from datetime import UTC, datetime, timedelta
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from gustline.functions.times import clock_time
 from gustline.schemas import ddl
+from gustline.sources.folders import Folder
 from gustline.sources.tables import Table
 
 ORIGIN = {"turbine_id": "bigint", "file_id": "bigint", "line_no": "int"}
 MESSAGE_SCHEMA = {"message_id": "bigint", "published_ts": "timestamp_ntz", "payload": "binary", **ORIGIN}
+# The name of a folder topic's marker file ends with the first free message id, except while it is being published to.
+_NEXT_ID = "_next_id_"
 
 
 class Topic(Protocol):
@@ -27,8 +33,8 @@ class Topic(Protocol):
     def stream_writer(self, messages: DataFrame, checkpoint: str) -> DataStreamWriter:
         """A writer that publishes a stream of messages with ``file_id`` and ``line_no``."""
 
-    def replay(self, spark: SparkSession) -> DataFrame:
-        """Every message from the first to the present end; no consumer's progress changes."""
+    def replay(self, spark: SparkSession, since: datetime | None = None) -> DataFrame:
+        """Every message published from ``since``, or ever, to the present end; no consumer's progress changes."""
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
         """Every message from the first on, as a stream."""
@@ -36,27 +42,38 @@ class Topic(Protocol):
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic kept as Parquet files in a shared folder, for one publisher at a time."""
+    """A topic kept as Parquet files in a shared folder, for one publisher at a time. Readers get ``options``."""
 
     path: str
     max_files_per_batch: int | None = None
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def publish(self, messages: DataFrame) -> None:
-        log, first_id = Table(self.path), 0
-        if log.has_data(messages.sparkSession):
-            first_id = self.replay(messages.sparkSession).agg(F.max("message_id") + 1).first()[0] or 0
-        log.append(self._stamped(messages, F.monotonically_increasing_id() + first_id))
+        """The log is searched for its last id only if no finished publish has noted the next one."""
+        spark, log, observed = messages.sparkSession, Table(self.path), Observation()
+        folder, first_id = Folder(spark, self.path), 0
+        marker = next((name for name in folder.names(f"{_NEXT_ID}*") if name != _NEXT_ID), None)
+        if marker:
+            first_id = int(marker.removeprefix(_NEXT_ID))
+            folder.rename(marker, _NEXT_ID)
+        else:
+            folder.touch(_NEXT_ID)
+            if log.has_data(spark):
+                first_id = self.replay(spark).agg(F.max("message_id") + 1).first()[0] or 0
+        stamped = self._stamped(messages, F.monotonically_increasing_id() + first_id)
+        log.append(stamped.observe(observed, (F.max("message_id") + 1).alias("next_id")))
+        folder.rename(_NEXT_ID, f"{_NEXT_ID}{observed.get.get('next_id') or first_id}")
 
     def stream_writer(self, messages: DataFrame, checkpoint: str) -> DataStreamWriter:
         message_id = F.shiftleft("file_id", 31).bitwiseOR(F.col("line_no"))
         return Table(self.path).stream_writer(self._stamped(messages, message_id), checkpoint)
 
-    def replay(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(ddl(MESSAGE_SCHEMA)).parquet(self.path)
+    def replay(self, spark: SparkSession, since: datetime | None = None) -> DataFrame:
+        return _published(spark.read.schema(ddl(MESSAGE_SCHEMA)).options(**self.options).parquet(self.path), since)
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
-        options = {"maxFilesPerTrigger": self.max_files_per_batch} if self.max_files_per_batch else {}
-        return Table(self.path).read_stream(spark, MESSAGE_SCHEMA, options)
+        pace = {"maxFilesPerTrigger": self.max_files_per_batch} if self.max_files_per_batch else {}
+        return Table(self.path).read_stream(spark, MESSAGE_SCHEMA, {**pace, **self.options})
 
     @staticmethod
     def _stamped(messages: DataFrame, message_id: Column) -> DataFrame:
@@ -70,11 +87,15 @@ class FolderTopic:
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic. The origin of a message travels in its headers; delivery is at least once."""
+    """A Kafka topic. The origin of a message travels in its headers; delivery is at least once.
+
+    ``options`` go to Spark's connector and override the defaults: credentials, say, or other ``startingOffsets``.
+    """
 
     servers: str
     name: str
     max_messages_per_batch: int | None = None
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def publish(self, messages: DataFrame) -> None:
         to_kafka_records(messages).write.format("kafka").options(**self.write_options()).save()
@@ -83,16 +104,17 @@ class KafkaTopic:
         writer = to_kafka_records(messages).writeStream.format("kafka")
         return writer.options(**self.write_options(), checkpointLocation=checkpoint)
 
-    def replay(self, spark: SparkSession) -> DataFrame:
-        return from_kafka_records(spark.read.format("kafka").options(**self.read_options()).load())
+    def replay(self, spark: SparkSession, since: datetime | None = None) -> DataFrame:
+        records = spark.read.format("kafka").options(**self.read_options(since)).load()
+        return _published(from_kafka_records(records), since)
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
         return from_kafka_records(spark.readStream.format("kafka").options(**self.read_options()).load())
 
     def write_options(self) -> dict[str, str]:
-        return {"kafka.bootstrap.servers": self.servers, "topic": self.name}
+        return {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
 
-    def read_options(self) -> dict[str, str]:
+    def read_options(self, since: datetime | None = None) -> dict[str, str]:
         options = {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
@@ -101,7 +123,16 @@ class KafkaTopic:
         }
         if self.max_messages_per_batch:
             options["maxOffsetsPerTrigger"] = str(self.max_messages_per_batch)
-        return options
+        if since:
+            # The broker counts instants. Seeking a day early covers any session time zone; a filter does the rest.
+            instant = since.replace(tzinfo=UTC) - timedelta(days=1)
+            options["startingTimestamp"] = str(max(0, int(instant.timestamp() * 1000)))
+            options["startingOffsetsByTimestampStrategy"] = "latest"
+        return {**options, **self.options}
+
+
+def _published(messages: DataFrame, since: datetime | None) -> DataFrame:
+    return messages.where(F.col("published_ts") >= clock_time(since)) if since else messages
 
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:
@@ -130,14 +161,14 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     )
 
 
-def open_topic(address: str, batch_limit: int | None = None) -> Topic:
+def open_topic(address: str, batch_limit: int | None = None, options: Mapping[str, str] | None = None) -> Topic:
     """The topic at ``kafka://host:port/name`` or in the folder ``address``.
 
     ``batch_limit`` paces streams: the most messages (Kafka) or files (folder) in one micro-batch.
     """
     if not address.startswith("kafka://"):
-        return FolderTopic(address, batch_limit)
+        return FolderTopic(address, batch_limit, options or {})
     servers, _, name = address.removeprefix("kafka://").partition("/")
     if not servers or not name:
         raise ValueError(f"Expected kafka://host:port/name, got {address}")
-    return KafkaTopic(servers, name, batch_limit)
+    return KafkaTopic(servers, name, batch_limit, options or {})

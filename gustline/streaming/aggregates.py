@@ -15,7 +15,7 @@ from gustline.sources.merging import MergeTarget
 from gustline.sources.running_hours import add_readings, running_hourly_table
 from gustline.sources.tables import Table
 from gustline.sources.topics import Topic
-from gustline.streaming.runs import StreamRun, arriving_readings
+from gustline.streaming.runs import BatchLog, StreamRun, arriving_readings
 from gustline.workspace import cached
 
 TURBINE_BUCKETS = 8
@@ -125,7 +125,7 @@ def start_site_output(
     ``max_delay`` stay out of the windows and are counted per site and micro-batch in ``late_counts``.
     The register is read anew for every micro-batch, so new turbines need no restart.
     """
-    target = site_output_table(spark, windows)
+    target, late_log = site_output_table(spark, windows), BatchLog(late_counts, ["site_id"])
 
     def store(batch: DataFrame, batch_id: int) -> None:
         sites = turbines.read(spark).select("turbine_id", "site_id").dropna()
@@ -140,7 +140,7 @@ def start_site_output(
         )
         with cached(slot_totals) as slots:
             late = slots.where("is_late").groupBy("site_id").agg(F.sum("reading_count").alias("late_count"))
-            late_counts.replace_partitions(late.withColumn("batch_id", F.lit(batch_id)), "batch_id")
+            late_log.append(late.withColumn("create_date", F.current_date()), batch_id)
             # Slots, not messages, are copied into their six windows.
             window_start = F.window("slot", "1 hour", "10 minutes")["start"]
             changes = _window_totals(slots.where(~F.col("is_late")).withColumn("window_start", window_start))

@@ -6,13 +6,15 @@ that later messages overtake is not deleted but marked ``retracted``, so whoever
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from gustline.functions.columns import any_of
 from gustline.functions.times import HOUR, clock_time, period_start
 from gustline.operators.readings import POINT_KEYS, is_identified, with_numbers
 from gustline.operators.sequences import find_runs, fuse_spans
+from gustline.operators.skew import broadcast_if_small
 from gustline.signals import CURVE, POWER, USABLE_CURVE_KW
 from gustline.sources.merging import MergeTarget
 from gustline.sources.tables import Table
@@ -33,12 +35,11 @@ def _standing(alerts: MergeTarget) -> DataFrame:
     return alerts.read().where(~F.col("retracted")).drop("retracted")
 
 
-def _revise(alerts: MergeTarget, before: DataFrame, after: DataFrame, batch_id: int) -> None:
-    """Store the rows of ``after`` that are new or changed, and retract those that only ``before`` has."""
-    keys = alerts.keys
+def _revisions(before: DataFrame, after: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """The rows of ``after`` that are new or changed, and as retracted those that only ``before`` has."""
     details = F.struct(*(name for name in after.columns if name not in keys))
     old, new = F.col("old"), F.col("new")
-    changes = (
+    return (
         before.select(*keys, details.alias("old"))
         .unionByName(after.select(*keys, details.alias("new")), allowMissingColumns=True)
         .groupBy(*keys)
@@ -47,7 +48,6 @@ def _revise(alerts: MergeTarget, before: DataFrame, after: DataFrame, batch_id:
         .select(*keys, F.coalesce(new, old).alias("details"), new.isNull().alias("retracted"))
         .select(*keys, "details.*", "retracted")
     )
-    alerts.merge(changes, position=batch_id)
 
 
 def underperformance_table(spark: SparkSession, table: Table) -> MergeTarget:
@@ -79,13 +79,12 @@ def start_underperformance_alerts(
         if episodes.recover() == batch_id:
             return
         with cached(batch.distinct()) as weak:
-            earliest = weak.agg(F.min("signal_ts")).first()[0]
-            if earliest is None:
+            if weak.isEmpty():
                 return
             points.append_new(weak.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-            fresh = points.read_partitions_of(weak).where(F.col("batch_id") == batch_id)
+            fresh = points.read_near(weak).where(F.col("batch_id") == batch_id)
         instants = fresh.select("turbine_id", F.col("signal_ts").alias("start"), F.col("signal_ts").alias("end"))
-        before = _standing(episodes).where(F.col("last_day") >= (clock_time(earliest) - max_gap).cast("date"))
+        before = episodes_within_reach(_standing(episodes), fresh, max_gap)
         stored_spans = before.select("turbine_id", *(F.col(name).alias(span) for span, name in span_names.items()))
         spans = find_runs(instants, ["turbine_id"], max_gap).unionByName(stored_spans)
         after = (
@@ -93,13 +92,28 @@ def start_underperformance_alerts(
             .withColumnsRenamed(span_names)
             .withColumns({"is_alert": F.col("weak_count") >= min_points, "last_day": F.col("last_ts").cast("date")})
         )
-        _revise(episodes, before, after, batch_id)
+        episodes.defer(_revisions(before, after, episodes.keys), batch_id)
 
     readings = with_numbers(arriving_readings(spark, topic).where(is_identified()), POWER, CURVE)
     is_weak = (F.col("curve") >= USABLE_CURVE_KW) & (F.col("power") < F.col("curve") / 2)
     return run.store_batches(readings.where(is_weak).select(*POINT_KEYS, "signal_date"), store, owns=[table])
 
 
+def episodes_within_reach(episodes: DataFrame, points: DataFrame, max_gap: timedelta) -> DataFrame:
+    """The episodes that come within ``max_gap`` of a day on which their own turbine has one of the ``points``."""
+    first_ts, day = F.col("first_ts"), F.col("signal_date")
+
+    def touches(text: str) -> Column:
+        midnight = F.lit(text).cast("timestamp_ntz")
+        return (F.col("last_day") >= (midnight - max_gap).cast("date")) & (first_ts < midnight + (max_gap + 24 * HOUR))
+
+    days = points.select("turbine_id", day).distinct()
+    on_any_of_the_days = any_of([touches(text) for (text,) in days.select(day.cast("string")).distinct().collect()])
+    reach = F.sequence((first_ts - max_gap).cast("date"), (F.col("last_ts") + max_gap).cast("date"))
+    by_day = episodes.where(on_any_of_the_days).withColumn("signal_date", F.explode(reach))
+    return by_day.join(broadcast_if_small(days), days.columns, "semi").select(*episodes.columns).distinct()
+
+
 def silence_table(spark: SparkSession, table: Table) -> MergeTarget:
     """All silences, laid out by the day they end on. Those that still last are in the null partition."""
     silence = {"turbine_id": "bigint", "last_heard": "timestamp_ntz", "resumed_ts": "timestamp_ntz"}
@@ -138,7 +152,7 @@ def start_silence_alerts(
                 .withColumn("is_alert", F.col("turbine_id").isNotNull() & last_heard.isNotNull() & is_long)
                 .withColumn("resumed_day", resumed.cast("date"))
             )
-            _revise(silences, before, after, batch_id)
+            silences.merge(_revisions(before, after, silences.keys), position=batch_id)
 
     return run.store_batches(topic.subscribe(spark).select("turbine_id", "published_ts"), store, owns=[table])
 

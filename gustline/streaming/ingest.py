@@ -13,7 +13,7 @@ from gustline.signals import MEASURE_NAMES, STORED_MEASURES
 from gustline.sources.merging import MergeTarget
 from gustline.sources.tables import Table
 from gustline.sources.topics import Topic
-from gustline.streaming.runs import StreamRun, arriving_readings
+from gustline.streaming.runs import BatchLog, StreamRun, arriving_readings
 from gustline.workspace import cached
 
 INGESTED = {
@@ -31,6 +31,7 @@ QUARANTINED = {
     "published_ts": "timestamp_ntz",
     "verdict": "string",
     "payload": "binary",
+    "create_date": "date",
 }
 ACCEPTED = "accepted"
 
@@ -81,16 +82,15 @@ def start_validated_ingest(
 ) -> StreamingQuery:
     """Append sound messages to ``readings``, and the others with verdict and payload to ``quarantine``.
 
-    The topic is read once. In both tables a micro-batch has a partition of its own, ``batch_id``, which it
-    replaces if it has to be repeated; so a restart duplicates nothing.
+    The topic is read once. Both tables have a folder per ``create_date``, and a restart duplicates nothing.
     """
     is_accepted = F.col("verdict") == ACCEPTED
+    sound, faulty = (BatchLog(table, ["message_id"]) for table in (readings, quarantine))
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))) as checked:
-            faulty = checked.where(~is_accepted)
-            readings.replace_partitions(checked.where(is_accepted).select(*INGESTED, "batch_id"), "batch_id")
-            quarantine.replace_partitions(faulty.select(*QUARANTINED, "batch_id"), "batch_id")
+        with cached(batch) as checked:
+            sound.append(checked.where(is_accepted).select(*INGESTED), batch_id)
+            faulty.append(checked.where(~is_accepted).select(*QUARANTINED), batch_id)
 
     checked = with_ingest_time(with_verdict(arriving_readings(spark, topic)))
     faulty_payload = F.when(~is_accepted, F.col("payload")).alias("payload")

@@ -4,9 +4,11 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gustline.operators.messages import message_readings
+from gustline.operators.skew import join_on
 from gustline.sources.tables import Table
 from gustline.sources.topics import Topic
 
@@ -50,6 +52,25 @@ class StreamRun:
         return writer.trigger(**trigger).start()
 
 
+class BatchLog:
+    """Appends each micro-batch's rows exactly once to a table that has a folder per ``create_date``.
+
+    Spark's file sink serves one table per query, so a stream with several outputs uses this instead. Rows carry
+    their ``batch_id``. Only the first batch after a start can be a repeat, and only its missing ``keys`` are added.
+    """
+
+    def __init__(self, table: Table, keys: Sequence[str]):
+        self._table, self._keys, self._may_repeat = table, keys, True
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        rows = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        if self._may_repeat and self._table.has_data(rows.sparkSession):
+            stored = self._table.read(rows.sparkSession, dict(rows.dtypes)).where(F.col("batch_id") == batch_id)
+            rows = join_on(rows, stored.select(*self._keys), self._keys, "anti")
+        self._table.append(rows, "create_date")
+        self._may_repeat = False
+
+
 def arriving_readings(spark: SparkSession, topic: Topic) -> DataFrame:
     """The stream of all messages from the earliest on, each with the reading that it carries."""
     return message_readings(topic.subscribe(spark))

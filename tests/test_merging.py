@@ -1,6 +1,7 @@
 """Merges into partitioned tables, including merges that die half way."""
 
 import shutil
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -33,10 +34,11 @@ def target(spark, tmp_path, configure, request) -> MergeTarget:
     return MergeTarget(spark, Table(str(tmp_path / "table")), SCHEMA, ("key",), "day")
 
 
-def add(target: MergeTarget, rows, position):
-    def add_up(amounts):
-        return amounts.groupBy("key", "day").agg(F.sum("amount").alias("amount"))
+def add_up(amounts):
+    return amounts.groupBy("key", "day").agg(F.sum("amount").alias("amount"))
+
 
+def add(target: MergeTarget, rows, position):
     target.merge(literal_table(target.spark, rows, SCHEMA), add_up, position)
 
 
@@ -88,6 +90,28 @@ def test_an_unfinished_first_write_never_counts(target, monkeypatch):
     assert (target.recover(), rows_of(target.read())) == (3, [("c", 10, 2)])
 
 
+def test_deferred_changes_count_once_through_any_crash(spark, target, monkeypatch):
+    target = replace(target, fold=add_up)
+    first, second = (literal_table(spark, rows, SCHEMA) for rows in (FIRST, SECOND))
+    target.defer(first, 0)
+    for step, meanwhile in ((lambda: target.defer(second, 1), rows_of(first)), (target.compact, BOTH)):
+        with monkeypatch.context() as patch, pytest.raises(Crash):
+            patch.setattr(Folder, "rename", crash)
+            step()
+        assert rows_of(target.read()) == meanwhile
+        step()
+        step()
+        assert rows_of(target.read()) == BOTH
+    assert (target.recover(), rows_of(target.table.read(spark))) == (1, BOTH)
+
+
+def test_the_last_deferred_change_wins_and_a_full_journal_is_merged_in(spark, target):
+    target = replace(target, max_journal=2)
+    for position, (amount, in_partitions) in enumerate([(9, 9), (7, 9), (5, 9), (6, 6), (1, 6)]):
+        target.defer(literal_table(spark, [("a", amount, 1)], SCHEMA), position)
+        assert (rows_of(target.read()), target.table.read(spark).first().amount) == ([("a", amount, 1)], in_partitions)
+
+
 def test_rows_of_unknown_origin_can_be_upserted_but_not_added_to(spark, target):
     target.table.create(literal_table(spark, FIRST, SCHEMA), "day")
     with pytest.raises(ValueError, match="no record"):

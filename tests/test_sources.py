@@ -5,7 +5,8 @@ from datetime import datetime
 
 import pytest
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, SparkRuntimeException
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from gustline.plans.publishing import publish_csv, replay_text
@@ -62,6 +63,28 @@ def test_topic_addresses():
         open_topic("kafka://a:9092")
 
 
+def test_kafka_takes_the_callers_options_and_starting_point():
+    # The credential is made up for this test.
+    options = {"kafka.sasl.jaas.config": "made-up-secret", "startingOffsets": "latest"}
+    topic = open_topic("kafka://a:9092/telemetry", options=options)
+    assert topic.read_options().items() >= options.items() and topic.write_options().items() >= options.items()
+    assert topic.read_options(since=datetime(1970, 1, 2, 0, 0, 5))["startingTimestamp"] == "5000"
+    assert "made-up-secret" not in repr(topic)
+
+
+def test_publishing_searches_the_log_only_after_a_failure(spark, tmp_path, monkeypatch):
+    topic, messages = FolderTopic(str(tmp_path / "topic")), frame(spark, [("a",), ("b",)], "payload string")
+    with monkeypatch.context() as patch:
+        patch.delattr(FolderTopic, "replay")
+        for batch in (messages, messages.limit(0), messages):
+            topic.publish(batch)
+        patch.delattr(Observation, "get")
+        with pytest.raises(AttributeError):
+            topic.publish(messages)
+    topic.publish(messages)
+    assert topic.replay(spark).select("message_id").distinct().count() == 8
+
+
 def test_messages_survive_the_shape_of_kafka_records(spark):
     records = to_kafka_records(frame(spark, [(7, "{}"), (None, None)], "turbine_id bigint, payload string"))
     assert records.columns == ["value", "headers"]
@@ -89,6 +112,15 @@ def test_create_append_and_replace(spark, tmp_path, table_format):
     assert rows_of(table.read(spark)) == [(1, 1), (2, 2)]
 
 
+def test_a_replacement_that_fails_half_way_leaves_the_old_rows(spark, tmp_path):
+    table = Table(str(tmp_path / "table"))
+    table.create(spark.range(2))
+    with pytest.raises(SparkRuntimeException, match="lost"):
+        table.replace(spark.range(100).select(F.when(F.col("id") < 60, F.col("id")).otherwise(F.raise_error("lost")).alias("id")))
+    table.replace(table.read(spark).withColumn("id", F.col("id") + 1))
+    assert rows_of(table.read(spark)) == [(1,), (2,)]
+
+
 def test_replacing_a_partition_leaves_the_others_alone(spark, tmp_path):
     table = Table(str(tmp_path / "table"))
     table.create(literal_table(spark, [(1, 1), (2, 2), (None, 3)], PAIRS), "day")
