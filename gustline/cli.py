@@ -5,7 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,14 +13,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gustline.models.power_model import PowerModel
 from gustline.operators.readings import preview
-from gustline.plans import curation, hourly, labelling, publishing, training
+from gustline.plans import compaction, curation, history, hourly, labelling, publishing, training
 from gustline.queries.catalog import all_queries
-from gustline.session import build_session
+from gustline.session import FORMAT_SETTINGS, build_session
 from gustline.sources.csv_files import read_csv
 from gustline.sources.fleet import LOGGER_FILE_SCHEMA
+from gustline.sources.running_hours import running_hourly_table
 from gustline.sources.tables import Table
 from gustline.sources.topics import open_topic
-from gustline.streaming import aggregates, alerts, ingest, learning
+from gustline.streaming import aggregates, alerts, ingest, learning, reprocessing
 from gustline.streaming.runs import StreamRun
 
 Outcome = DataFrame | StreamingQuery | None
@@ -36,6 +37,13 @@ class Command:
     run: Callable[[SparkSession, argparse.Namespace], Outcome]
 
 
+def _option(text: str) -> tuple[str, str]:
+    name, is_pair, value = text.partition("=")
+    if not is_pair:
+        raise argparse.ArgumentTypeError("expected NAME=VALUE")
+    return name, value
+
+
 _ARGUMENTS = {
     "csv": {"help": "a headered CSV file, or a folder of them"},
     "topic": {"help": "a folder, or kafka://host:port/name"},
@@ -49,9 +57,20 @@ _ARGUMENTS = {
     "--by-load-day": {"action": "store_true", "help": "lay a new table out in a folder per create_date"},
     "--rows": {"type": int, "default": 20},
     "--before": {"type": datetime.fromisoformat, "help": "take only the loads stored before this time"},
+    "--lookback": {"type": lambda days: timedelta(float(days)), "help": "check only this many days for late loads"},
+    "--since": {"type": datetime.fromisoformat, "help": "take only the messages published from this time on"},
     "--model": {"help": "the folder of the saved model"},
     "--output": {"help": "create this table instead of printing the rows"},
 }
+_TOPIC_OPTIONS = {
+    "--topic-option": {
+        "type": _option,
+        "action": "append",
+        "default": [],
+        "metavar": "NAME=VALUE",
+        "help": "an option for the topic's connector, such as startingOffsets or a credential; may be repeated",
+    },
+}
 _STREAM_OPTIONS = {
     "--drain": {"action": "store_true", "help": "end once everything that has arrived is stored"},
     "--interval": {"default": StreamRun.interval, "help": "the time between micro-batches, such as '1 minute'"},
@@ -132,8 +151,26 @@ COMMANDS = (
     Command(
         "refresh-incrementally",
         "add newly stored readings to a per-turbine hourly table",
-        "source target --before",
-        lambda spark, args: hourly.refresh_incrementally(spark, args.source, args.target, args.before),
+        "source target --before --lookback",
+        lambda spark, args: hourly.refresh_incrementally(spark, args.source, args.target, args.before, args.lookback),
+    ),
+    Command(
+        "compact-hourly",
+        "move the deferred changes of a running hourly table into its partitions",
+        "table",
+        lambda spark, args: running_hourly_table(spark, args.table).compact(),
+    ),
+    Command(
+        "hourly-history",
+        "replace the table of every daily version of each turbine-hour",
+        "source target",
+        lambda spark, args: history.write_hourly_history(spark, args.source, args.target),
+    ),
+    Command(
+        "hourly-as-of",
+        "print the per-turbine hourly table as it stood at the end of a day",
+        "history day",
+        lambda spark, args: history.hourly_as_of(spark, args.history, args.day),
     ),
     Command(
         "rename",
@@ -177,6 +214,30 @@ COMMANDS = (
         "topic target",
         lambda spark, args: curation.upsert_messages(args.topic.replay(spark), args.target),
     ),
+    Command(
+        "compact-current",
+        "move the deferred changes of the table of current readings into its partitions",
+        "table",
+        lambda spark, args: curation.current_table(spark, args.table).compact(),
+    ),
+    Command(
+        "compact",
+        "merge the small files of a partitioned table",
+        "table",
+        lambda spark, args: compaction.compact(spark, args.table),
+    ),
+    Command(
+        "stream-decoded",
+        "store every message as numbers, in a table that reprocess can repair",
+        "topic table checkpoint",
+        lambda spark, args: reprocessing.start_decoded_ingest(spark, args.topic, args.table, args.stream),
+    ),
+    Command(
+        "reprocess",
+        "read a topic again and repair the rows of stream-decoded",
+        "topic table --since",
+        lambda spark, args: reprocessing.reprocess(spark, args.topic, args.table, args.since),
+    ),
     Command(
         "backfill",
         "append what an export has and a readings table lacks",
@@ -267,6 +328,8 @@ def build_parser() -> argparse.ArgumentParser:
         subparser = subparsers.add_parser(command.name, help=command.summary, description=command.summary)
         subparser.set_defaults(command=command, batch_limit=None)
         arguments = {name: _ARGUMENTS.get(name, {"help": "a table"}) for name in command.arguments.split()}
+        if "topic" in arguments:
+            arguments.update(_TOPIC_OPTIONS)
         if "checkpoint" in arguments:
             arguments.update(_STREAM_OPTIONS)
         for name, settings in arguments.items():
@@ -281,7 +344,7 @@ def _open_stores(args: argparse.Namespace) -> None:
         if name not in _ARGUMENTS:
             setattr(args, name, Table(getattr(args, name), args.table_format))
     if "topic" in args:
-        args.topic = open_topic(args.topic, args.batch_limit)
+        args.topic = open_topic(args.topic, args.batch_limit, dict(args.topic_option))
     if "checkpoint" in args:
         args.stream = StreamRun(args.checkpoint, until_stopped=not args.drain, interval=args.interval)
 
@@ -302,7 +365,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(message)s")
     logging.getLogger("gustline").setLevel(logging.INFO)
     _open_stores(args)
-    outcome = args.command.run(SparkSession.getActiveSession() or build_session(f"gustline {args.command.name}"), args)
+    settings = FORMAT_SETTINGS.get(args.table_format)
+    spark = SparkSession.getActiveSession() or build_session(f"gustline {args.command.name}", settings=settings)
+    outcome = args.command.run(spark, args)
     if isinstance(outcome, StreamingQuery):
         outcome.awaitTermination()
     elif outcome is not None:

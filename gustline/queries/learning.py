@@ -6,7 +6,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gustline.models import classifier, efficiency, features, forecast, regimes, validation
+from gustline.models import classifier, day_ahead, efficiency, features, forecast, regimes, validation
 from gustline.models.features import ALL_FEATURES, LABEL, SENSOR_FEATURES, STATUS_INDEX
 from gustline.models.power_model import PowerModel
 from gustline.operators.hourly import TURBINE_HOUR_KEYS, hourly_means
@@ -197,6 +197,12 @@ def next_hour_forecast(spark: SparkSession, data_dir: str, start: datetime = REP
     return forecast.next_hour_forecast(Fleet(spark, data_dir).readings(), start)
 
 
+def day_ahead_site_forecast(spark: SparkSession, data_dir: str, start: datetime = REPORT_DAY_START) -> DataFrame:
+    """Each site's hourly power from ``start`` on, forecast at the midnight before, with an 80 percent range."""
+    fleet = Fleet(spark, data_dir)
+    return day_ahead.day_ahead_forecast(fleet.readings(), fleet.turbines(), start)
+
+
 def operating_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every complete turbine-hour assigned to one of four regimes that are learned from the data."""
     return regimes.with_regimes(_turbine_hours(spark, data_dir)).select(*TURBINE_HOUR_KEYS, "regime")

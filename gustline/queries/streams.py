@@ -1,6 +1,7 @@
 """The streaming jobs, each run from the topic's first message to its last, with the table it leaves."""
 
 import logging
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from gustline.queries.common_sql import (
     MESSAGES,
     NUMBERS,
     band,
+    number,
     prediction,
     ridge,
     with_model,
@@ -20,12 +22,15 @@ from gustline.queries.common_sql import (
 from gustline.sources.fleet import Fleet
 from gustline.sources.running_hours import running_hourly_table
 from gustline.sources.tables import Table
-from gustline.streaming import aggregates, alerts, ingest, learning
+from gustline.streaming import aggregates, alerts, ingest, learning, reprocessing
 from gustline.streaming.runs import StreamRun
 from gustline.workspace import new_folder
 
 logger = logging.getLogger(__name__)
 
+# Where the topic is read again from, unless another point is given.
+REPROCESS_FROM = datetime(2018, 1, 16, 12)
+
 _WIND = learning.READING_RIDGE.features
 _COMPLETE = "power + speed + curve + direction IS NOT NULL"
 
@@ -43,6 +48,27 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read(spark, ingest.INGESTED)
 
 
+def reprocess_topic(spark: SparkSession, data_dir: str, since: datetime = REPROCESS_FROM) -> DataFrame:
+    """Ingest the topic, then read it again from ``since`` to recover the fields that the fixed schema dropped."""
+    (run, table), topic = _fresh_stores(spark, "decoded"), Fleet(spark, data_dir).topic()
+    reprocessing.start_decoded_ingest(spark, topic, table, run).awaitTermination()
+    reprocessing.reprocess(spark, topic, table, since)
+    return reprocessing.decoded_table(spark, table).read().drop("publish_date")
+
+
+REPROCESS_TOPIC_SQL = f"""
+WITH {MESSAGES},
+reread AS (
+    SELECT *, published_ts >= '{REPROCESS_FROM}' AS again,
+        if(again, body ->> '$."Nacelle Temp (°C)"', NULL) AS nacelle_text,
+        coalesce(winddirection_deg, if(again, body ->> '$."Wind Direction (Â°)"', NULL)) AS direction_text
+    FROM messages)
+SELECT message_id, turbine_id, signal_ts, power, speed, curve, {number("direction_text")} AS direction,
+    {number("nacelle_text")} AS nacelle_temp, if(again, 2, 1) AS decoder_version
+FROM reread
+"""
+
+
 def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the sound messages and quarantine the rest; the verdict on every message, from both tables."""
     run, readings, quarantine = _fresh_stores(spark, "readings", "quarantine")

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from gustline.operators import hourly, naming, readings
 from gustline.operators.hourly import TURBINE_HOUR_COLUMNS
 from gustline.operators.readings import POINT_KEYS
-from gustline.plans import curation, labelling
+from gustline.plans import curation, history, labelling
 from gustline.plans import hourly as hourly_jobs
+from gustline.plans.reports import stored_reports
 from gustline.queries.common_sql import (
     HOURLY_MEANS,
     IDENTIFIED,
@@ -56,8 +57,8 @@ READING_BANDS_SQL = f"""SELECT *, {band(number("activepower_kw"))} AS generation
 
 def refresh_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fleet's hourly means with their generation status: the table that the power model reads."""
-    target = Table(new_folder(spark, "hourly"))
-    hourly_jobs.refresh_hourly(spark, Fleet(spark, data_dir).table("readings"), target)
+    target, report = Table(new_folder(spark, "hourly")), stored_reports(new_folder(spark, "reports"))
+    hourly_jobs.refresh_hourly(spark, Fleet(spark, data_dir).table("readings"), target, report)
     return target.read(spark)
 
 
@@ -95,10 +96,30 @@ FROM numbers GROUP BY 1, 2, 3
 """
 
 
+def hourly_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every daily version of each turbine-hour, which shows how late readings revised it."""
+    target = Table(new_folder(spark, "hourly-history"))
+    history.write_hourly_history(spark, Fleet(spark, data_dir).table("readings"), target)
+    return target.read(spark)
+
+
+HOURLY_REVISION_HISTORY_SQL = f"""
+WITH {NUMBERS},
+keyed AS (SELECT *, dense_rank() OVER (ORDER BY turbine_id, signal_date, hour) AS hour_key FROM numbers),
+versions AS (SELECT DISTINCT hour_key, create_date AS valid_from FROM keyed)
+SELECT turbine_id, signal_date, hour, (row_number() OVER in_order)::INT AS version_no, valid_from,
+    lead(valid_from) OVER in_order AS valid_to, count(*) AS reading_count, {HOURLY_MEANS},
+    lag({band("avg(power)")}) OVER in_order AS previous_status
+FROM versions JOIN keyed USING (hour_key) WHERE create_date <= valid_from
+GROUP BY turbine_id, signal_date, hour, valid_from
+WINDOW in_order AS (PARTITION BY turbine_id, signal_date, hour ORDER BY valid_from)
+"""
+
+
 def write_labelled_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one row per reading and measure, with the reading's band and the measure's display name."""
-    target = Table(new_folder(spark, "labelled-signals"))
-    labelling.write_labelled_signals(spark, Fleet(spark, data_dir).table("readings"), target)
+    target, report = Table(new_folder(spark, "labelled-signals")), stored_reports(new_folder(spark, "reports"))
+    labelling.write_labelled_signals(spark, Fleet(spark, data_dir).table("readings"), target, report)
     return target.read(spark)
 
 

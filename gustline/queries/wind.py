@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gustline.models import efficiency, logistic, weibull
+from gustline.models import change_points, efficiency, logistic, speed_repair, weibull
 from gustline.operators import power_curves, sampling, substitutes, wind
 from gustline.queries.common_sql import IDENTIFIED, NUMBERS, band
 from gustline.sources.fleet import Fleet
@@ -177,3 +177,39 @@ SELECT turbine_id, signal_ts, curve, if(own_line IS NULL, 'fleet', 'turbine') AS
 FROM (SELECT *, coalesce(own_line, (FROM fleet)) AS line FROM numbers LEFT JOIN own USING (turbine_id))
 WHERE power IS NULL AND curve IS NOT NULL
 """
+
+
+def efficiency_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each running turbine's share of its theoretical power shifted to a new level, and by how much."""
+    return change_points.efficiency_segments(Fleet(spark, data_dir).readings())
+
+
+def repair_wind_speed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each turbine's wind speed, rebuilt from the rest of its site wherever its own sensor was frozen or silent."""
+    fleet = Fleet(spark, data_dir)
+    return speed_repair.repair_speeds(fleet.readings(), fleet.turbines())
+
+
+REPAIR_WIND_SPEED_SQL = f"""
+WITH {NUMBERS},
+slots AS (
+    SELECT site_id, turbine_id, slot_start, max(speed) AS speed
+    FROM numbers JOIN turbines USING (turbine_id)
+    WHERE site_id IS NOT NULL AND signal_ts IS NOT NULL AND speed >= 0 AND speed < 50 GROUP BY ALL),
+runs AS (
+    SELECT *, epoch(slot_start) / 600 - row_number() OVER (PARTITION BY turbine_id, speed ORDER BY slot_start) AS run
+    FROM slots),
+sound AS (FROM runs QUALIFY count(*) OVER (PARTITION BY turbine_id, speed, run) < 6),
+referenced AS (
+    SELECT own.turbine_id, slot_start, avg(speed) AS reference_speed
+    FROM (SELECT DISTINCT site_id, turbine_id FROM slots) own
+    JOIN sound ON sound.site_id = own.site_id AND sound.turbine_id <> own.turbine_id GROUP BY ALL),
+lines AS (
+    SELECT turbine_id, regr_slope(speed, reference_speed) AS slope, regr_intercept(speed, reference_speed) AS intercept
+    FROM sound JOIN referenced USING (turbine_id, slot_start)
+    GROUP BY turbine_id HAVING count(*) >= 100 AND max(reference_speed) - min(reference_speed) > 1e-9)
+SELECT turbine_id, slot_start, if(speed IS NULL, 'missing', 'frozen') AS reason, reference_speed,
+    intercept + slope * reference_speed AS repaired_speed
+FROM (FROM referenced ANTI JOIN sound USING (turbine_id, slot_start))
+JOIN lines USING (turbine_id) LEFT JOIN slots USING (turbine_id, slot_start)
+"""

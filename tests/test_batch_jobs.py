@@ -1,19 +1,22 @@
 """What the batch jobs do to their tables, beyond the rows that they return."""
 
 import logging
+import shutil
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
 from gustline.operators import hourly, naming
 from gustline.operators.hourly import TURBINE_HOUR_COLUMNS
+from gustline.operators.messages import message_readings
 from gustline.operators.readings import preview
-from gustline.plans import curation, labelling
+from gustline.plans import compaction, curation, history, labelling
 from gustline.plans.hourly import refresh_hourly, refresh_incrementally
 from gustline.queries.tables import REFRESH_TURBINE_HOURLY_SQL, preview_readings
 from gustline.sources.fleet import EXPORT_COLUMNS, Fleet
-from gustline.sources.running_hours import running_hourly_table
+from gustline.sources.running_hours import add_readings, running_hourly_table
 from gustline.sources.tables import Table
 from tests.support import (
     EXPORT,
@@ -28,6 +31,7 @@ from tests.support import (
     physical_plan,
     reading,
     rows_of,
+    sample_data,
 )
 
 DAY = date(2018, 1, 1)
@@ -100,11 +104,73 @@ def test_incremental_refresh_adds_each_load_once(spark, source, target):
     source.append(frame(spark, [reading(1, 20, 1800, stored=at(9000)), reading(3, 0, stored=at(9001))], READINGS))
     for _ in range(2):
         refresh_incrementally(spark, source, target)
-    assert {name.split("/")[0] for name in before ^ data_files(target.path)} == {"signal_date=2018-01-01"}
+    assert before < data_files(target.path)
+    assert_fully_refreshed(spark, source, target)
+    running_hourly_table(spark, target).compact()
+    assert {name.split("/")[0] for name in before - data_files(target.path)} == {"signal_date=2018-01-01"}
+    assert_fully_refreshed(spark, source, target)
+
+
+def assert_fully_refreshed(spark, source: Table, target: Table) -> None:
     stored = running_hourly_table(spark, target).read().select(*TURBINE_HOUR_COLUMNS)
     assert_same_rows(stored.collect(), hourly.turbine_hourly_means(source.read(spark)).collect())
 
 
+def test_loads_that_appear_in_parts_or_out_of_order_are_counted(spark, source, target, monkeypatch):
+    refresh_incrementally(spark, source, target)
+    late = [reading(1, 0, 100, 1.5), reading(None, None, 5), reading(4, 0, 9, stored=at(-60)), reading(1, 0, 3, stored=at(1))]
+    source.append(frame(spark, late, READINGS))
+    with monkeypatch.context() as patch, pytest.raises(AttributeError):
+        patch.delattr(Table, "append")
+        refresh_incrementally(spark, source, target)
+    refresh_incrementally(spark, source, target)
+    assert_fully_refreshed(spark, source, target)
+
+
+def test_an_hour_of_messages_writes_only_the_hours_that_it_changes(spark, target):
+    fleet = Fleet(spark, sample_data("sf0.01"))
+    table, arrived = running_hourly_table(spark, target), fleet.messages().where("published_ts < '2018-01-15 01:00'")
+    add_readings(table, fleet.readings(), 0)
+    before = data_files(target.path)
+    add_readings(table, message_readings(arrived), 1)
+    written = sum(pq.read_metadata(f"{target.path}/{name}").num_rows for name in data_files(target.path) - before)
+    assert before < data_files(target.path)
+    assert written == hourly.turbine_hourly_means(message_readings(arrived)).count() < table.read().count() / 50
+
+
+def test_the_history_gives_the_hourly_table_of_any_day(spark, source, target):
+    first_load = hourly.turbine_hourly_means(source.read(spark)).collect()
+    source.append(frame(spark, [reading(1, 20, 1800, stored=at(3 * 1440))], READINGS))
+    history.write_hourly_history(spark, source, target)
+    everything = hourly.turbine_hourly_means(source.read(spark)).collect()
+    for day, expected in ((date(2017, 12, 31), []), (date(2018, 1, 3), first_load), (date(2018, 1, 4), everything)):
+        assert_same_rows(history.hourly_as_of(spark, target, day).collect(), expected)
+
+
+def test_compaction_survives_a_lost_partition_and_leaves_tidy_days_alone(spark, target, monkeypatch):
+    def lose_a_partition(*_):
+        shutil.rmtree(f"{target.path}/signal_date=2018-01-01")
+        raise OSError
+
+    load = frame(spark, [reading(1, 0, 5), reading(1, 0, 5), reading(None, None)], READINGS)
+    target.create(load.union(frame(spark, [reading(1, 1440)], READINGS)), "signal_date")
+    target.append(load)
+    expected, before = rows_of(target.read(spark)), data_files(target.path)
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Table, "replace_partitions", lose_a_partition)
+        compaction.compact(spark, target)
+    with pytest.raises(ValueError, match="interrupted"):
+        target.append(load)
+    compaction.compact(spark, target)
+    after = data_files(target.path)
+    compaction.compact(spark, target)
+    assert (rows_of(target.read(spark)), data_files(target.path)) == (expected, after)
+    assert len(target.read(spark).inputFiles()) == 3
+    assert [name.split("/")[0] for name in before & after] == ["signal_date=2018-01-02"]
+    target.append(load)
+    assert target.read(spark).count() == 10
+
+
 def test_one_typed_day_is_rewritten_and_read_alone(spark, source, target):
     curation.store_typed(spark, source, target)
     before = data_files(target.path)

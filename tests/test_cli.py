@@ -4,6 +4,7 @@ import csv
 import json
 
 import pytest
+from pyspark.sql import SparkSession
 
 from gustline.cli import main
 from gustline.signals import WIRE_FIELDS
@@ -87,3 +88,15 @@ def test_queries_can_be_listed_printed_and_stored(run, capsys):
     assert "wind_rose: For each site" in capsys.readouterr().out
     run("query daily_timestamp_counts % --output @/counts")
     assert len(run("preview @/counts")) == len(run("query daily_timestamp_counts %")) > 1
+
+
+def test_the_table_format_and_topic_options_reach_spark(monkeypatch):
+    built, replayed = [], []
+    monkeypatch.setattr(SparkSession, "getActiveSession", lambda: None)
+    monkeypatch.setattr("gustline.cli.build_session", lambda _, settings: built.append(settings))
+    monkeypatch.setattr("gustline.plans.publishing.replay_text", lambda _, topic: replayed.append(topic))
+    main("--table-format delta replay kafka://a:9092/t --topic-option kafka.client.id=a=b".split())
+    main("replay folder".split())
+    assert built[0]["spark.sql.extensions"] == "io.delta.sql.DeltaSparkSessionExtension" and not built[1]
+    assert built[0]["spark.sql.catalog.spark_catalog"].endswith(".DeltaCatalog")
+    assert replayed[0].read_options()["kafka.client.id"] == "a=b" and not replayed[1].options

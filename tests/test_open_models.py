@@ -1,16 +1,18 @@
 """The models without a closed form: their held-out accuracy, and that they never see the answer."""
 
 from datetime import date, datetime
+from itertools import pairwise
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from gustline.models import classifier, efficiency, features, forecast, regimes
+from gustline.models import change_points, classifier, day_ahead, efficiency, features, forecast, regimes
 from gustline.operators.hourly import TURBINE_HOUR_KEYS
 from gustline.queries import learning
 from gustline.sources.fleet import Fleet
 from tests import odd_fleet
-from tests.support import READINGS, START, assert_same_rows, at, frame, reading, sample_data, write_fleet
+from tests.support import READINGS, START, assert_same_rows, at, frame, numbers_of, reading, sample_data, write_fleet
 
 KEYS = list(TURBINE_HOUR_KEYS)
 
@@ -50,6 +52,65 @@ def test_the_classifier_is_accurate_and_calibrated(spark, data_dir):
     assert hours.confidence.between(0, 1).all() and hours.confidence.mean() == pytest.approx(accuracy, abs=0.1)
 
 
+def test_the_classifier_learns_rare_statuses_and_large_curves(spark):
+    cycle = [(100, 100), (400, 400), (800, 800), (0, 3500), *((1100 + 40 * step,) * 2 for step in range(46))]
+    rows = [
+        reading(turbine, 60 * hour, power, 9, curve, 180)
+        for hour in range(-40, 40)
+        for turbine, (power, curve) in enumerate(cycle)
+    ]
+    training, hours = features.split_at(features.turbine_hours(frame(spark, rows, READINGS)), date(2018, 1, 1))
+    assert classifier.classify_status(training, hours).where("predicted_status = generation_status").count() == 2000
+
+
+def test_the_day_ahead_forecast_beats_past_quantiles_and_uses_only_earlier_days(spark):
+    fleet, levels = Fleet(spark, sample_data("sf0.01")), np.array([0.1, 0.5, 0.9])
+    forecasts = day_ahead.day_ahead_forecast(fleet.readings(), fleet.turbines(), START).toPandas()
+    points = numbers_of(fleet.data_dir).merge(fleet.turbines().toPandas())
+    sites = points.groupby(["site_id", "hour_start", "turbine_id"]).power.mean().groupby(level=[0, 1]).mean().dropna()
+    pasts = {(site, hour): sites[site][sites[site].index < hour.floor("D")] for site, hour in sites.index if hour >= START}
+    pasts = {key: past for key, past in pasts.items() if len(past) >= 72}
+    assert len(forecasts) == len(pasts)
+    actual, *quantiles = forecasts.set_index(["site_id", "hour_start"]).loc[list(pasts)].to_numpy().T
+    assert actual == pytest.approx(sites[list(pasts)].to_numpy())
+
+    def loss(predicted: np.ndarray) -> float:
+        errors = actual[:, None] - predicted
+        return np.maximum(levels * errors, (levels - 1) * errors).mean()
+
+    baseline = np.array([np.quantile(past, levels, method="inverted_cdf") for past in pasts.values()])
+    assert loss(np.transpose(quantiles)) <= 0.85 * loss(baseline)
+    assert 0.7 <= np.mean((quantiles[0] <= actual) & (actual <= quantiles[2])) <= 0.9
+    assert (np.diff(quantiles, axis=0) >= 0).all()
+
+    altered = fleet.readings().withColumn("activepower_kw", F.expr("if(signal_ts < '2018-01-03', activepower_kw, '7')"))
+    again = day_ahead.day_ahead_forecast(altered, fleet.turbines(), START).where("hour_start < '2018-01-04'").toPandas()
+    both = forecasts.merge(again, on=["site_id", "hour_start"])
+    assert len(both) > 100 and both.p90_x.to_numpy() == pytest.approx(both.p90_y.to_numpy())
+
+
+def test_change_points_equal_a_search_of_all_divisions():
+    def divisions(size: int) -> list[list[int]]:
+        return [[size]] * (size >= 3) + [[first, *rest] for first in range(3, size) for rest in divisions(size - first)]
+
+    def rank(values: np.ndarray, lengths: list[int]) -> tuple:
+        error = sum(np.var(values[start:end]) * (end - start) for start, end in pairwise(np.cumsum([0, *lengths])))
+        return round(error + 0.25 * len(lengths), 9), len(lengths), lengths
+
+    rng = np.random.default_rng(6)
+    for size in [*range(17)] * 12:
+        values = np.repeat(rng.integers(3, size=size) / 2, rng.integers(1, 5, size))[:size]
+        expected = min(divisions(size), key=lambda lengths: rank(values, lengths), default=[])
+        assert change_points.best_division(values, 3, 0.25) == expected
+
+
+def test_a_drop_in_efficiency_is_dated(spark):
+    rows = [reading(1, 120 * step, 900 if step < 8 else 400, curve=1000) for step in range(14)]
+    rows += [reading(1, 60, 0, curve=1000), reading(1, 180, 5, curve=199), reading(2, 0, 900, curve=1000)]
+    segments = change_points.efficiency_segments(frame(spark, rows, READINGS)).collect()
+    assert_same_rows(segments, [(1, at(0), at(840), 8, 0.9, None), (1, at(960), at(1560), 6, 0.4, -0.5)])
+
+
 def test_the_forecast_beats_persistence(spark, data_dir):
     hours = learning.next_hour_forecast(spark, data_dir).toPandas()
     errors = (hours[["forecast", "previous_power"]].sub(hours.active_power_average, axis=0) ** 2).mean() ** 0.5

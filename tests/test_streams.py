@@ -16,7 +16,7 @@ from gustline.sources.folders import Folder
 from gustline.sources.running_hours import running_hourly_table
 from gustline.sources.tables import Table
 from gustline.sources.topics import FolderTopic
-from gustline.streaming import aggregates, alerts, ingest, learning
+from gustline.streaming import aggregates, alerts, ingest, learning, reprocessing
 from gustline.streaming.runs import StreamRun
 from tests.support import (
     FILES,
@@ -127,6 +127,37 @@ def test_validated_ingest(spark, rig):
     assert quarantined.select("message_id", "payload").exceptAll(as_sent).isEmpty()
 
 
+def test_twenty_batches_of_one_day_make_one_partition(spark, rig):
+    for number in range(20):
+        rig.deliver([(number, 1, at(0), payload(0, 1, 2, 3, 4)), (100 + number, 1, at(0), None)])
+    ingest.start_validated_ingest(spark, FolderTopic(rig.topic.path, 1), rig.table, rig.other, rig.run).awaitTermination()
+    for table in (rig.table, rig.other):
+        stored = table.read(spark).select("batch_id", "create_date").collect()
+        assert sorted(row.batch_id for row in stored) == list(range(20))
+        assert set(Folder(spark, table.path).data_names()) == {f"create_date={row.create_date}" for row in stored}
+
+
+def test_reprocessing_repairs_later_messages_and_the_stream_carries_on(spark, rig):
+    extra = {reprocessing.NACELLE_FIELD: "2e1", reprocessing.MANGLED_DIRECTION_FIELD: "90"}
+    mangled, junk = (json.dumps({**extra, "Wind Direction (°)": value}).encode() for value in (None, "x"))
+    rig.deliver([(1, 1, at(-1), mangled), (2, 1, at(9), mangled), (3, 1, at(10), mangled), (4, 1, at(10), junk)])
+    rig.drain(reprocessing.start_decoded_ingest)
+    assert "nacelle_temp" not in rig.table.read(spark).columns
+    for _ in range(2):
+        reprocessing.reprocess(spark, rig.topic, rig.table, at(10))
+    rig.forget_last_commit()
+    rig.deliver([(5, 1, at(11), mangled)])
+    rig.drain(reprocessing.start_decoded_ingest)
+    stored = reprocessing.decoded_table(spark, rig.table).read()
+    assert rows_of(stored.select("message_id", "direction", "nacelle_temp", "decoder_version")) == [
+        (1, None, None, 1),
+        (2, None, None, 1),
+        (3, 90, 20, 2),
+        (4, None, 20, 2),
+        (5, None, None, 1),
+    ]
+
+
 def test_deduplicating_ingest(spark, rig):
     rig.run_in_pieces(ingest.start_deduplicating_ingest)
     stored = ingest.distinct_readings_table(spark, rig.table).read()
@@ -177,6 +208,24 @@ def test_a_late_message_joins_two_episodes_across_midnight(spark, rig):
     assert table.read().where("retracted AND is_alert").count() == 1
 
 
+def test_a_late_message_reopens_only_its_own_turbines_day(spark, rig, monkeypatch):
+    def weak(turbine: int, time: int | str) -> tuple:
+        return 0, turbine, at(9999), payload(time, 10, 5, 200)
+
+    rig.deliver([weak(turbine, minute) for turbine in (1, 2) for minute in (600, 610, 5000)])
+    rig.drain(alerts.start_underperformance_alerts)
+    sorted_again, fuse = [], alerts.fuse_spans
+
+    def watched(spans, *rest):
+        sorted_again.extend(rows_of(spans.select("turbine_id", "start")))
+        return fuse(spans, *rest)
+
+    monkeypatch.setattr(alerts, "fuse_spans", watched)
+    rig.deliver([weak(1, 620), weak(2, "1 1 2000 0:0")])
+    rig.drain(alerts.start_underperformance_alerts)
+    assert sorted_again == [(1, at(600)), (1, at(620)), (2, at(0).replace(year=2000))]
+
+
 @pytest.mark.parametrize("in_order", [False, True])
 def test_silence_alerts(spark, rig, in_order):
     rig.run_in_pieces(alerts.start_silence_alerts, in_order=in_order)
