@@ -175,7 +175,9 @@ def _number_words(vocabulary: Vocabulary, limit: int, batches: Iterator[pa.Recor
         found, ends, known = [], [0], len(words.known)
         for chunk in new_chunks:
             parts = map(str.encode, split(chunk.decode()))
-            found += parts if len(chunk) <= _LONGEST_FOLD else (piece for part in parts for piece in _foldable(part, ranks))
+            if len(chunk) > _LONGEST_FOLD:
+                parts = [piece for part in parts for piece in _foldable(part, ranks)]
+            found += parts
             ends.append(len(found))
         word_numbers, new_words = words.add(pa.array(found, pa.large_binary()))
         words_of_chunks = pa.concat_arrays([words_of_chunks, pa.ListArray.from_arrays(ends, word_numbers)])
@@ -194,7 +196,8 @@ def _number_words(vocabulary: Vocabulary, limit: int, batches: Iterator[pa.Recor
 
 def _numbered_rows(**columns) -> pa.RecordBatch:
     size = len(next(iter(columns.values())))
-    return pa.record_batch([columns.get(each.name, pa.nulls(size, each.type)) for each in _NUMBERED_SCHEMA], _NUMBERED_SCHEMA)
+    filled = [columns.get(field.name, pa.nulls(size, field.type)) for field in _NUMBERED_SCHEMA]
+    return pa.record_batch(filled, _NUMBERED_SCHEMA)
 
 
 def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

@@ -74,7 +74,8 @@ def candidate_pairs(members: DataFrame, forest: Forest) -> DataFrame:
     leader = F.max(F.struct("leader_depth", "leader"))["leader"]
     chosen = members.groupBy("node").agg(F.array_append(neighbours, leader).alias("peers"))
     pairs = chosen.select("node", F.explode("peers").alias("peer")).where("node != peer")
-    return materialize(pairs.select(F.greatest("node", "peer").alias("node"), F.least("node", "peer").alias("peer")).distinct())
+    ends = F.greatest("node", "peer").alias("node"), F.least("node", "peer").alias("peer")
+    return materialize(pairs.select(*ends).distinct())
 
 
 def _adjacent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,7 +83,8 @@ def _adjacent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
         nodes, regions, paths = (batch[name].to_numpy() for name in ("node", "region", "path"))
         differences = paths[1:] ^ paths[:-1]
-        common = sum(differences >> (8 * level) == 0 for level in range(_PATH_LEVELS + 1)) * (regions[1:] == regions[:-1])
+        common = sum(differences >> (8 * level) == 0 for level in range(_PATH_LEVELS + 1))
+        common[regions[1:] != regions[:-1]] = 0
         before, after = np.pad(common, (1, 0)), np.pad(common, (0, 1))
         depths = np.maximum(before, after)
         peers = pa.array(np.where(before >= after, np.roll(nodes, 1), np.roll(nodes, -1)), mask=depths == 0)

@@ -7,7 +7,7 @@ Scoring shuffles nothing, since workers map the arrays into memory and touch onl
 
 import json
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import asdict, dataclass
 from functools import partial
 
@@ -151,7 +151,8 @@ def _interpolated(counts: np.ndarray, contexts: np.ndarray, level: Level, lower:
     discounts, (totals, *followers) = level.discounts(), contexts
     given_up = sum(discount * number for discount, number in zip(discounts[1:], followers))
     unseen = totals == 0
-    return (counts - discounts[np.minimum(counts, 3)] + (given_up + unseen) * lower) / np.maximum(totals + unseen, counts)
+    own = counts - discounts[np.minimum(counts, 3)]
+    return (own + (given_up + unseen) * lower) / np.maximum(totals + unseen, counts)
 
 
 def _vocabulary(folder: str, shards: int) -> HashArrays:
@@ -205,9 +206,10 @@ def _gram_tallies(vocabulary: HashArrays, order: int, batches: Iterator[pa.Recor
         yield Tallies([column[is_token] for column in grams], [np.ones(is_token.sum(), np.uint8)])
 
 
-def _per_shard(parcels: DataFrame, table: HashArrays, store: Callable[[pa.Table], Iterator[pa.RecordBatch]]) -> DataFrame:
-    """Give ``store`` the parcels of each shard in a task of its own. An empty parcel makes sure that none is skipped."""
-    every_shard = parcels.sparkSession.range(table.shards, numPartitions=1).select(F.col("id").cast("int").alias("shard"))
+def _per_shard(parcels: DataFrame, table: HashArrays, store: Callable[[pa.Table], Iterable]) -> DataFrame:
+    """Give ``store`` the parcels of each shard in a task of its own. An empty parcel ensures that none is skipped."""
+    numbers = parcels.sparkSession.range(table.shards, numPartitions=1)
+    every_shard = numbers.select(F.col("id").cast("int").alias("shard"))
     dealt = parcels.unionByName(every_shard, allowMissingColumns=True).repartitionById(table.shards, "shard")
     return dealt.groupBy("shard").applyInArrow(
         lambda received: pa.Table.from_batches(store(received), PARCEL_ARROW_SCHEMA), PARCEL_SCHEMA

@@ -88,7 +88,8 @@ def _calibrated(lexicon: Lexicon, labelled: DataFrame) -> Lexicon:
     lexicon = replace(lexicon, typical_words=labelled.where("toxic").agg(F.avg(F.size(words_of("text")))).first()[0])
     step = F.least(F.floor(toxicity("text", lexicon)["evidence"] * _STEPS_PER_BIT), F.lit(_STEPS))
     margins = np.zeros(_STEPS + 1)
-    for at, margin in labelled.groupBy(step.alias("step")).agg(F.sum(F.when(F.col("toxic"), 1).otherwise(-1))).collect():
+    toxic_less_clean = F.sum(F.when(F.col("toxic"), 1).otherwise(-1))
+    for at, margin in labelled.groupBy(step.alias("step")).agg(toxic_less_clean).collect():
         margins[at] = margin
     errors = np.cumsum(margins)[_STEPS_PER_BIT - 1 : -1]
     return replace(lexicon, bar=1 + int(np.argmin(errors)) / _STEPS_PER_BIT)
@@ -120,7 +121,8 @@ def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 def _blame(suspects: pa.Table, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each suspect, the number of toxic documents in which no other suspect outweighs it."""
-    names, clean, evidence = suspects["word"].combine_chunks(), suspects["clean"].to_numpy(), suspects["toxic"].to_numpy()
+    names = suspects["word"].combine_chunks()
+    clean, evidence = suspects["clean"].to_numpy(), suspects["toxic"].to_numpy()
     for batch in bounded(batches, BATCH_BYTES):
         distinct, rows, codes = _own_words(batch["text"])
         found = pc.index_in(distinct, names).fill_null(-1).to_numpy()[codes]

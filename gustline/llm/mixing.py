@@ -55,7 +55,8 @@ def plan_mix(
     histogram = materialize(_histogram(rows, shift))
     totals = histogram.groupBy("source").agg(F.sum("size").alias("source_size"))
     shares = weights.groupBy("source").agg(F.max("weight").cast("double").alias("weight"))
-    sources = materialize(join_on(totals, shares, ["source"], "left").withColumn("weight", F.greatest("weight", F.lit(0.0))))
+    weighted = join_on(totals, shares, ["source"], "left")
+    sources = materialize(weighted.withColumn("weight", F.greatest("weight", F.lit(0.0))))
     targets = reduce(DataFrame.unionByName, [_targets(sources, budget, max_epochs) for budget in budgets])
 
     wanted = targets.where("rest > 0").select("budget", "source", "rest", F.lit(0).cast("bigint").alias("parent"))

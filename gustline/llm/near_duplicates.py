@@ -103,4 +103,5 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         load = pairs.groupBy(end).agg((F.count("*") * _ROWS_PER_SET).alias("count"))
         both = salted_join(both, sets.toDF(end, name), [end], sizes=load)
     common = F.size(F.array_intersect("shingles", "others")).cast("bigint")
-    return both.where(alike(common, F.size("shingles").cast("bigint") + F.size("others"), percent)).select("node", "peer")
+    total = F.size("shingles").cast("bigint") + F.size("others")
+    return both.where(alike(common, total, percent)).select("node", "peer")

@@ -22,6 +22,7 @@ from gustline.workspace import materialize
 _QUERY_STRIDE, _PAIR_COMPONENTS = 128, 2**20
 # Codes are estimated in single precision.
 _ROUNDING = 1e-5
+_FOUND_SCHEMA = "query_id bigint, vec_id bigint, score double"
 
 
 @dataclass(frozen=True)
@@ -57,7 +58,9 @@ def build_index(embeddings: DataFrame, min_bits: int = 256, seed: int = 0) -> Bi
     return BitIndex(vectors.mapInArrow(partial(_encode, centre, rotation), schema), size, centre, rotation)
 
 
-def search(index: BitIndex, queries: DataFrame, k: int, sigmas: float = 3.0, block_bytes: int = 32 * 2**20) -> DataFrame:
+def search(
+    index: BitIndex, queries: DataFrame, k: int, sigmas: float = 3.0, block_bytes: int = 32 * 2**20
+) -> DataFrame:
     """``query_id``, ``rank`` from 1, ``vec_id`` and exact cosine ``score`` of the ``k`` nearest found for each query.
 
     ``queries`` is read like the input of ``build_index``, and a query never finds its own id. Ties go to the
@@ -79,16 +82,17 @@ def search(index: BitIndex, queries: DataFrame, k: int, sigmas: float = 3.0, blo
 
     search_tile = partial(_search_tile, index.centre, index.rotation, k, sigmas)
     tiles = tiled(asked, "query", "index").cogroup(tiled(index.rows, "index", "query"))
-    found = tiles.applyInArrow(lambda left, right: search_tile(left, right), "query_id bigint, vec_id bigint, score double")
+    found = tiles.applyInArrow(lambda left, right: search_tile(left, right), _FOUND_SCHEMA)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
 def _usable(embeddings: DataFrame) -> DataFrame:
     kind = "array<float>" if embeddings.select("embedding").dtypes[0][1] == "array<float>" else "array<double>"
-    rows = embeddings.select(F.col("vec_id").cast("bigint").alias("vec_id"), F.col("embedding").cast(kind).alias("vector"))
+    rows = embeddings.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast(kind)).toDF("vec_id", "vector")
     has_direction = F.forall("vector", lambda x: F.abs(x) < math.inf) & F.exists("vector", lambda x: x != 0)
-    return rows.where(F.col("vec_id").isNotNull() & has_direction).groupBy("vec_id").agg(F.min("vector").alias("vector"))
+    usable = rows.where(F.col("vec_id").isNotNull() & has_direction)
+    return usable.groupBy("vec_id").agg(F.min("vector").alias("vector"))
 
 
 def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -171,7 +175,8 @@ def _rerank(query_ids, asked, ids, stored, k: int, rows: np.ndarray, columns: np
     scores, stride = np.empty(len(rows)), max(1, _PAIR_COMPONENTS // vectors.shape[1])
     for start in range(0, len(rows), stride):
         left, right = rows[start : start + stride], columns[start : start + stride]
-        scores[start : start + stride] = (queries[left] * vectors[right]).sum(axis=1) / (query_norms[left] * norms[right])
+        products = (queries[left] * vectors[right]).sum(axis=1)
+        scores[start : start + stride] = products / (query_norms[left] * norms[right])
     order = np.lexsort((ids[columns], -scores, rows))
     ranks = np.arange(len(order)) - np.searchsorted(rows[order], rows[order])
     return [values[ranks < k] for values in (rows[order], columns[order], scores[order], ranks)]

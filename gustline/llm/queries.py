@@ -81,7 +81,8 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the article of every page, without its site's template and other furniture."""
     extracted = extract_main_text(read_table(spark, data_dir, "pages"))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"), "template_chars")
+    n_chars = F.length("text").cast("bigint").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars, "template_chars")
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -113,7 +113,8 @@ def _settle(arc_rows: Mapping[int, int], owners: Sequence[int], capacities: Sequ
             for arc, (before, after) in zip(arcs, pairwise(ahead * admitted // queue[-1] for ahead in queue)):
                 if taken := after - before:
                     start = arc_rows[arc] - waiting[arc]
-                    yield dict(arc=arc, start=start, stop=start + taken, shard=shard, first_slot=loads[shard], hops=hops)
+                    ranks = {"arc": arc, "start": start, "stop": start + taken}
+                    yield {**ranks, "shard": shard, "first_slot": loads[shard], "hops": hops}
                     loads[shard] += taken
                     waiting[arc] -= taken
         waiting = {arc: count for arc, count in waiting.items() if count}

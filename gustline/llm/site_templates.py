@@ -84,7 +84,8 @@ def _templates(rows: DataFrame, rules: TemplateRules) -> DataFrame:
     recurring = lookup(counted.where(pages >= rules.min_pages), hosts, ["host"]).where(share >= rules.min_share)
     grade = F.when(share < rules.prevalent_share, RECURRING).when(pages < rules.certain_pages, PREVALENT)
     graded = F.collect_list(F.struct("digest", grade.otherwise(CERTAIN).alias("grade")))
-    return materialize(recurring.groupBy("host").agg(graded["digest"].alias("digests"), graded["grade"].alias("grades")))
+    lists = graded["digest"].alias("digests"), graded["grade"].alias("grades")
+    return materialize(recurring.groupBy("host").agg(*lists))
 
 
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

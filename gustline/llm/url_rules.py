@@ -40,7 +40,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     covered = _hosts_around(materialize(rows.select("host", "path").distinct()), rules)
     fitting = _innermost_paths(covered, rules)
     best = fitting.groupBy("host", "path").agg(F.max("entry").alias("best"))
-    decided = lookup(rows, materialize(best.select("host", "path", "best.rule", "best.verdict")), ["host", "path"], "left")
+    winners = materialize(best.select("host", "path", "best.rule", "best.verdict"))
+    decided = lookup(rows, winners, ["host", "path"], "left")
     verdict = F.coalesce("verdict", F.lit(default))
     return unwrapped(decided, host=F.col("host"), path=F.col("path"), rule=F.col("rule"), verdict=verdict)
 
@@ -76,7 +77,8 @@ def _hosts_around(places: DataFrame, rules: DataFrame) -> DataFrame:
     events = _sweep(by_domain(places, _reversed(F.col("host"))), by_domain(hosts, F.col("entry")))
     slots = [_last_push(F.col("height") == height).over(_in_order()) for height in range(1, deepest + 1)]
     stacks = events.withColumn("stack", F.slice(F.array(*slots), 1, F.col("height").cast("int")))
-    return materialize(stacks.where(F.col("step") == _LOOK).select("host", "path", F.explode("stack").alias("host_key")))
+    at_urls = stacks.where(F.col("step") == _LOOK)
+    return materialize(at_urls.select("host", "path", F.explode("stack").alias("host_key")))
 
 
 def _innermost_paths(covered: DataFrame, rules: DataFrame) -> DataFrame:

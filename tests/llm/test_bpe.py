@@ -59,7 +59,8 @@ def test_ranks_in_any_order_and_a_task_that_forgets_its_words(spark, monkeypatch
     assert [ids for _, ids in sorted(encoded.collect())] == library_of(vocabulary).encode_ordinary_batch(texts)
 
     ids = frame(spark, [(None,), ([],), ([0, None, -1, 9999, 1],)], "ids array<int>")
-    assert [row[0] for row in ids.select(bpe.decode(F.col("ids"), vocabulary)).collect()] == [None, b"", pieces[0] + pieces[1]]
+    decoded = ids.select(bpe.decode(F.col("ids"), vocabulary)).collect()
+    assert decoded == [(None,), (b"",), (pieces[0] + pieces[1],)]
 
 
 def test_a_vocabulary_must_cover_all_bytes():

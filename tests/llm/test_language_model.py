@@ -21,6 +21,7 @@ class TextbookModel:
 
     def __init__(self, texts: list[str | None], order: int):
         self.order, self.words = order, Counter(token for text in texts for token in [*lower_words(text), END])
+        self.smoothed_total = self.words.total() + len(self.words) + 1
         self.counts = {order: Counter(gram for text in texts for gram in self.grams(text))}
         for size in range(order - 1, 0, -1):
             self.counts[size] = Counter(gram[1:] for gram in self.counts[size + 1])
@@ -45,8 +46,9 @@ class TextbookModel:
 
     def scores(self, text: str | None) -> tuple:
         seen = [self.words[gram[-1]] for gram in self.grams(text)]
-        base = sum(math.log10(count + 1) for count in seen) - len(seen) * math.log10(self.words.total() + len(self.words) + 1)
-        return len(seen), sum(map(bool, seen)), base, sum(math.log10(self.probability(gram)) for gram in self.grams(text))
+        base = sum(math.log10((count + 1) / self.smoothed_total) for count in seen)
+        score = sum(math.log10(self.probability(gram)) for gram in self.grams(text))
+        return len(seen), sum(map(bool, seen)), base, score
 
 
 def zipf_texts(rng: random.Random, count: int) -> list[str]:
@@ -79,7 +81,8 @@ def test_held_out_text_is_likelier_than_under_unigrams(spark):
 
 
 def test_hash_arrays_find_stored_keys_and_no_others(tmp_path):
-    keys = np.unique(np.append(np.random.default_rng(14).integers(2**64, size=50_000, dtype=np.uint64), np.uint64([0, 2**64 - 1])))
+    drawn = np.random.default_rng(14).integers(2**64, size=50_000, dtype=np.uint64)
+    keys = np.unique(np.append(drawn, np.uint64([0, 2**64 - 1])))
     values = np.arange(len(keys)) % 1000 * (np.arange(len(keys)) % 3 != 1)
     table = HashArrays(tmp_path.as_uri(), shards=3, width=1)
     for shard in range(3):
@@ -90,5 +93,6 @@ def test_hash_arrays_find_stored_keys_and_no_others(tmp_path):
 
 def test_a_file_in_another_store_is_fetched_before_it_is_mapped(spark, tmp_path):
     (tmp_path / "shard").write_bytes(b"content")
-    with open(mappable_path(pyarrow.fs.SubTreeFileSystem(str(tmp_path), pyarrow.fs.LocalFileSystem()), "shard"), "rb") as copy:
+    store = pyarrow.fs.SubTreeFileSystem(str(tmp_path), pyarrow.fs.LocalFileSystem())
+    with open(mappable_path(store, "shard"), "rb") as copy:
         assert copy.read() == b"content"

@@ -15,7 +15,7 @@ WEIGHTS = "source string, weight double"
 def test_weights_follow_code_points_with_null_last(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
     sources = ["", "Z", "a", "src10", "src2", "é", "\uffff", "😀", None]
-    weights = mixing.cyclic_weights(frame(spark, [(source,) for source in sources[::-1] * 2], "source string"), (3, 1, 2))
+    weights = mixing.cyclic_weights(frame(spark, zip(sources[::-1] * 2), "source string"), (3, 1, 2))
     assert dict(weights.collect()) == dict(zip(sources, (3, 1, 2) * 3))
 
 

@@ -15,7 +15,8 @@ def brute_force(texts: dict[int, str | None], width: int) -> list[tuple]:
     sets = {}
     for doc_id, text in texts.items():
         words = lower_words(text)
-        sets[doc_id] = {tuple(words[start : start + width]) for start in range(max(len(words) - width + 1, bool(words)))}
+        starts = range(max(len(words) - width + 1, bool(words)))
+        sets[doc_id] = {tuple(words[start : start + width]) for start in starts}
     labels = {doc_id: doc_id for doc_id in texts}
     for a, b in combinations(texts, 2):
         if labels[a] != labels[b] and sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
@@ -57,7 +58,8 @@ def test_components_equal_those_of_all_pairs(spark, configure, forest, task_rows
 
 def test_one_row_of_each_group_stays(spark):
     first, second = (prose(random.Random(seed), 60) for seed in (6, 7))
-    docs = cluttered(spark, [(2, first), (2, first), (5, f"{first} more"), (None, first), (7, second), (8, None), (9, None)])
+    rows = [(2, first), (2, first), (5, f"{first} more"), (None, first), (7, second), (8, None), (9, None)]
+    docs = cluttered(spark, rows)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert rows_of(kept.select("doc_id")) == [(None,), (2,), (7,), (8,), (9,)]

@@ -23,7 +23,8 @@ def test_base_measures_equal_brute_force(spark):
     texts = [None, "", " \n \n ", "a a a a a", "a a a a a a", "x\nx\r\nx \nx\n\n", "😀 é\u00a0é #*$%&|<>\x0bz"]
     texts += [f"a b c d e {prose(rng, filler)} a b c d e" for filler in (39, 40)]
     texts += ["ab c d e f a bc d e f", prose(rng, 100_000, 12), "line of text\n" * 20_000]
-    texts += ["".join(rng.choices(["a ", "b ", "A ", "\n", "# "], [9, 5, 1, 3, 1], k=rng.randrange(60))) for _ in range(200)]
+    pieces = ["a "] * 9 + ["b "] * 5 + ["\n"] * 3 + ["A ", "# "]
+    texts += ["".join(rng.choices(pieces, k=rng.randrange(60))) for _ in range(200)]
     judged = judge_documents(cluttered(spark, [(doc_id, text, None) for doc_id, text in enumerate(texts)], SOURCED))
     assert rows_of(judged.select(BASE)) == [(doc_id, *base_measures(text)) for doc_id, text in enumerate(texts)]
     assert judged.where("base_failed AND kept").isEmpty()

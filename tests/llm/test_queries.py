@@ -53,7 +53,8 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     texts = [text + "\nAll rights reserved." * (doc_id % 3 == 0) for doc_id, text in enumerate(clean)] + planted
     documents = [(doc_id, text, None, "ab"[doc_id % 2], None) for doc_id, text in enumerate(texts)]
     labels = [(doc_id, None, int(doc_id >= 60)) for doc_id in range(72)]
-    encoded = corpus_pipeline.run(spark, write_corpus(tmp_path, documents=documents + documents[:1], labels=labels)).collect()
+    data_dir = write_corpus(tmp_path, documents=documents + documents[:1], labels=labels)
+    encoded = corpus_pipeline.run(spark, data_dir).collect()
 
     pieces = {rank: piece for piece, rank in queries.default_vocabulary().ranks.items()}
     assert all(b"".join(map(pieces.get, row.ids)).decode() == clean[row.doc_id] for row in encoded)

@@ -38,7 +38,7 @@ def test_shards_are_balanced_and_one_more_moves_few_rows(spark):
 
 def test_with_room_to_spare_rows_move_only_into_the_new_shard(spark):
     docs = spark.range(5000).toDF("doc_id")
-    before, after = (assign_shards(docs, count, slack=0.5).toPandas().set_index("doc_id").sort_index() for count in (5, 6))
+    before, after = (assign_shards(docs, n, slack=0.5).toPandas().set_index("doc_id").sort_index() for n in (5, 6))
     assert set(after.shard[before.shard != after.shard]) == {5}
 
 

@@ -41,7 +41,8 @@ def test_a_template_without_any_telling_markup_is_found_per_host(spark, as_if_hu
         quoted = "<p>A saying that some stories quote.</p>" * (number < 3)
         return (
             f"<div class=x{number}>Site name</div><div>Offer {number % 3}</div>"
-            f"<div><p>Story {number} is long enough to be most of its page, as stories are.</p>{quoted}<p>Tell a friend</p></div>"
+            f"<div><p>Story {number} is long enough to be most of its page, as stories are.</p>"
+            f"{quoted}<p>Tell a friend</p></div>"
         )
 
     site = [(f"https://Site.example/{number}", page(number)) for number in range(12)]
@@ -54,7 +55,8 @@ def test_a_template_without_any_telling_markup_is_found_per_host(spark, as_if_hu
 def test_furniture_goes_and_copies_of_a_page_stay(spark):
     furnished = """
         <body class="has-sidebar"><header>Site</header><nav><a href=/>Home</a></nav><div id=cookieNotice>Cookies</div>
-        <main><article><header><h1>Title</h1></header><p>Body with <a href=x>a link</a>.</p><div class="ad-slot">Buy</div>
+        <main><article><header><h1>Title</h1></header><p>Body with <a href=x>a link</a>.</p>
+        <div class="ad-slot">Buy</div>
         <ul><li>Point</li></ul><form>Sign up</form><footer>Tags</footer></article>
         <section class=comments><article>A very long comment that outweighs the article</article></section></main>
         <aside><article>Teaser</article></aside><footer>Legal</footer>"""

@@ -38,7 +38,8 @@ def test_the_automaton_finds_what_edit_distance_finds(terms, candidates):
     trie = FuzzyTrie(terms)
     for word in candidates + [term[1:] + "c" for term in terms] + [term[1::-1] + term[2:] for term in terms]:
         distances = [(edit_distance(word, term), index) for index, term in enumerate(terms)]
-        assert trie.match(word) == min((pair for pair in distances if pair[0] <= edit_budget(terms[pair[1]])), default=None)
+        within_budget = [(edits, index) for edits, index in distances if edits <= edit_budget(terms[index])]
+        assert trie.match(word) == min(within_budget, default=None)
 
 
 def test_misspellings_are_caught_and_quotations_are_not(spark):
@@ -93,7 +94,8 @@ def test_learning_blames_the_insult_and_not_its_company(spark):
     docs = cluttered(spark, [*enumerate(toxic + clean), (None, "stray")])
     lexicon = learn_lexicon(docs, frame(spark, [*labels, (0, 1), (None, 1), (70, None)], LABELS))
     assert (set(lexicon.weights), lexicon.innocent) == ({"dunce", "nincompoop"}, {"dance"})
-    assert [score >= 0.5 for score in scores_of(spark, ["nincompop", "a teapot", "dance"], lexicon)] == [True, False, False]
+    misspelt, *harmless = scores_of(spark, ["nincompop", "a teapot", "dance"], lexicon)
+    assert misspelt >= 0.5 > max(harmless)
 
 
 @pytest.mark.parametrize("labels", [[], [(1, 1)]], ids=["none", "one class"])
