@@ -31,7 +31,8 @@ def day_ahead_forecast(readings: DataFrame, turbines: DataFrame, start: datetime
     the rhythm of the weather from the days before ``start``, and its errors there give the range. Without such
     days, the forecast is a normal distribution with the site's past mean and deviation.
     """
-    per_turbine = lookup(period_means(readings, HOUR, POWER), turbines.select("turbine_id", "site_id").dropna(), ["turbine_id"])
+    sites = turbines.select("turbine_id", "site_id").dropna()
+    per_turbine = lookup(period_means(readings, HOUR, POWER), sites, ["turbine_id"])
     hours = per_turbine.groupBy("site_id", F.col("start").alias("hour_start")).agg(F.avg("power").alias("site_power"))
     examples, is_past = materialize(_with_history(hours, min_hours)), F.col("hour_start") < clock_time(start)
     training, coming = examples.where(is_past & (F.col("deviation") > 0)), examples.where(~is_past)
@@ -49,21 +50,24 @@ def day_ahead_forecast(readings: DataFrame, turbines: DataFrame, start: datetime
     def quantile(place: int) -> Column:
         return F.col("usual") + F.col("deviation") * (F.col("prediction") + F.lit(margins)[regime][place])
 
-    return coming.select(*hours.columns, *(quantile(place).alias(f"p{percent}") for place, percent in enumerate(PERCENTS)))
+    quantiles = [quantile(place).alias(f"p{percent}") for place, percent in enumerate(PERCENTS)]
+    return coming.select(*hours.columns, *quantiles)
 
 
 def _with_history(hours: DataFrame, min_hours: int) -> DataFrame:
     """Add what was known at each hour's midnight. A window holds one row per hour, however large the site is."""
     power, hour_of_day = F.col("site_power"), F.hour("hour_start")
     by_hour = Window.partitionBy("site_id").orderBy(F.floor(epoch_seconds(F.col("hour_start")) / HOUR.seconds))
-    earlier_days = Window.orderBy(F.unix_date(F.col("hour_start").cast("date"))).rangeBetween(Window.unboundedPreceding, -1)
+    day = F.unix_date(F.col("hour_start").cast("date"))
+    earlier_days = Window.orderBy(day).rangeBetween(Window.unboundedPreceding, -1)
     past = earlier_days.partitionBy("site_id")
     known = {
         **{f"lag_{lag}": F.avg(power).over(by_hour.rangeBetween(1 - lag - _BLOCK_HOURS, -lag)) for lag in _LAGS},
         "same_hour": F.avg(power).over(earlier_days.partitionBy("site_id", hour_of_day)),
         "last_hour": F.max_by(power, "hour_start").over(past),
     }
-    scale = {"count": F.count("*").over(past), "usual": F.avg(power).over(past), "deviation": F.stddev_pop(power).over(past)}
+    figures = {"count": F.count("*"), "usual": F.avg(power), "deviation": F.stddev_pop(power)}
+    scale = {name: figure.over(past) for name, figure in figures.items()}
 
     def standardized(value: Column) -> Column:
         return F.coalesce(F.try_divide(value - F.col("usual"), F.col("deviation")), F.lit(0.0))

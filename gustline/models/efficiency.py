@@ -31,7 +31,8 @@ def huber_efficiency(readings: DataFrame, knee_kw: float = 50.0) -> DataFrame:
     points = having_numbers(of_known_turbines(readings), POWER, CURVE).where("curve > 0")
     points = materialize(points.select("turbine_id", "power", "curve"))
     power, curve, side, at = F.col("power"), F.col("curve"), F.col("side"), F.col("value")
-    bends = points.withColumn("side", F.explode(F.lit([1.0, -1.0]))).withColumn("value", (power - side * knee_kw) / curve)
+    sides = points.withColumn("side", F.explode(F.lit([1.0, -1.0])))
+    bends = sides.withColumn("value", (power - side * knee_kw) / curve)
     # Below all bends the slope is -total_pull / 2. The bends that are passed add a * e - b + pull to it.
     bending = F.when(F.abs(power) < _FAR_KNEES * knee_kw, side * curve).otherwise(0.0)
     amounts = {"a": bending * curve, "b": bending * power, "pull": knee_kw * curve}
@@ -46,7 +47,8 @@ def huber_efficiency(readings: DataFrame, knee_kw: float = 50.0) -> DataFrame:
     return (
         lookup(points, factors, ["turbine_id"])
         .groupBy("turbine_id")
-        .agg(F.count("*").alias("reading_count"), F.max("efficiency").alias("efficiency"), F.avg(loss).alias("mean_loss"))
+        .agg(F.count("*"), F.max("efficiency"), F.avg(loss))
+        .toDF("turbine_id", "reading_count", "efficiency", "mean_loss")
     )
 
 
@@ -96,7 +98,9 @@ def predict_by_shares(training: DataFrame, hours: DataFrame) -> DataFrame:
     observed = training.select("turbine_id", wind_sector.alias("sector"), share.alias("share")).dropna()
     level = F.col("level")
     at_each_level = observed.withColumn("level", F.explode(F.lit([0, 1, 2]))).select(
-        F.when(level > 0, F.col("turbine_id")).alias("turbine_id"), F.when(level > 1, F.col("sector")).alias("sector"), "share"
+        F.when(level > 0, F.col("turbine_id")).alias("turbine_id"),
+        F.when(level > 1, F.col("sector")).alias("sector"),
+        "share",
     )
     groups = ["turbine_id", "sector"]
     usual = group_medians(at_each_level, groups, F.col("share"), "share", hot_keys(at_each_level, groups))

@@ -94,8 +94,9 @@ def _in_rounds(pieces: DataFrame, as_rows: Callable, start: Callable[[np.ndarray
         running = states.where("result IS NULL")
         if running.isEmpty():
             return states.drop("state")
-        measures = lookup(pieces, running, ["turbine_id"]).select("turbine_id", measured("state", "points").alias("row"))
+        measures = lookup(pieces, running, ["turbine_id"]).withColumn("row", measured("state", "points"))
         met = measures.groupBy("turbine_id").agg(F.sort_array(F.collect_list("row")).alias("rows"))
         stepped = met.join(running, "turbine_id").select("turbine_id", advanced("state", "rows").alias("next"))
-        states = materialize(stepped.select("turbine_id", "next.*").union(states.where("result IS NOT NULL")).hint("rebalance"))
+        settled = states.where("result IS NOT NULL")
+        states = materialize(stepped.select("turbine_id", "next.*").union(settled).hint("rebalance"))
     raise ArithmeticError(f"A fit has not converged in {MAX_STEPS} steps")

@@ -21,7 +21,8 @@ def repair_speeds(readings: DataFrame, turbines: DataFrame, frozen_slots: int =
     """
     slots = materialize(_slots(readings, turbines, frozen_slots))
     sound = slots.where("NOT is_frozen")
-    sites = materialize(sound.groupBy("site_id", "start").agg(F.sum("speed").alias("total"), F.count("*").alias("sound")))
+    totals = F.sum("speed").alias("total"), F.count("*").alias("sound")
+    sites = materialize(sound.groupBy("site_id", "start").agg(*totals))
 
     speed, total, count = F.col("speed"), F.col("total"), F.col("sound")
     reference = (total - speed) / (count - 1)
@@ -56,7 +57,8 @@ def _slots(readings: DataFrame, turbines: DataFrame, frozen_slots: int) -> DataF
         .agg(F.max("speed").alias("speed"))
     )
     slots = materialize(lookup(speeds, turbines.select("turbine_id", "site_id").dropna(), ["turbine_id"]))
-    runs = find_runs(slots.withColumn("end", F.col("start") + SLOT), ["turbine_id"], same=["speed"], min_length=frozen_slots)
+    spans = slots.withColumn("end", F.col("start") + SLOT)
+    runs = find_runs(spans, ["turbine_id"], same=["speed"], min_length=frozen_slots)
     frozen = runs.withColumn("step", F.explode(F.sequence(F.lit(0), F.col("length") - 1))).select(
         "turbine_id", (F.col("start") + F.col("step") * F.lit(SLOT)).alias("start"), F.lit(True).alias("is_frozen")
     )

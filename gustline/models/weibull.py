@@ -27,7 +27,10 @@ def fit_weibull(readings: DataFrame) -> DataFrame:
     fits = fit_turbines(histogram, ["speed", "weight"], hot_keys(known, ["turbine_id"]), _Likeliest)
     count, shape, scale = (F.get("result", place) for place in range(3))
     return fits.select(
-        "turbine_id", count.cast("bigint").alias("speed_count"), shape.alias("weibull_shape"), scale.alias("weibull_scale")
+        "turbine_id",
+        count.cast("bigint").alias("speed_count"),
+        shape.alias("weibull_shape"),
+        scale.alias("weibull_scale"),
     )
 
 

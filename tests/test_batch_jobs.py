@@ -118,7 +118,8 @@ def assert_fully_refreshed(spark, source: Table, target: Table) -> None:
 
 def test_loads_that_appear_in_parts_or_out_of_order_are_counted(spark, source, target, monkeypatch):
     refresh_incrementally(spark, source, target)
-    late = [reading(1, 0, 100, 1.5), reading(None, None, 5), reading(4, 0, 9, stored=at(-60)), reading(1, 0, 3, stored=at(1))]
+    late = [reading(1, 0, 100, 1.5), reading(None, None, 5)]
+    late += [reading(4, 0, 9, stored=at(-60)), reading(1, 0, 3, stored=at(1))]
     source.append(frame(spark, late, READINGS))
     with monkeypatch.context() as patch, pytest.raises(AttributeError):
         patch.delattr(Table, "append")

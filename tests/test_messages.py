@@ -65,7 +65,8 @@ def test_values_that_are_no_strings_keep_their_text(spark):
 
 
 def test_of_repeated_and_nested_names_only_the_last_outer_one_keeps_its_text(spark):
-    payloads = [f'{{"{POWER}": [1, 1], "{POWER}": [2, 2], "x": {{"{POWER}": [3, 3]}}}}', f'{{"{POWER}": [ ], "{POWER}": "[x"}}']
+    shapes = ['{"@": [1, 1], "@": [2, 2], "x": {"@": [3, 3]}}', '{"@": [ ], "@": "[x"}']
+    payloads = [shape.replace("@", POWER) for shape in shapes]
     assert decode(spark, payloads) == [{POWER: "[2, 2]"}, {POWER: "[x"}]
 
 

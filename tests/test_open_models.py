@@ -68,7 +68,8 @@ def test_the_day_ahead_forecast_beats_past_quantiles_and_uses_only_earlier_days(
     forecasts = day_ahead.day_ahead_forecast(fleet.readings(), fleet.turbines(), START).toPandas()
     points = numbers_of(fleet.data_dir).merge(fleet.turbines().toPandas())
     sites = points.groupby(["site_id", "hour_start", "turbine_id"]).power.mean().groupby(level=[0, 1]).mean().dropna()
-    pasts = {(site, hour): sites[site][sites[site].index < hour.floor("D")] for site, hour in sites.index if hour >= START}
+    coming = [(site, hour) for site, hour in sites.index if hour >= START]
+    pasts = {(site, hour): sites[site][sites[site].index < hour.floor("D")] for site, hour in coming}
     pasts = {key: past for key, past in pasts.items() if len(past) >= 72}
     assert len(forecasts) == len(pasts)
     actual, *quantiles = forecasts.set_index(["site_id", "hour_start"]).loc[list(pasts)].to_numpy().T

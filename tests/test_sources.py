@@ -116,7 +116,7 @@ def test_a_replacement_that_fails_half_way_leaves_the_old_rows(spark, tmp_path):
     table = Table(str(tmp_path / "table"))
     table.create(spark.range(2))
     with pytest.raises(SparkRuntimeException, match="lost"):
-        table.replace(spark.range(100).select(F.when(F.col("id") < 60, F.col("id")).otherwise(F.raise_error("lost")).alias("id")))
+        table.replace(spark.range(100).selectExpr("if(id < 60, id, raise_error('lost')) AS id"))
     table.replace(table.read(spark).withColumn("id", F.col("id") + 1))
     assert rows_of(table.read(spark)) == [(1,), (2,)]
 

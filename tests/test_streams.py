@@ -130,7 +130,8 @@ def test_validated_ingest(spark, rig):
 def test_twenty_batches_of_one_day_make_one_partition(spark, rig):
     for number in range(20):
         rig.deliver([(number, 1, at(0), payload(0, 1, 2, 3, 4)), (100 + number, 1, at(0), None)])
-    ingest.start_validated_ingest(spark, FolderTopic(rig.topic.path, 1), rig.table, rig.other, rig.run).awaitTermination()
+    file_by_file = FolderTopic(rig.topic.path, 1)
+    ingest.start_validated_ingest(spark, file_by_file, rig.table, rig.other, rig.run).awaitTermination()
     for table in (rig.table, rig.other):
         stored = table.read(spark).select("batch_id", "create_date").collect()
         assert sorted(row.batch_id for row in stored) == list(range(20))

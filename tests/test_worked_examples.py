@@ -21,8 +21,9 @@ def result_of(spark, tmp_path):
 
 def test_message_field_census(result_of):
     # The last two payloads are corrupted on purpose.
-    bodies = [json.dumps({POWER.wire: None, "x": {"inner": 1}}), '{"x": 1, "x": 2}', '{"x": 3}', '{"y": 1},null]', "[{}]"]
-    messages = [(n, turbine, at(9 - n), body.encode()) for n, (turbine, body) in enumerate(zip([1, 1, None, 2, 2], bodies))]
+    bodies = [json.dumps({POWER.wire: None, "x": {"inner": 1}}), '{"x": 1, "x": 2}', '{"x": 3}']
+    bodies += ['{"y": 1},null]', "[{}]"]
+    messages = [(n, turbine, at(9 - n), bodies[n].encode()) for n, turbine in enumerate([1, 1, None, 2, 2])]
     expected = [(DAY, POWER.wire, 1, 1, at(9), True), (DAY, "x", 3, 1, at(7), False)]
     assert_same_rows(result_of("message_field_census", topic_messages=messages), expected)
 
@@ -34,7 +35,8 @@ def test_ingest_delay_report(result_of):
 
 def test_feature_drift(result_of):
     # Each stored bin has the share 2 / 20. Of the incoming shares, the first is 11 / 20 and nine are 1 / 20.
-    rows, messages = [reading(1, 0, power) for power in range(1, 11)], [(n, 1, at(0), payload(0, 1, 5)) for n in range(10)]
+    rows = [reading(1, 0, power) for power in range(1, 11)]
+    messages = [(n, 1, at(0), payload(0, 1, 5)) for n in range(10)]
     psi = 0.45 * math.log(5.5) + 9 * 0.05 * math.log(2)
     expected = [("power", 10, 10, psi), ("speed", 0, 10, None), ("curve", 0, 0, None), ("direction", 0, 0, None)]
     assert_same_rows(result_of("feature_drift", readings=rows, topic_messages=messages), expected)
@@ -49,13 +51,15 @@ def test_signal_correlations(result_of):
 
 
 def test_a_ridge_of_raw_readings_sees_a_tiny_spread(spark):
-    rows = frame(spark, [(2000 + step / 1e5, 7.3, 0.1, 2.0 * step) for step in (0, 1)], "speed double, curve double, direction double, power double")
+    columns = "speed double, curve double, direction double, power double"
+    rows = frame(spark, [(2000 + step / 1e5, 7.3, 0.1, 2.0 * step) for step in (0, 1)], columns)
     # The slope is 2 / 1e-5, and the penalty 0.1 over the label's deviation 1 shrinks it by 1.1.
     assert READING_RIDGE.fit(rows).first()[2:] == pytest.approx((2e5 / 1.1, 0, 0))
 
 
 def test_wind_rose(result_of):
-    rows = [reading(1, 0, 100, 4, direction=345), reading(2, None, None, 6, direction=360), reading(1, 0, 300, direction=14.9)]
+    rows = [reading(1, 0, 100, 4, direction=345), reading(2, None, None, 6, direction=360)]
+    rows += [reading(1, 0, 300, direction=14.9)]
     rows += [reading(1, 0, direction=15), reading(1, 0, direction=999), reading(3, 0, direction=0)]
     turbines = [(1, 5, None, None), (2, 5, None, None), (3, None, None, None)]
     expected = [(5, 0, 3, 0.75, 5.0, 200.0), (5, 1, 1, 0.25, None, None)]
@@ -65,13 +69,14 @@ def test_wind_rose(result_of):
 def test_worst_turbines_by_day(result_of):
     rows = [reading(turbine, 0, 0, curve=60) for turbine in range(1, 7)] + [reading(1, 1440, 160, curve=100)]
     rows += [reading(9, 0, 0, curve=60), reading(9, 9, 0, curve=180), reading(9, 10, 0, curve=60)]
-    expected = [(DAY, 1, 9, 30.0), *((DAY, turbine + 1, turbine, 10.0) for turbine in range(1, 5)), (NEXT_DAY, 1, 1, -10.0)]
+    expected = [(DAY, 1, 9, 30.0), *((DAY, n + 1, n, 10.0) for n in range(1, 5)), (NEXT_DAY, 1, 1, -10.0)]
     assert_same_rows(result_of("worst_turbines_by_day", readings=rows), expected)
 
 
 def test_rolling_day_power(result_of):
     rows = [reading(1, 0, 90), reading(1, 59, 30), reading(1, 23 * 60, 0), reading(1, 24 * 60, 10), reading(1, 48 * 60)]
-    expected = [(1, at(0), 2, 60.0, 90.0), (1, at(1380), 3, 40.0, 90.0), (1, at(1440), 2, 5.0, 10.0), (1, at(2880), 0, None, None)]
+    expected = [(1, at(0), 2, 60.0, 90.0), (1, at(1380), 3, 40.0, 90.0)]
+    expected += [(1, at(1440), 2, 5.0, 10.0), (1, at(2880), 0, None, None)]
     assert_same_rows(result_of("rolling_day_power", readings=rows), expected)
 
 
@@ -90,7 +95,8 @@ def test_label_signals_by_table(result_of):
         readings=[reading(1, 0, 10, 4), reading(2, 0, "junk", 6)],
         signal_mappings=[(number, *rule) for number, rule in enumerate(rules)],
     )
-    expected = [(DAY, POWER.wire, "p", 4, 2, 10.0), (DAY, POWER.wire, "q", 2, 1, 10.0), (DAY, SPEED.wire, None, 2, 2, 5.0)]
+    expected = [(DAY, POWER.wire, "p", 4, 2, 10.0), (DAY, POWER.wire, "q", 2, 1, 10.0)]
+    expected += [(DAY, SPEED.wire, None, 2, 2, 5.0)]
     assert_same_rows(found, expected + [(DAY, wire, None, 2, 0, None) for wire in WIRE_FIELDS[3:]])
 
 
@@ -103,6 +109,7 @@ def test_walk_forward_backtest(result_of):
 
 
 def test_daily_availability(result_of):
-    rows = [reading(1, 0, 0, curve=800), reading(1, 10, 150, curve=200), reading(1, 20, 0, curve=199), reading(2, 0, 0, curve=0)]
+    rows = [reading(1, 0, 0, curve=800), reading(1, 10, 150, curve=200), reading(1, 20, 0, curve=199)]
+    rows += [reading(2, 0, 0, curve=0)]
     expected = [(1, DAY, 2, 1, 0.5, 0.2), (2, DAY, 0, 0, None, None)]
     assert_same_rows(result_of("daily_availability", readings=rows), expected)
