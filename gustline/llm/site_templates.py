@@ -127,7 +127,8 @@ class _Page:
         furniture = [element for element in self.elements if _is_furniture(element, in_content[element.start])]
         self._in_furniture = self._cover(furniture)
         if not self._shown(articles + mains):
-            self._in_furniture = self._cover([element for element in furniture if not self._wraps_page(element)])
+            landmark = next((each.start for each in self.elements if each.tag in ("h1", "main")), -1)
+            self._in_furniture = self._cover([each for each in furniture if not self._wraps_page(each, landmark)])
         self._content = self._shown(articles) or self._shown(mains)
 
     def delete_template(self, grades: Mapping[int, int]) -> int:
@@ -144,7 +145,7 @@ class _Page:
         return sum(len(block) for block, deleted in zip(self.blocks, self._in_template) if deleted)
 
     def main_text(self) -> str:
-        """What is left of the article; without one, of the innermost box with the headline and most of the text."""
+        """What is left of the article; without one, of the innermost box with the headline and much of the text."""
         kept = [not (template or furniture) for template, furniture in zip(self._in_template, self._in_furniture)]
         boxes = [element for element in self.elements if element.tag in CONTAINERS]
         if not any(element.tag == "article" for element in self._content):
@@ -158,7 +159,13 @@ class _Page:
         left = list(accumulate((len(block) * keep for block, keep in zip(self.blocks, kept)), initial=0))
         headline = next((element for element in self.elements if element.tag == "h1" and kept[element.start]), None)
         around = (box for box in boxes if headline and box.start <= headline.start and headline.stop < box.stop)
-        return [box for box in around if 3 * (left[box.stop] - left[box.start]) >= 2 * left[-1]][-1:]
+        longest = max(range(len(kept)), key=lambda block: left[block + 1] - left[block], default=0)
+
+        def is_enough(box: Element) -> bool:
+            share = 0.4 if box.start <= longest < box.stop else 2 / 3
+            return left[box.stop] - left[box.start] >= share * left[-1]
+
+        return list(filter(is_enough, around))[-1:]
 
     def _cover(self, elements: list[Element]) -> list[bool]:
         """Whether each block lies in one of ``elements``."""
@@ -173,9 +180,10 @@ class _Page:
         shown = list(accumulate((not hidden for hidden in self._in_furniture), initial=0))
         return [each for each in elements if shown[each.stop] > shown[each.start] and not self._is_links(each)]
 
-    def _wraps_page(self, element: Element) -> bool:
+    def _wraps_page(self, element: Element, landmark: int) -> bool:
         """Whether what looks like furniture, a form or a ``has-sidebar`` box, is in fact the page's frame."""
-        return element.tag in ("div", "form", "section", "article", "main") and self._is_bulk(element, 0.9)
+        share = 0.5 if element.start <= landmark < element.stop - 1 else 0.9
+        return element.tag in ("div", "form", "section", "article", "main") and self._is_bulk(element, share)
 
     def _is_bulk(self, element: Element, share: float = 0.5) -> bool:
         return self._characters[element.stop] - self._characters[element.start] > share * self._characters[-1]

@@ -62,6 +62,8 @@ def test_furniture_goes_and_copies_of_a_page_stay(spark):
         <aside><article>Teaser</article></aside><footer>Legal</footer>"""
     framed = "<form><div class='page with-sidebar'><h1>Title</h1><p>Body</p><div class=sidebar>More</div></div></form>"
     unmarked = "<ul><li><a href=a>One</a><li><a href=b>Two</a></ul><div><h1>Title</h1><p>The long body</p></div><p>End"
+    framed += "<footer>Legal</footer>"
+    unmarked += "<div><p>A reply</p><p>Another</p></div>"
     copies = [("http://copies.example/", "<article><p>Same</p><p>Same</p></article>")] * 20
     pages = [(None, furnished), ("no scheme", framed), (None, unmarked), (None, None), ("http://a/", ""), *copies]
     expected = ["Title\nBody with a link.\nPoint", "Title\nBody", "Title\nThe long body", "", "", *["Same\nSame"] * 20]
