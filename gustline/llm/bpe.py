@@ -195,9 +195,13 @@ def _number_words(vocabulary: Vocabulary, limit: int, batches: Iterator[pa.Recor
 
 
 def _numbered_rows(**columns) -> pa.RecordBatch:
+    """Lists that are not given are empty: Spark's Arrow writer takes quadratic time over a run of null lists."""
     size = len(next(iter(columns.values())))
-    filled = [columns.get(field.name, pa.nulls(size, field.type)) for field in _NUMBERED_SCHEMA]
-    return pa.record_batch(filled, _NUMBERED_SCHEMA)
+
+    def blank(kind: pa.DataType) -> pa.Array:
+        return pa.repeat(pa.scalar({pa.int64(): None, pa.binary(): b""}.get(kind, []), kind), size)
+
+    return pa.record_batch([columns.get(field.name, blank(field.type)) for field in _NUMBERED_SCHEMA], _NUMBERED_SCHEMA)
 
 
 def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
