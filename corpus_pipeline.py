@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustline.llm import bpe, mixing
+from gustline.llm.batches import prefer_small_batches
 from gustline.llm.near_duplicates import drop_near_duplicates
 from gustline.llm.quality import clean_documents
 from gustline.llm.queries import MIX_BUDGET, default_vocabulary, mix_plan, read_table, training_lexicon
@@ -17,6 +18,7 @@ from gustline.workspace import new_folder
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop abusive documents, by a lexicon that is learned from the folder's labelled documents."""
+    prefer_small_batches(spark)
     return drop_toxic(docs, training_lexicon(spark, sf_dir))
 
 

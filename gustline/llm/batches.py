@@ -8,7 +8,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import SparkSession
 
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # What a row weighs on top of its text, so that a run of empty texts is cut up too.
 _ROW_BYTES = 64
 # The increment and the multipliers of the SplitMix64 generator.
@@ -27,6 +29,12 @@ class Words(NamedTuple):
         return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Unless the session has chosen a size, send Python 8 MB at a time. A task holds each batch four times over."""
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, "8m")
+
+
 def split_words(texts: pa.Array) -> Words:
     """Split texts, none of them null, at ASCII white space."""
     pieces = pc.ascii_split_whitespace(texts)
@@ -40,13 +48,16 @@ def split_words(texts: pa.Array) -> Words:
 def spans_of(texts: pa.Array, text_bytes: int) -> Iterator[slice]:
     """Consecutive ranges that hold about ``text_bytes`` of text each. No text is cut, however long it is."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy().astype(np.int64) + _ROW_BYTES)
-    cuts = np.flatnonzero(np.diff(ends // text_bytes)) + 1
+    total = ends.max(initial=1)
+    cuts = np.flatnonzero(np.diff((ends - 1) * round(total / text_bytes) // total)) + 1
     return (slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(texts)]) if stop > start)
 
 
 def bounded(batches: Iterable[pa.RecordBatch], text_bytes: int, column: str = "text") -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``text_bytes``, which bounds what a task builds from them."""
-    return (batch[span] for batch in batches for span in spans_of(batch[column], text_bytes))
+    for batch in batches:
+        yield from (batch[span] for span in spans_of(batch[column], text_bytes))
+        pa.default_memory_pool().release_unused()
 
 
 def hash_tuples(columns: Iterable[np.ndarray]) -> np.ndarray:

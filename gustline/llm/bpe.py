@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from gustline.llm.batches import bounded, lists_of
+from gustline.llm.batches import bounded, lists_of, prefer_small_batches
 from gustline.llm.columns import bind, constant, id_and_text
 
 # The published pattern that cuts text into words for the 50k byte-level vocabularies.
@@ -72,8 +72,9 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, memo_bytes: int = 48 * 2**20
 
     A null or empty text has no ids. Null and repeated ``doc_id`` pass through, and other columns are ignored.
     There are no special tokens. A task whose numbered words fill ``memo_bytes`` forgets them and starts again,
-    which bounds its memory and changes no result.
+    which bounds its memory and changes no result. For the same reason it calls ``prefer_small_batches``.
     """
+    prefer_small_batches(docs.sparkSession)
     texts = id_and_text(docs)
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     tasks = max(docs.sparkSession.sparkContext.defaultParallelism, math.ceil(text_bytes / _TASK_BYTES))
@@ -191,7 +192,6 @@ def _number_words(vocabulary: Vocabulary, limit: int, batches: Iterator[pa.Recor
         )
         if chunks.known.nbytes + words.known.nbytes > limit:
             words_of_chunks = None
-        pa.default_memory_pool().release_unused()
 
 
 def _numbered_rows(**columns) -> pa.RecordBatch:
