@@ -40,7 +40,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, max_labelled: int = 500_00
     """
     verdicts = labels.select(F.col("doc_id").cast("bigint"), F.col("toxic").cast("boolean")).dropna()
     sample = verdicts.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"))
-    labelled = id_and_text(docs).join(F.broadcast(materialize(sample.limit(max_labelled))), "doc_id")
+    labelled = materialize(id_and_text(docs).join(F.broadcast(sample.limit(max_labelled)), "doc_id"))
 
     tallies = labelled.mapInArrow(_count_documents, "word string, toxic bigint, clean bigint")
     counts = materialize(tallies.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))

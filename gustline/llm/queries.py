@@ -1,6 +1,7 @@
 """Each corpus operator applied to a whole table of a data folder, with the settings used in production."""
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -91,6 +92,19 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(pages, rule_table(spark, URL_RULES)).drop("url")
 
 
+URL_VERDICTS_SQL = f"""
+WITH parts AS (
+    SELECT page_id, regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path,
+        translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+            '{string.ascii_uppercase}', '{string.ascii_lowercase}') AS host
+    FROM pages),
+rules(verdict, suffix, prefix) AS (VALUES {", ".join(map(str, URL_RULES))})
+SELECT page_id, host, path, suffix || prefix AS rule, coalesce(verdict, '{ALLOW}') AS verdict
+FROM parts LEFT JOIN rules ON ends_with('.' || host, '.' || suffix) AND starts_with(path, prefix)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(suffix || prefix) DESC) = 1
+"""
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reject the documents that are short, repetitive or little more than their source's boilerplate."""
     judged = judge_documents(read_table(spark, data_dir, "documents"))

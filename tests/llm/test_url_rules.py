@@ -1,12 +1,13 @@
 import random
 import re
 
+import duckdb
 import pytest
 
 from gustline.llm import queries
 from gustline.llm.url_rules import ALLOW, BLOCK, judge_urls, rule_table
 from tests.llm.support import cluttered
-from tests.support import physical_plan, rows_of
+from tests.support import assert_same_rows, physical_plan, rows_of, sample_data
 
 PAGES = "page_id bigint, url string, Host string"
 
@@ -67,3 +68,11 @@ def test_nested_rules_over_many_lanes_equal_brute_force(spark, as_if_huge):
 )
 def test_no_rules_and_rules_with_nulls(spark, rules, outcome):
     assert verdicts_of(spark, ["http://a.org/long"], rules) == [("a.org", "/long", *outcome)]
+
+
+def test_the_sample_pages_match_the_sql(spark):
+    data_dir = sample_data("sf0.1")
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{data_dir}/pages.parquet").create_view("pages")
+        expected = connection.sql(queries.URL_VERDICTS_SQL).fetchall()
+    assert_same_rows(queries.url_verdicts(spark, data_dir).collect(), expected)
