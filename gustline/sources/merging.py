@@ -9,6 +9,7 @@ are first staged; if the job dies while copying them in, the next write finishes
 file holds the table's progress, and renaming it commits a write. A table has one writer at a time.
 """
 
+import uuid
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -143,8 +144,10 @@ class MergeTarget:
             self._write_first(clustered(changes, self.partition_by), done)
             self._advance(following)
         elif deferred and done.journal < self.max_journal:
-            # An entry that was merged in, or never committed, is overwritten.
-            changes.write.mode("overwrite").parquet(self._entry_path(done.journal + 1))
+            journal, entry = self._journal_folder(done), f"entry={done.journal + 1}"
+            if journal.has(entry):
+                journal.rename(entry, f"uncommitted-{uuid.uuid4().hex}")
+            Table(journal.child(entry).path).create(changes)
             self._advance(following._replace(journal=done.journal + 1))
         else:
             self._rewrite(changes.withColumn("_entry", F.lit(done.journal + 1)), fold, done, following)
@@ -195,13 +198,14 @@ class MergeTarget:
     def _log(self) -> Folder:
         return Folder(self.spark, f"{self.table.path}/_merges")
 
-    def _entry_path(self, entry: int) -> str:
-        return f"{self.table.path}/_merges/journal/entry={entry}"
+    def _journal_folder(self, done: _Progress) -> Folder:
+        """Every merge starts a new journal, named after its number."""
+        return self._log.child(f"journal_{done.writes - done.journal}")
 
     def _journal(self, done: _Progress) -> DataFrame:
-        reader = self.spark.read.schema(ddl({**self.schema, "entry": "int"}))
-        paths = map(self._entry_path, range(1, done.journal + 1))
-        entries = reader.option("basePath", f"{self._log.path}/journal").parquet(*paths)
+        path = self._journal_folder(done).path
+        reader = self.spark.read.schema(ddl({**self.schema, "entry": "int"})).option("basePath", path)
+        entries = reader.parquet(*(f"{path}/entry={entry}" for entry in range(1, done.journal + 1)))
         return entries.withColumnRenamed("entry", "_entry")
 
     def _marker(self) -> str | None:
