@@ -1,6 +1,6 @@
 """Joins and splits that hold up when one key owns a large share of all rows.
 
-Two session settings decide which route is taken. They never change a result.
+Two session settings decide which route is taken. They change the plan, never the method or the data it sees.
 """
 
 from collections.abc import Callable, Sequence

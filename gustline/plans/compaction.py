@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gustline.operators.readings import POINT_KEYS
 from gustline.operators.skew import lookup
 from gustline.sources.folders import Folder
 from gustline.sources.tables import COMPACTION, UNFINISHED, Table
@@ -56,12 +57,16 @@ def _swap_in(spark: SparkSession, stage: Folder, table: Table, least_file_bytes:
 
 
 def _in_large_files(rows: DataFrame, column: str, least_file_bytes: int) -> DataFrame:
-    """Give each output file to one task. Rows are dealt by where they were stored, so copies of one row spread too."""
+    """Give each output file to one task, and sort readings by turbine and time so that scans can skip most of it.
+
+    Rows are dealt by where they were stored, so a flood of copies of one row spreads too.
+    """
     wanted = materialize(file_census(rows, column).select(column, _files_for(2 * least_file_bytes).alias("_files")))
     origin = F.xxhash64("_metadata.file_path", "_metadata.file_block_start")
     dealt = lookup(rows.withColumn("_origin", origin), wanted, [column])
     tasks = 2 * wanted.agg(F.sum("_files")).first()[0]
-    return dealt.repartition(tasks, column, F.pmod("_origin", "_files")).select(*rows.columns)
+    files = dealt.repartition(tasks, column, F.pmod("_origin", "_files")).drop("_origin", "_files")
+    return files.sortWithinPartitions(column, *(key for key in POINT_KEYS if key in rows.columns))
 
 
 def _files_for(file_bytes: int) -> Column:
