@@ -28,16 +28,17 @@ from gustline.llm.columns import bind, constant, id_and_text
 # The published pattern that cuts text into words for the 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# A cell of the fold is one integer: the rank of joining a part to the next, the part's id, and room for its index.
+# A cell of the fold is one integer: the rank of joining a part to the next, the part's id, and its index.
 _RANK_SHIFT, _ID_SHIFT = 36, 9
 _NO_RANK = 2**62
 _LONGEST_FOLD = 2**_ID_SHIFT - 1
 _BATCH_BYTES = 4 * 2**20
+_WORDS_PER_ROW = 256
 # The more text a task has, the fewer of its words are new.
 _TASK_BYTES = 192 * 2**20
 _NUMBERED_SCHEMA = pa.schema(
     {
-        "word": pa.list_(pa.int64()),
+        "words": pa.list_(pa.list_(pa.int32())),
         "known": pa.int64(),
         "doc_ids": pa.list_(pa.int64()),
         "first_words": pa.list_(pa.int32()),
@@ -67,7 +68,7 @@ class Vocabulary:
         return cls({base64.b64decode(piece): int(rank) for piece, rank in entries}, pattern)
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, memo_bytes: int = 48 * 2**20) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: Vocabulary, memo_bytes: int = 64 * 2**20) -> DataFrame:
     """``doc_id`` and the token ``ids`` of its whole text, for every row of ``docs``.
 
     A null or empty text has no ids. Null and repeated ``doc_id`` pass through, and other columns are ignored.
@@ -80,7 +81,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, memo_bytes: int = 48 * 2**20
     tasks = max(docs.sparkSession.sparkContext.defaultParallelism, math.ceil(text_bytes / _TASK_BYTES))
     number = partial(_number_words, vocabulary, memo_bytes)
     numbered = texts.coalesce(tasks).mapInArrow(number, from_arrow_schema(_NUMBERED_SCHEMA))
-    merged = numbered.withColumn("word", merge_word(F.col("word"), vocabulary).cast("array<int>"))
+    merged = numbered.withColumn("words", _merged_words(F.col("words"), vocabulary.ranks))
     return merged.mapInArrow(_spell_out, "doc_id bigint, ids array<int>")
 
 
@@ -94,54 +95,66 @@ def decode(ids: Column, vocabulary: Vocabulary) -> Column:
     return F.array_join(F.transform(ids, lambda token: F.get(table, token)), "").cast("binary")
 
 
-def merge_word(word: Column, vocabulary: Vocabulary) -> Column:
-    """The token ids of a word that is given as the ids of its bytes."""
+def _merged_words(words: Column, ranks: Mapping[bytes, int]) -> Column:
+    """The token ids of each word, which is given as its bytes, or as its id if it is one piece."""
     # Spark searches a map from its first key on, so the literal is an array of tiny maps. Their number is odd and
-    # exceeds every id, so a bucket and a right id determine the left one.
-    ranks = vocabulary.ranks
+    # exceeds every id, so a bucket and a right id determine the left one. Pairs of bytes are addressed directly.
     buckets = [{} for _ in range(max(ranks.values()) + 1 | 1)]
+    byte_cells = [[_NO_RANK | ranks[bytes([byte])] << _ID_SHIFT] * 257 for byte in range(256)]
     for piece, rank in ranks.items():
         for cut in range(1, len(piece)):
             if piece[:cut] in ranks and piece[cut:] in ranks:
                 left, right = ranks[piece[:cut]] << _ID_SHIFT, ranks[piece[cut:]] << _ID_SHIFT
-                buckets[((left << 8) + right) % len(buckets)][right] = rank << _RANK_SHIFT
-
-    def merge_by(rank_map: Column) -> Column:
-        def cell(part: Column, following: Column) -> Column:
+                if len(piece) == 2:
+                    byte_cells[piece[0]][piece[1]] = rank << _RANK_SHIFT | left
+                else:
+                    buckets[((left << 8) + right) % len(buckets)][right] = rank << _RANK_SHIFT
+    first_cells = constant(byte_cells, "array<array<bigint>>")
+
+    def merge_all(rank_map: Column) -> Column:
+        def rank_of(part: Column, following: Column) -> Column:
             bucket = rank_map[(F.shiftleft(part, 8) + following) % len(buckets)]
-            return F.coalesce(bucket[following], F.lit(_NO_RANK)).bitwiseOR(part)
+            return F.coalesce(bucket[following], F.lit(_NO_RANK))
+
+        def merged(word: Column) -> Column:
+            def first_cell(byte: Column, at: Column) -> Column:
+                return first_cells[byte][F.coalesce(F.get(word, at + 1), F.lit(256))] + (at + 1)
+
+            return F.when(F.size(word) > 1, _fold_merges(word, first_cell, rank_of)).otherwise(word)
 
-        return F.when(F.size(word) > 1, _fold_merges(word, cell)).otherwise(word)
+        return F.transform(words, merged)
 
     literal = constant([bucket or None for bucket in buckets], "array<map<string,bigint>>")
-    return bind(literal.cast("array<map<bigint,bigint>>"), merge_by)
+    return bind(literal.cast("array<map<bigint,bigint>>"), merge_all)
 
 
-def _fold_merges(word: Column, cell: Callable[[Column, Column], Column]) -> Column:
+def _fold_merges(word: Column, first_cell: Callable, rank_of: Callable) -> Column:
     """Join the adjacent parts of lowest rank, leftmost first, until no two can be joined.
 
-    The state is a null and then a cell for each part. With its index added, the smallest cell names the next merge,
-    which changes only that cell and the one before it.
+    The state is a null and then a cell for each part. The smallest cell names the next merge, which changes that
+    cell and the one before it, and moves the later ones up.
     """
 
-    def part_of(of_cell: Column) -> Column:
-        return of_cell.bitwiseAND(2**_RANK_SHIFT - 1)
+    def part_of(cell: Column) -> Column:
+        return cell.bitwiseAND(2**_RANK_SHIFT - 2**_ID_SHIFT)
 
-    def merge(cells: Column, best: Column) -> Column:
-        at = best.bitwiseAND(_LONGEST_FOLD).cast("int")
-        merged = F.shiftleft(F.shiftright(best, _RANK_SHIFT), _ID_SHIFT)
-        changed = F.array(cell(part_of(cells[at - 1]), merged), cell(merged, part_of(F.get(cells, at + 2))))
-        shorter = F.concat(F.slice(cells, 1, at - 1), changed, F.slice(cells, at + 3, _LONGEST_FOLD))
-        return F.when(best < _NO_RANK, shorter).otherwise(cells)
+    def merge(cells: Column, at: Column, part: Column) -> Column:
+        before = rank_of(part_of(cells[at - 1]), part) + cells[at - 1].bitwiseAND(2**_RANK_SHIFT - 1)
+        own = rank_of(part, part_of(F.get(cells, at + 2))) + part + at
+        later = F.transform(F.slice(cells, at + 3, _LONGEST_FOLD), lambda cell: cell - 1)
+        return F.concat(F.slice(cells, 1, at - 1), F.array(before, own), later)
 
     def merge_best(cells: Column, _: Column) -> Column:
-        return bind(F.array_min(F.transform(cells, lambda each, at: each.bitwiseOR(at))), partial(merge, cells))
+        def merge_if_ranked(best: Column) -> Column:
+            at, rank = best.bitwiseAND(_LONGEST_FOLD).cast("int"), F.shiftright(best, _RANK_SHIFT)
+            bound = F.zip_with(F.array(at), F.array(F.shiftleft(rank, _ID_SHIFT)), lambda a, b: merge(cells, a, b))
+            return F.when(best < _NO_RANK, bound[0]).otherwise(cells)
 
-    def first_cell(byte: Column, at: Column) -> Column:
-        return cell(F.shiftleft(byte, _ID_SHIFT), F.shiftleft(F.get(word, at + 1), _ID_SHIFT))
+        return bind(F.array_min(cells), merge_if_ranked)
 
     def token_ids(cells: Column) -> Column:
-        return F.transform(F.slice(cells, 2, _LONGEST_FOLD), lambda each: F.shiftright(part_of(each), _ID_SHIFT))
+        parts = F.slice(cells, 2, _LONGEST_FOLD)
+        return F.transform(parts, lambda cell: F.shiftright(part_of(cell), _ID_SHIFT).cast("int"))
 
     unmerged = F.concat(F.lit([None]).cast("array<bigint>"), F.transform(word, first_cell))
     return F.aggregate(F.slice(word, 2, _LONGEST_FOLD), unmerged, merge_best, token_ids)
@@ -166,7 +179,7 @@ class _Numbering:
 
 
 def _number_words(vocabulary: Vocabulary, limit: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For every few megabytes of text, a row per ``word`` beyond those ``known``, then one with all their numbers."""
+    """For every few megabytes of text, rows of the ``words`` beyond those ``known``, then one of word numbers."""
     split, ranks, words_of_chunks = regex.compile(vocabulary.pattern).findall, vocabulary.ranks, None
     for batch in bounded(batches, _BATCH_BYTES):
         if words_of_chunks is None:
@@ -183,7 +196,8 @@ def _number_words(vocabulary: Vocabulary, limit: int, batches: Iterator[pa.Recor
         word_numbers, new_words = words.add(pa.array(found, pa.large_binary()))
         words_of_chunks = pa.concat_arrays([words_of_chunks, pa.ListArray.from_arrays(ends, word_numbers)])
         numbered = words_of_chunks.take(chunk_numbers)
-        yield _numbered_rows(word=_unmerged(new_words, ranks))
+        row_ends = [*range(0, len(new_words), _WORDS_PER_ROW), len(new_words)]
+        yield _numbered_rows(words=pa.ListArray.from_arrays(row_ends, _unmerged(new_words, ranks)))
         yield _numbered_rows(
             known=[known],
             doc_ids=lists_of(batch["doc_id"], [len(batch)]),
@@ -223,11 +237,11 @@ def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def _unmerged(words: list[bytes], ranks: Mapping[bytes, int]) -> pa.ListArray:
-    """Each word as the ids of its bytes. A word that is a piece as a whole is just that piece."""
+    """Each word as its bytes. A word that is a piece as a whole, as any single byte is, is that piece's id."""
     whole = np.array([ranks.get(word, -1) for word in words], np.int64)
     spellings = [word if rank < 0 else b" " for word, rank in zip(words, whole.tolist())]
     starts = np.cumsum([0, *map(len, spellings)], dtype=np.int32)
-    ids = np.array([ranks[bytes([byte])] for byte in range(256)])[np.frombuffer(b"".join(spellings), np.uint8)]
+    ids = np.frombuffer(b"".join(spellings), np.uint8).astype(np.int32)
     ids[starts[:-1][whole >= 0]] = whole[whole >= 0]
     return pa.ListArray.from_arrays(starts, ids)
 
@@ -236,16 +250,16 @@ def _spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace the word numbers by token ids, reading the rows of ``_number_words`` in the order they were made."""
     words = []
     for batch in batches:
-        words, start = words or [batch["word"][:0]], 0
+        words, start = words or [batch["words"][:0].flatten()], 0
         for end in np.flatnonzero(batch["known"].is_valid()):
             _, known, doc_ids, first_words, numbers = (column[end] for column in batch.columns)
-            words.append(batch["word"][start:end])
+            words.append(batch["words"][start:end].flatten())
             words, start = [pa.concat_arrays([words[0][: known.as_py()], *words[1:]])], end + 1
             spelled = words[0].take(np.frombuffer(numbers.as_buffer(), np.int32))
             ids = pa.ListArray.from_arrays(spelled.offsets.take(first_words.values), spelled.values)
             yield pa.record_batch({"doc_id": doc_ids.values, "ids": ids})
             pa.default_memory_pool().release_unused()
-        words.append(batch["word"][start:])
+        words.append(batch["words"][start:].flatten())
 
 
 def _foldable(data: bytes, ranks: Mapping[bytes, int]) -> list[bytes]:
