@@ -18,7 +18,7 @@ from gustline.queries.catalog import all_queries
 from gustline.session import FORMAT_SETTINGS, build_session
 from gustline.sources.csv_files import read_csv
 from gustline.sources.fleet import LOGGER_FILE_SCHEMA
-from gustline.sources.running_hours import running_hourly_table
+from gustline.sources.running_hours import current_rows, running_hourly_table
 from gustline.sources.tables import Table
 from gustline.sources.topics import open_topic
 from gustline.streaming import aggregates, alerts, ingest, learning, reprocessing
@@ -125,7 +125,7 @@ COMMANDS = (
         "preview",
         "print a few rows of a table",
         "table --rows",
-        lambda spark, args: preview(args.table.read(spark), args.rows),
+        lambda spark, args: preview(current_rows(spark, args.table), args.rows),
     ),
     Command(
         "refresh-hourly",

@@ -27,6 +27,12 @@ def running_hourly_table(spark: SparkSession, table: Table) -> MergeTarget:
     return MergeTarget(spark, table, _SCHEMA, TURBINE_HOUR_KEYS, "signal_date", _added_up)
 
 
+def current_rows(spark: SparkSession, table: Table) -> DataFrame:
+    """The rows of any table. Those of a running hourly table include its deferred changes."""
+    rows = table.read(spark)
+    return running_hourly_table(spark, table).read() if set(rows.columns) == set(_SCHEMA) else rows
+
+
 def add_readings(target: MergeTarget, readings: DataFrame, position: int) -> None:
     """Add readings to the hours that they touch. Each hour notes the first and last merge that fed it."""
     target.defer(_noting(hourly_totals(readings, by=["turbine_id"]), position), position)
