@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from gustline.functions.times import clock_time
 from gustline.operators.messages import message_readings
 from gustline.operators.readings import POINT_KEYS, is_identified, number_of
+from gustline.operators.skew import in_key_ranges
 from gustline.signals import POWER, STORED_MEASURES
 
 # What makes a version newer, most telling first. Null sorts lowest, so any message beats a stored reading.
 _RECENCY = ("published_ts", "message_id", "create_ts", *STORED_MEASURES)
+_DATED_POINT = ("signal_date", *POINT_KEYS)
 
 
 def latest_versions(readings: DataFrame) -> DataFrame:
@@ -34,9 +36,14 @@ def latest_versions(readings: DataFrame) -> DataFrame:
 
 
 def current_from_readings(readings: DataFrame) -> DataFrame:
-    """The current version of each point in a readings table, in the shape of ``current_versions``."""
+    """The current version of each point in a readings table, in the shape of ``current_versions``.
+
+    The one shuffle that brings a point's versions together also arranges the points by day, ready to be stored.
+    """
     absent = {"published_ts": F.lit(None).cast("timestamp_ntz"), "message_id": F.lit(None).cast("bigint")}
-    return current_versions(readings.withColumns({**absent, "create_ts": F.col("create_ts").cast("timestamp_ntz")}))
+    stored = _dated(readings).select(*_DATED_POINT, F.col("create_ts").cast("timestamp_ntz"), *STORED_MEASURES)
+    by_day = in_key_ranges(stored, _DATED_POINT, lambda copies: latest_versions(copies).select(*stored.columns))
+    return _newest(by_day.withColumns(absent))
 
 
 def current_from_messages(messages: DataFrame) -> DataFrame:
@@ -51,20 +58,26 @@ def current_versions(versions: DataFrame) -> DataFrame:
     from messages only, ``updated`` from both. The result can be fed back in with more versions, in any
     order and any number of times.
     """
-    points = (
-        versions.where(is_identified())
-        .groupBy(*POINT_KEYS)
-        .agg(F.max(F.struct(*_RECENCY)).alias("newest"), F.max("create_ts").alias("stored_at"))
-        .select(*POINT_KEYS, "newest.*", "stored_at")
-    )
+    return _newest(_dated(versions))
+
+
+def _dated(versions: DataFrame) -> DataFrame:
+    return versions.where(is_identified()).withColumn("signal_date", F.col("signal_ts").cast("date"))
+
+
+def _newest(dated: DataFrame) -> DataFrame:
     action = (
-        F.when(F.col("message_id").isNull(), "kept")
+        F.when(F.col("newest.message_id").isNull(), "kept")
         .when(F.col("stored_at").isNull(), "inserted")
         .otherwise("updated")
     )
-    return points.withColumns(
-        {"create_ts": F.col("stored_at"), "merge_action": action, "signal_date": F.col("signal_ts").cast("date")}
-    ).drop("stored_at")
+    return (
+        dated.groupBy(*_DATED_POINT)
+        .agg(F.max(F.struct(*_RECENCY)).alias("newest"), F.max("create_ts").alias("stored_at"))
+        .select(*POINT_KEYS, "newest.*", action.alias("merge_action"), "signal_date", "stored_at")
+        .withColumn("create_ts", F.col("stored_at"))
+        .drop("stored_at")
+    )
 
 
 def reconcile_points(exported: DataFrame, readings: DataFrame) -> DataFrame:

@@ -85,7 +85,7 @@ def current_table(spark: SparkSession, table: Table) -> MergeTarget:
 
 def upsert_readings(readings: DataFrame, target: Table) -> None:
     """Merge stored readings into the table of current readings, creating it if need be."""
-    _merge_versions(versions.current_from_readings(readings), target)
+    _merge_versions(versions.current_from_readings(readings), target, arranged=True)
 
 
 def upsert_messages(messages: DataFrame, target: Table) -> None:
@@ -96,8 +96,8 @@ def upsert_messages(messages: DataFrame, target: Table) -> None:
     _merge_versions(versions.current_from_messages(messages), target)
 
 
-def _merge_versions(changes: DataFrame, target: Table) -> None:
-    current_table(changes.sparkSession, target).defer(changes)
+def _merge_versions(changes: DataFrame, target: Table, arranged: bool = False) -> None:
+    current_table(changes.sparkSession, target).defer(changes, arranged=arranged)
 
 
 def backfill(export: DataFrame, target: Table, sender: int | None = None) -> DataFrame:

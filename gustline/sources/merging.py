@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustline.functions.columns import any_of
-from gustline.operators.skew import Transform, fits_broadcast, join_on
+from gustline.operators.skew import Transform, fits_broadcast, join_on, sift
 from gustline.schemas import Schema, ddl, literal_table
 from gustline.sources.folders import Folder
 from gustline.sources.tables import Table, clustered
@@ -103,9 +103,12 @@ class MergeTarget:
         """
         self._write(changes, fold or self.fold, position, deferred=False)
 
-    def defer(self, changes: DataFrame, position: int | None = None) -> None:
-        """Like ``merge``, but only append to the journal. A plain reader of the table sees it after ``compact``."""
-        self._write(changes, self.fold, position, deferred=True)
+    def defer(self, changes: DataFrame, position: int | None = None, arranged: bool = False) -> None:
+        """Like ``merge``, but only append to the journal. A plain reader of the table sees it after ``compact``.
+
+        Changes that are ``arranged`` by partition already are not shuffled again to start a new table.
+        """
+        self._write(changes, self.fold, position, deferred=True, arranged=arranged)
 
     def compact(self) -> None:
         """Move the journal into the partitions."""
@@ -130,7 +133,9 @@ class MergeTarget:
                 stored = join_on(stored, F.broadcast(keys), self.keys, "semi")
             append(join_on(offered, stored, self.keys, "anti"))
 
-    def _write(self, changes: DataFrame, fold: Transform | None, position: int | None, deferred: bool) -> None:
+    def _write(
+        self, changes: DataFrame, fold: Transform | None, position: int | None, deferred: bool, arranged: bool = False
+    ) -> None:
         done = self._finish_staged() or self._adopt(positioned=position is not None)
         if position is not None and position < done.position:
             raise ValueError(f"{self.table.path} is merged through {done.position}, which is past {position}")
@@ -141,7 +146,7 @@ class MergeTarget:
         following = _Progress(position, done.writes + 1)
         changes = changes.select(*(F.col(name).cast(kind) for name, kind in self.schema.items()))
         if done.position == _EMPTY:
-            self._write_first(clustered(changes, self.partition_by), done)
+            self._write_first(changes if arranged else clustered(changes, self.partition_by), done)
             self._advance(following)
         elif deferred and done.journal < self.max_journal:
             journal, entry = self._journal_folder(done), f"entry={done.journal + 1}"
@@ -169,16 +174,17 @@ class MergeTarget:
             self._copy_in(stage, following)
 
     def _merged(self, stored: DataFrame, new: DataFrame, fold: Transform | None, to_write: bool = False) -> DataFrame:
-        """``stored`` with the ``new`` rows folded in. Few changes leave the other rows unshuffled."""
+        """``stored`` with the ``new`` rows folded in. Hardly any row that they leave alone is shuffled."""
 
         def folded(old: DataFrame) -> DataFrame:
             rows = (fold or self._latest)(old.withColumn("_entry", F.lit(0)).unionByName(new)).select(*self.schema)
             return clustered(rows, self.partition_by) if to_write else rows
 
         keys = new.select(*self.keys)
-        if not fits_broadcast(keys):
-            return folded(stored)
-        unchanged, changed = (join_on(stored, F.broadcast(keys), self.keys, how) for how in ("anti", "semi"))
+        if fits_broadcast(keys):
+            unchanged, changed = (join_on(stored, F.broadcast(keys), self.keys, how) for how in ("anti", "semi"))
+        else:
+            unchanged, changed = sift(stored, new.where(self._in_partitions_of(stored)).select(*self.keys))
         return unchanged.unionByName(folded(changed))
 
     def _latest(self, versions: DataFrame) -> DataFrame:
