@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from gustline.functions.numbers import varies
 from gustline.functions.times import SLOT, period_start
+from gustline.operators.plateaus import find_plateaus
 from gustline.operators.readings import is_identified, with_numbers
-from gustline.operators.sequences import find_runs
 from gustline.operators.skew import lookup
 from gustline.signals import MAX_SPEED, SPEED
 from gustline.workspace import materialize
@@ -57,8 +57,7 @@ def _slots(readings: DataFrame, turbines: DataFrame, frozen_slots: int) -> DataF
         .agg(F.max("speed").alias("speed"))
     )
     slots = materialize(lookup(speeds, turbines.select("turbine_id", "site_id").dropna(), ["turbine_id"]))
-    spans = slots.withColumn("end", F.col("start") + SLOT)
-    runs = find_runs(spans, ["turbine_id"], same=["speed"], min_length=frozen_slots)
+    runs = find_plateaus(slots, "turbine_id", "start", ["speed"], SLOT, frozen_slots)
     frozen = runs.withColumn("step", F.explode(F.sequence(F.lit(0), F.col("length") - 1))).select(
         "turbine_id", (F.col("start") + F.col("step") * F.lit(SLOT)).alias("start"), F.lit(True).alias("is_frozen")
     )

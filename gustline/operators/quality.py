@@ -16,9 +16,10 @@ from gustline.functions.times import (
     seconds_between,
     whole_seconds_between,
 )
+from gustline.operators.plateaus import find_plateaus
 from gustline.operators.quantiles import first_reaching, nearest_rank
-from gustline.operators.readings import POINT_KEYS, is_identified, period_means, stacked, with_numbers
-from gustline.operators.sequences import find_gaps, find_runs, with_neighbours
+from gustline.operators.readings import POINT_KEYS, is_identified, number_of, period_means, stacked, with_numbers
+from gustline.operators.sequences import find_gaps, with_neighbours
 from gustline.signals import DIRECTION, MEASURES, POWER, SPEED, Measure
 from gustline.workspace import materialize
 
@@ -146,23 +147,15 @@ def frozen_runs(
 
     If a timestamp has several numbers, the greatest counts.
     """
-    points = (
-        with_numbers(readings.where(is_identified()), *measures)
-        .groupBy(*POINT_KEYS)
-        .agg(*(F.max(measure.name).alias(measure.name) for measure in measures))
-        .select(
-            "turbine_id",
-            F.col("signal_ts").alias("start"),
-            F.col("signal_ts").alias("end"),
-            stacked(measures),
-        )
-        .dropna(subset=["value"])
-    )
+    # Unlike ``with_numbers``, a plain projection lets the search for hot points skip the parsing.
+    lacking = [measure for measure in measures if measure.name not in readings.columns]
+    numbers = readings.withColumns({measure.name: number_of(readings, measure) for measure in lacking})
+    names = [measure.name for measure in measures]
     # Timestamps can be far denser than slots, so these blocks are short.
-    runs = find_runs(points, ["turbine_id", "measure_name"], SLOT, ["value"], min_length=min_points, block_hours=8)
+    runs = find_plateaus(numbers.where(is_identified()), *POINT_KEYS, names, SLOT, min_points, block_hours=8)
     return runs.select(
         "turbine_id",
-        "measure_name",
+        F.col("name").alias("measure_name"),
         F.col("start").alias("run_start"),
         F.col("end").alias("run_end"),
         F.col("length").alias("point_count"),
